@@ -18,6 +18,7 @@ from tagmill.functions.numbers import floor_div
 from tagmill.operators.distribution import lookup, spread
 from tagmill.operators.payloads import (
     check_timestamps,
+    explode_all_messages,
     explode_readings,
     explode_tags,
     split_payloads,
@@ -35,7 +36,7 @@ _SKETCH_BITS = 14
 def reconcile_ingest(deliveries: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per hour of publishing, what became of every delivery and reading."""
     hour = period_start("publish_time", HOUR).alias("publish_hour")
-    rows = explode_readings(spread(deliveries.select(hour, "payload")), keep_all=True)
+    rows = explode_all_messages(spread(deliveries.select(hour, "payload")))
     is_reading, is_strict = F.col("tag_name").isNotNull(), F.col("form") == "strict"
     outcomes = (
         check_timestamps(enrich_readings(rows, dimension))

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,10 +11,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
-def pinned(value: Column) -> Column:
-    """``value`` as a column that later filters read instead of computing it again.
+def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn``, for a value that later filters should read instead of computing it again.
 
     Spark pushes a filter through a projection by copying the projected expression into it. It
-    can't do that through a generator, so the value is generated from an array of one.
+    can't do that through a generator, so the column is generated from an array of one.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))

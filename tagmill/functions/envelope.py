@@ -6,6 +6,7 @@ A decoded payload is an *envelope*: an array with one ``tag_name`` and its ``rea
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagmill.functions import compact
 from tagmill.functions.binding import let
 from tagmill.functions.json_text import (
     GAP,
@@ -32,9 +33,24 @@ _NUMBER_AS_TIME = (
 
 def decode_envelope(payload: Column) -> Column:
     """The envelope of a well-formed payload, and null for any other. One bad reading fails all."""
+    cut = compact.envelope(payload)
+    checked = let(cut, lambda tags: F.when(_all_differ(tags["tag_name"]), tags))
+    short_cut = F.when(compact.may_have_several_tags(payload), checked).otherwise(cut)
+    return F.when(compact.is_compact(payload), short_cut).otherwise(parse_envelope(payload))
+
+
+def is_well_formed(payload: Column) -> Column:
+    """Whether ``decode_envelope`` takes a payload. The readings of a compact one aren't cut out."""
+    short_cut = ~compact.may_have_several_tags(payload) | _all_differ(compact.tag_names(payload))
+    parses = parse_envelope(payload).isNotNull()
+    return F.when(compact.is_compact(payload), short_cut).otherwise(parses)
+
+
+def parse_envelope(payload: Column) -> Column:
+    """``decode_envelope`` by the JSON parser alone, for text that is unlikely to be compact."""
 
     def typed_if_sound(entries: Column) -> Column:
-        sound = _has_distinct_tags(entries) & _has_list_shape(entries) & _has_sound_fields(entries)
+        sound = _all_differ(entries["key"]) & _has_list_shape(entries) & _has_sound_fields(entries)
         return F.when(sound, entries.try_cast(_DOUBLE_ENTRIES_TYPE).try_cast(ENVELOPE_TYPE))
 
     return let(object_entries(_quote_numeric_times(payload), _TEXT_READINGS_TYPE), typed_if_sound)
@@ -45,7 +61,7 @@ def payload_defect(payload: Column) -> Column:
 
     def structure_defect(entries: Column) -> Column:
         return F.when(entries.isNull(), "bad_syntax").when(
-            ~_has_distinct_tags(entries), "repeated_tag"
+            ~_all_differ(entries["key"]), "repeated_tag"
         )
 
     def content_defect(entries: Column) -> Column:
@@ -55,7 +71,7 @@ def payload_defect(payload: Column) -> Column:
 
     return F.coalesce(
         F.when(payload.isNull() | payload.rlike(r"\A[ \t\r\n]*+\z"), "blank"),
-        F.when(~payload.rlike(r"\A[ \t\r\n]*+\{") & decode_envelope(payload).isNull(), "not_object"),
+        F.when(~payload.rlike(r"\A[ \t\r\n]*+\{") & parse_envelope(payload).isNull(), "not_object"),
         let(object_entries(payload, "string"), structure_defect),
         let(object_entries(payload, _TEXT_READINGS_TYPE), content_defect),
     )
@@ -92,9 +108,8 @@ def _quote_numeric_times(payload: Column) -> Column:
     return F.when(payload.rlike(r"""ts["']?\s*+(?:/|:\s*+[-\d/])"""), quoted).otherwise(payload)
 
 
-def _has_distinct_tags(entries: Column) -> Column:
-    size = F.size(entries)
-    return (size <= 1) | (F.size(F.array_distinct(entries["key"])) == size)
+def _all_differ(names: Column) -> Column:
+    return let(names, lambda bound: F.size(F.array_distinct(bound)) == F.size(bound))
 
 
 def _has_list_shape(entries: Column) -> Column:

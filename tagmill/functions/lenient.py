@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.binding import let
 from tagmill.functions.calendar import HOUR, MINUTE, SECOND, iso_text
-from tagmill.functions.envelope import decode_envelope
+from tagmill.functions.envelope import decode_envelope, parse_envelope
 from tagmill.functions.json_text import COMMENT, QUOTED, json_string, object_entries
-from tagmill.functions.timestamps import parse_time
+from tagmill.functions.timestamps import has_usual_form, parse_time
 
 _ANY_COMMENT = rf"(?:{COMMENT}|#[^\r\n]*+)"
 _BARE_WORD = r"""(?!["'])[^\s{}\[\]:,=;/\\#]++"""
@@ -36,7 +36,7 @@ _ANY_ISO_TIME = (
 def decode_lenient_envelope(payload: Column) -> Column:
     """Like ``decode_envelope``, for the wider format. Well-formed payloads are parsed only once."""
     repaired = let(_usual_tokens(payload), _pairs_as_object)
-    envelope = F.coalesce(decode_envelope(payload), let(repaired, decode_envelope))
+    envelope = F.coalesce(decode_envelope(payload), let(repaired, parse_envelope))
 
     def with_strict_times(tag: Column) -> Column:
         readings = F.transform(tag["readings"], lambda r: r.withField("ts", strict_time(r["ts"])))
@@ -50,7 +50,7 @@ def strict_time(text: Column) -> Column:
     fields = "|".join(f"${{{part}}}" for part in _TIME_PARTS)
     parts = F.split(F.regexp_replace(text, _ANY_ISO_TIME, fields), r"\|")
     respelt = let(let(parts, _instant_of_parts), lambda time: iso_text(time, 6))
-    return F.coalesce(F.when(parse_time(text).isNull() & text.rlike(_ANY_ISO_TIME), respelt), text)
+    return F.coalesce(F.when(~has_usual_form(text) & text.rlike(_ANY_ISO_TIME), respelt), text)
 
 
 def _usual_tokens(payload: Column) -> Column:

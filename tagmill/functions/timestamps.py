@@ -14,6 +14,11 @@ _STRICT_OR_LOOSE = (
 )
 
 
+def has_usual_form(text: Column) -> Column:
+    """Whether text is spelt like a strict or loose time, be that a real one or not."""
+    return text.rlike(_STRICT_OR_LOOSE)
+
+
 def parse_time(text: Column) -> Column:
     """The instant of strict or loose text, else null. No zone means UTC."""
     has_zone = text.endswith("Z") | text.endswith("UTC") | F.substring(text, -6, 1).isin("+", "-")
@@ -22,7 +27,7 @@ def parse_time(text: Column) -> Column:
         .when(has_zone, text)
         .otherwise(F.concat(text, F.lit("Z")))
     )
-    return F.when(text.rlike(_STRICT_OR_LOOSE), zoned.try_cast("timestamp"))
+    return F.when(has_usual_form(text), zoned.try_cast("timestamp"))
 
 
 def time_form(text: Column, parsed: Column) -> Column:

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from tagmill.operators.dimension import load_tag_dimension
 from tagmill.operators.distribution import lookup, spread
 from tagmill.operators.loading import warehouse_writes
-from tagmill.operators.payloads import verify_payloads
+from tagmill.operators.payloads import Decoder, decode_payloads
 from tagmill.operators.projection import (
     project_facts,
     project_invalid_payloads,
     project_lookup_errors,
-    stamp_processing_time,
 )
-from tagmill.operators.routing import Verifier, route_messages
+from tagmill.operators.routing import route_messages
 from tagmill.sources.archive import read_archive
 from tagmill.sources.tables import Table, Write, commit
 from tagmill.sources.warehouse import Warehouse
@@ -29,7 +28,7 @@ def ingest_archive(
     ledger_path: str,
     *,
     clock: datetime | None = None,
-    verify: Verifier = verify_payloads,
+    decode: Decoder = decode_payloads,
 ) -> None:
     """Ingest every line of the text files below a folder, by the same rules as the stream.
 
@@ -43,8 +42,8 @@ def ingest_archive(
     def writes() -> Iterator[Write]:
         lines = lookup(spread(read_archive(spark, folder)), ledger.read(), ["file"], "left_anti")
         yield Write(ledger, lines.groupBy("file").agg(F.count("*").alias("line_count")))
-        routed = route_messages(lines, dimension, verify)
-        yield from warehouse_writes(stamp_processing_time(routed, clock), warehouse)
+        routed = route_messages(lines, dimension, decode)
+        yield from warehouse_writes(routed, warehouse, clock)
 
     commit([*warehouse, ledger], None, writes)
 

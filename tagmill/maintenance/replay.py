@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import pinned
+from tagmill.functions.binding import with_pinned
 from tagmill.functions.calendar import iso_text
-from tagmill.functions.envelope import decode_envelope
+from tagmill.functions.envelope import is_well_formed
 from tagmill.operators.distribution import cached
 from tagmill.operators.encoding import encode_facts
 from tagmill.operators.projection import project_facts, stamp_processing_time
@@ -47,11 +47,11 @@ def repair_dead_letters(dead_letters: DataFrame) -> DataFrame:
     complete = F.length(payload) - F.length(F.substring_index(payload, "}", -1))
     closed = F.concat(F.left(payload, complete), F.lit("]}"))
     outcome = (
-        F.when(decode_envelope(payload).isNotNull(), "valid")
-        .when(payload.contains("}") & decode_envelope(closed).isNotNull(), "repaired")
+        F.when(is_well_formed(payload), "valid")
+        .when(payload.contains("}") & is_well_formed(closed), "repaired")
         .otherwise(LOST)
     )
-    judged = dead_letters.withColumn("outcome", pinned(outcome))
+    judged = with_pinned(dead_letters, "outcome", outcome)
     mended = F.when(F.col("outcome") == "repaired", closed).otherwise(payload)
     return judged.withColumn("payload", mended)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import pinned
+from tagmill.functions.binding import with_pinned
 from tagmill.functions.json_text import QUOTED, last_value_of, object_entries, replace_tokens
 from tagmill.functions.numbers import parse_int
 from tagmill.operators.distribution import broadcast_if_within
@@ -35,7 +35,7 @@ def decode_records(rows: DataFrame, alarm_field: str = ALARM_FIELD) -> DataFrame
         "asset_id": parse_int(last_value_of(fields, "aid")).cast("bigint"),
         "alarm": F.coalesce(is_alarm, F.lit(False)),
     }
-    parsed = rows.withColumn("_fields", pinned(object_entries(text, "string")))
+    parsed = with_pinned(rows, "_fields", object_entries(text, "string"))
     return parsed.withColumns(attributes).drop("_fields", "record")
 
 

@@ -1,16 +1,18 @@
 """Storing a batch of messages in the warehouse. Streams and backfills both end here."""
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagmill.operators.dimension import TAG_ATTRIBUTES
 from tagmill.operators.distribution import cached
 from tagmill.operators.projection import (
-    OUTPUT_COLUMNS,
     project_facts,
     project_invalid_payloads,
     project_lookup_errors,
+    stamp_processing_time,
 )
 from tagmill.operators.routing import ERROR_CACHE, FACT_MAIN, INVALID_SCHEMA
 from tagmill.sources.tables import Table, Write, commit
@@ -38,15 +40,25 @@ def write_invalid_payloads(stamped: DataFrame, table: Table, load: str | None =
     table.append(project_invalid_payloads(stamped, table.schema), load)
 
 
-def warehouse_writes(routed: DataFrame, warehouse: Warehouse) -> Iterator[Write]:
-    """The three appends for stamped rows of ``route_messages``, fed by one pass over them."""
-    needed = dict.fromkeys(column for columns in OUTPUT_COLUMNS.values() for column in columns)
-    with cached(routed.select("destination", *needed)) as rows:
+def warehouse_writes(
+    routed: DataFrame, warehouse: Warehouse, clock: datetime | None = None
+) -> Iterator[Write]:
+    """The three appends for the rows of ``route_messages``, fed by one pass over the messages.
+
+    All three carry the same processing time: ``clock``, or else the wall time.
+    """
+    clock = clock or datetime.now(UTC)
+    reading = ("tag_name", "value", "quality", "payload_timestamp")
+    needed = routed.select("destination", "reason", "payload", *TAG_ATTRIBUTES, *reading)
+    with cached(needed) as rows:
+        stamped = stamp_processing_time(rows, clock)
         for name, table in warehouse._asdict().items():
-            own = rows.filter(F.col("destination") == name)
+            own = stamped.filter(F.col("destination") == name)
             yield Write(table, _PROJECTIONS[name](own, table.schema))
 
 
-def load_warehouse(routed: DataFrame, warehouse: Warehouse, load: str | None = None) -> None:
-    """Append stamped rows of ``route_messages`` to all three tables as one load."""
-    commit(warehouse, load, lambda: warehouse_writes(routed, warehouse))
+def load_warehouse(
+    routed: DataFrame, warehouse: Warehouse, clock: datetime | None = None, load: str | None = None
+) -> None:
+    """Append the rows of ``route_messages`` to all three tables as one load."""
+    commit(warehouse, load, lambda: warehouse_writes(routed, warehouse, clock))

@@ -1,45 +1,50 @@
 """From message text to one row per reading.
 
 These steps take batch and streaming DataFrames alike, need no shuffle, and keep any other columns,
-so that a message id can ride along. However they are chained, a payload is parsed once.
+so that a message id can ride along. A step that finds an ``envelope`` doesn't decode it again.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import pinned
-from tagmill.functions.envelope import ENVELOPE_TYPE, decode_envelope, reading_count
+from tagmill.functions.binding import with_pinned
+from tagmill.functions.envelope import ENVELOPE_TYPE, decode_envelope, is_well_formed, reading_count
 from tagmill.functions.lenient import decode_lenient_envelope
 from tagmill.functions.timestamps import parse_time, time_form
 
 READING_COLUMNS = ("tag_name", "position", "quality", "value", "ts")
 
+# Adds an ``envelope``, which is null for invalid messages, and may say why in a ``rejection``.
+Decoder = Callable[[DataFrame], DataFrame]
+
 
 def verify_payloads(messages: DataFrame) -> DataFrame:
-    """Add ``is_valid``, which is never null, and the ``envelope`` of each valid ``payload``."""
-    return with_validity(messages.withColumn("envelope", pinned(decode_envelope(F.col("payload")))))
+    """Add ``is_valid``, never null: whether ``payload`` maps distinct tags to sound readings."""
+    return messages.withColumn("is_valid", _of_payload(is_well_formed))
 
 
-def verify_lenient_payloads(messages: DataFrame) -> DataFrame:
-    """Like ``verify_payloads``, for the wider format of ``tagmill.functions.lenient``."""
-    envelope = decode_lenient_envelope(F.col("payload"))
-    return with_validity(messages.withColumn("envelope", pinned(envelope)))
+def split_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The passing and the failing messages. Every row is in exactly one of the two."""
+    is_valid = _of_payload(is_well_formed)
+    return messages.filter(is_valid), messages.filter(~is_valid)
 
 
-def with_validity(decoded: DataFrame) -> DataFrame:
-    """Add ``is_valid``: whether the message has an ``envelope``."""
-    return decoded.withColumn("is_valid", F.col("envelope").isNotNull())
+def decode_payloads(messages: DataFrame) -> DataFrame:
+    """Add the ``envelope`` of each ``payload``. It is null where the payload isn't valid."""
+    return with_pinned(messages, "envelope", _of_payload(decode_envelope))
 
 
-def split_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The passing and the failing messages. Every row is in exactly one of the two."""
-    verified = _verified(messages)
-    return verified.filter("is_valid"), verified.filter(~F.col("is_valid"))
+def decode_lenient_payloads(messages: DataFrame) -> DataFrame:
+    """Like ``decode_payloads``, for the wider format of ``tagmill.functions.lenient``."""
+    return with_pinned(messages, "envelope", _of_payload(decode_lenient_envelope))
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
     """The valid messages with their ``envelope`` in tag order, and how much it holds."""
-    passing, _ = split_payloads(messages)
+    passing = _decoded(messages).filter(F.col("envelope").isNotNull())
     return passing.withColumns(
         {
             "tag_count": F.size("envelope"),
@@ -57,33 +62,47 @@ def flatten_readings(rows: DataFrame, column: str = "readings") -> DataFrame:
 
 def explode_tags(messages: DataFrame) -> DataFrame:
     """One row per tag of each valid message, with its ``tag_name`` and list of ``readings``."""
-    return _verified(messages).select("*", F.inline("envelope")).drop("envelope")
+    return _decoded(messages).select("*", F.inline("envelope")).drop("envelope")
+
 
+def explode_readings(messages: DataFrame) -> DataFrame:
+    """One row per reading of each valid message, with the ``READING_COLUMNS``."""
+    readings = flatten_readings(explode_tags(messages))
+    return readings.withColumnsRenamed({"q": "quality", "v": "value"})
 
-def explode_readings(messages: DataFrame, keep_all: bool = False) -> DataFrame:
-    """One row per reading of each valid message, with the ``READING_COLUMNS``.
 
-    With ``keep_all``, a message that is invalid or has no readings stays as one row whose
-    ``tag_name`` is null, so that one pass can account for every message.
+def explode_all_messages(messages: DataFrame) -> DataFrame:
+    """Like ``explode_readings``, so that one pass can account for every message.
+
+    A message that has no readings stays as one row whose ``tag_name`` is null, and ``is_valid``
+    tells the empty messages from the malformed ones.
     """
-    verified = _verified(messages)
-    if keep_all:
-        has_readings = F.exists("envelope", lambda tag: F.size(tag["readings"]) > 0)
-        stand_in = F.array(F.struct(F.lit(None), F.array(F.lit(None)))).cast(ENVELOPE_TYPE)
-        envelope = F.when(has_readings, F.col("envelope")).otherwise(stand_in)
-        verified = verified.withColumn("envelope", envelope)
-    readings = flatten_readings(explode_tags(verified))
-    position = F.when(F.col("tag_name").isNotNull(), F.col("position"))
-    return readings.withColumn("position", position).withColumnsRenamed(
-        {"q": "quality", "v": "value"}
+    envelope = F.col("envelope")
+    has_readings = F.size(F.flatten(envelope["readings"])) > 0
+    stand_in = F.array(F.struct(F.lit(None), F.array(F.lit(None)))).cast(ENVELOPE_TYPE)
+    # The first tag nearly always settles it, which saves copying the readings.
+    settled = F.size(F.get(envelope, 0)["readings"]) > 0
+    padded = _decoded(messages).withColumns(
+        {
+            "is_valid": envelope.isNotNull(),
+            "envelope": F.when(settled | has_readings, envelope).otherwise(stand_in),
+        }
     )
+    position = F.when(F.col("tag_name").isNotNull(), F.col("position"))
+    return explode_readings(padded).withColumn("position", position)
 
 
 def check_timestamps(readings: DataFrame) -> DataFrame:
     """Add the ``form`` of each ``ts``, and its ``payload_timestamp`` if it is strict or loose."""
-    parsed = readings.withColumn("payload_timestamp", pinned(parse_time(F.col("ts"))))
+    parsed = with_pinned(readings, "payload_timestamp", parse_time(F.col("ts")))
     return parsed.withColumn("form", time_form(F.col("ts"), F.col("payload_timestamp")))
 
 
-def _verified(messages: DataFrame) -> DataFrame:
-    return messages if "is_valid" in messages.columns else verify_payloads(messages)
+def _decoded(messages: DataFrame) -> DataFrame:
+    return messages if "envelope" in messages.columns else decode_payloads(messages)
+
+
+@cache
+def _of_payload(function: Callable[[Column], Column]) -> Column:
+    """These expressions are large, and a stream would otherwise build them for every batch."""
+    return function(F.col("payload"))

@@ -1,12 +1,16 @@
 """Looking readings up, and deciding which table each one belongs in."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.operators.distribution import lookup
-from tagmill.operators.payloads import check_timestamps, explode_readings, verify_payloads
+from tagmill.operators.payloads import (
+    Decoder,
+    check_timestamps,
+    decode_payloads,
+    explode_all_messages,
+    explode_readings,
+)
 
 # The names of the warehouse tables, and the reasons stored in them.
 FACT_MAIN = "fact_main"
@@ -16,9 +20,6 @@ NOT_FOUND = "Not Found in cache"
 INVALID_TIMESTAMP = "Invalid timestamp"
 MALFORMED = "error"
 
-# Adds ``is_valid`` and ``envelope`` to messages, and may add a ``rejection`` that says why not.
-Verifier = Callable[[DataFrame], DataFrame]
-
 
 def has_both_ids() -> Column:
     """Whether a row names both a tag and an asset, as a fact must."""
@@ -69,19 +70,19 @@ def parked_readings(messages: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def route_messages(
-    messages: DataFrame, dimension: DataFrame, verify: Verifier = verify_payloads
+    messages: DataFrame, dimension: DataFrame, decode: Decoder = decode_payloads
 ) -> DataFrame:
     """One row per reading and per invalid message, with its ``destination`` and ``reason``.
 
     Only invalid messages keep their ``payload``.
     """
     is_invalid = ~F.col("is_valid")
-    verified = verify(messages).withColumn("payload", F.when(is_invalid, F.col("payload")))
-    rows = explode_readings(verified, keep_all=True)
-    rows = rows.filter(is_invalid | F.col("tag_name").isNotNull())
+    kept_payload = F.when(F.col("envelope").isNull(), F.col("payload"))
+    decoded = decode(messages).withColumn("payload", kept_payload)
+    rows = explode_all_messages(decoded).filter(is_invalid | F.col("tag_name").isNotNull())
     rows = reject_unsound_times(route_readings(enrich_readings(rows, dimension)))
 
-    rejection = F.col("rejection") if "rejection" in verified.columns else F.lit(None)
+    rejection = F.col("rejection") if "rejection" in decoded.columns else F.lit(None)
     reason = F.when(is_invalid, F.coalesce(rejection, F.lit(MALFORMED))).otherwise(F.col("reason"))
     destination = (
         F.when(is_invalid, INVALID_SCHEMA)

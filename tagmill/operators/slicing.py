@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import pinned
+from tagmill.functions.binding import with_pinned
 from tagmill.operators.distribution import lookup
 
 SLICE = "_slice"
@@ -104,7 +104,7 @@ class Slicing:
             further = F.col(name) + 2**bit
             passed = F.get("_cuts", further - 1) <= at
             found = found.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-        return found.drop("_cuts").withColumn(name, pinned(F.col(name)))
+        return with_pinned(found.drop("_cuts"), name, F.col(name))
 
     def with_previous(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the ``value``, which mustn't be null, of the row before in the whole group."""

@@ -7,16 +7,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import pinned
-from tagmill.operators.payloads import verify_payloads
-from tagmill.operators.routing import Verifier
+from tagmill.functions.binding import with_pinned
+from tagmill.operators.payloads import Decoder, decode_payloads
 from tagmill.sources.files import Location
 
 
-def transforming_verifier(
-    spark: SparkSession, path: str, function: str, verify: Verifier = verify_payloads
-) -> Verifier:
-    """A verifier that first applies ``function`` of the Python file at ``path``.
+def transforming_decoder(
+    spark: SparkSession, path: str, function: str, decode: Decoder = decode_payloads
+) -> Decoder:
+    """A decoder that first applies ``function`` of the Python file at ``path``.
 
     The function takes a payload and returns the text to validate. If it raises or returns anything
     else, the message is invalid and the error is its reason. Invalid messages always keep the
@@ -33,15 +32,15 @@ def transforming_verifier(
         for payloads in batches:
             yield pa.array([_attempt(apply, payload) for payload in payloads.to_pylist()], outcome)
 
-    def verify_transformed(messages: DataFrame) -> DataFrame:
-        attempted = messages.withColumn("_outcome", pinned(transform("payload")))
+    def decode_transformed(messages: DataFrame) -> DataFrame:
+        attempted = messages.withColumn("_outcome", transform("payload"))
         swapped = attempted.withColumns(
             {"_received": F.col("payload"), "payload": F.col("_outcome.text")}
         )
         restored = {"payload": F.col("_received"), "rejection": F.col("_outcome.rejection")}
-        return verify(swapped).withColumns(restored).drop("_outcome", "_received")
+        return decode(swapped).withColumns(restored).drop("_outcome", "_received")
 
-    return verify_transformed
+    return decode_transformed
 
 
 def _load_function(source: str, path: str, name: str) -> Callable[[str], str]:

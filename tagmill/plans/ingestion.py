@@ -8,16 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tagmill.analytics.traffic import warehouse_inventory
 from tagmill.maintenance.backfill import ingest_archive, load_history
 from tagmill.operators import loading
-from tagmill.operators.payloads import verify_lenient_payloads, verify_payloads
-from tagmill.operators.projection import stamp_processing_time
-from tagmill.operators.routing import (
-    ERROR_CACHE,
-    FACT_MAIN,
-    INVALID_SCHEMA,
-    Verifier,
-    route_messages,
-)
-from tagmill.operators.user_transform import transforming_verifier
+from tagmill.operators.payloads import Decoder, decode_lenient_payloads, decode_payloads
+from tagmill.operators.routing import ERROR_CACHE, FACT_MAIN, INVALID_SCHEMA, route_messages
+from tagmill.operators.user_transform import transforming_decoder
 from tagmill.plans.common import (
     RUN_CLOCK,
     load_name,
@@ -49,13 +42,13 @@ def ingest_stream(
     out_dir: str | None = None,
     clock: datetime | None = RUN_CLOCK,
     schemas: str | None = None,
-    verify: Verifier = verify_payloads,
+    decode: Decoder = decode_payloads,
 ) -> DataFrame:
     """Run the continuous job over the waiting deliveries; the three tables, stacked."""
     folder = output_folder(spark, out_dir)
     warehouse = Warehouse.open(spark, folder, schemas)
     source, cache = BUS_MESSAGES.stream(spark, data_dir), TAG_CACHE.read(spark, data_dir)
-    query = ingest(source, cache, warehouse, f"{folder}/progress", clock=clock, verify=verify)
+    query = ingest(source, cache, warehouse, f"{folder}/progress", clock=clock, decode=decode)
     query.awaitTermination()
     return warehouse.read()
 
@@ -69,7 +62,7 @@ def ingest_batch(
     """Ingest a folder's deliveries as one load, without a stream; the three tables, stacked."""
     warehouse = Warehouse.open(spark, output_folder(spark, out_dir))
     routed = route_messages(read_messages(spark, data_dir), read_dimension(spark, data_dir))
-    loading.load_warehouse(stamp_processing_time(routed, clock), warehouse, load_name(data_dir))
+    loading.load_warehouse(routed, warehouse, clock, load_name(data_dir))
     return warehouse.read()
 
 
@@ -96,7 +89,7 @@ def ingest_lenient_payloads(
     clock: datetime | None = RUN_CLOCK,
 ) -> DataFrame:
     """Ingest the stream, also taking the looser syntax and rarer time forms of older gateways."""
-    return ingest_stream(spark, data_dir, out_dir, clock, verify=verify_lenient_payloads)
+    return ingest_stream(spark, data_dir, out_dir, clock, decode=decode_lenient_payloads)
 
 
 def ingest_with_user_transform(
@@ -108,8 +101,8 @@ def ingest_with_user_transform(
     transform_function: str = "strip_framing",
 ) -> DataFrame:
     """Ingest the stream through a Python function, quarantining the payloads that it fails on."""
-    verify = transforming_verifier(spark, transform_file, transform_function)
-    return ingest_stream(spark, data_dir, out_dir, clock, verify=verify)
+    decode = transforming_decoder(spark, transform_file, transform_function)
+    return ingest_stream(spark, data_dir, out_dir, clock, decode=decode)
 
 
 def ingest_archive_files(

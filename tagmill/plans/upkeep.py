@@ -10,7 +10,7 @@ from tagmill.maintenance import facts, replay
 from tagmill.operators import history
 from tagmill.operators.dimension import TAG_ATTRIBUTES
 from tagmill.operators.distribution import spread
-from tagmill.operators.payloads import READING_COLUMNS, explode_readings
+from tagmill.operators.payloads import READING_COLUMNS, explode_all_messages, explode_readings
 from tagmill.operators.projection import project_facts
 from tagmill.operators.routing import ERROR_CACHE, FACT_MAIN, INVALID_SCHEMA, route_readings
 from tagmill.plans.common import (
@@ -94,7 +94,7 @@ def replay_dead_letters(
 
     about = ["rejected_at", "outcome"]
     sent = decode_messages(topic.read()).select("payload", *(attribute(a).alias(a) for a in about))
-    recovered = explode_readings(sent, keep_all=True).select(*about, *READING_COLUMNS)
+    recovered = explode_all_messages(sent).select(*about, *READING_COLUMNS)
     given_up = lost.read().select("timestamp", F.lit(replay.LOST)).toDF(*about)
     return recovered.unionByName(given_up, allowMissingColumns=True)
 

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tagmill.operators.dimension import ALARM_FIELD, load_tag_dimension
 from tagmill.operators.distribution import cached, spread
 from tagmill.operators.loading import load_warehouse, warehouse_writes
-from tagmill.operators.payloads import verify_payloads
-from tagmill.operators.projection import stamp_processing_time
-from tagmill.operators.routing import Verifier, route_messages
+from tagmill.operators.payloads import Decoder, decode_payloads
+from tagmill.operators.routing import route_messages
 from tagmill.sources.tables import Write, commit
 from tagmill.sources.warehouse import Warehouse
 from tagmill.streaming.ledger import MessageLedger
@@ -26,7 +25,7 @@ def ingest(
     *,
     clock: datetime | None = None,
     interval: str | None = None,
-    verify: Verifier = verify_payloads,
+    decode: Decoder = decode_payloads,
     alarm_field: str = ALARM_FIELD,
 ) -> StreamingQuery:
     """Validate each ``payload`` of a stream, look its readings up and append them to the tables.
@@ -40,8 +39,8 @@ def ingest(
     dimension = load_tag_dimension(cache, alarm_field, frozen=True)
 
     def store(messages: DataFrame, load: str) -> None:
-        routed = route_messages(spread(messages), dimension, verify)
-        load_warehouse(stamp_processing_time(routed, clock), warehouse, load)
+        routed = route_messages(spread(messages), dimension, decode)
+        load_warehouse(routed, warehouse, clock, load)
 
     return start_stream(source.select("payload"), checkpoint, store, interval)
 
@@ -65,7 +64,7 @@ def ingest_once_per_message(
             with cached(ledger.unseen(deliveries)) as new:
                 yield Write(ledger, new)
                 routed = route_messages(new, dimension)
-                yield from warehouse_writes(stamp_processing_time(routed, clock), warehouse)
+                yield from warehouse_writes(routed, warehouse, clock)
 
         commit([*warehouse, ledger], load, writes)
 
