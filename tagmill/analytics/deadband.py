@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tagmill.analytics.series import TIME, slice_by_tag, value_points
-from tagmill.functions.arrow import NUMERIC, UNITS, to_units
-from tagmill.operators.slicing import SLICE, cold_rows, hot_rows
+from tagmill.analytics.series import TIME, sliced_series
+from tagmill.functions.arrow import NUMERIC, UNITS, greatest_values, group_bounds, to_units
+from tagmill.operators.slicing import SLICE, hot_rows
 from tagmill.sources.workspace import materialize, materialize_counting
 
 _KEPT = f"tag_id bigint, {TIME} bigint, value decimal(38,9), dropped_before bigint"
@@ -53,24 +53,54 @@ def deadband_compression(facts: DataFrame, bands: int = 20, max_entries: int = 4
     is asked for the right one when that is known.
     """
     facts = facts.withColumns({"tag_id": F.col("tag_id").cast("bigint"), TIME: F.unix_micros(TIME)})
-    slicing = slice_by_tag(facts)
-    points = slicing.assign(value_points(facts))
+    values, slicing = sliced_series(facts, "value")
+    bundles = slicing.cold_bundles(slicing.assign(values))
+    kept = bundles.applyInArrow(lambda bundle: _thin_bundle(bundle, bands), _KEPT)
+    if slicing.has_hot_groups:
+        hot = materialize(hot_rows(slicing.points(values, F.desc("value"))))
+        starts = _slice_starts(hot, bands, max_entries)
+        slices = hot.groupBy(*_PIECE).cogroup(starts.groupBy(*_PIECE))
+        thinned = slices.applyInArrow(lambda piece, start: _thin_slice(piece, start, bands), _KEPT)
+        kept = kept.union(thinned)
+    return kept.withColumn(TIME, F.timestamp_micros(TIME))
 
-    def thin_series(series: pa.Table) -> pa.Table:
-        series, values = _in_order(series)
-        return _thin(series, values, (max(values) - min(values)) // bands)
 
-    def thin_slice(piece: pa.Table, start: pa.Table) -> pa.Table:
-        (row,) = start.to_pylist()
-        held = None if row["held"] is None else int(row["held"])
-        return _thin(*_in_order(piece), _band(start, bands), held, row["dropped"], row["is_last"])
+def _thin_bundle(bundle: pa.Table, bands: int) -> pa.Table:
+    """Thin the whole series of several tags."""
+    points, values = _in_order(bundle)
+    kept = []
+    for start, end in group_bounds(points["tag_id"]):
+        series = values[start:end]
+        kept += [start + index for index in _walk(series, (max(series) - min(series)) // bands)]
+    return _kept_rows(points, kept)
+
+
+def _thin_slice(piece: pa.Table, start: pa.Table, bands: int) -> pa.Table:
+    """Thin one slice of a hot tag, given its row of ``_slice_starts``."""
+    points, values = _in_order(piece)
+    (row,) = start.to_pylist()
+    held = None if row["held"] is None else int(row["held"])
+    kept = _walk(values, _band(start, bands), held, row["is_last"])
+    return _kept_rows(points, kept, row["dropped"])
+
+
+def _walk(values: list[int], band: int, held: int | None = None, is_last: bool = True) -> list[int]:
+    """The indexes of the values to keep."""
+    kept = []
+    for index, value in enumerate(values):
+        if held is None or abs(value - held) > band:
+            kept.append(index)
+            held = value
+    if is_last and kept[-1:] != [len(values) - 1]:
+        kept.append(len(values) - 1)
+    return kept
 
-    kept = cold_rows(points).drop(SLICE).groupBy("tag_id").applyInArrow(thin_series, _KEPT)
-    if slicing.has_hot_groups:
-        hot = materialize(hot_rows(points))
-        starts = _slice_starts(hot, bands, max_entries).groupBy(*_PIECE)
-        kept = kept.union(hot.groupBy(*_PIECE).cogroup(starts).applyInArrow(thin_slice, _KEPT))
-    return kept.withColumn(TIME, F.timestamp_micros(TIME))
+
+def _kept_rows(points: pa.Table, kept: list[int], dropped_earlier: int = 0) -> pa.Table:
+    indexes = np.array(kept, np.int64)
+    between = np.diff(indexes, prepend=-1 - dropped_earlier) - 1
+    chosen = points.select(["tag_id", TIME, "value"]).take(indexes)
+    return chosen.append_column("dropped_before", pa.array(between))
 
 
 def _slice_starts(hot: DataFrame, bands: int, max_entries: int) -> DataFrame:
@@ -103,8 +133,8 @@ def _slice_starts(hot: DataFrame, bands: int, max_entries: int) -> DataFrame:
 
 
 def _in_order(points: pa.Table) -> tuple[pa.Table, list[int]]:
-    points = points.sort_by(TIME)
-    return points, to_units(points["value"])
+    points = greatest_values(points, ["tag_id", TIME])
+    return points, to_units(points["value"]).tolist()
 
 
 def _band(about: pa.Table, bands: int) -> int:
@@ -112,27 +142,6 @@ def _band(about: pa.Table, bands: int) -> int:
     return (to_units(about["tag_high"])[0] - to_units(about["tag_low"])[0]) // bands
 
 
-def _thin(
-    points: pa.Table,
-    values: list[int],
-    band: int,
-    held: int | None = None,
-    dropped: int = 0,
-    is_last: bool = True,
-) -> pa.Table:
-    kept = []
-    for index, value in enumerate(values):
-        if held is None or abs(value - held) > band:
-            kept.append(index)
-            held = value
-    if is_last and kept[-1:] != [len(values) - 1]:
-        kept.append(len(values) - 1)
-    indexes = np.array(kept, np.int64)
-    between = np.diff(indexes, prepend=-1 - dropped) - 1
-    chosen = points.select(["tag_id", TIME, "value"]).take(indexes)
-    return chosen.append_column("dropped_before", pa.array(between))
-
-
 def _summary(points: pa.Table, about: pa.Table, bands: int, max_entries: int) -> pa.Table:
     _, values = _in_order(points)
     band = _band(about, bands)

@@ -1,6 +1,7 @@
 """Each tag's facts as a time series: downsampling, resampling, gaps and episodes.
 
 Work that needs the order of a series goes through ``Slicing``, so a hot tag never fills one task.
+There, the facts of a tag at one instant count as one *point*, with their greatest value.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,15 +17,11 @@ from tagmill.operators.slicing import Slicing
 TIME = "payload_timestamp"
 
 
-def slice_by_tag(facts: DataFrame) -> Slicing:
-    """The time slices of the hot tags."""
-    return Slicing.measure(facts, ["tag_id"], TIME)
-
-
-def value_points(facts: DataFrame) -> DataFrame:
-    """One point per tag and instant with a value: the greatest that was stored for it."""
-    valued = facts.filter(F.col("value").isNotNull())
-    return valued.groupBy("tag_id", TIME).agg(F.max("value").alias("value"))
+def sliced_series(facts: DataFrame, column: str) -> tuple[DataFrame, Slicing]:
+    """The tag, time and one column of the facts that have it, and the time slices of hot tags."""
+    is_filled = F.col(column).isNotNull()
+    slicing = Slicing.measure(facts, ["tag_id"], TIME, where=is_filled)
+    return facts.filter(is_filled).select("tag_id", TIME, column), slicing
 
 
 def hourly_tag_rollup(facts: DataFrame, good_quality: int = GOOD_QUALITY) -> DataFrame:
@@ -96,12 +93,12 @@ def resample_to_grid(
 
 def reporting_gaps(facts: DataFrame, factor: int = 3, min_gap: int = 5 * MINUTE) -> DataFrame:
     """The silences that last over ``min_gap`` and over ``factor`` times a tag's median interval."""
-    slicing = slice_by_tag(facts)
-    times = slicing.assign(facts.select("tag_id", TIME).distinct())
+    slicing = Slicing.measure(facts, ["tag_id"], TIME)
     intervals = (
-        slicing.with_next(times, "gap_end", F.col(TIME))
-        .filter(F.col("gap_end").isNotNull())
-        .withColumn("gap", elapsed(TIME, "gap_end"))
+        slicing.points_with_next(facts.select("tag_id", TIME))
+        .filter(F.col("next").isNotNull())
+        .withColumn("gap", _to_next_point())
+        .drop("next")
     )
     return (
         with_median(intervals, slicing, "gap", "usual")
@@ -109,7 +106,7 @@ def reporting_gaps(facts: DataFrame, factor: int = 3, min_gap: int = 5 * MINUTE)
         .select(
             "tag_id",
             F.col(TIME).alias("gap_start"),
-            "gap_end",
+            F.timestamp_micros(F.unix_micros(TIME) + F.col("gap")).alias("gap_end"),
             (F.col("gap") / SECOND).alias("gap_seconds"),
             (F.col("usual") / SECOND).alias("usual_seconds"),
         )
@@ -120,9 +117,9 @@ def stuck_value_runs(
     facts: DataFrame, min_points: int = 4, min_duration: int = 2 * HOUR
 ) -> DataFrame:
     """The long runs in which a tag repeats exactly the same value, as a frozen sensor does."""
-    runs = find_runs(value_points(facts), slice_by_tag(facts), "value")
+    values, slicing = sliced_series(facts, "value")
     is_long = (F.col("length") >= min_points) & (elapsed("first", "last") >= min_duration)
-    return runs.filter(is_long).select(
+    return find_runs(slicing.points(values, F.desc("value")), slicing, "value", is_long).select(
         "tag_id",
         F.col("first").alias("started_at"),
         F.col("last").alias("ended_at"),
@@ -133,14 +130,10 @@ def stuck_value_runs(
 
 def low_quality_episodes(facts: DataFrame, good_quality: int = GOOD_QUALITY) -> DataFrame:
     """The runs of a tag's points with low quality. The worst quality at an instant counts."""
-    points = (
-        facts.filter(F.col("quality").isNotNull())
-        .groupBy("tag_id", TIME)
-        .agg(F.min("quality").alias("quality"))
-        .withColumn("is_low", is_low_quality(good_quality))
-    )
-    runs = find_runs(points, slice_by_tag(facts), "is_low", least=["quality"])
-    return runs.filter("is_low").select(
+    qualities, slicing = sliced_series(facts, "quality")
+    points = slicing.points(qualities, F.asc("quality"))
+    judged = points.withColumn("is_low", is_low_quality(good_quality))
+    return find_runs(judged, slicing, "is_low", F.col("is_low"), least=["quality"]).select(
         "tag_id",
         F.col("first").alias("started_at"),
         F.col("last").alias("last_low_at"),
@@ -151,8 +144,8 @@ def low_quality_episodes(facts: DataFrame, good_quality: int = GOOD_QUALITY) ->
 
 
 def _with_next_point(facts: DataFrame) -> DataFrame:
-    slicing = slice_by_tag(facts)
-    return slicing.with_next(slicing.assign(value_points(facts)), "next", F.struct(TIME, "value"))
+    values, slicing = sliced_series(facts, "value")
+    return slicing.points_with_next(values, F.desc("value"))
 
 
 def _to_next_point() -> Column:

@@ -48,10 +48,10 @@ def alarm_context(facts: DataFrame, lookback: int = 3 * HOUR) -> DataFrame:
     place = F.struct(TIME, "tag_id").alias("place")
     slicing = Slicing.measure(facts.select("asset_id", place), ["asset_id"], "place")
     slicing = slicing.within("sibling_id")
-    points = valued.groupBy("asset_id", "sibling_id", TIME).agg(F.max("value").alias("value"))
-    timeline = points.unionByName(questions, allowMissingColumns=True).select(
-        "asset_id", "sibling_id", place, "value"
-    )
+    points = valued.select("asset_id", "sibling_id", TIME, "value")
+    both = points.unionByName(questions, allowMissingColumns=True)
+    timeline = both.select("asset_id", "sibling_id", place, "value")
+    timeline = slicing.without_floods(timeline, F.desc("value"))
     point = F.when(F.col("value").isNotNull(), F.struct(f"place.{TIME}", "value"))
     answered = slicing.with_running_max(slicing.assign(timeline), "latest", point)
     return answered.filter(F.col("value").isNull()).select(

@@ -1,115 +1,175 @@
 """Values that lie far outside their tag's recent behaviour.
 
-A sliding frame would add up every baseline anew, which is quadratic for a busy tag, and running
+A sliding window frame adds up every baseline anew, which is quadratic for a busy tag, and running
 sums that subtract old values lose their precision after one huge value. So time is cut into
-periods as long as the baseline. A point's baseline is then the start of its own period plus the
+*periods* as long as the baseline. A point's baseline is then the start of its own period plus the
 end of the one before, and both are plain running sums, one forwards and one backwards.
 
-Sums are kept as *moments*: a count ``n``, and the sums ``s1`` and ``s2`` of the offsets and squared
-offsets from an ``anchor`` that is one of the values.
+A hot tag is sliced by *phase*, the time within the period, so that both ends of a baseline lie in
+the point's own slice. The other slices are wholly inside it, and come in as one sum.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.analytics.series import TIME, value_points
+from tagmill.analytics.series import TIME
+from tagmill.functions.arrow import (
+    UNITS,
+    greatest_values,
+    group_bounds,
+    sorted_by,
+    to_floats,
+    to_units,
+)
 from tagmill.functions.calendar import DAY, period_number
-from tagmill.functions.numbers import offset_from
-from tagmill.operators.slicing import SLICE, Slicing, hot_rows, rows_before, rows_through
+from tagmill.operators.slicing import SLICE, Slicing, hot_rows
 
-_SUMS = ("n", "s1", "s2")
+_PLACE = ["tag_id", "period", "phase"]
+_SUMS = (
+    f"tag_id bigint, period bigint, {SLICE} int,"
+    " anchor decimal(38,0), n bigint, s1 double, s2 double"
+)
+_SPIKES = (
+    f"tag_id bigint, {TIME} bigint, value decimal(38,9), baseline_count bigint,"
+    " baseline_mean double, baseline_stddev double, z_score double"
+)
 
 
-def rolling_spikes(
-    facts: DataFrame, lookback: int = DAY, min_points: int = 10, max_z: float = 4.0
-) -> DataFrame:
-    """The points over ``max_z`` standard deviations from their tag's mean in the time before."""
-    slicing = Slicing.measure(_in_two_periods(facts, lookback), ["tag_id", "period"], "place")
-    points = value_points(facts).withColumnRenamed("value", "anchor")
-    rows = slicing.assign(_in_two_periods(points, lookback)).withColumns(
-        {"n": F.lit(1).cast("bigint"), "s1": F.lit(0.0), "s2": F.lit(0.0)}
-    )
-    if slicing.has_hot_groups:
-        rows = rows.unionByName(_other_slices(hot_rows(rows), slicing), allowMissingColumns=True)
-    rows = _with_both_parts(rows, slicing.piece).filter(F.col("is_own") & F.col(TIME).isNotNull())
+class _Sums(NamedTuple):
+    """Sets of values: their number, and their summed offsets and squared offsets from one of them."""
 
-    base = F.coalesce("earlier.anchor", "later.anchor")
-    later = _shifted(F.col("later"), offset_from(F.col("later.anchor"), base))
-    rows = rows.withColumns(
-        {name: F.zeroifnull(f"earlier.{name}") + F.zeroifnull(later[name]) for name in _SUMS}
-    )
-    n, s1, s2 = map(F.col, _SUMS)
-    stddev = F.when((n >= min_points) & (s2 > 0), F.sqrt((s2 - s1 * s1 / n) / (n - 1)))
-    mean_offset = F.try_divide(s1, n)
-    judged = rows.select(
-        "tag_id",
-        TIME,
-        F.col("anchor").alias("value"),
-        n.alias("baseline_count"),
-        (base.cast("double") + mean_offset).alias("baseline_mean"),
-        stddev.alias("baseline_stddev"),
-        F.try_divide(offset_from(F.col("anchor"), base) - mean_offset, stddev).alias("z_score"),
-    )
-    return judged.filter(F.round(F.abs("z_score"), 6) > max_z)
+    anchor: np.ndarray
+    n: np.ndarray
+    s1: np.ndarray
+    s2: np.ndarray
 
+    @classmethod
+    def of_values(cls, points: pa.Table) -> "_Sums":
+        zeros = np.zeros(len(points))
+        return cls(to_units(points["value"]), np.ones(len(points), np.int64), zeros, zeros)
 
-def _in_two_periods(points: DataFrame, length: int) -> DataFrame:
-    """Each point in its own period, and in the next just behind the place of the same phase."""
-    lag = F.col("lag")
-    return points.withColumn("lag", F.explode(F.lit([0, 1]))).select(
-        *points.columns,
-        (period_number(TIME, length) + lag).alias("period"),
-        (2 * F.pmod(F.unix_micros(TIME), F.lit(length)) + lag).alias("place"),
-        (lag == 0).alias("is_own"),
-    )
+    @classmethod
+    def of_rows(cls, rows: pa.Table) -> "_Sums":
+        return cls(to_units(rows["anchor"]), *(rows[name].to_numpy() for name in cls._fields[1:]))
 
+    def as_rows(self, places: pa.Table) -> pa.Table:
+        columns = {name: places[name] for name in ("tag_id", "period", SLICE)}
+        return pa.table({**columns, **self._asdict(), "anchor": pa.array(self.anchor, UNITS)})
 
-def _with_both_parts(rows: DataFrame, partition: list[str]) -> DataFrame:
-    """Add the moments of the ``earlier`` own rows, and of the ``later`` rows carried over."""
-    for name, belongs, order in (
-        ("earlier", F.col("is_own"), F.asc("place")),
-        ("later", ~F.col("is_own"), F.desc("place")),
-    ):
-        window = Window.partitionBy(*partition).orderBy(order)
-        anchor = F.when(belongs, F.col("anchor"))
-        sums = {
-            field: F.sum(F.when(belongs, term)).over(rows_before(window)).alias(field)
-            for field, term in _shifted(F.struct(*_SUMS), F.col("shift")).items()
-        }
-        moments = F.struct(F.col("base").alias("anchor"), *sums.values())
-        rows = (
-            rows.withColumn("base", F.first(anchor, ignorenulls=True).over(rows_through(window)))
-            .withColumn("shift", offset_from(anchor, F.col("base")))
-            .withColumn(name, moments)
-            .withColumn(name, F.when(F.col(f"{name}.n") > 0, F.col(name)))
-        )
-    return rows
-
-
-def _other_slices(hot: DataFrame, slicing: Slicing) -> DataFrame:
-    """Two rows for the ends of each slice, which stand for all slices before and after it."""
-    side = [*slicing.piece, "is_own"]
-    terms = _shifted(F.struct(*_SUMS), offset_from(F.col("anchor"), F.col("base")))
-    totals = (
-        hot.withColumn("base", F.min("anchor").over(Window.partitionBy(*side)))
-        .groupBy(*side, "base")
-        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-        .withColumnRenamed("base", "anchor")
-        .withColumn("place", 2 * F.col(SLICE) + F.col("is_own").cast("int"))
-    )
-    ends = F.array(
-        F.col("earlier").withField("is_own", F.lit(True)),
-        F.col("later").withField("is_own", F.lit(False)),
-    )
-    return (
-        _with_both_parts(totals, slicing.group)
-        .filter("is_own")
-        .select(*slicing.piece, F.inline(F.array_compact(ends)))
-        .withColumn("place", F.when(F.col("is_own"), -1).otherwise(2**62))
-    )
+    def at(self, indexes: np.ndarray, counts: np.ndarray | bool = True) -> "_Sums":
+        """The sets at the indexes, but empty ones where ``counts`` is false."""
+        return _Sums(self.anchor[indexes], *(column[indexes] * counts for column in self[1:]))
+
+    def about(self, anchor: np.ndarray) -> "_Sums":
+        shift = to_floats(self.anchor - anchor)
+        s1 = self.s1 + self.n * shift
+        return _Sums(anchor, self.n, s1, self.s2 + (self.s1 + s1) * shift)
+
+    def plus(self, other: "_Sums") -> "_Sums":
+        other = other.about(np.where(self.n > 0, self.anchor, other.anchor))
+        return _Sums(other.anchor, self.n + other.n, self.s1 + other.s1, self.s2 + other.s2)
 
+    def running(self, runs: np.ndarray) -> "_Sums":
+        """Each set joined with those before it in its run. Run numbers must not fall."""
+        anchor, *terms = self.about(self.anchor[np.searchsorted(runs, runs)])
+        totals = pd.DataFrame(dict(enumerate(terms))).groupby(runs).cumsum()
+        return _Sums(anchor, *(column.to_numpy() for _, column in totals.items()))
 
-def _shifted(moments: Column, shift: Column) -> dict[str, Column]:
-    """The sums of some moments about an anchor that lies ``shift`` lower."""
-    n, s1, s2 = (moments[name] for name in _SUMS)
-    return {"n": n, "s1": s1 + n * shift, "s2": s2 + (2 * s1 + n * shift) * shift}
+
+def rolling_spikes(
+    facts: DataFrame, lookback: int = DAY, min_points: int = 10, max_z: float = 4.0
+) -> DataFrame:
+    """The points over ``max_z`` standard deviations from their tag's mean in the time before."""
+    rows = facts.select(
+        F.col("tag_id").cast("bigint"),
+        period_number(TIME, lookback).alias("period"),
+        F.pmod(F.unix_micros(TIME), F.lit(lookback)).alias("phase"),
+        "value",
+    )
+    slicing = Slicing.measure(rows, ["tag_id"], "phase")
+    valued = rows.filter(F.col("value").isNotNull())
+    sliced = slicing.assign(slicing.within("period").without_floods(valued, F.desc("value")))
+
+    def judge(piece: pa.Table, outside: pa.Table | None) -> pa.Table:
+        points = greatest_values(piece, _PLACE)
+        baselines = _baselines(points, _Sums.of_values(points), "phase", lookback, "left")
+        if outside is not None:
+            outside = outside.sort_by("period")
+            matching = np.searchsorted(outside["period"], points["period"])
+            baselines = baselines.plus(_Sums.of_rows(outside).at(matching))
+        return _spikes(points, baselines, lookback, min_points, max_z)
+
+    spikes = slicing.cold_bundles(sliced).applyInArrow(lambda rows: judge(rows, None), _SPIKES)
+    if slicing.has_hot_groups:
+        slices = hot_rows(sliced).groupBy(*slicing.piece)
+        outside = _other_slices(slices.applyInArrow(_period_sums, _SUMS), slicing.most_cuts + 1)
+        both = slices.cogroup(outside.groupBy(*slicing.piece))
+        spikes = spikes.union(both.applyInArrow(judge, _SPIKES))
+    return spikes.withColumn(TIME, F.timestamp_micros(TIME))
+
+
+def _baselines(rows: pa.Table, sums: _Sums, phase: str, length: int, side: str) -> _Sums:
+    """For sorted rows, the sums of those up to one period before; ``left`` includes that end."""
+    runs = _period_runs(rows)
+    times = rows["period"].to_numpy() * length + rows[phase].to_numpy()
+    oldest = np.concatenate(
+        [
+            start + np.searchsorted(times[start:end], times[start:end] - length, side)
+            for start, end in group_bounds(rows["tag_id"])
+        ]
+    )
+    index = np.arange(len(rows))
+    mirrored = index[::-1]
+    earlier = sums.running(runs).at(index - 1, index > np.searchsorted(runs, runs))
+    later = sums.at(mirrored).running(-runs[mirrored]).at(mirrored[oldest], runs[oldest] < runs)
+    return earlier.plus(later)
+
+
+def _period_runs(rows: pa.Table) -> np.ndarray:
+    """A number for each tag and period of sorted rows."""
+    changes = (np.diff(rows["tag_id"]) != 0) | (np.diff(rows["period"]) != 0)
+    return np.concatenate([[0], np.cumsum(changes)])
+
+
+def _period_sums(piece: pa.Table) -> pa.Table:
+    points = greatest_values(piece, [*_PLACE, SLICE])
+    runs = _period_runs(points)
+    ends = np.cumsum(np.bincount(runs)) - 1
+    return _Sums.of_values(points).running(runs).at(ends).as_rows(points.take(ends))
+
+
+def _other_slices(period_sums: DataFrame, slice_count: int) -> DataFrame:
+    """Per slice and period: its earlier slices, and the later ones of the period before."""
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        rows = sorted_by(rows, ["period", SLICE])
+        sums = _baselines(rows, _Sums.of_rows(rows), SLICE, slice_count, "right")
+        return sums.as_rows(rows).filter(np.equal(rows["period"], rows["serves"]))
+
+    serves = F.explode(F.array("period", F.col("period") + 1))
+    doubled = period_sums.withColumn("serves", serves)
+    return doubled.groupBy("tag_id", "serves").applyInArrow(add_up, _SUMS)
+
+
+def _spikes(
+    points: pa.Table, baselines: _Sums, lookback: int, min_points: int, max_z: float
+) -> pa.Table:
+    judged = np.flatnonzero((baselines.n >= min_points) & (baselines.s2 > 0))
+    points, (anchor, n, s1, s2) = points.take(judged), baselines.at(judged)
+    stddev = np.sqrt((s2 - s1 * s1 / n) / (n - 1))
+    z_score = (to_floats(to_units(points["value"]) - anchor) - s1 / n) / stddev
+    scored = {
+        "tag_id": points["tag_id"],
+        TIME: points["period"].to_numpy() * lookback + points["phase"].to_numpy(),
+        "value": points["value"],
+        "baseline_count": n,
+        "baseline_mean": to_floats(anchor) + s1 / n,
+        "baseline_stddev": stddev,
+        "z_score": z_score,
+    }
+    return pa.table(scored).filter(np.round(np.abs(z_score), 6) > max_z)

@@ -1,5 +1,8 @@
 """Arrow columns as the numbers that code inside a task computes with."""
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,16 +10,38 @@ import pyarrow.compute as pc
 NUMERIC = pa.decimal128(38, 9)
 # NUMERIC values as whole numbers of their last place, in which arithmetic is exact.
 UNITS = pa.decimal128(38, 0)
-UNITS_PER_ONE = 10**9
+_UNITS_PER_ONE = 10**9
+_DECIMAL_WORDS = np.dtype([("low", "<u8"), ("high", "<i8")])
+
+
+def to_units(values: pa.ChunkedArray) -> np.ndarray:
+    """Decimals, none of them null, as Python integers that count their last place."""
+    array = values.combine_chunks()
+    skipped = array.offset * _DECIMAL_WORDS.itemsize
+    words = np.frombuffer(array.buffers()[1] or b"", _DECIMAL_WORDS, len(array), skipped)
+    return (words["high"].astype(object) << 64) | words["low"].astype(object)
+
+
+def to_floats(units: np.ndarray) -> np.ndarray:
+    """Numbers of units as the doubles that they stand for."""
+    return np.asarray(units, np.float64) / _UNITS_PER_ONE
+
+
+def sorted_by(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """Rows in rising order of the keys."""
+    return rows.sort_by([(key, "ascending") for key in keys])
+
+
+def greatest_values(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """The greatest ``value`` for each combination of the keys, in their order."""
+    reduced = rows.group_by(keys, use_threads=False).aggregate([("value", "max")])
+    return sorted_by(reduced.rename_columns({"value_max": "value"}), keys)
 
 
-def to_units(values: pa.ChunkedArray) -> list[int]:
-    """NUMERIC values, none of them null, as whole numbers of units."""
-    units = values.combine_chunks().view(UNITS)
-    try:
-        return units.cast(pa.int64()).to_numpy().tolist()
-    except pa.ArrowInvalid:
-        return [int(number) for number in units.to_pylist()]
+def group_bounds(keys: pa.ChunkedArray) -> list[tuple[int, int]]:
+    """Where each run of equal keys starts and ends."""
+    starts = np.flatnonzero(np.diff(keys.to_numpy())) + 1
+    return list(pairwise([0, *starts.tolist(), len(keys)]))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -25,6 +25,12 @@ ENVELOPE_TYPE = f"array<struct<tag_name:string,readings:{READINGS_TYPE}>>"
 _TEXT_READINGS_TYPE = "array<struct<q:string,v:string,ts:string>>"
 _DOUBLE_ENTRIES_TYPE = "array<struct<key:string,value:array<struct<q:double,v:double,ts:string>>>>"
 
+_ENCODING = {
+    "ignoreNullFields": "true",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'",
+    "timeZone": "UTC",
+}
+
 _NUMBER_AS_TIME = (
     rf"""(?<field>(?:"ts"|'ts'|ts){GAP}:{GAP})"""
     r"(?<number>-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
@@ -96,10 +102,9 @@ def reading_count(envelope: Column) -> Column:
     return F.aggregate(envelope, F.lit(0), lambda total, tag: total + F.size(tag["readings"]))
 
 
-def encode_reading(quality: Column, value: Column, ts: Column) -> Column:
-    """One reading as a JSON object, without its null fields."""
-    reading = F.struct(quality.alias("q"), value.alias("v"), ts.alias("ts"))
-    return F.to_json(reading, {"ignoreNullFields": "true"})
+def encode_envelope(envelope: Column) -> Column:
+    """An envelope as standard JSON, without null fields. ``ts`` may be text or an instant."""
+    return F.to_json(F.map_from_entries(envelope), _ENCODING)
 
 
 def _quote_numeric_times(payload: Column) -> Column:

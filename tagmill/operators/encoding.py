@@ -5,15 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.calendar import iso_text
-from tagmill.functions.envelope import encode_reading
-from tagmill.functions.json_text import json_string
+from tagmill.functions.envelope import encode_envelope
 from tagmill.functions.numbers import floor_div, is_finite
 from tagmill.operators.slicing import Slicing
 
-# The most message numbers that are spelled out in one array.
-_STRIDE = 10_000
-
 
 def is_sendable() -> Column:
     """Whether JSON can carry a reading: it needs a tag, and can't hold NaN or an infinity."""
@@ -25,24 +20,21 @@ def encode_payloads(
 ) -> DataFrame:
     """One ``payload`` per message key with its sendable readings, and their counts.
 
-    Readings are turned into text before the one shuffle, which leaves only sorting and joining
-    for after it. A payload is one value and so can't be split over tasks: where a key may hold
-    more than a message can, apply ``split_batches`` first.
+    Both groupings share one shuffle. A payload is one value and so can't be split over tasks:
+    where a key may hold more than a message can, apply ``split_batches`` first.
     """
-    text = encode_reading(F.col("q"), F.col("v"), F.col("ts"))
-    encoded = readings.filter(is_sendable()).select(
-        *message_key, "tag_name", F.struct(order_by, text.alias("text")).alias("reading")
-    )
-    member = _member(F.sort_array(F.collect_list("reading"))["text"])
+    placed = F.struct(order_by, F.struct("q", "v", "ts").alias("wire"))
+    envelope = F.sort_array(F.collect_list(F.struct("tag_name", "readings")))
     return (
-        encoded.repartition(*message_key)
+        readings.filter(is_sendable())
+        .repartition(*message_key)
         .groupBy(*message_key, "tag_name")
-        .agg(member.alias("member"), F.count("*").alias("size"))
+        .agg(F.sort_array(F.collect_list(placed))["wire"].alias("readings"))
         .groupBy(*message_key)
         .agg(
             F.count("*").cast("int").alias("tag_count"),
-            F.sum("size").cast("int").alias("reading_count"),
-            _object(F.sort_array(F.collect_list("member"))).alias("payload"),
+            F.sum(F.size("readings")).cast("int").alias("reading_count"),
+            encode_envelope(envelope).alias("payload"),
         )
     )
 
@@ -50,53 +42,29 @@ def encode_payloads(
 def split_batches(readings: DataFrame, max_readings: int) -> DataFrame:
     """The sendable readings, with a ``part`` from 0 that cuts each batch by ``reading_id``."""
     slicing = Slicing.measure(readings, ["batch_id"], "reading_id")
-    sendable = slicing.assign(readings.filter(is_sendable()))
-    numbered = slicing.with_running_sum(sendable, "_place", F.lit(1))
-    part = floor_div(F.col("_place") - 1, max_readings)
-    return numbered.select(*readings.columns, part.alias("part"))
+    numbered = slicing.numbered(readings.filter(is_sendable()), "part")
+    return numbered.withColumn("part", floor_div(F.col("part"), max_readings))
 
 
 def encode_facts(facts: DataFrame, max_readings: int = 100) -> DataFrame:
-    """Each tag's facts in time order, cut into payloads that ``sequence_no`` counts from 0.
-
-    Equal facts travel as one row with a count until they are written out, so that a flood of
-    copies is neither sorted nor held in one place.
-    """
+    """Each tag's facts in time order, cut into payloads that ``sequence_no`` counts from 0."""
     reading = F.struct("payload_timestamp", "value", F.col("quality").cast("int").alias("quality"))
     readings = facts.select("tag_name", reading.alias("reading"))
-    slicing = Slicing.measure(readings, ["tag_name"], "reading")
-    counted = slicing.assign(readings.groupBy("tag_name", "reading").count())
+    numbered = Slicing.measure(readings, ["tag_name"], "reading").numbered(readings, "place")
 
-    end = F.col("end")
-    start = end - F.col("count")
-    first, last = floor_div(start, max_readings), floor_div(end - 1, max_readings)
-    numbers = F.sequence("stride", F.least(F.col("stride") + _STRIDE - 1, last))
-    opening = F.col("sequence_no") * max_readings
-    copies = F.least(end, opening + max_readings) - F.greatest(start, opening)
-    time = F.col("reading.payload_timestamp")
-    text = encode_reading(
-        F.col("reading.quality"), F.col("reading.value").cast("double"), iso_text(time, 6)
+    wire = F.struct(
+        F.col("reading.quality").alias("q"),
+        F.col("reading.value").cast("double").alias("v"),
+        F.col("reading.payload_timestamp").alias("ts"),
     )
-    repeated = F.array_join(F.array_repeat(text, copies.cast("int")), ",")
-    texts = F.sort_array(F.collect_list(F.struct(end, repeated.alias("text"))))["text"]
-    return (
-        slicing.with_running_sum(counted, "end", F.col("count"))
-        .withColumn("stride", F.explode(F.sequence(first, last, F.lit(_STRIDE))))
-        .withColumn("sequence_no", F.explode(numbers))
-        .groupBy("tag_name", "sequence_no")
-        .agg(
-            F.sum(copies).cast("int").alias("reading_count"),
-            F.min(time).alias("first_time"),
-            F.max(time).alias("last_time"),
-            _object(F.array(_member(texts))).alias("payload"),
-        )
+    in_order = F.sort_array(F.collect_list(F.struct("place", wire.alias("wire"))))["wire"]
+    sequence_no = floor_div(F.col("place"), max_readings).alias("sequence_no")
+    messages = numbered.groupBy("tag_name", sequence_no).agg(in_order.alias("readings"))
+    return messages.select(
+        "tag_name",
+        "sequence_no",
+        F.size("readings").alias("reading_count"),
+        F.element_at("readings", 1)["ts"].alias("first_time"),
+        F.element_at("readings", -1)["ts"].alias("last_time"),
+        encode_envelope(F.array(F.struct("tag_name", "readings"))).alias("payload"),
     )
-
-
-def _member(reading_texts: Column) -> Column:
-    listed = F.array_join(reading_texts, ",")
-    return F.concat(json_string(F.col("tag_name")), F.lit(":["), listed, F.lit("]"))
-
-
-def _object(members: Column) -> Column:
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))

@@ -57,11 +57,9 @@ def tag_dimension_history(cache: DataFrame, changes: DataFrame) -> DataFrame:
     edits = decode_records(as_changes(cache).unionByName(deciding_changes(changes, "changed_at")))
     entry = F.when(F.col("op") == PUT, F.struct(*TAG_ATTRIBUTES))
     states = edits.select("tag_name", since, F.struct(entry.alias("entry")).alias("state"))
-    periods = (
-        find_runs(states, slicing, "state")
-        .filter(F.col("state.entry").isNotNull())
-        .withColumnRenamed("first", "since")
-    )
+    is_present = F.col("state.entry").isNotNull()
+    runs = find_runs(slicing.assign(states), slicing, "state", is_present)
+    periods = runs.withColumnRenamed("first", "since")
     return slicing.with_running_sum(slicing.assign(periods), "version", F.lit(1)).select(
         "tag_name",
         F.col("version").cast("int"),
@@ -73,7 +71,7 @@ def tag_dimension_history(cache: DataFrame, changes: DataFrame) -> DataFrame:
 
 def enrich_as_of(readings: DataFrame, history: DataFrame, moment: str) -> DataFrame:
     """Like ``enrich_readings``, against the period of a stored history that holds ``moment``."""
-    slicing = Slicing.measure(history, ["tag_name"], "valid_from", _PERIODS_PER_SLICE)
+    slicing = Slicing.measure(history, ["tag_name"], "valid_from", slice_rows=_PERIODS_PER_SLICE)
     start, end, at = F.col("valid_from"), F.col("valid_to"), F.col(moment)
     periods = history.select("tag_name", *TAG_ATTRIBUTES, start, end)
     if slicing.has_hot_groups:

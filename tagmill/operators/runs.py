@@ -9,44 +9,56 @@ from tagmill.operators.slicing import SLICE, Slicing, rows_through
 
 
 def find_runs(
-    points: DataFrame, slicing: Slicing, state: str, least: Sequence[str] = ()
+    points: DataFrame, slicing: Slicing, state: str, wanted: Column, least: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per run of equal, non-null ``state`` in each group.
+    """The ``wanted`` runs of equal, non-null ``state`` in the ``points`` of a slicing.
 
-    ``first`` and ``last`` are the order values at its ends, ``following`` is that of the next row
-    if there is one, and ``length`` counts its rows. Columns named in ``least`` keep their minimum.
-    Runs are found per slice; only those that touch a slice's edge are then joined up per group.
+    ``first`` and ``last`` are the order values at a run's ends, ``following`` is that of the next
+    point if there is one, and ``length`` counts its points. Columns named in ``least`` keep their
+    minimum. Runs are found per slice, and those that touch its edge are then joined up per group.
     """
-
-    def join_up(spans: DataFrame, partition: Sequence[str], may_continue: Column) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy("first")
-        continues = may_continue & F.col(state).eqNullSafe(F.lag(state).over(window))
-        marked = spans.withColumns(
-            {
-                "_starts": (~continues).cast("int"),
-                "following": F.coalesce("following", F.lead("first").over(window)),
-            }
-        )
-        return (
-            marked.withColumn("_run", F.sum("_starts").over(rows_through(window)))
-            .groupBy(*partition, "_run", state)
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max_by("following", "last").alias("following"),
-                F.sum("length").alias("length"),
-                *(F.min(column).alias(column) for column in least),
-            )
-        )
-
     order = F.col(slicing.order)
-    single_rows = slicing.assign(points).withColumns(
+    single_points = points.withColumns(
         {"first": order, "last": order, "following": F.lit(None), "length": F.lit(1)}
     )
-    runs = join_up(single_rows, slicing.piece, F.lit(True))
+    runs = _join_up(single_points, slicing.piece, F.lit(True), state, wanted, least)
     if slicing.has_hot_groups:
         opens_slice = F.col("_run") == 1
         at_edge = F.col(SLICE).isNotNull() & (opens_slice | F.col("following").isNull())
-        stitched = join_up(runs.filter(at_edge), slicing.group, opens_slice)
-        runs = runs.filter(~at_edge).drop(SLICE).unionByName(stitched)
-    return runs.drop("_run")
+        # Finished runs pass through under their own slice, so a hot group brings only its edges.
+        kept = runs.filter(at_edge | wanted).withColumn(SLICE, F.when(~at_edge, F.col(SLICE)))
+        runs = _join_up(kept, slicing.piece, opens_slice, state, wanted, least)
+    return runs.filter(wanted).drop(SLICE, "_run")
+
+
+def _join_up(
+    spans: DataFrame,
+    partition: Sequence[str],
+    may_continue: Column,
+    state: str,
+    wanted: Column,
+    least: Sequence[str],
+) -> DataFrame:
+    window = Window.partitionBy(*partition).orderBy("first")
+    before, after = F.lag(state).over(window), F.lead(state).over(window)
+    marked = spans.withColumns(
+        {
+            "_starts": ~(may_continue & before.eqNullSafe(F.col(state))),
+            "_is_alone": (before != F.col(state)) & (after != F.col(state)),
+            "following": F.coalesce("following", F.lead("first").over(window)),
+        }
+    )
+    # Where the state changes all the time, most spans are whole runs that nobody asked for.
+    is_needed = wanted | ~F.col("_is_alone").eqNullSafe(True)
+    return (
+        marked.filter(is_needed)
+        .withColumn("_run", F.count_if("_starts").over(rows_through(window)))
+        .groupBy(*partition, "_run", state)
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by("following", "last").alias("following"),
+            F.sum("length").alias("length"),
+            *(F.min(column).alias(column) for column in least),
+        )
+    )

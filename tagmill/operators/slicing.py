@@ -2,27 +2,33 @@
 
 One tag may hold a third of all readings, and a window partitioned by tag would sort them in a
 single task. ``Slicing`` finds such hot groups in a sample and cuts each into consecutive slices of
-similar size. Windows then run per slice, and what a slice needs to know about the others comes
-from one summary row per slice. The sample only places the cuts: results are exact and whole.
+similar size. Windows then run per slice. What a slice needs to know about the others comes from the
+one row that it shares with its neighbour, or from one summary row per slice. The sample only places
+the cuts: results are exact and whole.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import with_pinned
 from tagmill.operators.distribution import lookup
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.tagmill.sliceRows"
 
-_SLICE_ROWS = 50_000
+_IS_BORROWED = "_is_borrowed"
+_SLICE_ROWS = 100_000
 # Slices grow rather than exceed this number. It bounds the sample, the cuts and the summaries.
 _MAX_SLICES = 500_000
 _SAMPLES_PER_SLICE = 16
+# Rows that would fill no more slices than this aren't worth sampling.
+_FEW_SLICES = 4
+_BUNDLES_PER_SLICE = 8
+_COPIES_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -30,43 +36,61 @@ class Slicing:
     """Where the hot groups of some ``keys`` are cut along an ``order`` column.
 
     It is measured once, on rows that are cheap to scan, and then serves any rows derived from
-    them that have the same key and order columns. Order values must be distinct within a group.
+    them that have the same key and order columns.
     """
 
     keys: tuple[str, ...]
     order: str
-    slice_rows: int
+    # How many slices all the rows together would fill.
+    slices_in_all: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    # Whether the rows with one order value in some group would overfill a slice on their own.
+    has_floods: bool = False
     inner_keys: tuple[str, ...] = ()
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, keys: Sequence[str], order: str, slice_rows: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: str,
+        where: Column | None = None,
+        slice_rows: int | None = None,
     ) -> "Slicing":
-        """Find the groups with more than about ``slice_rows`` rows, and where to cut them."""
+        """Find the groups with more than about ``slice_rows`` rows, and where to cut them.
+
+        Every cut is the order value of a row that meets ``where``.
+        """
         spark = rows.sparkSession
         total = rows.count()
         wanted = slice_rows or int(spark.conf.get(SLICE_ROWS_SETTING, str(_SLICE_ROWS)))
-        uncut = cls(tuple(keys), order, max(wanted, total // _MAX_SLICES))
-        if total <= uncut.slice_rows:
+        slice_rows = max(wanted, total // _MAX_SLICES)
+        uncut = cls(tuple(keys), order, max(1, math.ceil(total / slice_rows)))
+        if uncut.slices_in_all <= _FEW_SLICES:
             return uncut
 
-        step = min(_SAMPLES_PER_SLICE, uncut.slice_rows)
-        sample = rows.select(*keys, order).sample(step / uncut.slice_rows, seed=0)
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        eligible = rows if where is None else rows.filter(where)
+        sample = eligible.select(*keys, order).sample(step / slice_rows, seed=0)
+        distinct_cuts = F.sort_array(F.collect_set("_cut"))
         cuts = (
             sample.withColumn(SLICE, F.floor(F.row_number().over(uncut.window) / step))
             .filter(F.col(SLICE) > 0)
             .groupBy(*keys, SLICE)
             .agg(F.min(order).alias("_cut"))
             .groupBy(*keys)
-            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
+            .agg(distinct_cuts.alias("_cuts"), (F.count("*") > F.size(distinct_cuts)).alias("tied"))
             .toArrow()
         )
         if cuts.num_rows == 0:
             return uncut
-        most_cuts = pc.max(pc.list_value_length(cuts["_cuts"])).as_py()
-        return replace(uncut, cuts=spark.createDataFrame(cuts), most_cuts=most_cuts)
+        return replace(
+            uncut,
+            cuts=spark.createDataFrame(cuts.drop_columns("tied")),
+            most_cuts=pc.max(pc.list_value_length(cuts["_cuts"])).as_py(),
+            has_floods=pc.any(cuts["tied"]).as_py(),
+        )
 
     def within(self, *inner_keys: str) -> "Slicing":
         """The same cuts for finer groups, such as the tags within each asset."""
@@ -96,55 +120,114 @@ class Slicing:
         """Add the slice of each row's order value, or of ``at``. It is null in uncut groups."""
         if not self.has_hot_groups:
             return rows.withColumn(name, F.lit(None).cast("int"))
-        at = F.col(self.order) if at is None else at
-        found = lookup(rows, F.broadcast(self.cuts), self.keys)
-        found = found.withColumn(name, F.when(F.col("_cuts").isNotNull(), 0))
-        # A binary search for the number of cuts up to the value, unrolled so that it compiles.
-        for bit in reversed(range(self.most_cuts.bit_length())):
-            further = F.col(name) + 2**bit
-            passed = F.get("_cuts", further - 1) <= at
-            found = found.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
-        return with_pinned(found.drop("_cuts"), name, F.col(name))
-
-    def with_previous(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the ``value``, which mustn't be null, of the row before in the whole group."""
-        last = F.max_by(value, self.order)
-        return self._carried(sliced, last, lambda own, slices: F.lag(own).over(slices)).select(
-            *sliced.columns, F.coalesce(F.lag(value).over(self.window), "_carry").alias(name)
+        found = self._search(rows, F.col(self.order) if at is None else at)
+        # As in ``with_pinned``, the generator keeps filters from repeating the search.
+        return found.select(*rows.columns, F.explode(F.array("_passed")).alias(name))
+
+    def without_floods(self, rows: DataFrame, *preference: Column) -> DataFrame:
+        """If there are floods, which no cut can part, keep one row per order value of each group."""
+        if not self.has_floods:
+            return rows
+        # Spark applies this limit before the shuffle as well as after it.
+        ties = Window.partitionBy(*self.group, self.order).orderBy(*preference, self.order)
+        return rows.withColumn("_tie", F.row_number().over(ties)).filter("_tie = 1").drop("_tie")
+
+    def points(self, rows: DataFrame, *preference: Column) -> DataFrame:
+        """One row per order value of each group, the first by ``preference``, with its slice.
+
+        The rows come out sorted within their pieces, so that ``window`` needs no further shuffle.
+        """
+        return self._first_of_ties(self.assign(self.without_floods(rows, *preference)), preference)
+
+    def points_with_next(self, rows: DataFrame, *preference: Column) -> DataFrame:
+        """The ``points`` of the measured rows, each with the ``next`` of its group as a struct."""
+        following = F.lead(F.struct(*self._payload(rows))).over(self.window)
+        paired = self._overlapping_points(rows, preference).withColumn("next", following)
+        return paired.filter(~F.col(_IS_BORROWED)).drop(_IS_BORROWED)
+
+    def points_with_previous(self, rows: DataFrame, *preference: Column) -> DataFrame:
+        """The ``points`` of the measured rows, each with the ``previous`` one as a struct."""
+        preceding = F.lag(F.struct(*self._payload(rows))).over(self.window)
+        paired = self._overlapping_points(rows, preference).withColumn("previous", preceding)
+        was_lent = F.col("previous").isNull() & (F.zeroifnull(SLICE) > 0)
+        return paired.filter(~was_lent).drop(_IS_BORROWED)
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's place in its group, from 0. Rows that tie in the order must be copies."""
+        end, start = F.col("_end"), F.col("_start")
+        if not self.has_floods:
+            counted = self.with_running_sum(self.assign(rows), "_end", F.lit(1))
+            return counted.select(*rows.columns, (end - 1).alias(name))
+        # Copies are numbered as one row, and dealt out to many tasks before they are restored.
+        copies = self.assign(rows.groupBy(*rows.columns).count())
+        starts = F.sequence(end - F.col("count"), end - 1, F.lit(_COPIES_AT_ONCE))
+        places = F.sequence(start, F.least(start + _COPIES_AT_ONCE, end) - 1)
+        return (
+            self.with_running_sum(copies, "_end", F.col("count"))
+            .withColumn("_start", F.explode(starts))
+            .repartition(self.slices_in_all, *self.group, F.floor(start / _COPIES_AT_ONCE))
+            .select(*rows.columns, F.explode(places).alias(name))
         )
 
-    def with_next(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the ``value``, which mustn't be null, of the row after in the whole group."""
-        first = F.min_by(value, self.order)
-        return self._carried(sliced, first, lambda own, slices: F.lead(own).over(slices)).select(
-            *sliced.columns, F.coalesce(F.lead(value).over(self.window), "_carry").alias(name)
-        )
+    def cold_bundles(self, sliced: DataFrame) -> GroupedData:
+        """The uncut groups, whole and many to a bundle, since Python pays for each call."""
+        bundle = F.pmod(F.xxhash64(*self.group), F.lit(self.slices_in_all * _BUNDLES_PER_SLICE))
+        return cold_rows(sliced).drop(SLICE).groupBy(bundle)
 
     def with_running_sum(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over the whole group up to and including each row."""
-        carried = self._carried(
-            sliced, F.sum(value), lambda own, slices: F.sum(own).over(rows_before(slices))
-        )
         local = F.sum(value).over(rows_through(self.window))
+        carried = self._with_earlier_slices(sliced, F.sum, value)
         return carried.select(*sliced.columns, (local + F.zeroifnull("_carry")).alias(name))
 
     def with_running_max(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` in the whole group up to and including each row."""
-        carried = self._carried(
-            sliced, F.max(value), lambda own, slices: F.max(own).over(rows_before(slices))
-        )
         local = F.max(value).over(rows_through(self.window))
+        carried = self._with_earlier_slices(sliced, F.max, value)
         return carried.select(*sliced.columns, F.greatest(local, "_carry").alias(name))
 
-    def _carried(
-        self, sliced: DataFrame, summary: Column, across: Callable[[Column, WindowSpec], Column]
+    def _search(self, rows: DataFrame, at: Column) -> DataFrame:
+        """Add the group's ``_cuts``, and the number of them that ``at`` has reached, ``_passed``."""
+        passed = F.col("_passed")
+        found = lookup(rows, F.broadcast(self.cuts), self.keys)
+        found = found.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
+        # A binary search, unrolled so that it compiles.
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            further = passed + 2**bit
+            is_reached = F.get("_cuts", further - 1) <= at
+            found = found.withColumn("_passed", F.when(is_reached, further).otherwise(passed))
+        return found
+
+    def _overlapping_points(self, rows: DataFrame, preference: Sequence[Column]) -> DataFrame:
+        """``points``, where every slice also borrows the first point of the next: that at the cut."""
+        if not self.has_hot_groups:
+            return self.points(rows, *preference).withColumn(_IS_BORROWED, F.lit(False))
+        own, order = F.col("_passed"), F.col(self.order)
+        homes = F.when(F.get("_cuts", own - 1) == order, F.array(own, own - 1))
+        placed = self._search(self.without_floods(rows, *preference), order).select(
+            *rows.columns, F.posexplode(homes.otherwise(F.array(own))).alias(_IS_BORROWED, SLICE)
+        )
+        flagged = placed.withColumn(_IS_BORROWED, F.col(_IS_BORROWED) == 1)
+        return self._first_of_ties(flagged, preference)
+
+    def _first_of_ties(self, sliced: DataFrame, preference: Sequence[Column]) -> DataFrame:
+        before = F.lag(self.order).over(self.window.orderBy(self.order, *preference))
+        marked = sliced.withColumn("_is_tie", before.eqNullSafe(F.col(self.order)))
+        return marked.filter(~F.col("_is_tie")).drop("_is_tie")
+
+    def _payload(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in self.group]
+
+    def _with_earlier_slices(
+        self, sliced: DataFrame, aggregate: Callable[[Column], Column], value: Column
     ) -> DataFrame:
-        """Add ``_carry``: a window function ``across`` the summaries of a group's slices."""
+        """Add ``_carry``: the aggregate of ``value`` over the group's earlier slices."""
         if not self.has_hot_groups:
             return sliced.withColumn("_carry", F.lit(None))
-        summaries = hot_rows(sliced).groupBy(*self.piece).agg(summary.alias("_own"))
-        slices = Window.partitionBy(*self.group).orderBy(SLICE)
-        carries = summaries.select(*self.piece, across(F.col("_own"), slices).alias("_carry"))
+        summaries = hot_rows(sliced).groupBy(*self.piece).agg(aggregate(value).alias("_own"))
+        earlier = rows_before(Window.partitionBy(*self.group).orderBy(SLICE))
+        carry = aggregate(F.col("_own")).over(earlier)
+        carries = summaries.select(*self.piece, carry.alias("_carry"))
         # The number of slices is bounded, but that of the finer groups within them isn't.
         return lookup(sliced, carries if self.inner_keys else F.broadcast(carries), self.piece)
 

@@ -22,11 +22,10 @@ def quality_transitions(points: DataFrame, good_quality: int = GOOD_QUALITY) ->
     """The points at which a tag turns low (``raised``) or good (``cleared``). Tags start good."""
     slicing = Slicing.measure(points, ["tag_id"], "payload_timestamp")
     is_low = is_low_quality(good_quality)
-    return (
-        slicing.with_previous(slicing.assign(points), "was_low", is_low)
-        .filter(is_low != F.coalesce("was_low", F.lit(False)))
-        .withColumn("transition", F.when(is_low, "raised").otherwise("cleared"))
-    )
+    was_low = F.coalesce(F.col("previous.quality") < good_quality, F.lit(False))
+    turns = slicing.points_with_previous(points, F.asc("quality")).filter(is_low != was_low)
+    transition = F.when(is_low, "raised").otherwise("cleared").alias("transition")
+    return turns.select(*points.columns, transition)
 
 
 class AlarmTransitions:
