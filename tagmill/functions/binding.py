@@ -1,11 +1,18 @@
-"""Ways to keep Spark from evaluating an expensive expression more than once."""
+"""Ways to keep an expensive expression from being built or evaluated more than once."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+@cache
+def built_once(function: Callable[[Column], Column], name: str) -> Column:
+    """``function`` of the named column. A stream would otherwise build it for every batch."""
+    return function(F.col(name))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` evaluated once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -1,9 +1,11 @@
 """The tag dimension: the ``tag_id``, ``asset_id`` and ``alarm`` flag behind each ``tag_name``."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import with_pinned
+from tagmill.functions.binding import let, with_pinned
 from tagmill.functions.json_text import QUOTED, last_value_of, object_entries, replace_tokens
 from tagmill.functions.numbers import parse_int
 from tagmill.operators.distribution import broadcast_if_within
@@ -27,16 +29,8 @@ def decode_records(rows: DataFrame, alarm_field: str = ALARM_FIELD) -> DataFrame
     isn't a 32-bit whole number is null, and so are both ids of a broken record. ``alarm`` is false
     unless its field says true.
     """
-    text = replace_tokens(F.col("record"), f"(?<name>{QUOTED})=", "${name}:")
-    fields = F.col("_fields")
-    is_alarm = last_value_of(fields, alarm_field).rlike(r"(?i)\Atrue\z")
-    attributes = {
-        "tag_id": parse_int(last_value_of(fields, "tid")).cast("bigint"),
-        "asset_id": parse_int(last_value_of(fields, "aid")).cast("bigint"),
-        "alarm": F.coalesce(is_alarm, F.lit(False)),
-    }
-    parsed = with_pinned(rows, "_fields", object_entries(text, "string"))
-    return parsed.withColumns(attributes).drop("_fields", "record")
+    decoded = with_pinned(rows, "_attributes", _attributes_of_record(alarm_field))
+    return decoded.select("*", "_attributes.*").drop("_attributes", "record")
 
 
 def load_tag_dimension(
@@ -60,3 +54,19 @@ def load_tag_dimension(
         name = names.filter(F.col("count") > 1).first()["tag_name"]
         raise DuplicateTagError(f"the tag cache holds {name!r} more than once")
     return broadcast_if_within(dimension, size)
+
+
+@cache
+def _attributes_of_record(alarm_field: str) -> Column:
+    def attributes(fields: Column) -> Column:
+        is_alarm = last_value_of(fields, alarm_field).rlike(r"(?i)\Atrue\z")
+        return F.struct(
+            let(last_value_of(fields, "tid"), parse_int).cast("bigint").alias("tag_id"),
+            let(last_value_of(fields, "aid"), parse_int).cast("bigint").alias("asset_id"),
+            F.coalesce(is_alarm, F.lit(False)).alias("alarm"),
+        )
+
+    record = F.col("record")
+    mended = replace_tokens(record, f"(?<name>{QUOTED})=", "${name}:")
+    text = F.when(record.contains("="), mended).otherwise(record)
+    return let(object_entries(text, "string"), attributes)

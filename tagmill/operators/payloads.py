@@ -5,12 +5,11 @@ so that a message id can ride along. A step that finds an ``envelope`` doesn't d
 """
 
 from collections.abc import Callable
-from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import with_pinned
+from tagmill.functions.binding import built_once, with_pinned
 from tagmill.functions.envelope import ENVELOPE_TYPE, decode_envelope, is_well_formed, reading_count
 from tagmill.functions.lenient import decode_lenient_envelope
 from tagmill.functions.timestamps import parse_time, time_form
@@ -23,23 +22,23 @@ Decoder = Callable[[DataFrame], DataFrame]
 
 def verify_payloads(messages: DataFrame) -> DataFrame:
     """Add ``is_valid``, never null: whether ``payload`` maps distinct tags to sound readings."""
-    return messages.withColumn("is_valid", _of_payload(is_well_formed))
+    return messages.withColumn("is_valid", built_once(is_well_formed, "payload"))
 
 
 def split_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The passing and the failing messages. Every row is in exactly one of the two."""
-    is_valid = _of_payload(is_well_formed)
+    is_valid = built_once(is_well_formed, "payload")
     return messages.filter(is_valid), messages.filter(~is_valid)
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Add the ``envelope`` of each ``payload``. It is null where the payload isn't valid."""
-    return with_pinned(messages, "envelope", _of_payload(decode_envelope))
+    return with_pinned(messages, "envelope", built_once(decode_envelope, "payload"))
 
 
 def decode_lenient_payloads(messages: DataFrame) -> DataFrame:
     """Like ``decode_payloads``, for the wider format of ``tagmill.functions.lenient``."""
-    return with_pinned(messages, "envelope", _of_payload(decode_lenient_envelope))
+    return with_pinned(messages, "envelope", built_once(decode_lenient_envelope, "payload"))
 
 
 def parse_payloads(messages: DataFrame) -> DataFrame:
@@ -94,15 +93,9 @@ def explode_all_messages(messages: DataFrame) -> DataFrame:
 
 def check_timestamps(readings: DataFrame) -> DataFrame:
     """Add the ``form`` of each ``ts``, and its ``payload_timestamp`` if it is strict or loose."""
-    parsed = with_pinned(readings, "payload_timestamp", parse_time(F.col("ts")))
+    parsed = with_pinned(readings, "payload_timestamp", built_once(parse_time, "ts"))
     return parsed.withColumn("form", time_form(F.col("ts"), F.col("payload_timestamp")))
 
 
 def _decoded(messages: DataFrame) -> DataFrame:
     return messages if "envelope" in messages.columns else decode_payloads(messages)
-
-
-@cache
-def _of_payload(function: Callable[[Column], Column]) -> Column:
-    """These expressions are large, and a stream would otherwise build them for every batch."""
-    return function(F.col("payload"))

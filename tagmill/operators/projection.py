@@ -14,6 +14,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tagmill.functions.binding import built_once
 from tagmill.functions.calendar import instant, iso_text
 from tagmill.functions.numbers import NUMERIC, double_to_numeric
 from tagmill.functions.timestamps import parse_time
@@ -50,7 +51,8 @@ def stamp_processing_time(rows: DataFrame, clock: datetime | None = None) -> Dat
     Without a ``clock`` it is the wall time, read once per query or micro-batch.
     """
     now = F.current_timestamp() if clock is None else instant(clock)
-    return rows.withColumns({"created_timestamp": now, "timestamp": iso_text(now, 3)})
+    stamped = rows.withColumn("created_timestamp", now)
+    return stamped.withColumn("timestamp", built_once(_stamp_text, "created_timestamp"))
 
 
 def require_width(schema: StructType, columns: Sequence[str]) -> None:
@@ -89,14 +91,15 @@ def project_invalid_payloads(stamped: DataFrame, schema: StructType) -> DataFram
 
 
 def _as_field(source: StructField, target: StructField) -> Column:
-    converted = _convert(F.col(source.name), source.dataType, target.dataType)
+    converted = _convert(source.name, source.dataType, target.dataType)
     if not target.nullable:
         missing = F.raise_error(f"the required field {target.name} has no value")
         converted = F.coalesce(converted, missing)
     return converted.alias(target.name)
 
 
-def _convert(column: Column, source: DataType, target: DataType) -> Column:
+def _convert(name: str, source: DataType, target: DataType) -> Column:
+    column = F.col(name)
     if source == target:
         return column
     if target == TimestampType():
@@ -104,5 +107,9 @@ def _convert(column: Column, source: DataType, target: DataType) -> Column:
     if (source, target) == (TimestampType(), StringType()):
         return iso_text(column, 6)
     if (source, target) == (DoubleType(), NUMERIC):
-        return double_to_numeric(column)
+        return built_once(double_to_numeric, name)
     return column.try_cast(target)
+
+
+def _stamp_text(time: Column) -> Column:
+    return iso_text(time, 3)
