@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tagmill.analytics.series import TIME
 from tagmill.functions.calendar import HOUR, elapsed, period_number
-from tagmill.functions.numbers import mean_of
+from tagmill.functions.numbers import fraction_of_mean, mean_of
 from tagmill.functions.quality import is_low_quality
 from tagmill.operators.distribution import lookup
 from tagmill.operators.slicing import Slicing
@@ -67,19 +67,20 @@ def alarm_context(facts: DataFrame, lookback: int = 3 * HOUR) -> DataFrame:
 def hourly_series(facts: DataFrame, block_size: int) -> DataFrame:
     """One row per asset and tag, with the numbers of its ``hours`` and its ``means`` in them.
 
-    The tags of an asset are dealt into a number of ``blocks`` of about ``block_size``, so that a
-    task can take a ``block`` of any asset.
+    ``fractions`` has each mean's part after the point at full precision. The tags of an asset are
+    dealt into a number of ``blocks`` of about ``block_size``, so that a task can take a ``block``
+    of any asset.
     """
-    valued = facts.filter(F.col("value").isNotNull()).withColumns(
+    value = F.col("value")
+    valued = facts.filter(value.isNotNull()).withColumns(
         {name: F.col(name).cast("bigint") for name in ("asset_id", "tag_id")}
     )
     series = materialize(
-        valued.groupBy("asset_id", "tag_id", period_number(TIME, HOUR).alias("hour"))
-        .agg(mean_of(F.col("value")).alias("mean"))
+        valued.groupBy("asset_id", "tag_id", period_number(TIME, HOUR).alias("hours"))
+        .agg(mean_of(value).alias("means"), fraction_of_mean(value).alias("fractions"))
         .groupBy("asset_id", "tag_id")
-        .agg(F.collect_list(F.struct("hour", "mean")).alias("series"))
-        .withColumns({"hours": F.col("series.hour"), "means": F.col("series.mean")})
-        .drop("series")
+        .agg(F.collect_list(F.struct("hours", "means", "fractions")).alias("series"))
+        .select("asset_id", "tag_id", "series.hours", "series.means", "series.fractions")
     )
     sizes = series.groupBy("asset_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     large = materialize(sizes.filter(F.col("blocks") > 1))
@@ -87,12 +88,12 @@ def hourly_series(facts: DataFrame, block_size: int) -> DataFrame:
     return sized.withColumn("block", F.pmod(F.xxhash64("tag_id"), "blocks"))
 
 
-def aligned_means(series: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def aligned_means(series: pa.Table, column: str = "means") -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``hourly_series`` as their hours and a tag-by-hour matrix, with NaN in the gaps."""
     hours, columns = np.unique(pc.list_flatten(series["hours"]).to_numpy(), return_inverse=True)
     rows = np.arange(len(series)).repeat(pc.list_value_length(series["hours"]).to_numpy())
     means = np.full((len(series), len(hours)), np.nan)
-    means[rows, columns] = pc.list_flatten(series["means"]).to_numpy()
+    means[rows, columns] = pc.list_flatten(series[column]).to_numpy()
     return hours, means
 
 
@@ -120,7 +121,9 @@ def sibling_tag_correlation(
 
 
 def _correlations(tile: pa.Table, min_hours: int) -> Iterator[pa.RecordBatch]:
-    hours, means = aligned_means(tile)
+    (hours, levels), (_, fractions) = aligned_means(tile), aligned_means(tile, "fractions")
+    wholes = np.rint(levels - fractions)
+    means = (wholes - np.nanmedian(wholes, axis=1, keepdims=True)) + fractions
     tags, block, partner = (tile[name].to_numpy() for name in ("tag_id", "block", "partner"))
     present = ~np.isnan(means)
     overlaps = (present.astype(np.float64) @ present.T).astype(np.int64)

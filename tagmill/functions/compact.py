@@ -1,9 +1,9 @@
 """A short cut for the spelling of payloads that nearly all gateways use.
 
 A payload is *compact* if it is standard JSON on one line, with at most a space between readings,
-sound scalars in every field and no bracket inside a string. One regular expression proves all of
-that, and the fields can then be cut out of the text. The JSON parser takes several times as long,
-above all with many different tags, because it keeps a table of all the keys that it meets.
+a few sound scalars in each reading and no bracket inside a string. One regular expression proves
+all of that, and the fields can then be cut out of the text. The JSON parser takes several times as
+long, above all when there are many different tags.
 """
 
 import re
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Java matches a class of single characters faster than one that holds a range.
 _CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
-_TEXT = rf'[^"\\\[\]}}{_CONTROLS}]*'
+_TEXT = rf'[^"\\\[\]{{}}{_CONTROLS}]*'
 _ESCAPE = r'\\(?:["\\/bfnrt]|u\p{XDigit}{4})'
 # With so few digits, a number is sure to fit in 32 bits or in a double.
 _INT = r"(?:[1-9]\d{0,8}|0)"
@@ -24,12 +24,15 @@ _FIELD = (
     rf'"(?:q":(?:{_INT}|"{_INT}")|v":(?:{_NUMBER}|"{_NUMBER}")|ts":"{_TEXT}"'
     rf'|(?!q"|v"|ts")\w+":(?:{_NUMBER}|"{_TEXT}"|true|false|null))'
 )
-_READING = rf"\{{{_FIELD}(?:,{_FIELD})*+\}}"
+_READING = rf"\{{{_FIELD}(?:,{_FIELD}){{0,15}}+\}}"
 # A tag that ends like the name of a field would be taken for one.
 _NAME = rf'"{_TEXT}(?:{_ESCAPE}{_TEXT})*+"(?<!"q"|"v"|"ts")'
 _MEMBER = rf"{_NAME}:\[(?:{_READING}(?:, ?(?=\{{)|(?=\])))++\]"
 _PAYLOAD = rf'\A\{{(?:{_MEMBER}(?:,(?=")|(?=\}})))++\}}\z'
 
+# A field that doesn't come again in its reading, up to the first character of its value.
+_LAST_OF_ITS_NAME = r'[{,]"(\w+)":(?![^}]*"\1":)[^\[]'
+
 
 def is_compact(payload: Column) -> Column:
     """Whether a payload is compact. It is then well-formed, unless it holds a tag twice."""
@@ -51,6 +54,22 @@ def envelope(payload: Column) -> Column:
     return _each_piece(payload, "],", tag)
 
 
+def field_types(payload: Column) -> Column:
+    """The ``field_name`` and ``json_type`` of the fields in a compact payload's readings."""
+
+    def typed(field: Column) -> Column:
+        json_type = (
+            F.when(field.endswith('"'), "string")
+            .when(field.endswith("n"), "null")
+            .when(field.endswith("t") | field.endswith("f"), "boolean")
+            .otherwise("number")
+        )
+        name = F.substring_index(F.substring_index(field, '"', 2), '"', -1)
+        return F.struct(name.alias("field_name"), json_type.alias("json_type"))
+
+    return F.transform(F.regexp_extract_all(payload, F.lit(_LAST_OF_ITS_NAME), 0), typed)
+
+
 def may_have_several_tags(payload: Column) -> Column:
     """Whether a compact payload needs to be checked for a repeated tag."""
     return payload.contains("],")

@@ -94,7 +94,8 @@ def field_types(payload: Column) -> Column:
         return F.transform(let(F.map_entries(reading), last_of_each_key), typed)
 
     entries = object_entries(mark_strings(payload), "array<map<string,string>>")
-    return F.flatten(F.transform(F.flatten(entries["value"]), of_reading))
+    parsed = F.flatten(F.transform(F.flatten(entries["value"]), of_reading))
+    return F.when(compact.is_compact(payload), compact.field_types(payload)).otherwise(parsed)
 
 
 def reading_count(envelope: Column) -> Column:

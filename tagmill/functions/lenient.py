@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from tagmill.functions.binding import let
 from tagmill.functions.calendar import HOUR, MINUTE, SECOND, iso_text
 from tagmill.functions.envelope import decode_envelope, parse_envelope
-from tagmill.functions.json_text import COMMENT, QUOTED, json_string, object_entries
+from tagmill.functions.json_text import (
+    COMMENT,
+    QUOTED,
+    json_string,
+    mark_strings,
+    marked_type,
+    object_entries,
+)
 from tagmill.functions.timestamps import has_usual_form, parse_time
 
 _ANY_COMMENT = rf"(?:{COMMENT}|#[^\r\n]*+)"
@@ -71,18 +78,23 @@ def _usual_tokens(payload: Column) -> Column:
 
 
 def _pairs_as_object(text: Column) -> Column:
-    def as_object(wrapper: Column) -> Column:
-        pairs = F.get(wrapper, 0)["value"]
-        are_pairs = F.forall(
-            pairs,
-            lambda p: (F.size(p) == 2) & ~F.get(p, 0).rlike(r"\A[\[{]") & F.get(p, 1).startswith("["),
-        )
-        members = F.transform(pairs, lambda p: F.concat(json_string(p[0]), F.lit(":"), p[1]))
-        as_text = F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
-        return F.when((F.size(wrapper) == 1) & are_pairs, as_text)
+    def is_pair(marked: Column) -> Column:
+        name, readings = (marked_type(F.get(marked, index)) for index in (0, 1))
+        return (F.size(marked) == 2) & (name == "string") & (readings == "array")
+
+    def as_member(pair: Column) -> Column:
+        return F.concat(json_string(pair[0]), F.lit(":"), pair[1])
+
+    members = F.array_join(F.transform(_nested_lists(text), as_member), ",")
+    are_pairs = F.forall(_nested_lists(mark_strings(text)), is_pair)
+    as_object = F.when(are_pairs, F.concat(F.lit("{"), members, F.lit("}")))
+    return F.when(text.startswith("["), as_object).otherwise(text)
+
 
-    wrapped = object_entries(F.concat(F.lit("{pairs:"), text, F.lit("}")), "array<array<string>>")
-    return F.when(text.startswith("["), let(wrapped, as_object)).otherwise(text)
+def _nested_lists(text: Column) -> Column:
+    """The elements, as text, of exactly one JSON list of lists; else null."""
+    wrapped = object_entries(F.concat(F.lit("{lists:"), text, F.lit("}")), "array<array<string>>")
+    return let(wrapped, lambda entries: F.when(F.size(entries) == 1, F.get(entries, 0)["value"]))
 
 
 def _instant_of_parts(parts: Column) -> Column:

@@ -73,13 +73,22 @@ def mean_of(value: Column) -> Column:
     Equal means give equal doubles, whatever values they come from and in whatever order, so the
     result can be tested for being constant. Sums too large for that fall back on doubles.
     """
-    total = F.try_sum(value).try_cast("decimal(25,9)")
-    exact = F.try_divide(total, F.count(value).cast("decimal(13,0)"))
     return F.when(F.min(value) == F.max(value), F.min(value).cast("double")).otherwise(
-        F.coalesce(exact.cast("double"), F.avg(value.cast("double")))
+        F.coalesce(_exact_mean(value).cast("double"), F.avg(value.cast("double")))
     )
 
 
+def fraction_of_mean(value: Column) -> Column:
+    """Aggregate: what ``mean_of`` has after the point, with the digits that a large one loses."""
+    mean = mean_of(value)
+    return F.coalesce(F.when(F.abs(mean) > 1e4, _exact_mean(value) % 1).cast("double"), mean % 1)
+
+
 def floor_div(number: Column, divisor: Column | int) -> Column:
     """Exact division of whole numbers, rounding down."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+
+
+def _exact_mean(value: Column) -> Column:
+    total = F.try_sum(value).try_cast("decimal(25,9)")
+    return F.try_divide(total, F.count(value).cast("decimal(13,0)"))

@@ -61,7 +61,8 @@ def cluster_daily_profiles(facts: DataFrame, clusters: int = 6, seed: int = 0) -
     # The seed only fixes the groups if the rows lie in the same order every time.
     tasks = math.ceil(count / _PROFILES_PER_TASK)
     arranged = profiles.repartition(tasks, "tag_id").sortWithinPartitions("tag_id")
-    learner = KMeans(predictionCol="cluster", k=clusters, seed=seed)
+    # The other solver fails when there are fewer distinct profiles than clusters.
+    learner = KMeans(predictionCol="cluster", k=clusters, seed=seed, solver="row")
     grouped = learner.fit(arranged).transform(profiles)
 
     centre = F.array(*(F.avg(F.col("profile")[slot]) for slot in range(SLOTS))).alias("centre")

@@ -118,10 +118,13 @@ GROUP BY ALL
 """
 
 SIBLING_CORRELATIONS = f"""
-WITH means AS (
+WITH centred AS (
+    SELECT *, value - quantile_disc(value, 0.5) OVER (PARTITION BY asset_id, tag_id) AS x
+    FROM fact_history WHERE value IS NOT NULL
+), means AS (
     SELECT asset_id, tag_id, {floored("payload_timestamp")} AS hour_start,
-           if(min(value) = max(value), min(value)::DOUBLE, avg(value)) AS mean
-    FROM fact_history WHERE value IS NOT NULL GROUP BY ALL
+           if(min(x) = max(x), min(x)::DOUBLE, avg(x)) AS mean
+    FROM centred GROUP BY ALL
 )
 SELECT a.asset_id, a.tag_id AS tag_a, b.tag_id AS tag_b, count(*) AS shared_hours,
        if(min(a.mean) < max(a.mean) AND min(b.mean) < max(b.mean), corr(a.mean, b.mean), NULL)

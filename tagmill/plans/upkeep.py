@@ -108,8 +108,8 @@ def merge_new_facts(
     """Add the traffic's readings that aren't stored yet; the table, with the new rows marked."""
     table = _stored_facts(spark, data_dir, output_folder(spark, out_dir))
     facts.merge_new_facts(project_facts(stamped_facts(spark, data_dir, clock), table.schema), table)
-    merged = table.read(load_column="load")
-    return merged.withColumn("inserted", F.col("load") != _HISTORY_LOAD).drop("load")
+    old, new = table.read(loads={_HISTORY_LOAD}), table.read(loads=table.loads() - {_HISTORY_LOAD})
+    return old.withColumn("inserted", F.lit(False)).union(new.withColumn("inserted", F.lit(True)))
 
 
 def restate_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

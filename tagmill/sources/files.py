@@ -11,7 +11,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._hadoop_path = self._hadoop.fs.Path
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, name: str = "") -> bool:
@@ -21,8 +22,13 @@ class Location:
     def glob(self, pattern: str) -> list[str]:
         """The entries below this folder that match, as sorted relative paths."""
         depth = pattern.count("/") + 1
-        found = self._fs.globStatus(self._below(pattern)) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        found = self._fs.globStatus(self._below(pattern))
+        if not found:
+            return []
+        # The paths cross over from Java as one text, since each crossing takes a call.
+        paths = self._hadoop.fs.FileUtil.stat2Paths(found)
+        listing = self.spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\0"))
 
     def make_folder(self, name: str) -> None:
         """Create a folder below this one, with its parents."""

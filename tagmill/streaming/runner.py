@@ -16,7 +16,6 @@ def start_stream(
     checkpoint: str,
     store: Callable[[DataFrame, str], object],
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``store(rows, load)`` for every micro-batch, saving progress under ``checkpoint``.
 
@@ -35,8 +34,7 @@ def start_stream(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store_batch)
+        stream.writeStream.foreachBatch(store_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
@@ -53,6 +51,9 @@ def upsert(
     """
 
     def writes() -> Iterator[Write]:
+        if not table.partitions():
+            yield Write(table, combine(rows))
+            return
         with cached(combine(rows)) as reduced:
             yield merging(table, reduced, combine)
 

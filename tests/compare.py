@@ -42,6 +42,7 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, tolerance: float = 1e-9) -> None:
     """The result has the columns, types and rows that the SQL gives for the folder."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert expected.num_rows > 0
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected, tolerance)
