@@ -44,6 +44,16 @@ def hourly_tag_rollup(facts: DataFrame, good_quality: int = GOOD_QUALITY) -> Dat
     )
 
 
+def conflicting_readings(facts: DataFrame) -> DataFrame:
+    """The instants for which a tag has different values, as when two devices share its name."""
+    instants = facts.groupBy("tag_id", TIME).agg(
+        F.count("value").alias("value_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    return instants.filter(F.col("min_value") < F.col("max_value"))
+
+
 def time_weighted_average(facts: DataFrame, max_hold: int = 3 * HOUR) -> DataFrame:
     """Per tag and hour, the mean of its values weighted by how long each held.
 

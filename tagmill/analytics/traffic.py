@@ -7,14 +7,12 @@ from tagmill.functions.calendar import (
     DAY,
     HOUR,
     MINUTE,
-    SECOND,
     elapsed,
     period_number,
     period_start,
     utc_date,
 )
 from tagmill.functions.envelope import field_types, payload_defect
-from tagmill.functions.numbers import floor_div
 from tagmill.operators.distribution import lookup, spread
 from tagmill.operators.payloads import (
     check_timestamps,
@@ -23,9 +21,9 @@ from tagmill.operators.payloads import (
     explode_tags,
     split_payloads,
 )
-from tagmill.operators.percentiles import exact_percentiles
 from tagmill.operators.routing import enrich_readings, has_both_ids
 from tagmill.sources.tables import Table, commit, merging
+from tagmill.sources.topics import attribute
 from tagmill.sources.warehouse import Warehouse, stack
 from tagmill.sources.workspace import materialize
 
@@ -35,25 +33,14 @@ _SKETCH_BITS = 14
 
 def reconcile_ingest(deliveries: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per hour of publishing, what became of every delivery and reading."""
-    hour = period_start("publish_time", HOUR).alias("publish_hour")
-    rows = explode_all_messages(spread(deliveries.select(hour, "payload")))
-    is_reading, is_strict = F.col("tag_name").isNotNull(), F.col("form") == "strict"
-    outcomes = (
-        check_timestamps(enrich_readings(rows, dimension))
-        .groupBy("publish_hour")
-        .agg(
-            F.count_if(~F.col("is_valid")).alias("invalid_count"),
-            F.count_if(F.col("is_valid") & ~is_reading).alias("empty_count"),
-            F.count_if(is_reading).alias("reading_count"),
-            F.count_if(is_reading & ~has_both_ids()).alias("miss_count"),
-            F.count_if(has_both_ids() & ~is_strict).alias("bad_time_count"),
-            F.count_if(has_both_ids() & is_strict).alias("fact_count"),
-        )
-    )
-    volumes = deliveries.groupBy(hour).agg(
-        F.count("*").alias("delivery_count"), F.countDistinct("message_id").alias("message_count")
-    )
-    return volumes.join(outcomes, "publish_hour")
+    by_hour = deliveries.withColumn("publish_hour", period_start("publish_time", HOUR))
+    return _account_for(by_hour, dimension, ["publish_hour"])
+
+
+def publisher_scorecard(deliveries: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The same account per publisher and ``firmware``, which the stored rejections don't name."""
+    by_firmware = deliveries.withColumn("firmware", attribute("firmware"))
+    return _account_for(by_firmware, dimension, ["publisher", "firmware"])
 
 
 def warehouse_inventory(warehouse: Warehouse) -> DataFrame:
@@ -80,7 +67,8 @@ def triage_dead_letters(dead_letters: DataFrame) -> DataFrame:
 
 def payload_field_drift(deliveries: DataFrame) -> DataFrame:
     """The fields and JSON types in the readings of valid messages, also those that are dropped."""
-    passing, _ = split_payloads(_distinct_messages(deliveries))
+    messages = deliveries.select("message_id", "publish_time", "publisher", "payload").distinct()
+    passing, _ = split_payloads(messages)
     fields = passing.select("publisher", "publish_time", F.inline(field_types(F.col("payload"))))
     return fields.groupBy("field_name", "json_type").agg(
         F.count("*").alias("reading_count"),
@@ -91,59 +79,6 @@ def payload_field_drift(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def publisher_clock_offsets(deliveries: DataFrame) -> DataFrame:
-    """How far each publisher's device times typically lie from the bus's clock.
-
-    ``shift_minutes`` is the median offset to the nearest quarter hour, which exposes local time
-    sent as UTC. ``stray_count`` counts the readings that are over a day from that median.
-    """
-    named = _distinct_messages(deliveries.filter(F.col("publisher").isNotNull()))
-    offset, median = F.col("offset"), F.col("median")
-    offsets = materialize(
-        check_timestamps(explode_readings(named))
-        .select("publisher", elapsed("publish_time", "payload_timestamp").alias("offset"))
-        .filter(offset.isNotNull())
-    )
-    medians = materialize(exact_percentiles(offsets, ["publisher"], "offset", {"median": 50}))
-    quarter = 15 * MINUTE
-    shift = F.signum(median).cast("bigint") * floor_div(F.abs(median) + quarter // 2, quarter) * 15
-    return (
-        lookup(offsets, medians, ["publisher"])
-        .groupBy("publisher", "median")
-        .agg(
-            F.count("*").alias("reading_count"),
-            (median / SECOND).alias("median_offset"),
-            shift.alias("shift_minutes"),
-            F.count_if(F.abs(offset - median) > DAY).alias("stray_count"),
-        )
-        .drop("median")
-    )
-
-
-def ingest_lag_percentiles(facts: DataFrame) -> DataFrame:
-    """Per hour of writing, exact percentiles of the seconds from the device to the fact table."""
-    lag = F.col("lag")
-    lags = facts.select(
-        period_start("created_timestamp", HOUR).alias("write_hour"),
-        elapsed("payload_timestamp", "created_timestamp").alias("lag"),
-    )
-    percents = {"lag_p50": 50, "lag_p95": 95, "lag_p99": 99}
-    counts = lags.groupBy("write_hour").agg(
-        F.count("*").alias("row_count"),
-        F.max(lag).alias("lag_max"),
-        F.count_if(lag > HOUR).alias("late_count"),
-        F.count_if(lag < 0).alias("negative_count"),
-    )
-    percentiles = exact_percentiles(lags, ["write_hour"], "lag", percents)
-    return lookup(counts, percentiles, ["write_hour"]).select(
-        "write_hour",
-        "row_count",
-        *((F.col(name) / SECOND).alias(name) for name in [*percents, "lag_max"]),
-        "late_count",
-        "negative_count",
-    )
-
-
 def redelivery_report(deliveries: DataFrame, retry_within: int = 10 * MINUTE) -> DataFrame:
     """Per publisher, the bus's redeliveries of an id and its own retries of a payload.
 
@@ -223,5 +158,22 @@ def active_tags(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_messages(deliveries: DataFrame) -> DataFrame:
-    return deliveries.select("message_id", "publish_time", "publisher", "payload").distinct()
+def _account_for(deliveries: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    rows = explode_all_messages(spread(deliveries.select(*keys, "payload")))
+    is_reading, is_strict = F.col("tag_name").isNotNull(), F.col("form") == "strict"
+    outcomes = (
+        check_timestamps(enrich_readings(rows, dimension))
+        .groupBy(*keys)
+        .agg(
+            F.count_if(~F.col("is_valid")).alias("invalid_count"),
+            F.count_if(F.col("is_valid") & ~is_reading).alias("empty_count"),
+            F.count_if(is_reading).alias("reading_count"),
+            F.count_if(is_reading & ~has_both_ids()).alias("miss_count"),
+            F.count_if(has_both_ids() & ~is_strict).alias("bad_time_count"),
+            F.count_if(has_both_ids() & is_strict).alias("fact_count"),
+        )
+    )
+    volumes = deliveries.groupBy(*keys).agg(
+        F.count("*").alias("delivery_count"), F.countDistinct("message_id").alias("message_count")
+    )
+    return lookup(volumes, outcomes, keys)

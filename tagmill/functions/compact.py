@@ -7,11 +7,16 @@ long, above all when there are many different tags.
 """
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagmill.functions.binding import let
+from tagmill.functions.json_text import all_differ
+
+_BETWEEN_TAGS = "],"
+_BETWEEN_READINGS = "},"
+
 # Java matches a class of single characters faster than one that holds a range.
 _CONTROLS = "".join(rf"\x{code:02x}" for code in range(32))
 _TEXT = rf'[^"\\\[\]{{}}{_CONTROLS}]*'
@@ -39,19 +44,27 @@ def is_compact(payload: Column) -> Column:
     return payload.rlike(_PAYLOAD)
 
 
-def tag_names(payload: Column) -> Column:
-    """The tags of a compact payload, in written order."""
-    return _each_piece(payload, "],", _tag_name)
+def has_distinct_tags(payload: Column) -> Column:
+    """Whether a compact payload holds no tag twice."""
+    names = F.transform(_pieces(payload, _BETWEEN_TAGS), _tag_name)
+    return ~payload.contains(_BETWEEN_TAGS) | let(names, all_differ)
 
 
 def envelope(payload: Column) -> Column:
-    """The ``tag_name`` and ``readings`` of every tag of a compact payload, in written order."""
+    """Each ``tag_name`` of a compact payload with its ``readings``; null if one comes twice."""
 
-    def tag(member: Column) -> Column:
-        readings = _each_piece(member, "},", _reading)
+    def tag(member: Column, readings: Column) -> Column:
         return F.struct(_tag_name(member).alias("tag_name"), readings.alias("readings"))
 
-    return _each_piece(payload, "],", tag)
+    def tag_with_all_readings(member: Column) -> Column:
+        return tag(member, F.transform(_pieces(member, _BETWEEN_READINGS), _reading))
+
+    tags = F.transform(_pieces(payload, _BETWEEN_TAGS), tag_with_all_readings)
+    checked = let(tags, lambda bound: F.when(all_differ(bound["tag_name"]), bound))
+    # Most payloads hold one reading. That needs no lambda, so Spark can compile it.
+    single = F.array(tag(payload, F.array(_reading(payload))))
+    has_several = payload.contains(_BETWEEN_READINGS) | payload.contains(_BETWEEN_TAGS)
+    return F.when(has_several, checked).otherwise(single)
 
 
 def field_types(payload: Column) -> Column:
@@ -70,15 +83,9 @@ def field_types(payload: Column) -> Column:
     return F.transform(F.regexp_extract_all(payload, F.lit(_LAST_OF_ITS_NAME), 0), typed)
 
 
-def may_have_several_tags(payload: Column) -> Column:
-    """Whether a compact payload needs to be checked for a repeated tag."""
-    return payload.contains("],")
-
-
-def _each_piece(text: Column, separator: str, read: Callable[[Column], Column]) -> Column:
-    """Most texts are one piece, which is read by compiled code instead of a lambda."""
-    pieces = F.transform(F.split(text, re.escape(separator)), read)
-    return F.when(text.contains(separator), pieces).otherwise(F.array(read(text)))
+def _pieces(text: Column, separator: str) -> Column:
+    pieces = F.split(text, re.escape(separator))
+    return F.when(text.contains(separator), pieces).otherwise(F.array(text))
 
 
 def _tag_name(member: Column) -> Column:

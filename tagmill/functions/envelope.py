@@ -10,6 +10,7 @@ from tagmill.functions import compact
 from tagmill.functions.binding import let
 from tagmill.functions.json_text import (
     GAP,
+    all_differ,
     last_of_each_key,
     mark_strings,
     marked_type,
@@ -39,15 +40,13 @@ _NUMBER_AS_TIME = (
 
 def decode_envelope(payload: Column) -> Column:
     """The envelope of a well-formed payload, and null for any other. One bad reading fails all."""
-    cut = compact.envelope(payload)
-    checked = let(cut, lambda tags: F.when(_all_differ(tags["tag_name"]), tags))
-    short_cut = F.when(compact.may_have_several_tags(payload), checked).otherwise(cut)
+    short_cut = compact.envelope(payload)
     return F.when(compact.is_compact(payload), short_cut).otherwise(parse_envelope(payload))
 
 
 def is_well_formed(payload: Column) -> Column:
     """Whether ``decode_envelope`` takes a payload. The readings of a compact one aren't cut out."""
-    short_cut = ~compact.may_have_several_tags(payload) | _all_differ(compact.tag_names(payload))
+    short_cut = compact.has_distinct_tags(payload)
     parses = parse_envelope(payload).isNotNull()
     return F.when(compact.is_compact(payload), short_cut).otherwise(parses)
 
@@ -56,7 +55,7 @@ def parse_envelope(payload: Column) -> Column:
     """``decode_envelope`` by the JSON parser alone, for text that is unlikely to be compact."""
 
     def typed_if_sound(entries: Column) -> Column:
-        sound = _all_differ(entries["key"]) & _has_list_shape(entries) & _has_sound_fields(entries)
+        sound = all_differ(entries["key"]) & _has_list_shape(entries) & _has_sound_fields(entries)
         return F.when(sound, entries.try_cast(_DOUBLE_ENTRIES_TYPE).try_cast(ENVELOPE_TYPE))
 
     return let(object_entries(_quote_numeric_times(payload), _TEXT_READINGS_TYPE), typed_if_sound)
@@ -67,7 +66,7 @@ def payload_defect(payload: Column) -> Column:
 
     def structure_defect(entries: Column) -> Column:
         return F.when(entries.isNull(), "bad_syntax").when(
-            ~_all_differ(entries["key"]), "repeated_tag"
+            ~all_differ(entries["key"]), "repeated_tag"
         )
 
     def content_defect(entries: Column) -> Column:
@@ -114,10 +113,6 @@ def _quote_numeric_times(payload: Column) -> Column:
     return F.when(payload.rlike(r"""ts["']?\s*+(?:/|:\s*+[-\d/])"""), quoted).otherwise(payload)
 
 
-def _all_differ(names: Column) -> Column:
-    return let(names, lambda bound: F.size(F.array_distinct(bound)) == F.size(bound))
-
-
 def _has_list_shape(entries: Column) -> Column:
     return F.forall(
         entries,

@@ -38,6 +38,11 @@ def object_entries(text: Column, value_type: str) -> Column:
     return let(F.from_json(wrapped, f"array<map<string,{value_type}>>", _SYNTAX), first_if_alone)
 
 
+def all_differ(keys: Column) -> Column:
+    """Whether an array holds no key twice."""
+    return (F.size(keys) <= 1) | (F.size(F.array_distinct(keys)) == F.size(keys))
+
+
 def last_value_of(entries: Column, key: Column | str) -> Column:
     """The value of the last entry with that key, or null."""
     matching = F.filter(entries, lambda entry: entry["key"] == key)
@@ -50,8 +55,7 @@ def last_of_each_key(entries: Column) -> Column:
     def is_last(entry: Column, index: Column) -> Column:
         return ~F.array_contains(F.slice(entries["key"], index + 2, F.size(entries)), entry["key"])
 
-    all_differ = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-    return F.when(all_differ, entries).otherwise(F.filter(entries, is_last))
+    return F.when(all_differ(entries["key"]), entries).otherwise(F.filter(entries, is_last))
 
 
 def replace_tokens(text: Column, pattern: str, replacement: str) -> Column:

@@ -6,9 +6,14 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagmill.session import session_settings
+
 BROADCAST_BYTES_SETTING = "spark.tagmill.broadcastBytes"
 _BROADCAST_BYTES = 128 * 2**20
 
+# Without this, a small cached batch keeps all its shuffle partitions, and writes a file for each.
+_WHILE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def broadcast_if_within(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark rows for broadcast if their measured size allows it, and else for a shuffle."""
@@ -45,7 +50,8 @@ def spread(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for several actions in a row. Lost blocks are computed again from their source."""
-    rows.persist()
+    with session_settings(rows.sparkSession, _WHILE_CACHING):
+        rows.persist()
     try:
         yield rows
     finally:

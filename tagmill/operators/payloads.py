@@ -22,13 +22,13 @@ Decoder = Callable[[DataFrame], DataFrame]
 
 def verify_payloads(messages: DataFrame) -> DataFrame:
     """Add ``is_valid``, never null: whether ``payload`` maps distinct tags to sound readings."""
-    return messages.withColumn("is_valid", built_once(is_well_formed, "payload"))
+    return with_pinned(messages, "is_valid", built_once(is_well_formed, "payload"))
 
 
 def split_payloads(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The passing and the failing messages. Every row is in exactly one of the two."""
-    is_valid = built_once(is_well_formed, "payload")
-    return messages.filter(is_valid), messages.filter(~is_valid)
+    verified, is_valid = verify_payloads(messages), F.col("is_valid")
+    return verified.filter(is_valid).drop("is_valid"), verified.filter(~is_valid).drop("is_valid")
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagmill.analytics import assets, tags, traffic
+from tagmill.analytics import assets, clocks, tags, traffic
 from tagmill.operators.distribution import spread
 from tagmill.plans.common import output_folder, read_dimension
 from tagmill.sources.datasets import (
@@ -22,6 +22,12 @@ def reconcile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.reconcile_ingest(deliveries, read_dimension(spark, data_dir))
 
 
+def publisher_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which publishers and firmware versions send the messages and readings that are rejected."""
+    deliveries = BUS_MESSAGES.read(spark, data_dir)
+    return traffic.publisher_scorecard(deliveries, read_dimension(spark, data_dir))
+
+
 def triage_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real cause behind each dead letter, so that its publisher can be fixed."""
     return traffic.triage_dead_letters(spread(DEAD_LETTERS.read(spark, data_dir)))
@@ -34,12 +40,17 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publisher_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each publisher's clock is off."""
-    return traffic.publisher_clock_offsets(BUS_MESSAGES.read(spark, data_dir))
+    return clocks.publisher_clock_offsets(BUS_MESSAGES.read(spark, data_dir))
+
+
+def correct_clock_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings with their true times, where a publisher labels its local time as UTC."""
+    return clocks.correct_clock_shifts(BUS_MESSAGES.read(spark, data_dir))
 
 
 def ingest_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, how long readings took from the device to the fact table."""
-    return traffic.ingest_lag_percentiles(FACT_HISTORY.read(spark, data_dir))
+    return clocks.ingest_lag_percentiles(FACT_HISTORY.read(spark, data_dir))
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,27 @@ SELECT deliveries.*, count(reason) AS reading_count,
 FROM deliveries LEFT JOIN outcomes USING (publish_hour) GROUP BY ALL
 """
 
+_WITH_FIRMWARE = """(
+    SELECT *, [a FOR a IN attributes IF a.key = 'firmware'][1].value AS firmware
+    FROM bus_messages)"""
+
+OUTCOMES_BY_PUBLISHER = f"""
+WITH both_levels AS (
+    SELECT publisher, firmware, message_id, is_valid, len(flatten(lists)) AS size
+    FROM {verified(_WITH_FIRMWARE)}
+    UNION ALL BY NAME
+    SELECT publisher, firmware, reason FROM {routed(_WITH_FIRMWARE)}
+)
+SELECT publisher, firmware, count(message_id) AS delivery_count,
+       count(DISTINCT message_id) AS message_count,
+       count(*) FILTER (NOT is_valid) AS invalid_count,
+       count(*) FILTER (is_valid AND size = 0) AS empty_count, count(reason) AS reading_count,
+       count(*) FILTER (reason = 'Not Found in cache') AS miss_count,
+       count(*) FILTER (reason LIKE 'Invalid%') AS bad_time_count,
+       count(*) FILTER (reason = '') AS fact_count
+FROM both_levels GROUP BY ALL
+"""
+
 DEAD_LETTER_CAUSES = rf"""
 SELECT payload, "timestamp",
        CASE WHEN regexp_full_match(coalesce(payload, ''), '[ \t\r\n]*') THEN 'blank'
@@ -74,6 +95,17 @@ SELECT publisher, len(sorted) AS reading_count, middle / 1e6 AS median_offset,
 FROM medians
 """
 
+CORRECTED_TIMES = f"""
+WITH shifted AS (
+    SELECT publisher, shift_minutes AS minutes FROM ({CLOCK_OFFSETS})
+    WHERE reading_count >= 10 AND abs(minutes) <= 840 AND abs(median_offset - 60 * minutes) <= 120
+)
+SELECT message_id, publisher, tag_name, position, quality, value, ts,
+       coalesce(minutes, 0) AS shift_minutes,
+       instant - to_minutes(shift_minutes) AS corrected_timestamp
+FROM {readings()} LEFT JOIN shifted USING (publisher) WHERE instant IS NOT NULL
+"""
+
 HOURLY_LAGS = f"""
 WITH hours AS (
     SELECT {floored("created_timestamp")} AS write_hour, count(*) AS n,

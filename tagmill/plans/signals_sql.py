@@ -21,6 +21,12 @@ FROM (SELECT DISTINCT tag_id, payload_timestamp, value, quality FROM fact_histor
 GROUP BY ALL
 """
 
+CONFLICTS = """
+SELECT tag_id, payload_timestamp, count(value) AS value_count, min(value) AS min_value,
+       max(value) AS max_value
+FROM fact_history GROUP BY ALL HAVING count(DISTINCT value) > 1
+"""
+
 TIME_WEIGHTED_MEANS = f"""
 WITH hours AS (
     SELECT *, unnest(range(epoch_us({floored("payload_timestamp")}), held_to, 3600000000)) AS h

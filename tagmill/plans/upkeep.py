@@ -30,9 +30,10 @@ from tagmill.sources.datasets import (
     TAG_CACHE_CHANGES,
 )
 from tagmill.sources.tables import Table
-from tagmill.sources.topics import Topic, attribute, decode_messages
-from tagmill.sources.warehouse import stack
+from tagmill.sources.topics import Topic, attribute, decode_messages, read_payloads
+from tagmill.sources.warehouse import Warehouse, stack
 from tagmill.streaming.current_state import StoredTagCache
+from tagmill.streaming.ingest import ingest
 
 _HISTORY_LOAD = "history"
 
@@ -86,12 +87,7 @@ def replay_dead_letters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Send the dead letters that can be saved to a topic; their readings, and the lost letters."""
-    folder = output_folder(spark, out_dir)
-    topic = Topic(spark, f"{folder}/topic")
-    lost = Table(spark, f"{folder}/{INVALID_SCHEMA}", DEAD_LETTERS.schema)
-    letters = spread(DEAD_LETTERS.read(spark, data_dir))
-    replay.replay_dead_letters(letters, topic, lost, load_name(data_dir))
-
+    topic, lost = _resend_dead_letters(spark, data_dir, output_folder(spark, out_dir))
     about = ["rejected_at", "outcome"]
     sent = decode_messages(topic.read()).select("payload", *(attribute(a).alias(a) for a in about))
     recovered = explode_all_messages(sent).select(*about, *READING_COLUMNS)
@@ -99,6 +95,21 @@ def replay_dead_letters(
     return recovered.unionByName(given_up, allowMissingColumns=True)
 
 
+def reingest_dead_letters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: datetime | None = RUN_CLOCK,
+) -> DataFrame:
+    """Ingest the topic that ``replay_dead_letters`` fills; the three tables, stacked."""
+    folder = output_folder(spark, out_dir)
+    topic, _ = _resend_dead_letters(spark, data_dir, folder)
+    warehouse = Warehouse.open(spark, f"{folder}/warehouse")
+    source, cache = read_payloads(spark, topic.path), TAG_CACHE.read(spark, data_dir)
+    ingest(source, cache, warehouse, f"{folder}/progress", clock=clock).awaitTermination()
+    return warehouse.read()
+
+
 def merge_new_facts(
     spark: SparkSession,
     data_dir: str,
@@ -149,6 +160,14 @@ def retire_old_facts(
     return stack(tiers, "tier").select(*keys, "tier", *measures)
 
 
+def _resend_dead_letters(spark: SparkSession, data_dir: str, folder: str) -> tuple[Topic, Table]:
+    topic = Topic(spark, f"{folder}/topic")
+    lost = Table(spark, f"{folder}/{INVALID_SCHEMA}", DEAD_LETTERS.schema)
+    letters = spread(DEAD_LETTERS.read(spark, data_dir))
+    replay.replay_dead_letters(letters, topic, lost, load_name(data_dir))
+    return topic, lost
+
+
 def _stored_facts(spark: SparkSession, data_dir: str, folder: str) -> Table:
     table = facts.fact_table(spark, f"{folder}/{FACT_MAIN}", FACT_HISTORY.schema)
     table.append(FACT_HISTORY.read(spark, data_dir), _HISTORY_LOAD)

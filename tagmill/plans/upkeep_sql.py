@@ -9,6 +9,7 @@ from tagmill.plans.common_sql import (
     utc_date,
     verified,
 )
+from tagmill.plans.ingestion_sql import warehouse_rows
 
 _KNOWN_TAGS = f"(FROM {decoded()} WHERE {BOTH_IDS})"
 
@@ -76,7 +77,7 @@ _CLOSED_LETTERS = """(
     SELECT letter, regexp_replace(payload, '[^}]*$', '') || ']}' AS payload
     FROM letters WHERE contains(payload, '}'))"""
 
-RECOVERED_READINGS = f"""
+_JUDGED_LETTERS = f"""
 WITH letters AS MATERIALIZED (
     SELECT row_number() OVER () AS letter, payload, "timestamp" AS rejected_at FROM dead_letters
 ), judged AS MATERIALIZED (
@@ -85,11 +86,17 @@ WITH letters AS MATERIALIZED (
                AS outcome,
            if(a.is_valid, a.payload, b.payload) AS payload
     FROM {verified("letters")} a LEFT JOIN {verified(_CLOSED_LETTERS)} b USING (letter)
-)
+)"""
+
+RECOVERED_READINGS = f"""{_JUDGED_LETTERS}
 SELECT j.rejected_at, j.outcome, tag_name, position, quality, value, ts
 FROM judged j LEFT JOIN {readings("judged")} USING (letter)
 """
 
+REINGESTED_ROWS = f"""{_JUDGED_LETTERS}
+FROM {warehouse_rows("(FROM judged WHERE outcome <> 'lost')")}
+"""
+
 MERGED_FACTS = f"""
 SELECT *, false AS inserted FROM fact_history
 UNION ALL

@@ -1,8 +1,7 @@
 """Small inputs for the tests, and plain Python copies of stored ones."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -54,18 +53,6 @@ def grouped(pairs: Iterable[tuple]) -> dict[object, list]:
     return dict(groups)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings that are otherwise unset, for the length of a block."""
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in values:
-            spark.conf.unset(key)
-
-
 class UnreachableTable(Table):
     """A table that takes a commit's rows, and fails when it is its turn to show them."""
 

@@ -8,9 +8,9 @@ from pyspark.sql import SparkSession
 
 from tagmill.operators.distribution import BROADCAST_BYTES_SETTING
 from tagmill.operators.slicing import SLICE_ROWS_SETTING
-from tagmill.session import build_session
+from tagmill.session import build_session, session_settings
 from tests import odd_rows
-from tests.builders import settings, write_dataset
+from tests.builders import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -20,9 +20,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "2",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "3",
             # No result may depend on the session's time zone, so the tests take an awkward one.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "5",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -55,7 +57,7 @@ def as_if_huge(spark) -> Iterator[None]:
         BROADCAST_BYTES_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, tiny_limits):
+    with session_settings(spark, tiny_limits):
         yield
 
 

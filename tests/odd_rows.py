@@ -54,6 +54,9 @@ def _bus_messages() -> Iterator[tuple]:
         payload = json.dumps({draw.choice(["A", "A", "B", "B2", "NEW", "LATE"]): readings})
         sent.append((published, draw.choice(["hot", "hot", "hot", "Hot", "", None]), payload))
     sent += [(at(30, minutes / 60), "retrier", "{}") for minutes in (0, 0, 9, 19, 30, 90, 151)]
+    for hour in range(12):
+        local_time = at(30, hour + 5.5, -hour).isoformat()
+        sent.append((at(30, hour), "shifted", json.dumps({"B": [{"ts": local_time}]})))
     for number, (published, publisher, payload) in enumerate(sent):
         row = (number, published, publisher, payload, draw.choice(_ATTRIBUTES))
         yield from [row] * (100 if number == 0 else draw.choice([1, 1, 1, 2]))

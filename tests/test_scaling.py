@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tagmill.cli import JOBS
 from tagmill.operators.distribution import lookup
 from tagmill.operators.slicing import Slicing
-from tagmill.plans import publishing, signals, steps
+from tagmill.plans import ingestion, publishing, signals, steps
+from tagmill.session import session_settings
 from tagmill.sources.datasets import ARCHIVE_FILES, FACT_HISTORY
 from tests import odd_rows
-from tests.builders import at, settings, write_dataset
+from tests.builders import at, write_dataset
 from tests.compare import rows_of
 
 
@@ -87,13 +88,20 @@ def test_a_hot_key_is_split_even_when_it_is_looked_up_in_an_aggregate(spark, pla
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
     }
-    with settings(spark, small_limits):
+    with session_settings(spark, small_limits):
         rows = skewed(spark, 90_000)
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert len(joined.collect()) == 90_000
         assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_small_batch_makes_few_files_however_wide_its_shuffles(spark, data_dir):
+    wide = {"spark.sql.shuffle.partitions": "500"}
+    with session_settings(spark, wide):
+        assert len(ingestion.stream_dedupe_ingest(spark, data_dir).inputFiles()) < 50
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_takes_empty_datasets(spark, tmp_path, name):
     for dataset in [*odd_rows.DATASETS, ARCHIVE_FILES]:
