@@ -41,7 +41,7 @@ _SPIKES = (
 
 
 class _Sums(NamedTuple):
-    """Sets of values: their number, and their summed offsets and squared offsets from one of them."""
+    """Sets of values: their number, and the sums of their offsets and squared offsets from one."""
 
     anchor: np.ndarray
     n: np.ndarray

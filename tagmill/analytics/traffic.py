@@ -22,7 +22,8 @@ from tagmill.operators.payloads import (
     split_payloads,
 )
 from tagmill.operators.routing import enrich_readings, has_both_ids
-from tagmill.sources.tables import Table, commit, merging
+from tagmill.sources.keyed_tables import KeyedTable
+from tagmill.sources.tables import Table
 from tagmill.sources.topics import attribute
 from tagmill.sources.warehouse import Warehouse, stack
 from tagmill.sources.workspace import materialize
@@ -128,23 +129,22 @@ def sample_messages(deliveries: DataFrame, size: int = 20, seed: int = 0) -> Dat
     return copies.select("publisher", "sample_no", "message_id", "payload", weight).distinct()
 
 
-def activity_table(spark: SparkSession, path: str) -> Table:
+def activity_table(spark: SparkSession, path: str) -> KeyedTable:
     """A table with one mergeable sketch of tag names per hour."""
-    return Table(spark, path, "hour timestamp, sketch binary")
+
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("hour").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+    return KeyedTable(Table(spark, path, "hour timestamp, sketch binary"), combine)
 
 
-def record_active_tags(deliveries: DataFrame, sketches: Table) -> None:
+def record_active_tags(deliveries: DataFrame, sketches: KeyedTable) -> None:
     """Add the tags that report in each hour to the stored sketches. Repeats change nothing."""
     hour = period_start("publish_time", HOUR).alias("hour")
     # Names go in as hashes, since the sketch would pass over the empty name.
     sketch = F.hll_sketch_agg(F.xxhash64("tag_name"), _SKETCH_BITS).alias("sketch")
     tags = explode_tags(spread(deliveries.select(hour, "payload")))
-    hourly = tags.filter(F.size("readings") > 0).groupBy("hour").agg(sketch)
-
-    def combine(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("hour").agg(F.hll_union_agg("sketch").alias("sketch"))
-
-    commit([sketches], None, lambda: [merging(sketches, hourly, combine)])
+    sketches.upsert(tags.filter(F.size("readings") > 0).groupBy("hour").agg(sketch))
 
 
 def active_tags(sketches: DataFrame) -> DataFrame:

@@ -1,16 +1,16 @@
 """Ways to keep an expensive expression from being built or evaluated more than once."""
 
-from collections.abc import Callable
-from functools import cache
+from collections.abc import Callable, Hashable
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-@cache
-def built_once(function: Callable[[Column], Column], name: str) -> Column:
+def built_once(function: Callable[..., Column], name: str, *arguments: Hashable) -> Column:
     """``function`` of the named column. A stream would otherwise build it for every batch."""
-    return function(F.col(name))
+    return _built(SparkContext.getOrCreate(), function, name, *arguments)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -25,3 +25,11 @@ def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     can't do that through a generator, so the column is generated from an array of one.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+@lru_cache
+def _built(
+    context: SparkContext, function: Callable[..., Column], name: str, *arguments: Hashable
+) -> Column:
+    """The context is part of the key because a column may not outlive it."""
+    return function(F.col(name), *arguments)

@@ -1,11 +1,9 @@
 """The tag dimension: the ``tag_id``, ``asset_id`` and ``alarm`` flag behind each ``tag_name``."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import let, with_pinned
+from tagmill.functions.binding import built_once, let, with_pinned
 from tagmill.functions.json_text import QUOTED, last_value_of, object_entries, replace_tokens
 from tagmill.functions.numbers import parse_int
 from tagmill.operators.distribution import broadcast_if_within
@@ -29,7 +27,7 @@ def decode_records(rows: DataFrame, alarm_field: str = ALARM_FIELD) -> DataFrame
     isn't a 32-bit whole number is null, and so are both ids of a broken record. ``alarm`` is false
     unless its field says true.
     """
-    decoded = with_pinned(rows, "_attributes", _attributes_of_record(alarm_field))
+    decoded = with_pinned(rows, "_attributes", built_once(_attributes, "record", alarm_field))
     return decoded.select("*", "_attributes.*").drop("_attributes", "record")
 
 
@@ -56,9 +54,8 @@ def load_tag_dimension(
     return broadcast_if_within(dimension, size)
 
 
-@cache
-def _attributes_of_record(alarm_field: str) -> Column:
-    def attributes(fields: Column) -> Column:
+def _attributes(record: Column, alarm_field: str) -> Column:
+    def of_fields(fields: Column) -> Column:
         is_alarm = last_value_of(fields, alarm_field).rlike(r"(?i)\Atrue\z")
         return F.struct(
             let(last_value_of(fields, "tid"), parse_int).cast("bigint").alias("tag_id"),
@@ -66,7 +63,6 @@ def _attributes_of_record(alarm_field: str) -> Column:
             F.coalesce(is_alarm, F.lit(False)).alias("alarm"),
         )
 
-    record = F.col("record")
     mended = replace_tokens(record, f"(?<name>{QUOTED})=", "${name}:")
     text = F.when(record.contains("="), mended).otherwise(record)
-    return let(object_entries(text, "string"), attributes)
+    return let(object_entries(text, "string"), of_fields)

@@ -37,7 +37,8 @@ def exact_percentiles(
         sliced = sliced.withColumns(dict.fromkeys(["_before", "_total"], F.lit(None).cast("long")))
 
     counted = sliced.groupBy(*slicing.piece, "_before", "_total", value).count()
-    before = F.zeroifnull("_before") + F.zeroifnull(F.sum("count").over(rows_before(slicing.window)))
+    before_in_slice = F.sum("count").over(rows_before(slicing.window))
+    before = F.zeroifnull("_before") + F.zeroifnull(before_in_slice)
     total = F.coalesce("_total", F.sum("count").over(Window.partitionBy(*slicing.piece)))
     picks = (
         F.max(F.when(_holds_rank(percent), F.col(value))).alias(name)

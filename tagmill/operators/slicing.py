@@ -125,7 +125,7 @@ class Slicing:
         return found.select(*rows.columns, F.explode(F.array("_passed")).alias(name))
 
     def without_floods(self, rows: DataFrame, *preference: Column) -> DataFrame:
-        """If there are floods, which no cut can part, keep one row per order value of each group."""
+        """If there are floods, which no cut can part, keep one row per group and order value."""
         if not self.has_floods:
             return rows
         # Spark applies this limit before the shuffle as well as after it.
@@ -187,7 +187,7 @@ class Slicing:
         return carried.select(*sliced.columns, F.greatest(local, "_carry").alias(name))
 
     def _search(self, rows: DataFrame, at: Column) -> DataFrame:
-        """Add the group's ``_cuts``, and the number of them that ``at`` has reached, ``_passed``."""
+        """Add the group's ``_cuts``, and in ``_passed`` how many of them ``at`` has reached."""
         passed = F.col("_passed")
         found = lookup(rows, F.broadcast(self.cuts), self.keys)
         found = found.withColumn("_passed", F.when(F.col("_cuts").isNotNull(), 0))
@@ -199,7 +199,7 @@ class Slicing:
         return found
 
     def _overlapping_points(self, rows: DataFrame, preference: Sequence[Column]) -> DataFrame:
-        """``points``, where every slice also borrows the first point of the next: that at the cut."""
+        """``points``, where every slice also borrows the next one's first point, at the cut."""
         if not self.has_hot_groups:
             return self.points(rows, *preference).withColumn(_IS_BORROWED, F.lit(False))
         own, order = F.col("_passed"), F.col(self.order)

@@ -5,6 +5,8 @@ Spark side: payloads are cut into tokens and respelt as standard JSON in which e
 begins with ``s`` and every number is a string that begins with ``n``.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 CLOCK_TEXT = "2024-02-01T00:00:00.000Z"
 CLOCK = f"TIMESTAMPTZ '{CLOCK_TEXT}'"
 BOTH_IDS = "(tag_id IS NOT NULL AND asset_id IS NOT NULL)"
@@ -39,7 +41,7 @@ def utc_date(time: str) -> str:
 
 def folded(name: str) -> str:
     """An expression for a name without outer spaces and with a to z in capitals."""
-    return f"translate(trim({name}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+    return f"translate(trim({name}, ' '), '{ascii_lowercase}', '{ascii_uppercase}')"
 
 
 def with_object(source: str, text: str, equals_sign: str = "!") -> str:

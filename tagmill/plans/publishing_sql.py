@@ -22,7 +22,8 @@ SELECT if(is_fact, 'fact_main', 'error_cache') AS destination,
        if(is_fact, tag_id, NULL)::DECIMAL(38, 9) AS tag_id,
        if(is_fact, asset_id, NULL)::DECIMAL(38, 9) AS asset_id,
        if(is_fact, alarm, NULL) AS alarm, tag_name, {numeric("v")} AS value,
-       q::DECIMAL(38, 9) AS quality, if(is_fact OR NOT is_known, instant, NULL) AS payload_timestamp,
+       q::DECIMAL(38, 9) AS quality,
+       if(is_fact OR NOT is_known, instant, NULL) AS payload_timestamp,
        {CLOCK} AS created_timestamp,
        CASE WHEN NOT is_known THEN 'Not Found in cache'
             WHEN NOT is_fact THEN 'Invalid timestamp' || coalesce(': ' || ts, '') END AS reason
@@ -30,7 +31,8 @@ FROM judged
 """
 
 ROUTED_DELIVERIES = """
-SELECT coalesce(nullif([a FOR a IN attributes IF a.key = 'lane'][1].value, ''), 'unrouted') AS route,
+SELECT coalesce(nullif([a FOR a IN attributes IF a.key = 'lane'][1].value, ''), 'unrouted')
+           AS route,
        message_id, publish_time, payload
 FROM bus_messages
 """

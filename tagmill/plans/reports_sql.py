@@ -74,7 +74,8 @@ WITH fields AS (
     QUALIFY place = max(place) OVER (PARTITION BY message_id, tag_name, position, field_name)
 )
 SELECT field_name,
-       CASE WHEN field::VARCHAR LIKE '"s%' THEN 'string' WHEN field::VARCHAR LIKE '"n%' THEN 'number'
+       CASE WHEN field::VARCHAR LIKE '"s%' THEN 'string'
+            WHEN field::VARCHAR LIKE '"n%' THEN 'number'
             ELSE lower(json_type(field)) END AS json_type,
        count(*) AS reading_count, count(DISTINCT publisher) AS publisher_count,
        min(publish_time) AS first_seen, max(publish_time) AS last_seen,
@@ -109,7 +110,8 @@ FROM {readings()} LEFT JOIN shifted USING (publisher) WHERE instant IS NOT NULL
 HOURLY_LAGS = f"""
 WITH hours AS (
     SELECT {floored("created_timestamp")} AS write_hour, count(*) AS n,
-           list_sort(list((epoch_us(created_timestamp) - epoch_us(payload_timestamp)) / 1e6)) AS lags
+           list_sort(list((epoch_us(created_timestamp) - epoch_us(payload_timestamp)) / 1e6))
+               AS lags
     FROM fact_history GROUP BY ALL
 )
 SELECT write_hour, n AS row_count, lags[(50 * n + 99) // 100] AS lag_p50,
@@ -217,7 +219,8 @@ WITH RECURSIVE settled AS (
     FROM settled JOIN asset_register a ON a.parent_id = settled.asset_id
 )
 SELECT asset_id,
-       CASE is_rooted WHEN true THEN 'rooted' WHEN false THEN 'orphaned' ELSE 'looping' END AS status,
+       CASE is_rooted WHEN true THEN 'rooted' WHEN false THEN 'orphaned'
+            ELSE 'looping' END AS status,
        if(is_rooted, top, NULL) AS root_id, if(is_rooted, depth, NULL) AS depth
 FROM asset_register LEFT JOIN settled USING (asset_id)
 """

@@ -11,33 +11,34 @@ from tagmill.operators.distribution import spread
 from tagmill.operators.history import PUT, as_changes, deciding_changes
 from tagmill.operators.routing import fact_readings
 from tagmill.sources.datasets import TAG_CACHE_CHANGES
-from tagmill.sources.tables import Table, by_hash
-from tagmill.streaming.runner import start_stream, upsert
+from tagmill.sources.keyed_tables import KeyedTable
+from tagmill.sources.tables import Table
+from tagmill.streaming.runner import start_stream
+
+_LATEST_SCHEMA = (
+    "tag_name string, tag_id bigint, asset_id bigint, alarm boolean, value decimal(38,9),"
+    " quality int, payload_timestamp timestamp, message_id bigint, position int"
+)
 
 
 class StoredTagCache:
     """A tag cache that follows a stream of puts and deletes, which may come late and twice.
 
     A delete stays in the table as a tombstone, so that an older put can't bring the name back.
-    Only the ``buckets`` with a changed name are rewritten.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8):
-        self.table = Table(spark, path, TAG_CACHE_CHANGES.schema, by_hash("tag_name", buckets))
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = KeyedTable(Table(spark, path, TAG_CACHE_CHANGES.schema), deciding_changes)
 
     def seed(self, cache: DataFrame) -> None:
         """Store the entries from before all changes. Only the first call has an effect."""
-        upsert(self.table, as_changes(cache), deciding_changes, "seed")
+        self.table.upsert(as_changes(cache), "seed")
 
     def start(
         self, changes: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Apply a stream of changes."""
-
-        def store(batch: DataFrame, load: str) -> None:
-            upsert(self.table, batch, deciding_changes, load)
-
-        return start_stream(changes, checkpoint, store, interval)
+        return start_stream(changes, checkpoint, self.table.upsert, interval)
 
     def read(self) -> DataFrame:
         """The current entries, each with the change that made it, if any did."""
@@ -54,12 +55,7 @@ class LatestValues:
 
     def __init__(self, spark: SparkSession, path: str, max_ahead: int = DAY):
         self.max_ahead = max_ahead
-        self.table = Table(
-            spark,
-            path,
-            "tag_name string, tag_id bigint, asset_id bigint, alarm boolean, value decimal(38,9),"
-            " quality int, payload_timestamp timestamp, message_id bigint, position int",
-        )
+        self.table = KeyedTable(Table(spark, path, _LATEST_SCHEMA), _newest)
 
     def start(
         self, messages: DataFrame, cache: DataFrame, checkpoint: str, interval: str | None = None
@@ -74,7 +70,7 @@ class LatestValues:
                 .withColumn("value", double_to_numeric(F.col("value")))
                 .filter(F.col("value").isNotNull())
             )
-            upsert(self.table, readings, _newest, load)
+            self.table.upsert(readings, load)
 
         needed = messages.select("message_id", "publish_time", "payload")
         return start_stream(needed, checkpoint, store, interval)

@@ -1,7 +1,6 @@
 """Spotting the tags that flood the stream, without a counter for every tag."""
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagmill.operators.distribution import spread
 from tagmill.operators.payloads import explode_readings
-from tagmill.sources.tables import Table, Write, commit, merging
+from tagmill.sources.keyed_tables import KeyedTable
+from tagmill.sources.tables import Table
 from tagmill.streaming.runner import start_stream
 
 
@@ -26,7 +26,8 @@ class HeavyTags:
         # A sketch that tracks n items is off by at most 2.625 / n of all readings.
         self.tracked = math.ceil(24 / share)
         empty = spark.range(0).select(F.lit("").alias("tag_name"))
-        self.table = Table(spark, path, self._summarize(empty).schema)
+        stored = Table(spark, path, self._summarize(empty).schema)
+        self.table = KeyedTable(stored, self._combine, max_parts=1)
 
     def start(
         self, messages: DataFrame, checkpoint: str, interval: str | None = None
@@ -34,11 +35,7 @@ class HeavyTags:
         """Follow a stream of bus messages. Unknown tags and redeliveries count too."""
 
         def store(batch: DataFrame, load: str) -> None:
-            def writes() -> Iterator[Write]:
-                summary = self._summarize(explode_readings(spread(batch)))
-                yield merging(self.table, summary, self._combine)
-
-            commit([self.table], load, writes)
+            self.table.upsert(self._summarize(explode_readings(spread(batch))), load)
 
         return start_stream(messages.select("payload"), checkpoint, store, interval)
 

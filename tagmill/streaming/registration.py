@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagmill.functions.calendar import DAY, HOUR, elapsed
+from tagmill.functions.calendar import HOUR, elapsed
 from tagmill.operators.dimension import decode_records, load_tag_dimension
 from tagmill.operators.distribution import cached, lookup, spread
 from tagmill.operators.history import PUT
@@ -17,6 +17,8 @@ from tagmill.sources.warehouse import stack
 from tagmill.streaming.runner import start_stream
 
 _MESSAGE_COLUMNS = ("publish_time", "message_id", "payload")
+# How much traffic is stored, and decided again, together.
+_PERIOD = 6 * HOUR
 _WAITING_SCHEMA = (
     "publish_time timestamp, message_id bigint, tag_name string, position int, quality int,"
     " value double, ts string"
@@ -28,18 +30,18 @@ class RegistrationHold:
 
     A tag's registration is its earliest put with both ids. Until one arrives its readings wait in
     the ``unresolved`` table. Changes may come late, so whenever a tag gets a new or an earlier
-    registration, the days that hold its readings are decided again.
+    registration, the periods that hold its readings are decided again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace: int = 6 * HOUR):
         self.grace = grace
-        days = by_period("publish_time", DAY)
-        self.unresolved = Table(spark, f"{folder}/unresolved", _WAITING_SCHEMA, days)
+        periods = by_period("publish_time", _PERIOD)
+        self.unresolved = Table(spark, f"{folder}/unresolved", _WAITING_SCHEMA, periods)
         self.released = Table(
             spark,
             f"{folder}/released",
             f"{_WAITING_SCHEMA}, tag_id bigint, asset_id bigint, released_at timestamp",
-            days,
+            periods,
         )
         self.registrations = Table(
             spark,
@@ -85,22 +87,23 @@ class RegistrationHold:
         every = before.unionByName(puts.select(*before.columns))
         with cached(every.groupBy("tag_name").agg(first).select("tag_name", "first.*")) as current:
             yield Write(self.registrations, current, self.registrations.partitions())
-            days = self._days_affected_by(current.join(before, "change_id", "left_anti"))
-            if days:
-                yield from self._decide(self._stored(days), current, days)
+            periods = self._periods_affected_by(current.join(before, "change_id", "left_anti"))
+            if periods:
+                yield from self._decide(self._stored(periods), current, periods)
             yield from self._decide(misses, current, None)
 
-    def _days_affected_by(self, news: DataFrame) -> set[str]:
-        days = self.released.partitions() | self.unresolved.partitions()
-        earliest = news.agg(F.min(F.unix_micros("changed_at"))).first()[0] if days else None
+    def _periods_affected_by(self, news: DataFrame) -> set[str]:
+        periods = self.released.partitions() | self.unresolved.partitions()
+        earliest = news.agg(F.min(F.unix_micros("changed_at"))).first()[0] if periods else None
         if earliest is None:
             return set()
-        in_reach = self._stored({day for day in days if int(day) >= (earliest - self.grace) // DAY})
+        first = (earliest - self.grace) // _PERIOD
+        in_reach = self._stored({period for period in periods if int(period) >= first})
         return self.unresolved.partitions_of(lookup(in_reach, news, ["tag_name"], "left_semi"))
 
-    def _stored(self, days: Collection[str]) -> DataFrame:
-        waiting = self.unresolved.read(days)
-        return waiting.unionByName(self.released.read(days).select(*waiting.columns))
+    def _stored(self, periods: Collection[str]) -> DataFrame:
+        waiting = self.unresolved.read(periods)
+        return waiting.unionByName(self.released.read(periods).select(*waiting.columns))
 
     def _decide(
         self, readings: DataFrame, registrations: DataFrame, replaced: Collection[str] | None

@@ -11,8 +11,17 @@ from tagmill.operators.dimension import load_tag_dimension
 from tagmill.operators.distribution import spread
 from tagmill.operators.payloads import verify_payloads
 from tagmill.operators.routing import fact_readings
+from tagmill.sources.keyed_tables import KeyedTable
 from tagmill.sources.tables import Table, by_day
-from tagmill.streaming.runner import start_stream, upsert
+from tagmill.streaming.runner import start_stream
+
+_ROLLUP_SCHEMA = (
+    "tag_id bigint, window_start timestamp, reading_count bigint, low_quality_count bigint,"
+    " min_value decimal(38,9), max_value decimal(38,9), value_count bigint, value_sum double"
+)
+_ERROR_RATE_SCHEMA = (
+    "window_start timestamp, window_end timestamp, delivery_count bigint, invalid_count bigint"
+)
 
 
 class WindowRollup:
@@ -20,14 +29,8 @@ class WindowRollup:
 
     def __init__(self, spark: SparkSession, path: str, length: int = 15 * MINUTE):
         self.length = length
-        self.table = Table(
-            spark,
-            path,
-            "tag_id bigint, window_start timestamp, reading_count bigint, low_quality_count bigint,"
-            " min_value decimal(38,9), max_value decimal(38,9), value_count bigint,"
-            " value_sum double",
-            by_day("window_start"),
-        )
+        stored = Table(spark, path, _ROLLUP_SCHEMA, by_day("window_start"))
+        self.table = KeyedTable(stored, self._combine)
 
     def start(
         self, messages: DataFrame, cache: DataFrame, checkpoint: str, interval: str | None = None
@@ -48,7 +51,7 @@ class WindowRollup:
                 value.isNotNull().cast("int").alias("value_count"),
                 value.cast("double").alias("value_sum"),
             )
-            upsert(self.table, singles, self._combine, load)
+            self.table.upsert(singles, load)
 
         return start_stream(messages.select("payload"), checkpoint, store, interval)
 
@@ -77,13 +80,8 @@ class ErrorRateMonitor:
         if length % slide:
             raise ValueError("a window must last a whole number of slides")
         self.length, self.slide = length, slide
-        self.table = Table(
-            spark,
-            path,
-            "window_start timestamp, window_end timestamp, delivery_count bigint,"
-            " invalid_count bigint",
-            by_day("window_start"),
-        )
+        stored = Table(spark, path, _ERROR_RATE_SCHEMA, by_day("window_start"))
+        self.table = KeyedTable(stored, self._combine)
 
     def start(
         self, messages: DataFrame, checkpoint: str, interval: str | None = None
@@ -104,7 +102,7 @@ class ErrorRateMonitor:
             parts = panes.withColumn("window", window).withColumns(
                 {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
             )
-            upsert(self.table, parts, self._combine, load)
+            self.table.upsert(parts, load)
 
         return start_stream(messages.select("publish_time", "payload"), checkpoint, store, interval)
 

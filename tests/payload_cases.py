@@ -54,7 +54,7 @@ _VALID = {
     },
     r'{"\"q":[{$T}]}': {'"q': [(None, None, TS)]},
     r'{"\u00b0C \ud83d\ude00\\\"\/":[$R]}': {'°C 😀\\"/': [READING]},
-    '{"軸😀":[$R],"\uffff":[$R],"😀":[$R]}': {"軸😀": [READING], "\uffff": [READING], "😀": [READING]},
+    '{"軸😀":[$R],"\uffff":[$R],"😀":[$R]}': dict.fromkeys(["軸😀", "\uffff", "😀"], [READING]),
     '{"a],b},{c":[{"ts":"x},{y // z"}]}': {"a],b},{c": [(None, None, "x},{y // z")]},
 }
 

@@ -21,8 +21,8 @@ POINTS = "tag_id bigint, payload_timestamp timestamp, value decimal(38,9)"
 
 
 def valued_facts(data_dir: str) -> list[tuple]:
-    facts = read_rows(data_dir, FACT_HISTORY)
-    return [(f["tag_id"], f["payload_timestamp"], f["value"]) for f in facts if f["value"] is not None]
+    facts = (fact for fact in read_rows(data_dir, FACT_HISTORY) if fact["value"] is not None)
+    return [(fact["tag_id"], fact["payload_timestamp"], fact["value"]) for fact in facts]
 
 
 def series_of(facts: list[tuple]) -> dict[int, list[tuple]]:

@@ -69,7 +69,9 @@ def test_an_older_put_does_not_bring_a_deleted_name_back(resume):
 
 def test_an_earlier_registration_that_arrives_late_releases_waiting_readings(resume):
     job = monitoring.stream_await_registration
-    waiting = resume(job, [message(1, at(30, 23), "NEW")], [(1, at(31, 6), "put", "NEW", "{tid:8,aid:1}")])
+    too_late = (1, at(31, 6), "put", "NEW", "{tid:8,aid:1}")
+    in_time = (2, at(31, 5), "put", "NEW", "{tid:9,aid:1}")
+    waiting = resume(job, [message(1, at(30, 23), "NEW")], [too_late])
     assert_same_rows(waiting.select("status"), [("unresolved",)])
-    released = resume(job, changes=[(2, at(31, 5), "put", "NEW", "{tid:9,aid:1}")])
-    assert_same_rows(released.select("status", "tag_id", "released_at"), [("released", 9, at(31, 5))])
+    released = resume(job, changes=[in_time]).select("status", "tag_id", "released_at")
+    assert_same_rows(released, [("released", 9, at(31, 5))])

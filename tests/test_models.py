@@ -88,7 +88,7 @@ def test_forecasts_ignore_what_comes_after_the_cutoff(spark, odd_dir):
 def test_estimates_from_siblings_beat_the_average(spark, data_dir):
     means = means_by(data_dir, lambda fact: (fact["asset_id"], fact["tag_id"]), hour_of)
     training = training_means(means)
-    later = [(*key, hour, m) for key in training for hour, m in means[key].items() if hour >= CUTOFF]
+    later = [key + cell for key in training for cell in means[key].items() if cell[0] >= CUTOFF]
     company = grouped(((asset, hour), tag) for asset, tag, hour, _ in later)
     estimates = learning.estimate_from_siblings(spark, data_dir)
     expected = [row for row in later if len(company[row[0], row[2]]) > 1]

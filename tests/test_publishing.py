@@ -80,10 +80,11 @@ def test_a_stream_of_readings_is_sent_or_set_aside_once(spark, odd_dir, tmp_path
     topic = Topic(spark, f"{tmp_path}/topic")
     unsendable = Table(spark, f"{tmp_path}/unsendable", OUTBOX_READINGS.schema)
     attributes = F.create_map(F.lit("lane"), F.lit("east"))
+    progress = f"{tmp_path}/progress"
     for _ in range(2):
         outbox = OUTBOX_READINGS.stream(spark, odd_dir)
         publish.publish_payloads(
-            outbox, topic, attributes, unsendable, max_readings=10, checkpoint=f"{tmp_path}/progress"
+            outbox, topic, attributes, unsendable, max_readings=10, checkpoint=progress
         ).awaitTermination()
 
     received = read_payloads(spark, topic.path, streaming=False)

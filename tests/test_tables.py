@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tagmill.sources.keyed_tables import KeyedTable
 from tagmill.sources.schema_documents import SchemaError
 from tagmill.sources.tables import Table, Write, by_day, commit
 from tagmill.sources.workspace import materialize, shared_folder
@@ -76,6 +77,28 @@ def test_a_half_published_load_is_completed_as_it_was_computed(spark, table, oth
     assert_same_rows(table.read().union(other.read()), FIRST * 2)
 
 
+def test_rows_held_up_by_a_crash_survive_replacements_made_meanwhile(spark, table, other):
+    rows, unreachable = frame(spark, SCHEMA, FIRST), UnreachableTable(other)
+    with pytest.raises(ConnectionError):
+        commit([table, unreachable], "load", lambda: [Write(table, rows), Write(unreachable, rows)])
+    for _ in range(2):
+        other.overwrite(frame(spark, SCHEMA, SECOND))
+    commit([table, other], "load", list)
+    assert_same_rows(other.read(), FIRST + SECOND)
+
+
+def test_upserts_are_appended_and_folded_only_now_and_then(spark, table):
+    def add_up(rows):
+        return rows.groupBy("time").agg(F.sum("number").cast("int").alias("number"))
+
+    totals, parts = KeyedTable(table, add_up, max_parts=2), []
+    for load, rows in zip("abcbd", [FIRST, SECOND * 2, SECOND, SECOND, SECOND]):
+        totals.upsert(frame(spark, SCHEMA, rows), load)
+        parts.append(len(table.live_folders()["2024-01-02"]))
+    assert parts == [1, 2, 1, 1, 2]
+    assert_same_rows(totals.read(), [(at(1), 1), (at(2), 14)])
+
+
 def test_other_columns_are_refused(spark, other):
     with pytest.raises(SchemaError):
         Table(spark, other.path, "time timestamp, number bigint")

@@ -110,7 +110,8 @@ def test_unknown_descriptor_keys_are_ignored():
 
 
 @pytest.mark.parametrize(
-    "text", ["", "[]", '{"fields": [1]}', document(), document(a="DATE"), document(a="BOOL", A="BOOL")]
+    "text",
+    ["", "[]", '{"fields": [1]}', document(), document(a="DATE"), document(a="BOOL", A="BOOL")],
 )
 def test_a_bad_document_is_refused(text):
     with pytest.raises(SchemaError):
