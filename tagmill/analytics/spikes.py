@@ -95,7 +95,7 @@ def rolling_spikes(
     valued = rows.filter(F.col("value").isNotNull())
     sliced = slicing.assign(slicing.within("period").without_floods(valued, F.desc("value")))
 
-    def judge(piece: pa.Table, outside: pa.Table | None) -> pa.Table:
+    def find(piece: pa.Table, outside: pa.Table | None) -> pa.Table:
         points = greatest_values(piece, _PLACE)
         baselines = _baselines(points, _Sums.of_values(points), "phase", lookback, "left")
         if outside is not None:
@@ -104,12 +104,12 @@ def rolling_spikes(
             baselines = baselines.plus(_Sums.of_rows(outside).at(matching))
         return _spikes(points, baselines, lookback, min_points, max_z)
 
-    spikes = slicing.cold_bundles(sliced).applyInArrow(lambda rows: judge(rows, None), _SPIKES)
+    spikes = slicing.cold_bundles(sliced).applyInArrow(lambda rows: find(rows, None), _SPIKES)
     if slicing.has_hot_groups:
         slices = hot_rows(sliced).groupBy(*slicing.piece)
         outside = _other_slices(slices.applyInArrow(_period_sums, _SUMS), slicing.most_cuts + 1)
         both = slices.cogroup(outside.groupBy(*slicing.piece))
-        spikes = spikes.union(both.applyInArrow(judge, _SPIKES))
+        spikes = spikes.union(both.applyInArrow(find, _SPIKES))
     return spikes.withColumn(TIME, F.timestamp_micros(TIME))
 
 

@@ -17,7 +17,6 @@ from tagmill.operators.distribution import lookup, spread
 from tagmill.operators.payloads import (
     check_timestamps,
     explode_all_messages,
-    explode_readings,
     explode_tags,
     split_payloads,
 )

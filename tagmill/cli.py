@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -51,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.set_defaults(action=action)
         declare(command)
     chosen = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     chosen.action(chosen)
 
 

@@ -124,31 +124,31 @@ class Slicing:
         # As in ``with_pinned``, the generator keeps filters from repeating the search.
         return found.select(*rows.columns, F.explode(F.array("_passed")).alias(name))
 
-    def without_floods(self, rows: DataFrame, *preference: Column) -> DataFrame:
+    def without_floods(self, rows: DataFrame, *tie_break: Column) -> DataFrame:
         """If there are floods, which no cut can part, keep one row per group and order value."""
         if not self.has_floods:
             return rows
         # Spark applies this limit before the shuffle as well as after it.
-        ties = Window.partitionBy(*self.group, self.order).orderBy(*preference, self.order)
+        ties = Window.partitionBy(*self.group, self.order).orderBy(*tie_break, self.order)
         return rows.withColumn("_tie", F.row_number().over(ties)).filter("_tie = 1").drop("_tie")
 
-    def points(self, rows: DataFrame, *preference: Column) -> DataFrame:
-        """One row per order value of each group, the first by ``preference``, with its slice.
+    def points(self, rows: DataFrame, *tie_break: Column) -> DataFrame:
+        """One row per order value of each group, the first by ``tie_break``, with its slice.
 
         The rows come out sorted within their pieces, so that ``window`` needs no further shuffle.
         """
-        return self._first_of_ties(self.assign(self.without_floods(rows, *preference)), preference)
+        return self._first_of_ties(self.assign(self.without_floods(rows, *tie_break)), tie_break)
 
-    def points_with_next(self, rows: DataFrame, *preference: Column) -> DataFrame:
+    def points_with_next(self, rows: DataFrame, *tie_break: Column) -> DataFrame:
         """The ``points`` of the measured rows, each with the ``next`` of its group as a struct."""
         following = F.lead(F.struct(*self._payload(rows))).over(self.window)
-        paired = self._overlapping_points(rows, preference).withColumn("next", following)
+        paired = self._overlapping_points(rows, tie_break).withColumn("next", following)
         return paired.filter(~F.col(_IS_BORROWED)).drop(_IS_BORROWED)
 
-    def points_with_previous(self, rows: DataFrame, *preference: Column) -> DataFrame:
+    def points_with_previous(self, rows: DataFrame, *tie_break: Column) -> DataFrame:
         """The ``points`` of the measured rows, each with the ``previous`` one as a struct."""
         preceding = F.lag(F.struct(*self._payload(rows))).over(self.window)
-        paired = self._overlapping_points(rows, preference).withColumn("previous", preceding)
+        paired = self._overlapping_points(rows, tie_break).withColumn("previous", preceding)
         was_lent = F.col("previous").isNull() & (F.zeroifnull(SLICE) > 0)
         return paired.filter(~was_lent).drop(_IS_BORROWED)
 
@@ -198,20 +198,20 @@ class Slicing:
             found = found.withColumn("_passed", F.when(is_reached, further).otherwise(passed))
         return found
 
-    def _overlapping_points(self, rows: DataFrame, preference: Sequence[Column]) -> DataFrame:
+    def _overlapping_points(self, rows: DataFrame, tie_break: Sequence[Column]) -> DataFrame:
         """``points``, where every slice also borrows the next one's first point, at the cut."""
         if not self.has_hot_groups:
-            return self.points(rows, *preference).withColumn(_IS_BORROWED, F.lit(False))
+            return self.points(rows, *tie_break).withColumn(_IS_BORROWED, F.lit(False))
         own, order = F.col("_passed"), F.col(self.order)
         homes = F.when(F.get("_cuts", own - 1) == order, F.array(own, own - 1))
-        placed = self._search(self.without_floods(rows, *preference), order).select(
+        placed = self._search(self.without_floods(rows, *tie_break), order).select(
             *rows.columns, F.posexplode(homes.otherwise(F.array(own))).alias(_IS_BORROWED, SLICE)
         )
         flagged = placed.withColumn(_IS_BORROWED, F.col(_IS_BORROWED) == 1)
-        return self._first_of_ties(flagged, preference)
+        return self._first_of_ties(flagged, tie_break)
 
-    def _first_of_ties(self, sliced: DataFrame, preference: Sequence[Column]) -> DataFrame:
-        before = F.lag(self.order).over(self.window.orderBy(self.order, *preference))
+    def _first_of_ties(self, sliced: DataFrame, tie_break: Sequence[Column]) -> DataFrame:
+        before = F.lag(self.order).over(self.window.orderBy(self.order, *tie_break))
         marked = sliced.withColumn("_is_tie", before.eqNullSafe(F.col(self.order)))
         return marked.filter(~F.col("_is_tie")).drop("_is_tie")
 

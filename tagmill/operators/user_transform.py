@@ -7,7 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions.binding import with_pinned
 from tagmill.operators.payloads import Decoder, decode_payloads
 from tagmill.sources.files import Location
 

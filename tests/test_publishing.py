@@ -4,7 +4,6 @@ import json
 import math
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from tagmill.operators.payloads import explode_readings, split_payloads
