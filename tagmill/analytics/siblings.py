@@ -4,17 +4,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagmill.analytics.hourly import Columns, HourlySeries, aligned
 from tagmill.analytics.series import TIME
 from tagmill.functions.calendar import HOUR, elapsed, period_number
-from tagmill.functions.numbers import fraction_of_mean, mean_of
 from tagmill.functions.quality import is_low_quality
 from tagmill.operators.distribution import lookup
 from tagmill.operators.slicing import Slicing
-from tagmill.sources.workspace import materialize
 
 # Bounds the memory of a task: the number of pair-hours that it works on at a time.
 _CELLS_AT_ONCE = 2**18
@@ -64,66 +62,36 @@ def alarm_context(facts: DataFrame, lookback: int = 3 * HOUR) -> DataFrame:
     )
 
 
-def hourly_series(facts: DataFrame, block_size: int) -> DataFrame:
-    """One row per asset and tag, with the numbers of its ``hours`` and its ``means`` in them.
-
-    ``fractions`` has each mean's part after the point at full precision. The tags of an asset are
-    dealt into a number of ``blocks`` of about ``block_size``, so that a task can take a ``block``
-    of any asset.
-    """
-    value = F.col("value")
-    valued = facts.filter(value.isNotNull()).withColumns(
-        {name: F.col(name).cast("bigint") for name in ("asset_id", "tag_id")}
-    )
-    series = materialize(
-        valued.groupBy("asset_id", "tag_id", period_number(TIME, HOUR).alias("hours"))
-        .agg(mean_of(value).alias("means"), fraction_of_mean(value).alias("fractions"))
-        .groupBy("asset_id", "tag_id")
-        .agg(F.collect_list(F.struct("hours", "means", "fractions")).alias("series"))
-        .select("asset_id", "tag_id", "series.hours", "series.means", "series.fractions")
-    )
-    sizes = series.groupBy("asset_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    large = materialize(sizes.filter(F.col("blocks") > 1))
-    sized = lookup(series, large, ["asset_id"]).fillna({"blocks": 1})
-    return sized.withColumn("block", F.pmod(F.xxhash64("tag_id"), "blocks"))
-
-
-def aligned_means(series: pa.Table, column: str = "means") -> tuple[np.ndarray, np.ndarray]:
-    """Rows of ``hourly_series`` as their hours and a tag-by-hour matrix, with NaN in the gaps."""
-    hours, columns = np.unique(pc.list_flatten(series["hours"]).to_numpy(), return_inverse=True)
-    rows = np.arange(len(series)).repeat(pc.list_value_length(series["hours"]).to_numpy())
-    means = np.full((len(series), len(hours)), np.nan)
-    means[rows, columns] = pc.list_flatten(series[column]).to_numpy()
-    return hours, means
-
-
 def sibling_tag_correlation(
     facts: DataFrame, min_hours: int = 24, block_size: int = 256
 ) -> DataFrame:
     """The correlation of hourly means, for the tags of an asset that share ``min_hours``.
 
-    No pair is shuffled. A task gets the series of two blocks of tags and returns the pairs between
+    No pair is shuffled. A *tile* holds the series of two blocks of tags and gives the pairs between
     them that qualify, so an asset of any size is spread over as many tasks as it needs.
     """
-
-    def correlate(tile: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_correlations(tile.sort_by("tag_id"), min_hours))
-
-    series = hourly_series(facts, block_size).filter(F.size("hours") >= min_hours)
+    series = HourlySeries.of(facts, block_size)
     partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    tiles = series.withColumn("partner", partners).withColumns(
-        {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    tiles = (
+        series.rows.filter(F.size("hours") >= min_hours)
+        .withColumn("partner", partners)
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    return tiles.groupBy("asset_id", "low", "high").applyInArrow(
-        correlate,
+    pairs = series.apply(
+        tiles,
+        ["asset_id", "low", "high"],
+        lambda tile: _correlations(tile, min_hours),
         "asset_id bigint, tag_a bigint, tag_b bigint, shared_hours bigint, correlation double",
     )
+    return pairs.withColumn("correlation", F.nanvl("correlation", F.lit(None)))
 
 
-def _correlations(tile: pa.Table, min_hours: int) -> Iterator[pa.RecordBatch]:
-    (hours, levels), (_, fractions) = aligned_means(tile), aligned_means(tile, "fractions")
+def _correlations(tile: pa.Table, min_hours: int) -> Iterator[Columns]:
+    hours, levels, fractions = aligned(tile, "means", "fractions")
     wholes = np.rint(levels - fractions)
-    means = (wholes - np.nanmedian(wholes, axis=1, keepdims=True)) + fractions
+    nearest_zero = np.nanargmin(np.abs(wholes), axis=1, keepdims=True)
+    means = (wholes - np.take_along_axis(wholes, nearest_zero, axis=1)) + fractions
+
     tags, block, partner = (tile[name].to_numpy() for name in ("tag_id", "block", "partner"))
     present = ~np.isnan(means)
     overlaps = (present.astype(np.float64) @ present.T).astype(np.int64)
@@ -134,16 +102,13 @@ def _correlations(tile: pa.Table, min_hours: int) -> Iterator[pa.RecordBatch]:
         shared = present[a] & present[b]
         x, y = _centred(means[a], shared), _centred(means[b], shared)
         scale = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
-        correlation = np.clip((x * y).sum(axis=1) / np.where(scale > 0, scale, 1), -1, 1)
-        yield pa.record_batch(
-            {
-                "asset_id": tile["asset_id"].to_numpy()[a],
-                "tag_a": tags[a],
-                "tag_b": tags[b],
-                "shared_hours": overlaps[a, b],
-                "correlation": pa.array(correlation, mask=scale == 0),
-            }
-        )
+        yield {
+            "asset_id": tile["asset_id"].to_numpy()[a],
+            "tag_a": tags[a],
+            "tag_b": tags[b],
+            "shared_hours": overlaps[a, b],
+            "correlation": np.clip((x * y).sum(axis=1) / np.where(scale > 0, scale, np.nan), -1, 1),
+        }
 
 
 def _centred(means: np.ndarray, shared: np.ndarray) -> np.ndarray:

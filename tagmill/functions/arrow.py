@@ -38,10 +38,10 @@ def greatest_values(rows: pa.Table, keys: Sequence[str]) -> pa.Table:
     return sorted_by(reduced.rename_columns({"value_max": "value"}), keys)
 
 
-def group_bounds(keys: pa.ChunkedArray) -> list[tuple[int, int]]:
-    """Where each run of equal keys starts and ends."""
-    starts = np.flatnonzero(np.diff(keys.to_numpy())) + 1
-    return list(pairwise([0, *starts.tolist(), len(keys)]))
+def group_bounds(*keys: pa.ChunkedArray) -> list[tuple[int, int]]:
+    """Where each run of rows that agree in all the keys starts and ends."""
+    changes = np.any([np.diff(key.to_numpy()) for key in keys], axis=0)
+    return list(pairwise([0, *(np.flatnonzero(changes) + 1).tolist(), len(keys[0])]))
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -36,7 +36,7 @@ _MEMBER = rf"{_NAME}:\[(?:{_READING}(?:, ?(?=\{{)|(?=\])))++\]"
 _PAYLOAD = rf'\A\{{(?:{_MEMBER}(?:,(?=")|(?=\}})))++\}}\z'
 
 # A field that doesn't come again in its reading, up to the first character of its value.
-_LAST_OF_ITS_NAME = r'[{,]"(\w+)":(?![^}]*"\1":)[^\[]'
+_LAST_OF_ITS_NAME = r'[{,]"(\w+)":(?!(?>[^,}]*+,)+"\1":)[^\[]'
 
 
 def is_compact(payload: Column) -> Column:

@@ -73,8 +73,13 @@ def mean_of(value: Column) -> Column:
     Equal means give equal doubles, whatever values they come from and in whatever order, so the
     result can be tested for being constant. Sums too large for that fall back on doubles.
     """
-    return F.when(F.min(value) == F.max(value), F.min(value).cast("double")).otherwise(
-        F.coalesce(_exact_mean(value).cast("double"), F.avg(value.cast("double")))
+    total = F.try_sum(value).cast("double")
+    # A small sum, counted in its last place, is exact as a double and spares the decimal division.
+    per_one = 10.0**NUMERIC.scale
+    return (
+        F.when(F.abs(total) < 1e6, F.rint(total * per_one) / (F.count(value) * per_one))
+        .when(F.min(value) == F.max(value), F.min(value).cast("double"))
+        .otherwise(F.coalesce(_exact_mean(value).cast("double"), F.avg(value.cast("double"))))
     )
 
 

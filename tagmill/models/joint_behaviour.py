@@ -2,7 +2,7 @@
 
 The standardised hourly means of an asset's tags are modelled as a few shared factors, such as
 load and weather, plus noise of each tag's own. Given the other tags in an hour, the model has an
-expectation for each tag, whichever of the others are missing. Each task fits one asset, or one
+expectation for each tag, whichever of the others are missing. One model is fitted per asset, or per
 block of the tags of a large asset.
 """
 
@@ -13,11 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.analytics.siblings import aligned_means, hourly_series
+from tagmill.analytics.hourly import Columns, HourlySeries, aligned
 from tagmill.functions.calendar import HOUR, since_epoch
 from tagmill.operators.distribution import lookup
 from tagmill.sources.workspace import materialize
 
+_EXPECTATIONS = (
+    "asset_id bigint, tag_id bigint, hour bigint, estimate double, actual double, surprise double"
+)
 _FACTORS = 2
 _BLOCK_SIZE = 128
 # Inputs are pulled in to this many standard deviations, so that one spike misleads no sibling.
@@ -69,21 +72,18 @@ def _expectations(facts: DataFrame, cutoff: datetime, min_hours: int) -> DataFra
     first_hour = since_epoch(cutoff) // HOUR
     training = F.filter("means", lambda _, index: F.get("hours", index) < first_hour)
     qualifies = (F.size(training) >= min_hours) & (F.array_min(training) < F.array_max(training))
-    return (
-        hourly_series(facts, _BLOCK_SIZE)
-        .filter(qualifies)
-        .groupBy("asset_id", "block")
-        .applyInArrow(
-            lambda block: _expect_block(block.sort_by("tag_id"), first_hour),
-            "asset_id bigint, tag_id bigint, hour bigint, estimate double, actual double,"
-            " surprise double",
-        )
-        .withColumn("hour_start", F.timestamp_micros(F.col("hour") * HOUR))
+    series = HourlySeries.of(facts, _BLOCK_SIZE)
+    expectations = series.apply(
+        series.rows.filter(qualifies).drop("fractions"),
+        ["asset_id", "block"],
+        lambda block: [_expect_block(block, first_hour)],
+        _EXPECTATIONS,
     )
+    return expectations.withColumn("hour_start", F.timestamp_micros(F.col("hour") * HOUR))
 
 
-def _expect_block(series: pa.Table, first_hour: int) -> pa.Table:
-    hours, means = aligned_means(series)
+def _expect_block(series: pa.Table, first_hour: int) -> Columns:
+    hours, means = aligned(series, "means")
     is_later = hours >= first_hour
     level = np.nanmean(means[:, ~is_later], axis=1, keepdims=True)
     spread = np.nanstd(means[:, ~is_later], axis=1, keepdims=True)
@@ -92,16 +92,14 @@ def _expect_block(series: pa.Table, first_hour: int) -> pa.Table:
 
     expected, variance = _given_the_others(tamed[:, is_later], *_fit_factors(tamed[:, ~is_later]))
     tag, hour = np.nonzero(~np.isnan(means[:, is_later]))
-    return pa.table(
-        {
-            "asset_id": series["asset_id"].to_numpy()[tag],
-            "tag_id": series["tag_id"].to_numpy()[tag],
-            "hour": hours[is_later][hour],
-            "estimate": (level + spread * expected)[tag, hour],
-            "actual": means[:, is_later][tag, hour],
-            "surprise": ((z[:, is_later] - expected) / np.sqrt(variance))[tag, hour],
-        }
-    )
+    return {
+        "asset_id": series["asset_id"].to_numpy()[tag],
+        "tag_id": series["tag_id"].to_numpy()[tag],
+        "hour": hours[is_later][hour],
+        "estimate": (level + spread * expected)[tag, hour],
+        "actual": means[:, is_later][tag, hour],
+        "surprise": ((z[:, is_later] - expected) / np.sqrt(variance))[tag, hour],
+    }
 
 
 def _fit_factors(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,4 +1,4 @@
-"""Algorithms that SQL can't state, against the plainest Python that can."""
+"""Distributed algorithms against the plainest Python or SQL that states their result."""
 
 import random
 import statistics
@@ -8,11 +8,12 @@ from fractions import Fraction
 import pytest
 
 from tagmill.analytics.deadband import deadband_compression
+from tagmill.analytics.siblings import sibling_tag_correlation
 from tagmill.analytics.spikes import rolling_spikes
 from tagmill.functions.calendar import HOUR
 from tagmill.operators.fuzzy import near_matches
 from tagmill.operators.graphs import connected_components
-from tagmill.plans import reports, reports_sql, signals
+from tagmill.plans import reports, reports_sql, signals, signals_sql
 from tagmill.sources.datasets import ASSET_REGISTER, ERROR_HISTORY, FACT_HISTORY, TAG_CACHE
 from tests.builders import at, frame, grouped, read_rows, texts, write_dataset
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -100,6 +101,11 @@ def test_spikes_stay_exact_after_a_jump_in_level(spark):
     assert_same_rows(rolling_spikes(points, lookback=12 * HOUR), expected, tolerance=1e-6)
 
 
+def test_correlations_when_assets_are_spread_over_many_tiles(spark, data_dir):
+    tiled = sibling_tag_correlation(FACT_HISTORY.read(spark, data_dir), block_size=2)
+    assert_matches_sql(tiled, signals_sql.SIBLING_CORRELATIONS, data_dir)
+
+
 def test_suggested_tag_matches(spark, any_dir):
     def folded(name: str) -> str:
         return name.strip(" ").encode().upper().decode()
