@@ -11,7 +11,6 @@ inside tasks. A hot tag is walked slice by slice in parallel, in three steps:
 
 import heapq
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +23,10 @@ from tagmill.functions.arrow import NUMERIC, UNITS, greatest_values, group_bound
 from tagmill.operators.slicing import SLICE, hot_rows
 from tagmill.sources.workspace import materialize, materialize_counting
 
+# How many entries the slices hand to the task that chains them.
+_ENTRIES_PER_TAG = 5_000_000
+_MIN_ENTRIES_PER_SLICE = 1024
+
 _KEPT = f"tag_id bigint, {TIME} bigint, value decimal(38,9), dropped_before bigint"
 _PIECE = ["tag_id", SLICE]
 _ABOUT = [
@@ -33,7 +36,7 @@ _ABOUT = [
     ("tag_high", NUMERIC),
     ("is_last", pa.bool_()),
 ]
-_ENTRY = pa.struct([("value", UNITS), ("held", UNITS), ("dropped", pa.int64())])
+_ENTRY = pa.struct([("value", NUMERIC), ("held", NUMERIC), ("dropped", pa.int64())])
 _SUMMARY = pa.schema(
     [
         *_ABOUT,
@@ -45,7 +48,9 @@ _SUMMARY = pa.schema(
 _START = pa.schema([*_ABOUT, ("held", UNITS), ("dropped", pa.int64()), ("is_stalled", pa.bool_())])
 
 
-def deadband_compression(facts: DataFrame, bands: int = 20, max_entries: int = 4096) -> DataFrame:
+def deadband_compression(
+    facts: DataFrame, bands: int = 20, max_entries: int | None = None
+) -> DataFrame:
     """The points to keep, each with the number dropped just before it.
 
     A tag's band is its range divided by ``bands``. Its first and last points are always kept.
@@ -58,7 +63,8 @@ def deadband_compression(facts: DataFrame, bands: int = 20, max_entries: int = 4
     kept = bundles.applyInArrow(lambda bundle: _thin_bundle(bundle, bands), _KEPT)
     if slicing.has_hot_groups:
         hot = materialize(hot_rows(slicing.points(values, F.desc("value"))))
-        starts = _slice_starts(hot, bands, max_entries)
+        fair_share = max(_ENTRIES_PER_TAG // slicing.most_cuts, _MIN_ENTRIES_PER_SLICE)
+        starts = _slice_starts(hot, bands, max_entries or fair_share)
         slices = hot.groupBy(*_PIECE).cogroup(starts.groupBy(*_PIECE))
         thinned = slices.applyInArrow(lambda piece, start: _thin_slice(piece, start, bands), _KEPT)
         kept = kept.union(thinned)
@@ -142,22 +148,23 @@ def _band(about: pa.Table, bands: int) -> int:
     return (to_units(about["tag_high"])[0] - to_units(about["tag_low"])[0]) // bands
 
 
-def _summary(points: pa.Table, about: pa.Table, bands: int, max_entries: int) -> pa.Table:
-    _, values = _in_order(points)
+def _summary(piece: pa.Table, about: pa.Table, bands: int, max_entries: int) -> pa.Table:
+    """A slice's range and entries. If ``about`` knows the held value, only the entry for that."""
+    points, values = _in_order(piece)
     band = _band(about, bands)
     (row,) = about.to_pylist()
     if "held" in row:
-        held = int(row["held"])
-        starts = [next(i for i, value in enumerate(values) if abs(value - held) > band)]
+        starts = [_first_beyond(points["value"], int(row["held"]), band)]
     else:
         starts = _possible_entries(values, band)
         starts = starts if len(starts) <= max_entries else [0]
-    entries = [
-        {"value": values[start], "held": values[last], "dropped": len(values) - 1 - last}
-        for start, last in zip(starts, _last_kept(values, band, starts))
-    ]
-    row.update(band=band, low=min(values), high=max(values), size=len(values), entries=entries)
-    return pa.Table.from_pylist([row], _SUMMARY)
+    ends = np.array(_last_kept(values, band, starts))
+    fields = [points["value"].take(starts), points["value"].take(ends), len(values) - 1 - ends]
+    entries = pa.table(fields, pa.schema(_ENTRY).names).to_struct_array().combine_chunks()
+
+    row.update(band=band, low=min(values), high=max(values), size=len(values))
+    summary = pa.Table.from_pylist([row], _SUMMARY).drop_columns("entries")
+    return summary.append_column("entries", pa.ListArray.from_arrays([0, len(entries)], entries))
 
 
 def _possible_entries(values: list[int], band: int) -> list[int]:
@@ -204,16 +211,21 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if is_stalled:
                 continue
             row.update(held=held, dropped=dropped)
-            leaves = partial(_leaves_band, held, int(row["band"]))
-            if not (leaves(row["low"]) or leaves(row["high"])):
+            band, table = int(row["band"]), pa.Table.from_struct_array(entries.values)
+            if held is not None and held - band <= row["low"] and row["high"] <= held + band:
                 dropped += row["size"]
-            elif entry := next((e for e in entries.as_py() if leaves(e["value"])), None):
-                held, dropped = int(entry["held"]), entry["dropped"]
+            elif (entry := _first_beyond(table["value"], held, band)) is not None:
+                (held,) = to_units(table["held"].slice(entry, 1))
+                dropped = table["dropped"][entry].as_py()
             else:
                 is_stalled = True
             starts.append({**row, "is_stalled": is_stalled})
         yield pa.RecordBatch.from_pylist(starts, _START)
 
 
-def _leaves_band(held: int | None, band: int, value: int) -> bool:
-    return held is None or abs(int(value) - held) > band
+def _first_beyond(values: pa.ChunkedArray, held: int | None, band: int) -> int | None:
+    """The index of the first value that would be kept, if there is one."""
+    if held is None:
+        return 0
+    beyond = np.flatnonzero(np.abs(to_units(values) - held) > band)
+    return int(beyond[0]) if len(beyond) else None

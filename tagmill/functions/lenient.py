@@ -23,9 +23,10 @@ from tagmill.functions.json_text import (
 )
 from tagmill.functions.timestamps import has_usual_form, parse_time
 
-_ANY_COMMENT = rf"(?:{COMMENT}|#[^\r\n]*+)"
+# Comments, and a byte order mark at the start.
+_IGNORED = rf"(?:{COMMENT}|#[^\r\n]*+|\A\uFEFF)"
 _BARE_WORD = r"""(?!["'])[^\s{}\[\]:,=;/\\#]++"""
-_TOKEN = rf"{QUOTED}|{_ANY_COMMENT}|=>|{_BARE_WORD}|\S"
+_TOKEN = rf"{QUOTED}|{_IGNORED}|=>|{_BARE_WORD}|\S"
 
 _TIME_PARTS = (
     "year week weekday ordinal month day hour minute second fraction zoneHour zoneMinute"
@@ -68,7 +69,7 @@ def _usual_tokens(payload: Column) -> Column:
         return (
             F.when(token.isin("=", "=>"), ":")
             .when(token == ";", ",")
-            .when(token.rlike(rf"\A{_ANY_COMMENT}"), None)
+            .when(token.rlike(rf"\A{_IGNORED}"), None)
             .when(token.rlike(r"(?i)\Anull\z"), "null")
             .when(token.rlike(rf"\A{_BARE_WORD}"), json_string(token))
             .otherwise(escaped)

@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from tagmill.analytics.baselines import clipped_baselines
 from tagmill.analytics.deadband import deadband_compression
 from tagmill.analytics.siblings import sibling_tag_correlation
 from tagmill.analytics.spikes import rolling_spikes
@@ -43,6 +44,21 @@ def thinned(facts: list[tuple]) -> list[tuple]:
     return kept
 
 
+def clipped(facts: list[tuple]) -> list[tuple]:
+    baselines = []
+    for tag, values in grouped((tag, value) for tag, _, value in facts).items():
+        kept, removals = values, 0
+        while True:
+            mean, stddev = statistics.mean(kept), statistics.pstdev(kept)
+            staying = [v for v in kept if not stddev or round(abs(v - mean) / stddev, 6) <= 3]
+            if staying == kept:
+                break
+            kept, removals = staying, removals + 1
+        counts = (len(kept), len(values) - len(kept), removals)
+        baselines.append((tag, *counts, float(mean), float(stddev), min(kept), max(kept)))
+    return baselines
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -69,18 +85,18 @@ def test_deadband_compression_of_a_counter_whose_slices_have_too_many_entries(sp
 
 
 def test_clipped_baselines(spark, any_dir):
-    expected = []
-    for tag, values in grouped((tag, value) for tag, _, value in valued_facts(any_dir)).items():
-        kept, removals = values, 0
-        while True:
-            mean, stddev = statistics.mean(kept), statistics.pstdev(kept)
-            staying = [v for v in kept if not stddev or round(abs(v - mean) / stddev, 6) <= 3]
-            if staying == kept:
-                break
-            kept, removals = staying, removals + 1
-        counts = (len(kept), len(values) - len(kept), removals)
-        expected.append((tag, *counts, float(mean), float(stddev), min(kept), max(kept)))
-    assert_same_rows(signals.clipped_baselines(spark, any_dir), expected)
+    assert_same_rows(signals.clipped_baselines(spark, any_dir), clipped(valued_facts(any_dir)))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_clipping_that_eats_through_many_slices_from_both_ends(spark):
+    draw = random.Random(0)
+    heavy_tails = [
+        (tag, at(1), Decimal(f"{draw.choice([-1, 1]) / draw.random() ** tag:.2f}"))
+        for tag in (1, 2)
+        for _ in range(300)
+    ]
+    assert_same_rows(clipped_baselines(frame(spark, POINTS, heavy_tails)), clipped(heavy_tails))
 
 
 @pytest.mark.usefixtures("as_if_huge")

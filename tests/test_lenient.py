@@ -19,6 +19,7 @@ LOOSE_SYNTAX = {
     "{SITE.PMP-7=[{q:NULL}];B=[]}": {"SITE.PMP-7": [(None, None, None)], "B": []},
     '{"a=b;c#d"=[{"ts":"two\nlines"}]}': {"a=b;c#d": [(None, None, "two\nlines")]},
     "[]": {},
+    "\ufeff{}": {},
 }
 # Corrupted text, made up for the test.
 BEYOND_HELP = [
