@@ -27,6 +27,14 @@ def with_pinned(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
 @lru_cache
 def _built(
     context: SparkContext, function: Callable[..., Column], name: str, *arguments: Hashable

@@ -3,7 +3,8 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmill.session import session_settings
@@ -11,14 +12,29 @@ from tagmill.session import session_settings
 BROADCAST_BYTES_SETTING = "spark.tagmill.broadcastBytes"
 _BROADCAST_BYTES = 128 * 2**20
 
+# Hot keys are looked for in this share of the rows, and must turn up there this often.
+KEY_SAMPLE = 0.02
+_LEAST_SIGHTINGS = 8
+# Spark gives a scan at most one split for each such amount of its files.
+_SPLIT_BYTES = 4 * 2**20
+
 # Without this, a small cached batch keeps all its shuffle partitions, and writes a file for each.
 _WHILE_CACHING = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def may_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether data of a measured size may be sent to every executor."""
+    return measured_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+
+
 def broadcast_if_within(rows: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark rows for broadcast if their measured size allows it, and else for a shuffle."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    return rows.hint("broadcast" if measured_bytes <= limit else "merge")
+    return rows.hint("broadcast" if may_broadcast(rows.sparkSession, measured_bytes) else "merge")
 
 
 def lookup(
@@ -41,6 +57,52 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Column,
+    how: str = "left",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """``lookup`` by a shuffle in which no key, however hot, fills a task.
+
+    A key that would fill more than half a partition is cut into salts of at most that size, by
+    the hash of ``spread_by``, and its rows of the table are copied once per salt. There are at
+    most two such keys per partition. They are found in a ``sample`` of the rows, which a caller
+    may pass if it has a cheaper way to one. The sample changes the plan, never the result.
+    """
+    spark = rows.sparkSession
+    halves = 2 * shuffle_partitions(spark)
+    sample = rows.sample(KEY_SAMPLE, seed=0) if sample is None else sample
+    counts = sample.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    frequent = counts.filter(F.col("count") >= _LEAST_SIGHTINGS).orderBy(F.desc("count"))
+    sightings = dict(frequent.limit(halves + 1).collect())
+    total = sightings.pop(None, 1)
+    salts = {hashed: 1 + n * halves // total for hashed, n in sightings.items()}
+    salts = {hashed: n for hashed, n in salts.items() if n > 1}
+    if not salts:
+        return lookup(rows, table, [key], how)
+
+    hot = spark.createDataFrame(pa.table({"_hot": list(salts), "_salts": list(salts.values())}))
+    is_hot, count = F.xxhash64(key) == F.col("_hot"), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), is_hot, "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    rows = salted(rows, F.pmod(F.xxhash64(spread_by), count))
+    table = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
+    return lookup(rows, table, [key, "_salt"], how).drop("_salt")
+
+
+def spread_small_scan(scan: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of files that are too small for a split per core out to all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.repartition(cores, key) if size < cores * _SPLIT_BYTES else scan
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large inputs aren't shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

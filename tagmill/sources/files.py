@@ -39,6 +39,10 @@ class Location:
         if self.exists(new) or not self._fs.rename(self._below(old), self._below(new)):
             raise OSError(f"cannot rename {old} to {new} in {self.path}")
 
+    def remove(self) -> None:
+        """Delete this folder. It is meant only for scratch folders that the running job made."""
+        self._fs.delete(self._below(""), True)
+
     def read_text(self, name: str = "") -> str:
         """The content of a small UTF-8 file: this location, or the named one below it."""
         if not self.exists(name):

@@ -3,10 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Mapping
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tagmill.sources.files import Location
+
+# The scratch folders that the innermost running ``materialize_alone`` has made so far.
+_passing_folders: ContextVar[list[str]] = ContextVar("passing_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,7 +32,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once into the shared folder and read them from there.
 
     This cuts the lineage like a checkpoint. It also tells the planner the true size of the rows,
@@ -33,7 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    _passing_folders.get([]).append(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -42,3 +50,18 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     observation = Observation()
     stored = materialize(rows.observe(observation, F.count_if(condition).alias("matches")))
     return stored, observation.get["matches"]
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a result, and free the scratch folders that were made on the way to it."""
+    folder, made = new_folder(spark, "scratch"), []
+    _passing_folders.get([]).append(folder)
+    outer = _passing_folders.set(made)
+    try:
+        rows = compute()
+        rows.write.parquet(folder)
+    finally:
+        _passing_folders.reset(outer)
+        for own_folder in made:
+            Location(spark, own_folder).remove()
+    return spark.read.schema(rows.schema).parquet(folder)
