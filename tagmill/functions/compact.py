@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagmill.functions.binding import let
-from tagmill.functions.json_text import all_differ
+from tagmill.functions.json_text import all_differ, unquoted
 
 _BETWEEN_TAGS = "],"
 _BETWEEN_READINGS = "},"
@@ -91,7 +91,7 @@ def _pieces(text: Column, separator: str) -> Column:
 def _tag_name(member: Column) -> Column:
     opened = F.substring_index(member, '":[', 1)
     raw = F.substr(opened, F.instr(member, '"') + 1)
-    unescaped = F.get(F.from_json(F.concat(F.lit('["'), raw, F.lit('"]')), "array<string>"), 0)
+    unescaped = unquoted(F.concat(F.lit('"'), raw, F.lit('"')))
     return F.when(member.contains("\\"), unescaped).otherwise(raw)
 
 

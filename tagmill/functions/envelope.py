@@ -3,19 +3,23 @@
 A decoded payload is an *envelope*: an array with one ``tag_name`` and its ``readings`` per key.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tagmill.functions import compact
 from tagmill.functions.binding import let
 from tagmill.functions.json_text import (
-    GAP,
+    FINE_NUMBER,
     all_differ,
     last_of_each_key,
     mark_strings,
     marked_type,
     object_entries,
-    replace_tokens,
+    parse_object,
+    quote_numbers,
+    shallow,
 )
 from tagmill.functions.numbers import is_finite_text, is_int_text
 
@@ -32,10 +36,8 @@ _ENCODING = {
     "timeZone": "UTC",
 }
 
-_NUMBER_AS_TIME = (
-    rf"""(?<field>(?:"ts"|'ts'|ts){GAP}:{GAP})"""
-    r"(?<number>-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-)
+# The parser would make 1.5 of a time 1.50, and might round a quality to a whole number.
+_SPELLING_MATTERS = rf"""ts["']?\s*+(?:/|:\s*+[-\d/])|\\u007[34]|{FINE_NUMBER}"""
 
 
 def decode_envelope(payload: Column) -> Column:
@@ -58,7 +60,7 @@ def parse_envelope(payload: Column) -> Column:
         sound = all_differ(entries["key"]) & _has_list_shape(entries) & _has_sound_fields(entries)
         return F.when(sound, entries.try_cast(_DOUBLE_ENTRIES_TYPE).try_cast(ENVELOPE_TYPE))
 
-    return let(object_entries(_quote_numeric_times(payload), _TEXT_READINGS_TYPE), typed_if_sound)
+    return let(_text_entries(payload), typed_if_sound)
 
 
 def payload_defect(payload: Column) -> Column:
@@ -77,26 +79,36 @@ def payload_defect(payload: Column) -> Column:
     return F.coalesce(
         F.when(payload.isNull() | payload.rlike(r"\A[ \t\r\n]*+\z"), "blank"),
         F.when(~payload.rlike(r"\A[ \t\r\n]*+\{") & parse_envelope(payload).isNull(), "not_object"),
-        let(object_entries(payload, "string"), structure_defect),
-        let(object_entries(payload, _TEXT_READINGS_TYPE), content_defect),
+        let(let(shallow(payload), lambda text: object_entries(text, "string")), structure_defect),
+        let(_text_entries(payload), content_defect),
     )
 
 
 def field_types(payload: Column) -> Column:
     """The ``field_name`` and ``json_type`` of every field in a valid payload's readings."""
 
-    def typed(field: Column) -> Column:
-        json_type = marked_type(field["value"])
-        return F.struct(field["key"].alias("field_name"), json_type.alias("json_type"))
+    def of_entries(entries: Column, full_name: Callable[[Column], Column]) -> Column:
+        def typed(field: Column) -> Column:
+            name, json_type = full_name(field["key"]), marked_type(field["value"])
+            return F.struct(name.alias("field_name"), json_type.alias("json_type"))
 
-    def of_reading(reading: Column) -> Column:
-        return F.transform(let(F.map_entries(reading), last_of_each_key), typed)
+        def of_reading(reading: Column) -> Column:
+            return F.transform(let(F.map_entries(reading), last_of_each_key), typed)
 
-    entries = object_entries(mark_strings(payload), "array<map<string,string>>")
-    parsed = F.flatten(F.transform(F.flatten(entries["value"]), of_reading))
+        return F.flatten(F.transform(F.flatten(entries["value"]), of_reading))
+
+    marked = mark_strings(shallow(payload))
+    parsed = let(marked, lambda text: parse_object(text, "array<map<string,string>>", of_entries))
     return F.when(compact.is_compact(payload), compact.field_types(payload)).otherwise(parsed)
 
 
+def marked_fields(payload: Column, names: Sequence[str]) -> Column:
+    """By tag and reading of a valid payload, the named fields as text after ``mark_strings``."""
+    fields = ",".join(f"`{name.replace('`', '``')}`:string" for name in names)
+    marked = mark_strings(shallow(payload))
+    return let(marked, lambda text: object_entries(text, f"array<struct<{fields}>>"))["value"]
+
+
 def reading_count(envelope: Column) -> Column:
     """The number of readings under all tags of an envelope."""
     return F.aggregate(envelope, F.lit(0), lambda total, tag: total + F.size(tag["readings"]))
@@ -107,10 +119,14 @@ def encode_envelope(envelope: Column) -> Column:
     return F.to_json(F.map_from_entries(envelope), _ENCODING)
 
 
-def _quote_numeric_times(payload: Column) -> Column:
-    """Keep the spelling of a bare number in ``ts``; the parser would make 1.5 of 1.50."""
-    quoted = replace_tokens(payload, _NUMBER_AS_TIME, '${field}"${number}"')
-    return F.when(payload.rlike(r"""ts["']?\s*+(?:/|:\s*+[-\d/])"""), quoted).otherwise(payload)
+def encode_readings(readings: Column) -> Column:
+    """Readings as they stand between the brackets of their list in ``encode_envelope``."""
+    return F.btrim(F.to_json(readings, _ENCODING), F.lit("[]"))
+
+
+def _text_entries(payload: Column) -> Column:
+    as_written = quote_numbers(payload, _SPELLING_MATTERS)
+    return let(as_written, lambda text: object_entries(text, _TEXT_READINGS_TYPE))
 
 
 def _has_list_shape(entries: Column) -> Column:

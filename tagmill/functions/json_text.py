@@ -1,6 +1,7 @@
 """JSON as devices write it: single quotes, unquoted names and comments are allowed."""
 
 import secrets
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,25 +18,97 @@ _SYNTAX = {
     "allowSingleQuotes": "true",
     "allowUnquotedFieldNames": "true",
     "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
-_END_MARK = secrets.token_hex(8)
+# Text that no sender can guess.
+_MARK = secrets.token_hex(8)
+
+# No option lifts the parser's limits on names, and on the depth of values that it reads as text.
+# Beyond these sizes, which are well within them, a text is rewritten before it is parsed.
+_LONG_NAME = 10_000
+_DEEP = 500
+
+_NAME_PART = r"[\p{javaJavaIdentifierPart}@#*+-]"
+_LONG_NAME_TOKEN = (
+    rf"""(?<name>"(?:[^"\\]|\\.){{{_LONG_NAME},}}+"|'(?:[^'\\]|\\.){{{_LONG_NAME},}}+'"""
+    rf"|(?<!{_NAME_PART}){_NAME_PART}{{{_LONG_NAME},}}+)(?={GAP}:)"
+)
+_NUMBER_AS_VALUE = rf"(?<colon>:{GAP})(?<number>-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+# Matches every text with a number that a double may round to a whole one.
+FINE_NUMBER = r"\d[\d.]{15}|\d[eE]-\d{3}"
 
 
 def object_entries(text: Column, value_type: str) -> Column:
     """The ``key`` and ``value`` pairs of a JSON object, in written order, repeated keys kept.
 
     The result is null unless the text is exactly one object whose values fit ``value_type``.
-    ``from_json`` ignores whatever follows the first value, so the text is parsed as the first
-    element of an array that ends in a mark no sender can guess: trailing text either breaks the
-    array or displaces the mark.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f'\n,{{"{_END_MARK}":null}}]'))
 
-    def first_if_alone(objects: Column) -> Column:
-        alone = F.map_contains_key(F.get(objects, 1), _END_MARK)
-        return F.when(alone, F.map_entries(F.get(objects, 0)))
+    def named(entries: Column, full_name: Callable[[Column], Column]) -> Column:
+        return F.transform(entries, lambda entry: entry.withField("key", full_name(entry["key"])))
 
-    return let(F.from_json(wrapped, f"array<map<string,{value_type}>>", _SYNTAX), first_if_alone)
+    return parse_object(text, value_type, named)
+
+
+def parse_object(
+    text: Column, value_type: str, use: Callable[[Column, Callable[[Column], Column]], Column]
+) -> Column:
+    """``use(entries, full_name)``, for the entries of an object with names of any length.
+
+    Long names, at any level, are replaced by stand-ins and parsed as strings instead.
+    ``full_name`` turns a key, stand-in or not, into the name that was written.
+    """
+    marked = replace_tokens(text, _LONG_NAME_TOKEN, f"{_MARK}${{name}}{_MARK}")
+    is_long = F.octet_length(text) > _LONG_NAME
+
+    def parse(pieces: Column) -> Column:
+        def stand_in(piece: Column, index: Column) -> Column:
+            numbered = F.concat(F.lit(f'"{_MARK}'), index.cast("string"), F.lit('"'))
+            return F.when(index % 2 == 0, piece).when(piece.isNotNull(), numbered)
+
+        def full_name(key: Column) -> Column:
+            index = F.substr(key, F.lit(len(_MARK) + 1)).try_cast("int")
+            return F.when(key.startswith(_MARK), F.get(pieces, index)).otherwise(key)
+
+        return use(_entries(F.array_join(F.transform(pieces, stand_in), ""), value_type), full_name)
+
+    pieces = F.transform(F.split(marked, _MARK), _unquoted_if_name)
+    return let(F.when(is_long, pieces).otherwise(F.array(text)), parse)
+
+
+def shallow(text: Column) -> Column:
+    """Sound JSON with its deepest arrays and objects emptied, so that values can be read as text."""
+
+    def without_depths(tokens: Column) -> Column:
+        def step(state: Column, index: Column) -> Column:
+            token, depth, edges = F.get(tokens, index), state["depth"], state["edges"]
+            change = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+            crosses = (change != 0) & (F.greatest(depth, depth + change) == _DEEP)
+            edges = F.when(crosses, F.array_append(edges, index)).otherwise(edges)
+            return F.struct((depth + change).alias("depth"), edges.alias("edges"))
+
+        def outer_parts(state: Column) -> Column:
+            def part(first: Column, number: Column) -> Column:
+                last = F.coalesce(F.get(state["edges"], number + 1), F.size(tokens))
+                return F.when(number % 2 == 0, F.slice(tokens, first + 1, last - first + 1))
+
+            return F.array_join(F.flatten(F.array_compact(F.transform(state["edges"], part))), "")
+
+        start = F.struct(F.lit(0).alias("depth"), F.array(F.lit(0)).alias("edges"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), start, step, outer_parts)
+
+    # The parser checks a field that it skips to any depth.
+    skipping = F.concat(F.lit("{skipped:"), text, F.lit("\n,sound:true}"))
+    is_sound = F.from_json(skipping, "sound boolean", _SYNTAX)["sound"]
+    token = rf"""(?s){QUOTED}|{COMMENT}|[^"'/\[\]{{}}]++|."""
+    emptied = let(F.regexp_extract_all(text, F.lit(token), 0), without_depths)
+    return F.when((F.octet_length(text) > 2 * _DEEP) & is_sound, emptied).otherwise(text)
+
+
+def quote_numbers(text: Column, needed_for: str) -> Column:
+    """In a text that matches a pattern, quote the fields' numbers, to keep them as written."""
+    quoted = replace_tokens(text, _NUMBER_AS_VALUE, '${colon}"${number}"')
+    return F.when(text.rlike(needed_for), quoted).otherwise(text)
 
 
 def all_differ(keys: Column) -> Column:
@@ -88,3 +161,26 @@ def marked_type(value: Column) -> Column:
 def json_string(text: Column) -> Column:
     """Text as a JSON string literal, quotes included."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def unquoted(literal: Column) -> Column:
+    """The text of a JSON string literal, or null if it is broken."""
+    listed = F.concat(F.lit("["), literal, F.lit("]"))
+    return F.get(F.from_json(listed, "array<string>", _SYNTAX), 0)
+
+
+def _entries(text: Column, value_type: str) -> Column:
+    # ``from_json`` ignores whatever follows the first value, so the text is parsed as the first
+    # element of an array that ends in a mark: trailing text breaks the array or displaces the mark.
+    wrapped = F.concat(F.lit("["), text, F.lit(f'\n,{{"{_MARK}":null}}]'))
+
+    def first_if_alone(objects: Column) -> Column:
+        alone = F.map_contains_key(F.get(objects, 1), _MARK)
+        return F.when(alone, F.map_entries(F.get(objects, 0)))
+
+    return let(F.from_json(wrapped, f"array<map<string,{value_type}>>", _SYNTAX), first_if_alone)
+
+
+def _unquoted_if_name(piece: Column, index: Column) -> Column:
+    is_quoted_name = (index % 2 == 1) & piece.substr(1, 1).isin('"', "'")
+    return F.when(is_quoted_name, unquoted(piece)).otherwise(piece)

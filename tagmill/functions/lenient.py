@@ -20,6 +20,7 @@ from tagmill.functions.json_text import (
     mark_strings,
     marked_type,
     object_entries,
+    shallow,
 )
 from tagmill.functions.timestamps import has_usual_form, parse_time
 
@@ -43,7 +44,7 @@ _ANY_ISO_TIME = (
 
 def decode_lenient_envelope(payload: Column) -> Column:
     """Like ``decode_envelope``, for the wider format. Well-formed payloads are parsed only once."""
-    repaired = let(_usual_tokens(payload), _pairs_as_object)
+    repaired = let(let(_usual_tokens(payload), shallow), _pairs_as_object)
     envelope = F.coalesce(decode_envelope(payload), let(repaired, parse_envelope))
 
     def with_strict_times(tag: Column) -> Column:

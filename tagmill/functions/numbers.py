@@ -11,7 +11,7 @@ from tagmill.functions.binding import let
 NUMERIC = DecimalType(38, 9)
 
 # A cast alone would also take "NaN", "1f" and hexadecimal forms.
-_DECIMAL_TEXT = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL_TEXT = r"\A[+-]?(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 
 
 def is_finite_text(text: Column) -> Column:
@@ -20,9 +20,16 @@ def is_finite_text(text: Column) -> Column:
 
 
 def is_int_text(text: Column) -> Column:
-    """Whether text spells a whole number within signed 32 bits, such as ``7`` or ``7.0``."""
-    number = text.try_cast("double")
-    return text.rlike(_DECIMAL_TEXT) & number.eqNullSafe(number.try_cast("int"))
+    """Whether text spells a whole number within signed 32 bits, such as ``7`` or ``7.0``.
+
+    The written digits decide, since a double would round a tiny fraction away.
+    """
+    significant = F.rtrim(F.regexp_replace(text, _DECIMAL_TEXT, "$1$2"), F.lit("0"))
+    exponent = F.zeroifnull(F.regexp_extract(text, _DECIMAL_TEXT, 3).try_cast("double"))
+    whole_places = F.length(F.regexp_extract(text, _DECIMAL_TEXT, 1)) + exponent
+    is_whole = F.length(significant) <= F.greatest(whole_places, F.lit(0))
+    fits = text.try_cast("double").between(-(2**31), 2**31 - 1)
+    return text.rlike(r"\A\d{1,9}\z") | (text.rlike(_DECIMAL_TEXT) & fits & is_whole)
 
 
 def parse_int(text: Column) -> Column:

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.functions.binding import built_once, let, with_pinned
-from tagmill.functions.json_text import QUOTED, last_value_of, object_entries, replace_tokens
+from tagmill.functions.json_text import (
+    FINE_NUMBER,
+    QUOTED,
+    last_value_of,
+    object_entries,
+    quote_numbers,
+    replace_tokens,
+    shallow,
+)
 from tagmill.functions.numbers import parse_int
 from tagmill.operators.distribution import broadcast_if_within
 from tagmill.sources.workspace import materialize
@@ -65,4 +73,5 @@ def _attributes(record: Column, alarm_field: str) -> Column:
 
     mended = replace_tokens(record, f"(?<name>{QUOTED})=", "${name}:")
     text = F.when(record.contains("="), mended).otherwise(record)
-    return let(object_entries(text, "string"), of_fields)
+    text = let(let(text, shallow), lambda own: quote_numbers(own, FINE_NUMBER))
+    return let(let(text, lambda own: object_entries(own, "string")), of_fields)

@@ -25,6 +25,10 @@ RECORDS = {
     '{"tid":1,"aid":2147483648,"is_alarm":null}': (1, None, False),
     '{"tid":9,"tid":1,"AID":2,"old":{"aid":3}}': (1, None, False),
     r'{"tid":1,"note":"\"aid\"=0 cleared; ","aid":2}': (1, 2, False),
+    '{"tid":1.0000000000000000001,"aid":2.00000000000000000000}': (None, 2, False),
+    '{"tid":1,"' + "long" * 20_000 + '":0,"aid":2}': (1, 2, False),
+    '{"tid":1,"deep":' + "[" * 2000 + "]" * 2000 + ',"aid":2}': (1, 2, False),
+    '{"tid":1,"deep":' + "[" * 2000 + "," + "]" * 2000 + ',"aid":2}': NOTHING,
     '{tid=1,"aid":2}': NOTHING,
     '{"tid":1,"aid":2': NOTHING,
     '{"tid":1,"aid":2} x': NOTHING,

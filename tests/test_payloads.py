@@ -80,11 +80,40 @@ def test_huge_payloads_are_read_whole(spark):
     assert rows_of(totals) == [(2 * 25_001, 19_999 / 8, PARSER_NAME_LIMIT, 1_000_000)]
 
 
-def test_a_name_beyond_the_parsers_limit_is_read_if_compact_and_else_rejected_whole(spark):
-    envelope = {"x" * 2 * PARSER_NAME_LIMIT: [{"q": 1}]}
-    compact, spaced = json.dumps(envelope, separators=(",", ":")), json.dumps(envelope)
-    passing, failing = split_payloads(texts(spark, "payload", [compact, spaced]))
-    assert (rows_of(passing), rows_of(failing)) == ([(compact,)], [(spaced,)])
+def test_no_size_of_name_number_or_nesting_decides_validity(spark):
+    name, deep = "x" * 2 * PARSER_NAME_LIMIT, '[{"a":' * 3000 + "1" + "}]" * 3000
+    nothing, one = (None, None, None), (1, None, None)
+    envelopes = {
+        f'{{"{name}":[{{"q":1}}]}}': {name: [one]},
+        f"{{{name}:[{{}}],'{name}\\n':[]}}": {name: [nothing], f"{name}\n": []},
+        f'{{"A":[{{"{name}":2,"q":1}}]}}': {"A": [one]},
+        f'{{"A":[{{"q":1.{"0" * 1200},"v":0.5{"0" * 1200}}}]}}': {"A": [(1, 0.5, None)]},
+        f'{{"A":[{{"v":0.5{"0" * 1200}}}]}}': {"A": [(None, 0.5, None)]},
+        f'{{"A":[{{"deep":{deep},"q":1}}]}}': {"A": [one]},
+        f'{{"{name}x":[],"{name}\\u0078":[]}}': None,
+        f'{{"A":[{{"{name}\\z":1}}]}}': None,
+        f'{{"A":[{{"deep":{deep.replace("1", "1,")}}}]}}': None,
+    }
+    cases = [(text.replace(":", gap), tags) for text, tags in envelopes.items() for gap in (":", ": ")]
+    payload = F.col("payload")
+    judged = texts(spark, "payload", dict(cases)).select(
+        is_well_formed(payload), payload_defect(payload).isNull(), decode_envelope(payload)
+    )
+    expected = [(bool(tags), bool(tags), tags and list(tags.items())) for _, tags in cases]
+    assert rows_of(judged) == rows_of(expected)
+
+    described = texts(spark, "payload", [f'{{"A": [{{"{name}":2,"deep":{deep}}}]}}'])
+    fields = described.select(F.inline(field_types(payload)))
+    assert_same_rows(fields, [(name, "number"), ("deep", "array")])
+
+
+def test_the_written_digits_decide_whether_a_quality_is_whole(spark):
+    whole = {"7.00000000000000000000": 7, "70e-1": 7, "0.07e2": 7, "0e-400": 0, "-2147483648": -(2**31)}
+    broken = ["7.0000000000000000001", "6.99999999999999999999", "1e-400", "71e-1", "2147483648"]
+    qualities = whole | dict.fromkeys(broken)
+    payloads = {f"{{A:[{{q:{mark}{q}{mark}}}]}}": qualities[q] for q in qualities for mark in ("", '"')}
+    quality = decode_envelope(F.col("payload"))[0]["readings"][0]["q"]
+    assert dict(rows_of(texts(spark, "payload", payloads).select("payload", quality))) == payloads
 
 
 def test_the_compact_short_cut_never_disagrees_with_the_parser(spark):
