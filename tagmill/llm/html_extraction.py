@@ -204,7 +204,7 @@ class _Page:
         is_block = tag in _PROSE or tag in _CONTAINERS
         while self._open_tags[tag]:
             if self._open[-1].path != self._open[-2].path:
-                if not is_block and self._open[-1].tag in _CONTAINERS:
+                if not is_block:
                     return
                 self._end_block()
             closed = self._open.pop().tag
