@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tagmill.functions.binding import unused_name
 from tagmill.llm.corpus import text_bytes
-from tagmill.llm.texts import mix
+from tagmill.llm.parcels import bucket_bytes
+from tagmill.llm.texts import distinct, in_batches, mix
 
 UNDETERMINED = "und"
 
@@ -49,14 +50,20 @@ def learn_prototypes(
         raise ValueError("dimensions must be a multiple of 64, and at least 256")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = defaultdict(lambda: np.zeros(dimensions, np.int64))
+        for batch in in_batches(batches, batch_bytes):
+            seen = defaultdict(list)
             for language, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                if (vector := profile(text.as_py(), dimensions)).any():
-                    sums[language] += vector
-            for language, total in sums.items():
-                yield pa.record_batch({"lang": [language], "vector": [total]})
-
+                seen[language].append(_weighted_trigrams(text.as_py()))
+            # Bundling is a sum, so each trigram is bound once for all the texts that have it.
+            for language, parts in seen.items():
+                trigrams, weights = map(np.concatenate, zip(*parts))
+                trigrams, numbers = distinct(pa.array(trigrams))
+                totals = np.bincount(numbers, weights).astype(np.int64)
+                if len(trigrams):
+                    vector = _bundle(trigrams.to_numpy(), totals, dimensions)
+                    yield pa.record_batch({"lang": [language], "vector": [vector]})
+
+    batch_bytes = bucket_bytes(labelled.sparkSession) // 2
     texts = labelled.select(F.col("lang").cast("string"), text_bytes()).dropna()
     partial = texts.mapInArrow(bundle, "lang string, vector array<bigint>")
     cells = partial.select("lang", F.posexplode("vector")).groupBy("lang", "pos")
@@ -103,6 +110,10 @@ def profile(text: bytes, dimensions: int) -> np.ndarray:
     Case is ignored, and whatever lies between letters is one space. A trigram counts once for each
     binary digit of its frequency, so that a repeated word can't drown the rest.
     """
+    return _bundle(*_weighted_trigrams(text), dimensions)
+
+
+def _weighted_trigrams(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     folded = unicodedata.normalize("NFC", text.decode(errors="replace").lower())
     codes = np.frombuffer(f" {folded} ".encode("utf-32-le"), "<u4")
     is_letter = np.strings.isalpha(codes.view("<U1"))
@@ -110,7 +121,10 @@ def profile(text: bytes, dimensions: int) -> np.ndarray:
     letters = np.where(is_letter, codes, ord(" "))[is_kept].astype(np.int64)
     packed = (letters[:-2] << _LETTER_BITS | letters[1:-1]) << _LETTER_BITS | letters[2:]
     trigrams, counts = np.unique(packed, return_counts=True)
+    return trigrams, np.frexp(counts)[1]
+
 
+def _bundle(trigrams: np.ndarray, weights: np.ndarray, dimensions: int) -> np.ndarray:
     by_place = trigrams >> (_LETTER_BITS * np.arange(3))[:, None] & (2**_LETTER_BITS - 1)
     alphabet, rows = np.unique(by_place, return_inverse=True)
     signs = mix(alphabet[:, None] << 32 | np.arange(dimensions // 64))
@@ -118,9 +132,10 @@ def profile(text: bytes, dimensions: int) -> np.ndarray:
     for place in (1, 2):
         bound ^= np.roll(signs, place, axis=1)[rows[place]]
 
-    terms = np.repeat(np.arange(len(bound)), np.frexp(counts)[1])
     negatives = np.zeros(dimensions, np.int64)
-    for first in range(0, len(terms), _BUNDLE_ROWS):
-        some = bound[terms[first : first + _BUNDLE_ROWS]].view(np.uint8)
-        negatives += np.unpackbits(some).reshape(-1, dimensions).sum(axis=0, dtype=np.uint8)
-    return len(terms) - 2 * negatives
+    for digit in range(int(weights.max(initial=0)).bit_length()):
+        terms = np.flatnonzero(weights >> digit & 1)
+        for first in range(0, len(terms), _BUNDLE_ROWS):
+            bits = np.unpackbits(bound[terms[first : first + _BUNDLE_ROWS]].view(np.uint8), axis=1)
+            negatives += bits.sum(axis=0, dtype=np.uint8).astype(np.int64) << digit
+    return weights.sum() - 2 * negatives
