@@ -98,8 +98,8 @@ def shallow(text: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.size(tokens) - 1), start, step, outer_parts)
 
     # The parser checks a field that it skips to any depth.
-    skipping = F.concat(F.lit("{skipped:"), text, F.lit("\n,sound:true}"))
-    is_sound = F.from_json(skipping, "sound boolean", _SYNTAX)["sound"]
+    skipping = F.concat(F.lit("{outer:{skipped:"), text, F.lit("\n}}"))
+    is_sound = parse_object(skipping, "struct<other:int>", lambda entries, _: entries.isNotNull())
     token = rf"""(?s){QUOTED}|{COMMENT}|[^"'/\[\]{{}}]++|."""
     emptied = let(F.regexp_extract_all(text, F.lit(token), 0), without_depths)
     return F.when((F.octet_length(text) > 2 * _DEEP) & is_sound, emptied).otherwise(text)
