@@ -2,48 +2,60 @@
 
 The standardised hourly means of an asset's tags are modelled as a few shared factors, such as
 load and weather, plus noise of each tag's own. Given the other tags in an hour, the model has an
-expectation for each tag, whichever of the others are missing. One model is fitted per asset, or per
-block of the tags of a large asset.
+expectation for each tag, whichever of the others are missing.
+
+There is one model per asset, fitted by expectation-maximisation. All that a tag needs to know about
+its siblings is a sum per hour, so the tags of a large asset are dealt into blocks, whose sums are
+added up after each step. Blocks spread the work, and don't change the result.
 """
 
 from datetime import datetime
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagmill.analytics.hourly import Columns, HourlySeries, aligned
-from tagmill.functions.calendar import HOUR, since_epoch
+from tagmill.functions.arrow import to_matrix
+from tagmill.functions.calendar import HOUR, period_number, since_epoch
+from tagmill.functions.numbers import mean_of
 from tagmill.operators.distribution import lookup
-from tagmill.sources.workspace import materialize
+from tagmill.sources.workspace import materialize, materialize_counting
 
 _EXPECTATIONS = (
     "asset_id bigint, tag_id bigint, hour bigint, estimate double, actual double, surprise double"
 )
+_BLOCK = ["asset_id", "block"]
 _FACTORS = 2
-_BLOCK_SIZE = 128
+_STEPS = 12
+# About how many hourly means a task takes of a large asset, and of many small ones.
+_BLOCK_ROWS = 1_000_000
+_BUNDLE_ROWS = 20_000
 # Inputs are pulled in to this many standard deviations, so that one spike misleads no sibling.
 _MAX_Z = 3.0
 # No tag is believed to have less noise than this share of its variance.
 _MIN_NOISE = 0.1
 
 
-def estimate_from_siblings(facts: DataFrame, cutoff: datetime, min_hours: int = 24) -> DataFrame:
+def estimate_from_siblings(
+    facts: DataFrame, cutoff: datetime, min_hours: int = 24, block_rows: int = _BLOCK_ROWS
+) -> DataFrame:
     """An ``estimate`` of each hourly mean from the cutoff on, made from the asset's other tags.
 
     It is what a stand-in would have shown had the sensor failed. Hours in which no other tag of
     the asset qualifies and reports are left out.
     """
-    rows = materialize(_expectations(facts, cutoff, min_hours))
-    company = rows.groupBy("asset_id", "hour_start").count().filter(F.col("count") > 1)
-    return lookup(rows, company, ["asset_id", "hour_start"], "left_semi").select(
-        "asset_id", "tag_id", "hour_start", "estimate", "actual"
-    )
+    rows = _expectations(facts, cutoff, min_hours, block_rows)
+    return rows.select("asset_id", "tag_id", "hour_start", "estimate", "actual")
 
 
 def asset_anomaly_scores(
-    facts: DataFrame, cutoff: datetime, min_hours: int = 24, max_surprise: float = 5.0
+    facts: DataFrame,
+    cutoff: datetime,
+    min_hours: int = 24,
+    max_surprise: float = 5.0,
+    block_rows: int = _BLOCK_ROWS,
 ) -> DataFrame:
     """Per asset and hour from the cutoff on, how far its tags break their usual joint behaviour.
 
@@ -54,7 +66,7 @@ def asset_anomaly_scores(
     """
     surprise = F.abs("surprise")
     return (
-        _expectations(facts, cutoff, min_hours)
+        _expectations(facts, cutoff, min_hours, block_rows)
         .groupBy("asset_id", "hour_start")
         .agg(
             F.count("*").alias("tag_count"),
@@ -63,64 +75,155 @@ def asset_anomaly_scores(
             F.max(surprise).alias("suspect_surprise"),
             (F.max(surprise) > max_surprise).alias("is_anomaly"),
         )
-        .filter(F.col("tag_count") > 1)
     )
 
 
-def _expectations(facts: DataFrame, cutoff: datetime, min_hours: int) -> DataFrame:
-    """The later means of the tags that have ``min_hours`` of unequal means before the cutoff."""
-    first_hour = since_epoch(cutoff) // HOUR
-    training = F.filter("means", lambda _, index: F.get("hours", index) < first_hour)
-    qualifies = (F.size(training) >= min_hours) & (F.array_min(training) < F.array_max(training))
-    series = HourlySeries.of(facts, _BLOCK_SIZE)
-    expectations = series.apply(
-        series.rows.filter(qualifies).drop("fractions"),
-        ["asset_id", "block"],
-        lambda block: [_expect_block(block, first_hour)],
-        _EXPECTATIONS,
+def _expectations(facts: DataFrame, cutoff: datetime, min_hours: int, block_rows: int) -> DataFrame:
+    """The means of qualifying tags from the cutoff on, in hours in which a sibling has one."""
+    means, count = materialize_counting(_qualifying_means(facts, cutoff, min_hours), F.lit(True))
+    parts, small = [], means
+    if count > block_rows:
+        sizes = means.groupBy("asset_id").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+        large, n_large = materialize_counting(sizes.filter("blocks > 1"), F.lit(True))
+        if n_large:
+            small = lookup(means, large, ["asset_id"], "left_anti")
+            parts.append(_expect_in_blocks(lookup(means, large, ["asset_id"], "inner")))
+    bundles = small.groupBy(F.pmod(F.xxhash64("asset_id"), F.lit(count // _BUNDLE_ROWS + 1)))
+    rows = reduce(DataFrame.union, parts, bundles.applyInArrow(_expect_whole, _EXPECTATIONS))
+    return rows.withColumn("hour_start", F.timestamp_micros(F.col("hour") * HOUR))
+
+
+def _qualifying_means(facts: DataFrame, cutoff: datetime, min_hours: int) -> DataFrame:
+    """The hourly means of the tags that have ``min_hours`` of unequal ones before the cutoff."""
+    ids = (F.col(name).cast("bigint").alias(name) for name in ("asset_id", "tag_id"))
+    means = (
+        facts.filter(F.col("value").isNotNull())
+        .groupBy(*ids, period_number("payload_timestamp", HOUR).alias("hour"))
+        .agg(mean_of(F.col("value")).alias("actual"))
+        .withColumn("is_training", F.col("hour") < since_epoch(cutoff) // HOUR)
     )
-    return expectations.withColumn("hour_start", F.timestamp_micros(F.col("hour") * HOUR))
-
-
-def _expect_block(series: pa.Table, first_hour: int) -> Columns:
-    hours, means = aligned(series, "means")
-    is_later = hours >= first_hour
-    level = np.nanmean(means[:, ~is_later], axis=1, keepdims=True)
-    spread = np.nanstd(means[:, ~is_later], axis=1, keepdims=True)
-    z = (means - level) / spread
-    tamed = np.clip(z, -_MAX_Z, _MAX_Z)
-
-    expected, variance = _given_the_others(tamed[:, is_later], *_fit_factors(tamed[:, ~is_later]))
-    tag, hour = np.nonzero(~np.isnan(means[:, is_later]))
-    return {
-        "asset_id": series["asset_id"].to_numpy()[tag],
-        "tag_id": series["tag_id"].to_numpy()[tag],
-        "hour": hours[is_later][hour],
-        "estimate": (level + spread * expected)[tag, hour],
-        "actual": means[:, is_later][tag, hour],
-        "surprise": ((z[:, is_later] - expected) / np.sqrt(variance))[tag, hour],
-    }
-
-
-def _fit_factors(z: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each tag's loadings and noise, by probabilistic principal components."""
-    present, filled = (~np.isnan(z)).astype(np.float64), np.nan_to_num(z)
-    covariance = filled @ filled.T / np.maximum(present @ present.T, 1)
-    strengths, directions = np.linalg.eigh(covariance)
-    weak = max(len(z) - _FACTORS, 1)
-    floor = max(strengths[:weak].mean(), 0.0)
-    loadings = directions[:, weak:] * np.sqrt(np.maximum(strengths[weak:] - floor, 0.0))
-    return loadings, np.maximum(np.diag(covariance) - (loadings**2).sum(axis=1), _MIN_NOISE)
-
-
-def _given_the_others(
-    z: np.ndarray, loadings: np.ndarray, noise: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and variance of each tag in each hour, with the tag's own value left out."""
-    weights = ~np.isnan(z) / noise[:, None]
-    own_precision = np.einsum("th,ti,tj->thij", weights, loadings, loadings)
-    own_evidence = np.einsum("th,ti->thi", weights * np.nan_to_num(z), loadings)
-    precision = np.eye(loadings.shape[1]) + own_precision.sum(axis=0) - own_precision
-    gain = np.einsum("ti,thij->thj", loadings, np.linalg.inv(precision))
-    expected = (gain * (own_evidence.sum(axis=0) - own_evidence)).sum(axis=2)
-    return expected, noise[:, None] + np.einsum("thj,tj->th", gain, loadings)
+    tag, training = Window.partitionBy("asset_id", "tag_id"), F.expr("if(is_training, actual, null)")
+    varies = F.min(training).over(tag) < F.max(training).over(tag)
+    described = means.withColumns(
+        {
+            "qualifies": (F.count(training).over(tag) >= min_hours) & varies,
+            "level": F.avg(training).over(tag),
+            "spread": F.stddev_pop(training).over(tag),
+        }
+    )
+    return described.filter("qualifies").drop("qualifies")
+
+
+def _expect_whole(means: pa.Table) -> pa.Table:
+    tags, totals = _Tags(means), None
+    for _ in range(_STEPS):
+        fit = tags.fit(totals)
+        totals = tags.hourly_sums(*fit)
+    return tags.expectations(*fit, totals)
+
+
+def _expect_in_blocks(means: DataFrame) -> DataFrame:
+    """``_expect_whole``, with one pass over the blocks for each step."""
+    block = F.pmod(F.xxhash64("tag_id"), F.col("blocks"))
+    means = materialize(means.withColumn("block", block))
+    width = _FACTORS**2 + _FACTORS + 1
+
+    def known(hours: pa.Table, name: str) -> np.ndarray | None:
+        return None if hours[name].null_count else to_matrix(hours.sort_by("hour")[name])
+
+    def step(own: pa.Table, hours: pa.Table) -> pa.Table:
+        tags = _Tags(own)
+        sums = tags.hourly_sums(*tags.fit(known(hours, "totals")))
+        return hours.sort_by("hour").append_column("sums", pa.array(list(sums)))
+
+    def finish(own: pa.Table, hours: pa.Table) -> pa.Table:
+        tags = _Tags(own)
+        return tags.expectations(*tags.fit(known(hours, "earlier")), known(hours, "totals"))
+
+    # Each block has a row for each of its hours, with the asset's totals of the last two steps.
+    unknown = dict.fromkeys(("earlier", "totals"), F.lit(None).cast("array<double>"))
+    hours = materialize(means.select(*_BLOCK, "hour").distinct().withColumns(unknown))
+    with_sums = hours.withColumn("sums", F.col("totals")).schema
+    asset_hour = Window.partitionBy("asset_id", "hour")
+    totals = F.array(*(F.sum(F.col("sums")[index]).over(asset_hour) for index in range(width)))
+    for _ in range(_STEPS):
+        sums = means.groupBy(*_BLOCK).cogroup(hours.groupBy(*_BLOCK)).applyInArrow(step, with_sums)
+        stepped = sums.withColumns({"earlier": F.col("totals"), "totals": totals})
+        hours = materialize(stepped.drop("sums"))
+    return means.groupBy(*_BLOCK).cogroup(hours.groupBy(*_BLOCK)).applyInArrow(finish, _EXPECTATIONS)
+
+
+class _Tags:
+    """All hourly means of some tags, of one asset or many. Sums are by asset and hour, in order."""
+
+    def __init__(self, means: pa.Table):
+        self.means = means
+        asset, tag, hour = (means[name].to_numpy() for name in ("asset_id", "tag_id", "hour"))
+        self.tag, self.hour = _numbered(asset, tag), _numbered(asset, hour)
+        self.level, self.spread = means["level"].to_numpy(), means["spread"].to_numpy()
+        self.z = (means["actual"].to_numpy() - self.level) / self.spread
+        self.tamed = np.clip(self.z, -_MAX_Z, _MAX_Z)
+        self.is_training = means["is_training"].to_numpy()
+        self.tag_ids = np.zeros(self.tag.max() + 1, np.int64)
+        self.tag_ids[self.tag] = tag
+
+    def fit(self, totals: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Each tag's loadings and noise, by regression on the factors that the totals imply."""
+        if totals is None:
+            # Any start will do that differs between tags and depends on nothing but their ids.
+            angles = np.outer(self.tag_ids % 2**20 + 1, 1 + np.sqrt(np.arange(2, _FACTORS + 2)))
+            return np.sin(angles), np.full(len(angles), _MIN_NOISE)
+        precision, evidence, _ = _parts(totals)
+        covariance = np.linalg.inv(np.eye(_FACTORS) + precision)
+        factors = np.einsum("hij,hj->hi", covariance, evidence)
+        moments = covariance + np.einsum("hi,hj->hij", factors, factors)
+
+        tag, hour, z = (column[self.is_training] for column in (self.tag, self.hour, self.tamed))
+        products = _sums(tag, z[:, None] * factors[hour])
+        loadings = np.linalg.solve(_sums(tag, moments[hour]), products[..., None])[..., 0]
+        unexplained = np.bincount(tag, z * z) - (loadings * products).sum(axis=1)
+        return loadings, np.maximum(unexplained / np.bincount(tag), _MIN_NOISE)
+
+    def hourly_sums(self, loadings: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        return _sums(self.hour, self._contributions(loadings, noise))
+
+    def expectations(self, loadings: np.ndarray, noise: np.ndarray, totals: np.ndarray) -> pa.Table:
+        """What the totals imply for each later mean, once its own part is taken out of them."""
+        others = totals[self.hour] - self._contributions(loadings, noise)
+        rows = np.flatnonzero(~self.is_training & (_parts(others)[2] > 0))
+        precision, evidence, _ = _parts(others[rows])
+        own = loadings[self.tag[rows]]
+        gain = np.linalg.solve(np.eye(_FACTORS) + precision, own[..., None])[..., 0]
+        expected = (gain * evidence).sum(axis=1)
+        variance = noise[self.tag[rows]] + (gain * own).sum(axis=1)
+        chosen = self.means.take(rows)
+        return pa.table(
+            {
+                **{name: chosen[name] for name in ("asset_id", "tag_id", "hour", "actual")},
+                "estimate": self.level[rows] + self.spread[rows] * expected,
+                "surprise": (self.z[rows] - expected) / np.sqrt(variance),
+            }
+        )
+
+    def _contributions(self, loadings: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        weighted = loadings / noise[:, None]
+        precision = np.einsum("ti,tj->tij", weighted, loadings).reshape(len(loadings), -1)
+        evidence = weighted[self.tag] * self.tamed[:, None]
+        return np.column_stack([precision[self.tag], evidence, np.ones(len(evidence))])
+
+
+def _parts(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What some tags say about the factors: its precision, its evidence, and how many they are."""
+    precision = sums[:, : _FACTORS**2].reshape(-1, _FACTORS, _FACTORS)
+    return precision, sums[:, _FACTORS**2 : -1], sums[:, -1]
+
+
+def _numbered(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The place of each pair among the distinct ones."""
+    first, second = (np.unique(column, return_inverse=True)[1] for column in (major, minor))
+    return np.unique(first * len(minor) + second, return_inverse=True)[1]
+
+
+def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    columns = values.reshape(len(values), -1).T
+    return np.column_stack([np.bincount(groups, c) for c in columns]).reshape(-1, *values.shape[1:])

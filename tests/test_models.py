@@ -122,6 +122,23 @@ def test_a_tag_that_leaves_its_siblings_is_an_anomaly_but_a_joint_peak_is_not(sp
     assert rows_of(anomalies) == [(at(26, fault), 3)]
 
 
+def test_neither_blocks_nor_idle_tags_change_an_estimate(spark):
+    draw = random.Random(0)
+    moving = [
+        (1, tag, at(26, hour), Decimal(f"{gain * draw.gauss(load, 0.1):.6f}"))
+        for hour, load in enumerate(draw.gauss(0, 1) for _ in range(96))
+        for tag, gain in enumerate((1, -1, 1, 1, -1))
+        if draw.random() < 0.9
+    ]
+    idle = [(1, tag, at(26, hour), Decimal(1)) for tag in range(10, 610) for hour in (0, 80)]
+    schema = "asset_id bigint, tag_id bigint, payload_timestamp timestamp, value decimal(38,9)"
+    whole = rows_of(estimate_from_siblings(frame(spark, schema, moving), CUTOFF))
+    assert statistics.mean(abs(estimate - actual) for *_, estimate, actual in whole) < 0.15
+    crowded = frame(spark, schema, moving + idle)
+    assert_same_rows(estimate_from_siblings(crowded, CUTOFF), whole)
+    assert_same_rows(estimate_from_siblings(crowded, CUTOFF, block_rows=50), whole, 1e-6)
+
+
 def test_anomalies_are_rare_in_ordinary_data(spark, data_dir):
     scores = learning.asset_anomaly_scores(spark, data_dir)
     typical, share = scores.agg(F.median("score"), F.avg(F.col("is_anomaly").cast("int"))).first()
