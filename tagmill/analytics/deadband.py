@@ -7,6 +7,9 @@ inside tasks. A hot tag is walked slice by slice in parallel, in three steps:
    each such *entry*, the slice works out which of its points would be the last one kept.
 2. These short tables are chained per tag, which tells every slice the value that it starts from.
 3. Every slice is walked from that value.
+
+A smooth signal has too many entries to list. The chain then goes on by estimate, and in a further
+pass all slices that it had to guess list the entries around their estimated start.
 """
 
 import heapq
@@ -36,7 +39,12 @@ _ABOUT = [
     ("tag_high", NUMERIC),
     ("is_last", pa.bool_()),
 ]
-_ENTRY = pa.struct([("value", NUMERIC), ("held", NUMERIC), ("dropped", pa.int64())])
+_ENTRY = pa.struct(
+    [
+        *((name, NUMERIC) for name in ("value", "earlier_low", "earlier_high", "held")),
+        ("dropped", pa.int64()),
+    ]
+)
 _SUMMARY = pa.schema(
     [
         *_ABOUT,
@@ -45,7 +53,7 @@ _SUMMARY = pa.schema(
         ("entries", pa.list_(_ENTRY)),
     ]
 )
-_START = pa.schema([*_ABOUT, ("held", UNITS), ("dropped", pa.int64()), ("is_stalled", pa.bool_())])
+_START = pa.schema([*_ABOUT, ("held", UNITS), ("dropped", pa.int64()), ("is_guessed", pa.bool_())])
 
 
 def deadband_compression(
@@ -55,7 +63,7 @@ def deadband_compression(
 
     A tag's band is its range divided by ``bands``. Its first and last points are always kept.
     ``max_entries`` doesn't change the result: a slice with more entries, such as that of a counter,
-    is asked for the right one when that is known.
+    is asked again for those that it is likely to need.
     """
     facts = facts.withColumns({"tag_id": F.col("tag_id").cast("bigint"), TIME: F.unix_micros(TIME)})
     values, slicing = sliced_series(facts, "value")
@@ -128,14 +136,15 @@ def _slice_starts(hot: DataFrame, bands: int, max_entries: int) -> DataFrame:
     summaries = materialize(summarize(hot, materialize(slices)))
     while True:
         in_order = summaries.repartition("tag_id").sortWithinPartitions(*_PIECE)
-        starts, stalls = materialize_counting(
-            in_order.mapInArrow(_chain, from_arrow_schema(_START)), F.col("is_stalled")
+        starts, guesses = materialize_counting(
+            in_order.mapInArrow(_chain, from_arrow_schema(_START)), F.col("is_guessed")
         )
-        if not stalls:
+        if not guesses:
             return starts
-        stalled = starts.filter("is_stalled")
-        answers = summarize(hot.join(stalled, _PIECE, "left_semi"), stalled)
-        summaries = materialize(summaries.join(stalled, _PIECE, "left_anti").unionByName(answers))
+        # The first guess of a tag starts from the true value, so each pass settles it at least.
+        guessed = starts.filter("is_guessed")
+        answers = summarize(hot.join(guessed, _PIECE, "left_semi"), guessed)
+        summaries = materialize(summaries.join(guessed, _PIECE, "left_anti").unionByName(answers))
 
 
 def _in_order(points: pa.Table) -> tuple[pa.Table, list[int]]:
@@ -149,17 +158,22 @@ def _band(about: pa.Table, bands: int) -> int:
 
 
 def _summary(piece: pa.Table, about: pa.Table, bands: int, max_entries: int) -> pa.Table:
-    """A slice's range and entries. If ``about`` knows the held value, only the entry for that."""
+    """A slice's range and entries. Of too many, an even spread and those near the held value."""
     points, values = _in_order(piece)
     band = _band(about, bands)
     (row,) = about.to_pylist()
-    if "held" in row:
-        starts = [_first_beyond(points["value"], int(row["held"]), band)]
-    else:
-        starts = _possible_entries(values, band)
-        starts = starts if len(starts) <= max_entries else [0]
-    ends = np.array(_last_kept(values, band, starts))
-    fields = [points["value"].take(starts), points["value"].take(ends), len(values) - 1 - ends]
+    possible = np.array(_possible_entries(values, band))
+    if len(possible) > max_entries:
+        chosen = [np.linspace(0, len(possible) - 1, max(max_entries // 2, 2), dtype=np.int64)]
+        # With both extremes listed, the chain always finds an entry to go on from.
+        chosen.append(np.flatnonzero(np.isin(possible[:, 0], possible[-1])))
+        if "held" in row:
+            likely = _first_beyond(points["value"].take(possible[:, 0]), int(row["held"]), band)
+            around = likely + np.arange(-(max_entries // 4), max_entries // 4 + 1)
+            chosen.append(np.clip(around, 0, len(possible) - 1))
+        possible = possible[np.unique(np.concatenate(chosen))]
+    ends = np.array(_last_kept(values, band, possible[:, 0].tolist()))
+    fields = [*map(points["value"].take, (*possible.T, ends)), len(values) - 1 - ends]
     entries = pa.table(fields, pa.schema(_ENTRY).names).to_struct_array().combine_chunks()
 
     row.update(band=band, low=min(values), high=max(values), size=len(values))
@@ -167,12 +181,17 @@ def _summary(piece: pa.Table, about: pa.Table, bands: int, max_entries: int) ->
     return summary.append_column("entries", pa.ListArray.from_arrays([0, len(entries)], entries))
 
 
-def _possible_entries(values: list[int], band: int) -> list[int]:
-    """The new highs and lows, until they lie too far apart for any held value to cover both."""
-    entries, low, high = [0], values[0], values[0]
+def _possible_entries(values: list[int], band: int) -> list[tuple[int, int, int]]:
+    """The index of each new high and low, with those of the low and the high before it.
+
+    They end where they lie too far apart for any held value to cover both.
+    """
+    entries, lowest, highest = [(0, 0, 0)], 0, 0
+    low = high = values[0]
     for index, value in enumerate(values):
         if not low <= value <= high:
-            entries.append(index)
+            entries.append((index, lowest, highest))
+            lowest, highest = (index, highest) if value < low else (lowest, index)
             low, high = min(low, value), max(high, value)
             if high - low > 2 * band:
                 break
@@ -200,29 +219,40 @@ def _last_kept(values: list[int], band: int, starts: list[int]) -> list[int]:
 
 
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pass the held value along each tag's slices, until one lacks the entry that it needs."""
+    """Pass the held value along each tag's slices, and mark those that lack the entry for it."""
     tag = held = None
-    dropped, is_stalled = 0, False
+    dropped = 0
     for batch in batches:
         starts = []
         for row, entries in zip(batch.drop_columns("entries").to_pylist(), batch["entries"]):
             if row["tag_id"] != tag:
-                tag, held, dropped, is_stalled = row["tag_id"], None, 0, False
-            if is_stalled:
-                continue
-            row.update(held=held, dropped=dropped)
-            band, table = int(row["band"]), pa.Table.from_struct_array(entries.values)
+                tag, held, dropped = row["tag_id"], None, 0
+            row.update(held=held, dropped=dropped, is_guessed=False)
+            band = int(row["band"])
             if held is not None and held - band <= row["low"] and row["high"] <= held + band:
                 dropped += row["size"]
-            elif (entry := _first_beyond(table["value"], held, band)) is not None:
-                (held,) = to_units(table["held"].slice(entry, 1))
-                dropped = table["dropped"][entry].as_py()
             else:
-                is_stalled = True
-            starts.append({**row, "is_stalled": is_stalled})
+                table = pa.Table.from_struct_array(entries.values)
+                held, dropped, row["is_guessed"] = _through_slice(table, held, band)
+                held = min(max(held, int(row["low"])), int(row["high"]))
+            starts.append(row)
         yield pa.RecordBatch.from_pylist(starts, _START)
 
 
+def _through_slice(entries: pa.Table, held: int | None, band: int) -> tuple[int, int, bool]:
+    """The value held and the points dropped at a slice's end, and whether these are guessed."""
+    index = _first_beyond(entries["value"], held, band)
+    entry = entries.slice(index, 1)
+    value, low, high, last = (to_units(column)[0] for column in entry.columns[:4])
+    dropped = entry["dropped"][0].as_py()
+    if index == 0 or held - band <= low <= high <= held + band:
+        return last, dropped, False
+    # An entry that isn't listed left the band first. The walk from there ends as much sooner,
+    # give or take the half step by which it overshot.
+    edge, step = (held + band, value - high) if value > held else (held - band, value - low)
+    return last - (value - edge) + step // 2, dropped, True
+
+
 def _first_beyond(values: pa.ChunkedArray, held: int | None, band: int) -> int | None:
     """The index of the first value that would be kept, if there is one."""
     if held is None:

@@ -1,12 +1,15 @@
 """Distributed algorithms against the plainest Python or SQL that states their result."""
 
+import math
 import random
 import statistics
 from decimal import Decimal
 from fractions import Fraction
+from unittest import mock
 
 import pytest
 
+from tagmill.analytics import deadband
 from tagmill.analytics.baselines import clipped_baselines
 from tagmill.analytics.deadband import deadband_compression
 from tagmill.analytics.siblings import sibling_tag_correlation
@@ -14,7 +17,9 @@ from tagmill.analytics.spikes import rolling_spikes
 from tagmill.functions.calendar import HOUR
 from tagmill.operators.fuzzy import near_matches
 from tagmill.operators.graphs import connected_components
+from tagmill.operators.slicing import SLICE_ROWS_SETTING
 from tagmill.plans import reports, reports_sql, signals, signals_sql
+from tagmill.session import session_settings
 from tagmill.sources.datasets import ASSET_REGISTER, ERROR_HISTORY, FACT_HISTORY, TAG_CACHE
 from tests.builders import at, frame, grouped, read_rows, texts, write_dataset
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -84,6 +89,17 @@ def test_deadband_compression_of_a_counter_whose_slices_have_too_many_entries(sp
     assert_same_rows(compressed, thinned(counter))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_deadband_compression_settles_a_smooth_hot_signal_in_a_few_passes(spark, monkeypatch):
+    wave = [(1, at(26, n / 60), Decimal(f"{math.sin(n / 2000):.9f}")) for n in range(40_000)]
+    chain = mock.Mock(wraps=deadband.materialize_counting)
+    monkeypatch.setattr(deadband, "materialize_counting", chain)
+    with session_settings(spark, {SLICE_ROWS_SETTING: "400"}):
+        compressed = deadband_compression(frame(spark, POINTS, wave), max_entries=64)
+    assert_same_rows(compressed, thinned(wave))
+    assert chain.call_count <= 8
+
+
 def test_clipped_baselines(spark, any_dir):
     assert_same_rows(signals.clipped_baselines(spark, any_dir), clipped(valued_facts(any_dir)))
 
