@@ -19,29 +19,7 @@ def publisher_clock_offsets(deliveries: DataFrame) -> DataFrame:
     ``shift_minutes`` is the median offset to the nearest quarter hour, which exposes local time
     sent as UTC. ``stray_count`` counts the readings that are over a day from that median.
     """
-    offset, median = F.col("offset"), F.col("median")
-    # Redeliveries are dropped after parsing, so that no payload is shuffled.
-    offsets = materialize(
-        _timed_readings(deliveries.filter(F.col("publisher").isNotNull()))
-        .withColumn("offset", elapsed("publish_time", "payload_timestamp"))
-        .select("message_id", "tag_name", "position", "publisher", "offset")
-        .distinct()
-        .select("publisher", "offset")
-    )
-    medians = materialize(exact_percentiles(offsets, ["publisher"], "offset", {"median": 50}))
-    quarter = 15 * MINUTE
-    shift = F.signum(median).cast("bigint") * floor_div(F.abs(median) + quarter // 2, quarter) * 15
-    return (
-        lookup(offsets, medians, ["publisher"])
-        .groupBy("publisher", "median")
-        .agg(
-            F.count("*").alias("reading_count"),
-            (median / SECOND).alias("median_offset"),
-            shift.alias("shift_minutes"),
-            F.count_if(F.abs(offset - median) > DAY).alias("stray_count"),
-        )
-        .drop("median")
-    )
+    return _clock_offsets(_timed_readings(deliveries.filter(F.col("publisher").isNotNull())))
 
 
 def correct_clock_shifts(
@@ -58,8 +36,8 @@ def correct_clock_shifts(
         & F.abs(shift).between(1, _MAX_ZONE_OFFSET)
         & (F.abs(F.col("median_offset") * SECOND - shift) <= tolerance)
     )
-    shifted = publisher_clock_offsets(deliveries).filter(is_zone_mistake)
-    readings = lookup(_timed_readings(deliveries), shifted, ["publisher"])
+    timed = materialize(_timed_readings(deliveries).drop("payload", "form"))
+    readings = lookup(timed, materialize(_clock_offsets(timed).filter(is_zone_mistake)), ["publisher"])
     corrected = F.timestamp_micros(F.unix_micros("payload_timestamp") - shift)
     return readings.fillna({"shift_minutes": 0}).select(
         "message_id",
@@ -94,6 +72,32 @@ def ingest_lag_percentiles(facts: DataFrame) -> DataFrame:
     )
 
 
+def _clock_offsets(readings: DataFrame) -> DataFrame:
+    offset, median = F.col("offset"), F.col("median")
+    # Redeliveries are dropped after parsing, so that no payload is shuffled.
+    offsets = materialize(
+        readings.filter(F.col("publisher").isNotNull())
+        .withColumn("offset", elapsed("publish_time", "payload_timestamp"))
+        .select("message_id", "tag_name", "position", "publisher", "offset")
+        .distinct()
+        .select("publisher", "offset")
+    )
+    medians = materialize(exact_percentiles(offsets, ["publisher"], "offset", {"median": 50}))
+    quarter = 15 * MINUTE
+    shift = F.signum(median).cast("bigint") * floor_div(F.abs(median) + quarter // 2, quarter) * 15
+    return (
+        lookup(offsets, medians, ["publisher"])
+        .groupBy("publisher", "median")
+        .agg(
+            F.count("*").alias("reading_count"),
+            (median / SECOND).alias("median_offset"),
+            shift.alias("shift_minutes"),
+            F.count_if(F.abs(offset - median) > DAY).alias("stray_count"),
+        )
+        .drop("median")
+    )
+
+
 def _timed_readings(deliveries: DataFrame) -> DataFrame:
     messages = spread(deliveries.select("message_id", "publish_time", "publisher", "payload"))
     readings = check_timestamps(explode_readings(messages))

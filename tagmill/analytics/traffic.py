@@ -1,8 +1,9 @@
 """The health of the message traffic and of its way into the warehouse."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagmill.functions.binding import let, with_pinned
 from tagmill.functions.calendar import (
     DAY,
     HOUR,
@@ -67,11 +68,29 @@ def triage_dead_letters(dead_letters: DataFrame) -> DataFrame:
 
 def payload_field_drift(deliveries: DataFrame) -> DataFrame:
     """The fields and JSON types in the readings of valid messages, also those that are dropped."""
-    messages = deliveries.select("message_id", "publish_time", "publisher", "payload").distinct()
-    passing, _ = split_payloads(messages)
-    fields = passing.select("publisher", "publish_time", F.inline(field_types(F.col("payload"))))
+
+    def counted(fields: Column) -> Column:
+        # In sorted order, a run of equal fields ends where the next one starts.
+        def starts_run(index: Column) -> Column:
+            return ~F.get(fields, index).eqNullSafe(F.get(fields, index - 1))
+
+        def runs(starts: Column) -> Column:
+            def run(start: Column, number: Column) -> Column:
+                end = F.coalesce(F.get(starts, number + 1), F.size(fields))
+                return F.get(fields, start).withField("count", end - start)
+
+            return F.transform(starts, run)
+
+        return let(F.filter(F.transform(fields, lambda _, index: index), starts_run), runs)
+
+    about = ["message_id", "publish_time", "publisher"]
+    passing, _ = split_payloads(spread(deliveries.select(*about, "payload")))
+    # Redeliveries are dropped once a message is down to its counts, so no payload is shuffled.
+    counts = let(F.sort_array(field_types(F.col("payload"))), counted)
+    messages = with_pinned(passing, "counts", counts).select(*about, "counts").distinct()
+    fields = messages.select("publisher", "publish_time", F.inline("counts"))
     return fields.groupBy("field_name", "json_type").agg(
-        F.count("*").alias("reading_count"),
+        F.sum("count").alias("reading_count"),
         F.countDistinct("publisher").alias("publisher_count"),
         F.min("publish_time").alias("first_seen"),
         F.max("publish_time").alias("last_seen"),
