@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tagmill.functions.binding import built_once, let, with_pinned
 from tagmill.functions.json_text import (
@@ -14,7 +15,7 @@ from tagmill.functions.json_text import (
     shallow,
 )
 from tagmill.functions.numbers import parse_int
-from tagmill.operators.distribution import broadcast_if_within
+from tagmill.operators.distribution import lookup, may_broadcast, salted_lookup
 from tagmill.sources.workspace import materialize
 
 ALARM_FIELD = "is_alarm"
@@ -22,6 +23,8 @@ TAG_ATTRIBUTES = ("tag_id", "asset_id", "alarm")
 
 # What an entry takes in a join's hash table, besides two copies of its name.
 _ENTRY_BYTES = 112
+# Marks the key of a dimension that is too large to broadcast. It survives filters and projections.
+_SHUFFLED = {"lookup": "shuffled"}
 
 
 class DuplicateTagError(ValueError):
@@ -59,7 +62,27 @@ def load_tag_dimension(
     if most > 1:
         name = names.filter(F.col("count") > 1).first()["tag_name"]
         raise DuplicateTagError(f"the tag cache holds {name!r} more than once")
-    return broadcast_if_within(dimension, size)
+    if may_broadcast(cache.sparkSession, size):
+        return F.broadcast(dimension)
+    return dimension.withMetadata("tag_name", _SHUFFLED).hint("merge")
+
+
+def is_shuffled(dimension: DataFrame) -> bool:
+    """Whether lookups in a dimension from ``load_tag_dimension`` take a shuffle."""
+    return dimension.schema["tag_name"].metadata == _SHUFFLED
+
+
+def look_up_tags(
+    rows: DataFrame, dimension: DataFrame, how: str = "left", sample: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to the dimension by exact ``tag_name``. In a shuffle, hot tags are salted.
+
+    They are found in ``sample``, or else in a sample of the rows. A stream can't be sampled.
+    """
+    if rows.isStreaming or not is_shuffled(dimension):
+        return lookup(rows, dimension, ["tag_name"], how)
+    plain = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return salted_lookup(rows, dimension, "tag_name", F.struct(*plain), how, sample)
 
 
 def _attributes(record: Column, alarm_field: str) -> Column:

@@ -32,11 +32,6 @@ def may_broadcast(spark: SparkSession, measured_bytes: int) -> bool:
     return measured_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
 
 
-def broadcast_if_within(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark rows for broadcast if their measured size allows it, and else for a shuffle."""
-    return rows.hint("broadcast" if may_broadcast(rows.sparkSession, measured_bytes) else "merge")
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.operators.distribution import lookup
+from tagmill.operators.dimension import is_shuffled, look_up_tags
+from tagmill.operators.distribution import KEY_SAMPLE
 from tagmill.operators.payloads import (
     Decoder,
     check_timestamps,
@@ -11,6 +12,7 @@ from tagmill.operators.payloads import (
     explode_all_messages,
     explode_readings,
 )
+from tagmill.sources.workspace import materialize
 
 # The names of the warehouse tables, and the reasons stored in them.
 FACT_MAIN = "fact_main"
@@ -28,7 +30,15 @@ def has_both_ids() -> Column:
 
 def enrich_readings(readings: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add the dimension's columns by exact ``tag_name``. A miss has null ids and no alarm."""
-    return lookup(readings, dimension, ["tag_name"]).fillna({"alarm": False})
+    return look_up_tags(readings, dimension).fillna({"alarm": False})
+
+
+def looked_up_readings(messages: DataFrame, dimension: DataFrame, how: str = "left") -> DataFrame:
+    """The readings of messages, joined to the dimension. Only a few are parsed to find hot tags."""
+    is_sampled = is_shuffled(dimension) and not messages.isStreaming
+    sample = explode_readings(messages.sample(KEY_SAMPLE, seed=0)) if is_sampled else None
+    found = look_up_tags(explode_readings(messages), dimension, how, sample)
+    return found.fillna({"alarm": False}) if how == "left" else found
 
 
 def route_readings(enriched: DataFrame) -> DataFrame:
@@ -58,13 +68,13 @@ def split_readings(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def fact_readings(messages: DataFrame, dimension: DataFrame) -> DataFrame:
     """The readings of the messages that become facts: the tag is known and the time is strict."""
-    known = lookup(explode_readings(messages), dimension, ["tag_name"], "inner")
+    known = looked_up_readings(messages, dimension, "inner")
     return check_timestamps(known.filter(has_both_ids())).filter(F.col("form") == "strict")
 
 
 def parked_readings(messages: DataFrame, dimension: DataFrame) -> DataFrame:
     """All other readings of the messages, each with its ``reason``."""
-    routed = route_readings(enrich_readings(explode_readings(messages), dimension))
+    routed = route_readings(looked_up_readings(messages, dimension))
     _, parked = split_readings(reject_unsound_times(routed))
     return parked
 
@@ -80,7 +90,15 @@ def route_messages(
     kept_payload = F.when(F.col("envelope").isNull(), F.col("payload"))
     decoded = decode(messages).withColumn("payload", kept_payload)
     rows = explode_all_messages(decoded).filter(is_invalid | F.col("tag_name").isNotNull())
-    rows = reject_unsound_times(route_readings(enrich_readings(rows, dimension)))
+    if is_shuffled(dimension) and not rows.isStreaming:
+        # Invalid messages go around the shuffle. The rows are stored so that they are parsed once.
+        rows = materialize(rows)
+        found = enrich_readings(rows.filter(~is_invalid).drop("payload"), dimension)
+        rejects = rows.filter(is_invalid).withColumn("alarm", F.lit(False))
+        enriched = found.unionByName(rejects, allowMissingColumns=True)
+    else:
+        enriched = enrich_readings(rows, dimension)
+    rows = reject_unsound_times(route_readings(enriched))
 
     rejection = F.col("rejection") if "rejection" in decoded.columns else F.lit(None)
     reason = F.when(is_invalid, F.coalesce(rejection, F.lit(MALFORMED))).otherwise(F.col("reason"))

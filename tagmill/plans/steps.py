@@ -60,8 +60,9 @@ def load_tag_dimension(
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the ids of its tag, and the reason for parking it if one is missing."""
-    readings, tags = explode_readings(spark, data_dir), read_dimension(spark, data_dir)
-    return routing.route_readings(routing.enrich_readings(readings, tags))
+    messages, tags = read_messages(spark, data_dir, "message_id"), read_dimension(spark, data_dir)
+    routed = routing.route_readings(routing.looked_up_readings(messages, tags))
+    return routed.select("message_id", *READING_COLUMNS, *dimension.TAG_ATTRIBUTES, "reason")
 
 
 def route_readings(spark: SparkSession, data_dir: str) -> DataFrame:
