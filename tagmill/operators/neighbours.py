@@ -26,7 +26,8 @@ _SCORES_AT_ONCE = 2**22
 def nearest_neighbours(vectors: DataFrame, count: int, probes: int = 16) -> DataFrame:
     """For each ``id`` with a unit ``vector``, ``count`` others by falling dot product.
 
-    Returns ``id``, ``rank``, ``neighbour`` and their true ``similarity``.
+    Returns ``id``, ``rank``, ``neighbour`` and their true ``similarity``. At least ``probes``
+    cells are searched, and more as cells get more numerous, so that recall holds up.
     """
     # Copies of a vector would all fall in one cell. A few of them are enough to be found, and one
     # searches on behalf of all.
@@ -35,7 +36,7 @@ def nearest_neighbours(vectors: DataFrame, count: int, probes: int = 16) -> Data
     members = keyed.withColumn("place", place).filter(F.col("place") <= count + 1)
     members, searcher_count = materialize_counting(members, F.col("place") == 1)
     cells = min(_MAX_CELLS, math.isqrt(4 * searcher_count) + count)
-    found = _search(members, cells, max(probes, count + 1), count + 1)
+    found = _search(members, cells, max(probes, math.isqrt(cells), count + 1), count + 1)
 
     others = members.select(F.col("id").alias("neighbour"), F.col("vector").alias("other"))
     products = F.zip_with("vector", "other", lambda a, b: a * b)
