@@ -5,7 +5,7 @@ An article's blocks share few paths, with much text and punctuation, and the res
 So text and punctuation are summed per path, fused into one score, smoothed over nearby paths and
 held against a threshold. See Wu et al., "Web news extraction via path ratios" (2013).
 
-What the markup itself declares to be no content, such as ``<nav>`` or ``class="ad"``, takes no part.
+What the markup declares to be no content, such as ``<nav>`` or ``class="ad"``, takes no part.
 """
 
 import html
@@ -181,7 +181,8 @@ class _Page:
             ended = {"p", *_ENDED_BY.get(tag, ()), *(_HEADINGS if tag in _PROSE else ())}
             while (nearest := self.paths[self._open[-1].path].tag) in ended:
                 self._close(nearest)
-        if tag in _VOID or (not is_block and written.endswith(('"/', "'/", " /")) or written == "/"):
+        closes_itself = written == "/" or written.endswith(('"/', "'/", " /"))
+        if tag in _VOID or (closes_itself and not is_block):
             return
 
         pairs = _ATTRIBUTE.findall(written)
@@ -239,7 +240,7 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
 
 
 def _smoothed(paths: list[_Path]) -> list[float]:
-    """Each path's fused score plus all the others', each damped by the couplings between the two."""
+    """Each path's fused score plus all the others', damped by the couplings on the way."""
     outside = _ACROSS_BORDER**2 if any(path.in_article and path.blocks for path in paths) else 1.0
     scores = [path.fused() * (1.0 if path.in_article else outside) for path in paths]
     for number in range(len(paths) - 1, 0, -1):

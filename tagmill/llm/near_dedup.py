@@ -58,7 +58,7 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
     linkable = signed.filter(doc_id.isNotNull() & (F.col("n_shingles") > 0))
     originals = linkable.groupBy("digest").agg(F.min(doc_id).alias("original"), _count())
     originals = originals.filter("count > 1").drop("count")
-    copies = salted_lookup(linkable.select("doc_id", "digest"), originals, "digest", doc_id, "inner")
+    copies = salted_lookup(linkable, originals, "digest", doc_id, "inner")
     copies = materialize(copies.filter(doc_id != F.col("original")).select("doc_id", "original"))
 
     components = _link(texts, linkable.join(copies, "doc_id", "left_anti"), similarity)
@@ -144,11 +144,12 @@ def _search(members: DataFrame, contents: DataFrame, similarity: Similarity) ->
     """
     side_bytes = bucket_bytes(members.sparkSession) // 16
     weight, is_probe = F.col("weight"), F.col("is_probe")
+
+    def tiles_for(weights: Column) -> Column:
+        return F.least(F.ceil(F.sum(weights) / side_bytes), F.count(weights))
+
     grids = members.groupBy("group").agg(
-        F.least(F.ceil(F.sum(F.when(is_probe, weight)) / side_bytes), F.count_if(is_probe)).alias(
-            "rows"
-        ),
-        F.least(F.ceil(F.sum(weight) / side_bytes), F.count("*")).alias("columns"),
+        tiles_for(F.when(is_probe, weight)).alias("rows"), tiles_for(weight).alias("columns")
     )
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), F.col(n)) for n in ("rows", "columns"))
 

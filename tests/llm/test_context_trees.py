@@ -60,7 +60,8 @@ def scorer(training: list[str | None], depth: int):
             return estimate(*own)
         onward = context and context[: len(node) + 1]
         below = math.prod(weighted(prefix, child) for child in children[prefix, node] - {onward})
-        return (estimate(*own) + below * (weighted(prefix, onward, context, bit) if onward else 1)) / 2
+        below *= weighted(prefix, onward, context, bit) if onward else 1
+        return (estimate(*own) + below) / 2
 
     @cache
     def log10(prefix: str, context: bytes, bit: int) -> float:

@@ -11,8 +11,8 @@ from tagmill.llm.html_extraction import extract_main_text, main_text
 from tests.builders import frame, read_rows
 from tests.compare import assert_same_rows
 
-FIRST = "The river rose overnight, and by dawn, the lower town, its mill and its bridge were cut off."
-SECOND = "Boats came from the north, the east and the coast. Nobody was hurt, the mayor said, twice."
+FIRST = "The river rose overnight, and by dawn, the lower town, its mill and bridge were cut off."
+SECOND = "Boats came from the north, the east and the sea. Nobody was hurt, the mayor said, twice."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "<ul>" + "<li><a href='/x'>Home, news, sport and more</a></li>" * 8 + "</ul>"
 CHATTER = "<p>I was there, and, honestly, it was worse than this says. Much, much worse!</p>" * 9
@@ -20,7 +20,8 @@ CHATTER = "<p>I was there, and, honestly, it was worse than this says. Much, muc
 CASES = {
     "declared_furniture": (
         f"<header>Daily</header><nav>{LINKS}</nav><div id=cookie-notice>{CHATTER}</div>"
-        f"<main><h1>Flood</h1>{BODY}<form>Sign up.</form><div class='inlineAd'>Buy, now!</div></main>"
+        f"<main><h1>Flood</h1>{BODY}<form>Sign up.</form>"
+        "<div class='inlineAd'>Buy, now!</div></main>"
         f"<aside>{CHATTER}</aside><section id=comments>{CHATTER}</section><footer>Legal.</footer>",
         ["Flood", FIRST, SECOND],
     ),
@@ -30,9 +31,10 @@ CASES = {
         "<div class=f><p>Made here, 2024.</p></div></div>",
         ["Flood", FIRST, SECOND, "Mill", "Bridge"],
     ),
-    "flat_page": (f"<div>Log in</div>{BODY}{LINKS}<div>All rights reserved.</div>", [FIRST, SECOND]),
+    "flat_page": (f"<div>Log in</div>{BODY}{LINKS}<div>Rights reserved.</div>", [FIRST, SECOND]),
     "header_of_an_article": (
-        f"<article><header><h1>Flood</h1><p>By us</p></header>{BODY}<footer>Tags</footer></article>",
+        f"<article><header><h1>Flood</h1><p>By us</p></header>{BODY}"
+        "<footer>Tags</footer></article>",
         ["Flood", FIRST, SECOND],
     ),
     "short_article": (

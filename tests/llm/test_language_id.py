@@ -31,7 +31,8 @@ def test_held_out_accuracy(spark, data_dir):
 
 
 def test_odd_rows(spark):
-    lessons = [("en", ENGLISH), ("de", GERMAN), ("el", GREEK), (None, "xyz"), ("xx", "1 2"), ("yy", None)]
+    lessons = [("en", ENGLISH), ("de", GERMAN), ("el", GREEK)]
+    lessons += [(None, "xyz"), ("xx", "1 2"), ("yy", None)]
     prototypes = learn_prototypes(with_clashing_columns(labelled(spark, lessons)))
     assert prototypes.languages == ("de", "el", "en")
     cases = [

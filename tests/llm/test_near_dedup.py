@@ -53,8 +53,7 @@ def test_families_chains_and_near_misses(spark, any_scale):
 
 def test_a_third_of_the_rows_as_copies_and_a_third_as_near_copies(spark):
     rng, base = random.Random(0), prose(-1, 150)
-    kinds = (lambda i: "the same five words again", lambda i: edited(base, 1, rng), lambda i: prose(i, 9))
-    texts = {i: kinds[i % 3](i) for i in range(4500)}
+    texts = {i: ("the same again", edited(base, 1, rng), prose(i, 9))[i % 3] for i in range(4500)}
     result = find_near_duplicates(documents(spark, texts)).select("doc_id", "component_id")
     assert_same_rows(result, [(i, i if i % 3 == 2 else i % 3) for i in texts])
 

@@ -24,7 +24,7 @@ TEXTS = {
     10: f"{prose(14, 50)} {ITEM} {prose(15, 50)}",
     11: prose(16, 50_000),
 }
-ROWS = [(i, text, None if i == 6 else "xx", None, text and len(text) or 0) for i, text in TEXTS.items()]
+ROWS = [(i, text, None if i == 6 else "xx", None, len(text or "")) for i, text in TEXTS.items()]
 CUT = f"! {prose(13, 100)}"
 
 

@@ -38,7 +38,8 @@ def brute_force(sequences: dict[int, tuple | bytes], width: int) -> dict[int, tu
             if (window := items[start : start + width]) in seen:
                 gone[start : start + width] = [True] * width
             seen.add(window)
-        runs = [list(run) for is_gone, run in groupby(range(len(items)), gone.__getitem__) if is_gone]
+        alike = groupby(range(len(items)), gone.__getitem__)
+        runs = [list(run) for is_gone, run in alike if is_gone]
         kept = [item for item, is_gone in zip(items, gone) if not is_gone]
         results[doc_id] = kept, [(run[0], run[-1] + 1) for run in runs]
     return results
@@ -70,7 +71,7 @@ def test_words_match_brute_force(spark, any_scale, window):
         row = result[doc_id]
         assert [tuple(span.values()) for span in row["removed_spans"]] == spans
         assert utf8(row["kept_text"]).split() == kept
-        assert (row["n_words"], row["n_words"] - row["n_removed"]) == (len(words[doc_id]), len(kept))
+        assert row["n_words"] == len(words[doc_id]) == row["n_removed"] + len(kept)
 
 
 @pytest.mark.parametrize("length", [61, 100])
@@ -125,7 +126,8 @@ def test_repeated_ids_missing_ids_and_clashing_columns(spark, remove):
     rows = [(1, text), (1, text), (2, None), (2, text), (None, text), (None, None)]
     result = remove(with_clashing_columns(documents(spark, rows)))
     expected = [(1, text), (2, ""), (None, text), (None, "")]
-    assert_same_rows(result.select("doc_id", "kept_text", "_cut"), [(*e, "theirs") for e in expected])
+    shown = result.select("doc_id", "kept_text", "_cut")
+    assert_same_rows(shown, [(*row, "theirs") for row in expected])
 
 
 @pytest.mark.parametrize("remove", OPERATORS)

@@ -74,7 +74,8 @@ def test_many_rules_with_ties_and_colliding_prefixes(spark, as_if_huge, prefix_b
 def test_incomplete_rules(spark):
     rules = [("block", "A.test", None), (None, "b.test", "/"), ("block", None, "/")]
     result = judge(spark, [(1, "http://a.test"), (2, "http://b.test/")], rules)
-    assert_same_rows(result, [(1, "a.test", "", "a.test", "block"), (2, "b.test", "/", None, "allow")])
+    expected = [(1, "a.test", "", "a.test", "block"), (2, "b.test", "/", None, "allow")]
+    assert_same_rows(result, expected)
 
 
 def test_empty_tables(spark):
