@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # A stream works off a backlog in micro-batches of about this many bytes of files.
 BATCH_BYTES = 2**38
+# By default a file stream ignores arrivals that are dated a week before its newest file.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class Dataset:
         # A file stream takes a folder or a pattern. This pattern matches a single file as well.
         pattern = f"{data_dir}/{{{self.name}.parquet}}"
         reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", BATCH_BYTES)
-        return reader.parquet(pattern)
+        return reader.options(**ANY_FILE_AGE).parquet(pattern)
 
 
 BUS_MESSAGES = Dataset(
@@ -32,6 +34,9 @@ BUS_MESSAGES = Dataset(
     "message_id bigint, publish_time timestamp, publisher string, payload string,"
     " attributes array<struct<key:string,value:string>>",
 )
+LEGACY_MESSAGES = Dataset(
+    "legacy_messages", "message_id bigint, publish_time timestamp, publisher string, payload string"
+)
 ARCHIVE_FILES = Dataset("archive_files", "file_id bigint, file_name string, content binary")
 OUTBOX_READINGS = Dataset(
     "outbox_readings",

@@ -1,10 +1,16 @@
 """Small files and folder listings, on any file system that the Spark session can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def as_pattern(path: str) -> str:
+    """The pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, given by a path or URI."""
 
@@ -39,9 +45,9 @@ class Location:
         if self.exists(new) or not self._fs.rename(self._below(old), self._below(new)):
             raise OSError(f"cannot rename {old} to {new} in {self.path}")
 
-    def remove(self) -> None:
-        """Delete this folder. It is meant only for scratch folders that the running job made."""
-        self._fs.delete(self._below(""), True)
+    def remove(self, name: str = "") -> None:
+        """Delete this location, or the named entry below it. Only for what the running job made."""
+        self._fs.delete(self._below(name), True)
 
     def read_text(self, name: str = "") -> str:
         """The content of a small UTF-8 file: this location, or the named one below it."""

@@ -1,10 +1,10 @@
-"""Tables with one row per key, which a stream can update without rewriting them every time."""
+"""Tables that a stream can update without rewriting them every time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tagmill.sources.tables import Table, Write, commit
+from tagmill.sources.tables import Partitioning, Table, Write, commit
 
 
 class KeyedTable:
@@ -22,8 +22,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Combine rows with the stored ones, unless the load is already there."""
+        self.table.append(self.combine(rows), load)
+        self.fold()
+
+    def fold(self) -> None:
+        """Rewrite the partitions that have too many parts."""
         table = self.table
-        table.append(self.combine(rows), load)
         if due := self._partitions_with_more_parts_than(self.max_parts):
             commit([table], None, lambda: [Write(table, self.combine(table.read(due)), due)])
 
@@ -35,3 +39,24 @@ class KeyedTable:
 
     def _partitions_with_more_parts_than(self, count: int) -> set[str]:
         return {value for value, parts in self.table.live_folders().items() if len(parts) > count}
+
+
+class CorrectedTable:
+    """A table from which rows can be withdrawn, at the cost of these rows alone.
+
+    A withdrawal is appended to a second table, and reading subtracts it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partitioning: Partitioning):
+        self.added = Table(spark, path, schema, partitioning)
+        self.withdrawn = Table(spark, f"{path}_withdrawn", schema, partitioning)
+        self.tables = [self.added, self.withdrawn]
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows that stand. Partitions without withdrawals are read as they are."""
+        chosen = self.added.partitions() if partitions is None else set(partitions)
+        corrected = chosen & self.withdrawn.partitions()
+        rows = self.added.read(chosen - corrected)
+        if not corrected:
+            return rows
+        return rows.union(self.added.read(corrected).exceptAll(self.withdrawn.read(corrected)))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.sources.datasets import BATCH_BYTES
+from tagmill.sources.datasets import ANY_FILE_AGE, BATCH_BYTES
 from tagmill.sources.tables import Table
 
 MESSAGE_SCHEMA = "key binary, value binary, headers array<struct<key:string,value:binary>>"
@@ -56,8 +56,10 @@ def read_payloads(
     ``value`` column, such as ``text`` or ``kafka``; ``options`` are that source's.
     """
     options = dict(options or {})
-    if streaming and source_format in ("topic", "text") and "maxFilesPerTrigger" not in options:
-        options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
+    if streaming and source_format in ("topic", "text"):
+        options = ANY_FILE_AGE | options
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
     reader = (spark.readStream if streaming else spark.read).options(**options)
     if source_format != "topic":
         return decode_messages(reader.format(source_format).load(path))

@@ -51,7 +51,7 @@ def output_table(spark: SparkSession, folder: str, name: str, schema: StructType
     if name == FACT_MAIN:
         time = schema[OUTPUT_COLUMNS[FACT_MAIN].index("payload_timestamp")]
         if time.dataType == TimestampType():
-            partitioning = by_day(time.name, "reading_day", gather=False)
+            partitioning = by_day(time.name, "reading_day")
     return Table(spark, f"{folder}/{name}", schema, partitioning)
 
 

@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagmill.sources.files import Location
 
-# The scratch folders that the innermost running ``materialize_alone`` has made so far.
+# The scratch folders that the innermost ``passing_scratch`` block has made so far.
 _passing_folders: ContextVar[list[str]] = ContextVar("passing_folders")
 
 
@@ -39,8 +40,7 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     so that it broadcasts them only when they are small, and lets later steps skip columns.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    _passing_folders.get([]).append(folder)
+    folder = _new_scratch_folder(spark)
     rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -52,16 +52,29 @@ def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame,
     return stored, observation.get["matches"]
 
 
-def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """``materialize`` a result, and free the scratch folders that were made on the way to it."""
-    folder, made = new_folder(spark, "scratch"), []
-    _passing_folders.get([]).append(folder)
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free what ``materialize`` stores within a block when it ends. Nothing may read it later."""
+    made = []
     outer = _passing_folders.set(made)
     try:
-        rows = compute()
-        rows.write.parquet(folder)
+        yield
     finally:
         _passing_folders.reset(outer)
         for own_folder in made:
             Location(spark, own_folder).remove()
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` a result, and free the scratch folders that were made on the way to it."""
+    folder = _new_scratch_folder(spark)
+    with passing_scratch(spark):
+        rows = compute()
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def _new_scratch_folder(spark: SparkSession) -> str:
+    folder = new_folder(spark, "scratch")
+    _passing_folders.get([]).append(folder)
+    return folder

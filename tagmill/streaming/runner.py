@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tagmill.sources.files import Location
+from tagmill.sources.workspace import passing_scratch
 
 
 def start_stream(
@@ -28,7 +29,8 @@ def start_stream(
 
     def store_batch(rows: DataFrame, batch_id: int) -> None:
         query_id = json.loads(progress.read_text("metadata"))["id"]
-        store(rows, f"{query_id}-{batch_id}")
+        with passing_scratch(rows.sparkSession):
+            store(rows, f"{query_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

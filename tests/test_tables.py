@@ -6,11 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tagmill.sources.files import Location
 from tagmill.sources.keyed_tables import KeyedTable
 from tagmill.sources.schema_documents import SchemaError
+from tagmill.sources.sinks import publish_view
 from tagmill.sources.tables import Table, Write, by_day, commit
-from tagmill.sources.workspace import materialize, shared_folder
+from tagmill.sources.workspace import materialize, materialize_alone, shared_folder
 from tests.builders import UnreachableTable, at, frame
 from tests.compare import assert_same_rows
 
@@ -99,6 +102,74 @@ def test_upserts_are_appended_and_folded_only_now_and_then(spark, table):
     assert_same_rows(totals.read(), [(at(1), 1), (at(2), 14)])
 
 
+def test_a_commit_lists_no_more_however_many_came_before(table, monkeypatch):
+    glob, listed = Location.glob, []
+
+    def counting(location, pattern):
+        found = glob(location, pattern)
+        listed[-1] += 1 + len(found)
+        return found
+
+    monkeypatch.setattr(Location, "glob", counting)
+    for number in range(40):
+        listed.append(0)
+        commit([table], f"load-{number}", lambda: [Write(table, None, ["2024-01-01"])])
+    assert len(set(listed[1:])) == 1
+
+
+def test_an_open_table_follows_the_commits_of_another_writer(spark, table):
+    writer = Table(spark, table.path, SCHEMA, table.partitioning)
+    writer.append(frame(spark, SCHEMA, FIRST), "first")
+    # A writer that stopped between its entry in the log and its rename.
+    (Path(table.path) / "_log" / "2" / "commit=000000002.append.lost.0").mkdir(parents=True)
+    table.append(frame(spark, SCHEMA, SECOND), "second")
+    assert table.loads() == writer.loads() == {"first", "second"}
+    assert_same_rows(writer.read(), FIRST + SECOND)
+
+
+def test_outside_readers_see_live_rows_by_a_view_and_after_a_vacuum(spark, table, monkeypatch):
+    table.append(frame(spark, SCHEMA, FIRST), "first")
+    table.overwrite(frame(spark, SCHEMA, SECOND))
+    publish_view(table, "live_rows")
+    remove = Location.remove
+
+    def stopping(location, name):
+        remove(location, name)
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "remove", stopping)
+        table.vacuum()
+    assert_same_rows(spark.newSession().table("live_rows"), SECOND)
+    for _ in range(2):
+        table.vacuum()
+        assert_same_rows(spark.read.parquet(table.path).select("time", "number"), SECOND)
+    assert Table(spark, table.path, SCHEMA, table.partitioning).has_load("first")
+
+
+def test_a_vacuum_leaves_what_earlier_runs_wrote(spark, other):
+    other.append(frame(spark, SCHEMA, FIRST))
+    later = Table(spark, other.path, SCHEMA)
+    later.overwrite(frame(spark, SCHEMA, SECOND))
+    later.vacuum()
+    assert_same_rows(spark.read.parquet(*later.superseded_folders()), FIRST)
+
+
+def test_columns_are_added_without_rewriting_rows(spark, other):
+    other.append(frame(spark, SCHEMA, FIRST))
+    files, wider = set(other.read().inputFiles()), f"{SCHEMA}, note string"
+    refused = ["time timestamp", "number int, time timestamp", "time date, number int"]
+    for schema in [*refused, f"{wider} not null"]:
+        with pytest.raises(SchemaError):
+            other.add_columns(StructType.fromDDL(schema))
+    for _ in range(2):
+        other.add_columns(StructType.fromDDL(wider))
+    other.append(frame(spark, wider, [(at(3), 4, "new")]))
+    reopened = Table(spark, other.path, wider).read()
+    assert files < set(reopened.inputFiles())
+    assert_same_rows(reopened, [*((*row, None) for row in FIRST), (at(3), 4, "new")])
+
+
 def test_other_columns_are_refused(spark, other):
     with pytest.raises(SchemaError):
         Table(spark, other.path, "time timestamp, number bigint")
@@ -117,6 +188,14 @@ def test_scratch_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_scratch_on_the_way_to_a_result_is_freed(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier, before = materialize(spark.range(2)), set(shared.iterdir())
+    result = materialize_alone(spark, lambda: materialize(materialize(earlier)))
+    assert len(set(shared.iterdir()) - before) == 1
+    assert_same_rows(result, earlier)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
