@@ -2,17 +2,19 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagmill.functions.calendar import DAY, period_number
 from tagmill.functions.quality import GOOD_QUALITY, is_low_quality
 from tagmill.operators.dimension import load_tag_dimension
-from tagmill.operators.distribution import cached, spread
+from tagmill.operators.distribution import lookup, spread
 from tagmill.operators.routing import fact_readings
 from tagmill.operators.slicing import Slicing
+from tagmill.sources.keyed_tables import CorrectedTable, KeyedTable
 from tagmill.sources.tables import Table, Write, by_period, commit
+from tagmill.sources.workspace import materialize
 from tagmill.streaming.runner import start_stream
 
 _POINT_SCHEMA = "tag_id bigint, payload_timestamp timestamp, quality int"
@@ -31,17 +33,18 @@ def quality_transitions(points: DataFrame, good_quality: int = GOOD_QUALITY) ->
 class AlarmTransitions:
     """A table of ``quality_transitions`` in which late readings take their place in time.
 
-    All points are kept, by day, and so is each tag's closing point of every day. A new point can
-    only change the transitions of its own day and of the tag's next day with points; these days
-    are worked out again, and the closing points stand in for all the others.
+    A batch only appends: its points, each tag's last point and days, and the transitions that it
+    adds or withdraws. Points that come in order are held against their tag's last one. Only for a
+    late point are stored ones read: those of its tag on its day and on the days next to it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, good_quality: int = GOOD_QUALITY):
         self.good_quality = good_quality
         days = by_period("payload_timestamp", DAY)
         self.points = Table(spark, f"{folder}/points", _POINT_SCHEMA, days)
-        self.closings = Table(spark, f"{folder}/closings", _POINT_SCHEMA, days)
-        self.table = Table(
+        tags = Table(spark, f"{folder}/tags", f"{_POINT_SCHEMA}, days array<bigint>")
+        self.tags = KeyedTable(tags, _tag_states)
+        self.table = CorrectedTable(
             spark,
             f"{folder}/transitions",
             "tag_id bigint, payload_timestamp timestamp, transition string, quality int",
@@ -56,7 +59,9 @@ class AlarmTransitions:
 
         def store(batch: DataFrame, load: str) -> None:
             readings = fact_readings(spread(batch), watched).filter(F.col("quality").isNotNull())
-            commit([self.table, self.points, self.closings], load, lambda: self._writes(readings))
+            tables = [*self.table.tables, self.points, self.tags.table]
+            commit(tables, load, lambda: self._writes(readings))
+            self.tags.fold()
 
         return start_stream(messages.select("payload"), checkpoint, store, interval)
 
@@ -65,37 +70,51 @@ class AlarmTransitions:
         return self.table.read()
 
     def _writes(self, readings: DataFrame) -> Iterator[Write]:
-        with cached(readings.select(*self.points.schema.names)) as new:
-            touched = self.points.partitions_of(new)
-            instants = new.union(self.points.read(touched)).groupBy("tag_id", "payload_timestamp")
-            with cached(instants.agg(F.min("quality").alias("quality"))) as points:
-                closings = _closing_points(points)
-                yield Write(self.points, points, touched)
-                yield Write(self.closings, closings, touched)
-                yield self._corrections(points, closings, touched)
-
-    def _corrections(self, points: DataFrame, closings: DataFrame, touched: set[str]) -> Write:
-        untouched = self.closings.partitions() - touched
-        following = self._days_following(closings, untouched) if untouched else set()
-        context = self.points.read(following).unionByName(self.closings.read(untouched - following))
-        days = touched | following
-        transitions = quality_transitions(points.unionByName(context), self.good_quality)
-        in_days = period_number("payload_timestamp", DAY).isin([int(day) for day in days])
-        return Write(self.table, transitions.filter(in_days), days)
-
-    def _days_following(self, new_closings: DataFrame, untouched: set[str]) -> set[str]:
-        """The untouched days that, for some tag, come next after a touched one."""
-        stored = self.closings.read(untouched).withColumn("is_new", F.lit(False))
-        every = stored.unionByName(new_closings.withColumn("is_new", F.lit(True)))
-        day_by_day = Window.partitionBy("tag_id").orderBy("payload_timestamp")
-        marked = every.withColumn("follows", F.lag("is_new").over(day_by_day) & ~F.col("is_new"))
-        return self.closings.partitions_of(marked.filter("follows"))
-
-
-def _closing_points(points: DataFrame) -> DataFrame:
-    day = period_number("payload_timestamp", DAY).alias("day")
-    closings = points.groupBy("tag_id", day).agg(
-        F.max("payload_timestamp").alias("payload_timestamp"),
-        F.max_by("quality", "payload_timestamp").alias("quality"),
-    )
-    return closings.drop("day")
+        new = materialize(readings.select(*self.points.schema.names))
+        day = period_number("payload_timestamp", DAY).alias("day")
+        tag_days = new.groupBy("tag_id", day).agg(
+            F.min("payload_timestamp").alias("first_time"), *_last_point()
+        )
+        yield Write(self.points, new)
+        yield Write(self.tags.table, _tag_states(tag_days.withColumn("days", F.array("day"))))
+        if not self.points.partitions():
+            yield Write(self.table.added, quality_transitions(new, self.good_quality))
+            return
+        # Away from the new points, both sides have the same transitions, be they true or not.
+        context = materialize(self._stored_around(tag_days))
+        before, after = (
+            quality_transitions(points, self.good_quality).withColumn("change", F.lit(sign))
+            for points, sign in ((context, -1), (context.union(new), 1))
+        )
+        both = before.union(after).groupBy(*self.table.added.schema.names)
+        changes = materialize(both.agg(F.sum("change").alias("change")).filter("change != 0"))
+        yield Write(self.table.added, changes.filter("change > 0"))
+        yield Write(self.table.withdrawn, changes.filter("change < 0"))
+
+    def _stored_around(self, tag_days: DataFrame) -> DataFrame:
+        """Some stored points, among them the one before and the one after each new point."""
+        day, columns = F.col("day"), self.points.schema.names
+        states = _tag_states(lookup(self.tags.table.read(), tag_days, ["tag_id"], "left_semi"))
+        states = materialize(states)
+        late = lookup(tag_days.select("tag_id", "day", "first_time"), states, ["tag_id"], "inner")
+        late = late.filter(F.col("first_time") <= F.col("payload_timestamp"))
+        previous = F.array_max(F.filter("days", lambda other: other < day))
+        following = F.array_min(F.filter("days", lambda other: other > day))
+        near = F.array_intersect(F.array(previous, day, following), "days")
+        wanted = late.select("tag_id", F.explode(near).alias("day"))
+
+        days = [str(number) for (number,) in wanted.select("day").distinct().collect()]
+        stored = self.points.read(days).withColumn("day", period_number("payload_timestamp", DAY))
+        nearby = lookup(stored, wanted, ["tag_id", "day"], "left_semi")
+        return states.select(columns).union(nearby.select(columns))
+
+
+def _last_point() -> tuple[Column, Column]:
+    latest_and_lowest = F.struct("payload_timestamp", -F.col("quality").cast("bigint"))
+    time = F.max("payload_timestamp").alias("payload_timestamp")
+    return time, F.max_by("quality", latest_and_lowest).alias("quality")
+
+
+def _tag_states(parts: DataFrame) -> DataFrame:
+    days = F.array_distinct(F.flatten(F.collect_list("days")))
+    return parts.groupBy("tag_id").agg(*_last_point(), days.alias("days"))

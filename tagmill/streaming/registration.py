@@ -1,23 +1,25 @@
 """Giving unknown tags a grace period in which to be registered."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagmill.functions.calendar import HOUR, elapsed
 from tagmill.operators.dimension import decode_records, load_tag_dimension
-from tagmill.operators.distribution import cached, lookup, spread
+from tagmill.operators.distribution import lookup, spread
 from tagmill.operators.history import PUT
-from tagmill.operators.payloads import READING_COLUMNS, explode_readings
-from tagmill.operators.routing import has_both_ids
+from tagmill.operators.payloads import READING_COLUMNS
+from tagmill.operators.routing import has_both_ids, looked_up_readings
+from tagmill.sources.keyed_tables import CorrectedTable, KeyedTable
 from tagmill.sources.tables import Table, Write, by_period, commit
 from tagmill.sources.warehouse import stack
+from tagmill.sources.workspace import materialize
 from tagmill.streaming.runner import start_stream
 
 _MESSAGE_COLUMNS = ("publish_time", "message_id", "payload")
-# How much traffic is stored, and decided again, together.
+# How much traffic is stored, and searched for waiting readings, together.
 _PERIOD = 6 * HOUR
 _WAITING_SCHEMA = (
     "publish_time timestamp, message_id bigint, tag_name string, position int, quality int,"
@@ -30,25 +32,27 @@ class RegistrationHold:
 
     A tag's registration is its earliest put with both ids. Until one arrives its readings wait in
     the ``unresolved`` table. Changes may come late, so whenever a tag gets a new or an earlier
-    registration, the periods that hold its readings are decided again.
+    registration, its readings are decided again. A batch only appends: its new registrations and
+    readings, and the withdrawal and the new row of each reading whose outcome has changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grace: int = 6 * HOUR):
         self.grace = grace
         periods = by_period("publish_time", _PERIOD)
-        self.unresolved = Table(spark, f"{folder}/unresolved", _WAITING_SCHEMA, periods)
-        self.released = Table(
+        self.unresolved = CorrectedTable(spark, f"{folder}/unresolved", _WAITING_SCHEMA, periods)
+        self.released = CorrectedTable(
             spark,
             f"{folder}/released",
             f"{_WAITING_SCHEMA}, tag_id bigint, asset_id bigint, released_at timestamp",
             periods,
         )
-        self.registrations = Table(
+        registrations = Table(
             spark,
             f"{folder}/registrations",
             "tag_name string, changed_at timestamp, change_id bigint, tag_id bigint,"
             " asset_id bigint",
         )
+        self.registrations = KeyedTable(registrations, _earliest)
 
     def start(
         self,
@@ -63,11 +67,12 @@ class RegistrationHold:
         is_put = F.col("op").eqNullSafe(PUT)
 
         def store(batch: DataFrame, load: str) -> None:
-            readings = explode_readings(spread(batch.filter(~is_put).select(*_MESSAGE_COLUMNS)))
-            misses = lookup(readings, known, ["tag_name"], "left_anti")
+            deliveries = spread(batch.filter(~is_put).select(*_MESSAGE_COLUMNS))
+            misses = looked_up_readings(deliveries, known, "left_anti")
             puts = decode_records(batch.filter(is_put)).filter(has_both_ids())
-            tables = [self.released, self.unresolved, self.registrations]
+            tables = [*self.released.tables, *self.unresolved.tables, self.registrations.table]
             commit(tables, load, lambda: self._writes(misses, puts))
+            self.registrations.fold()
 
         both = messages.select(*_MESSAGE_COLUMNS).unionByName(
             changes.filter(is_put), allowMissingColumns=True
@@ -82,35 +87,41 @@ class RegistrationHold:
         )
 
     def _writes(self, misses: DataFrame, puts: DataFrame) -> Iterator[Write]:
-        before = self.registrations.read()
-        first = F.min(F.struct("changed_at", "change_id", "tag_id", "asset_id")).alias("first")
-        every = before.unionByName(puts.select(*before.columns))
-        with cached(every.groupBy("tag_name").agg(first).select("tag_name", "first.*")) as current:
-            yield Write(self.registrations, current, self.registrations.partitions())
-            periods = self._periods_affected_by(current.join(before, "change_id", "left_anti"))
-            if periods:
-                yield from self._decide(self._stored(periods), current, periods)
-            yield from self._decide(misses, current, None)
-
-    def _periods_affected_by(self, news: DataFrame) -> set[str]:
-        periods = self.released.partitions() | self.unresolved.partitions()
-        earliest = news.agg(F.min(F.unix_micros("changed_at"))).first()[0] if periods else None
+        before = self.registrations.table.read()
+        current = materialize(_earliest(before.unionByName(puts.select(*before.columns))))
+        news = current.join(before, "change_id", "left_anti")
+        decided = materialize(self._decided(misses, current))
+        released = decided.filter(F.col("released_at").isNotNull())
+        for table, periods in self._periods_in_reach(news):
+            changed = materialize(
+                lookup(table.read(periods), news, ["tag_name"], "left_semi", self._is_in_time())
+            )
+            released = released.unionByName(self._decided(changed, news))
+            yield Write(table.withdrawn, changed)
+        yield Write(self.registrations.table, news)
+        yield Write(self.unresolved.added, decided.filter(F.col("released_at").isNull()))
+        yield Write(self.released.added, released)
+
+    def _periods_in_reach(self, news: DataFrame) -> Iterator[tuple[CorrectedTable, set[str]]]:
+        """The stored periods that are late enough for a new registration to be in time for them."""
+        tables = [table for table in (self.unresolved, self.released) if table.added.partitions()]
+        earliest = news.agg(F.min(F.unix_micros("changed_at"))).first()[0] if tables else None
         if earliest is None:
-            return set()
+            return
         first = (earliest - self.grace) // _PERIOD
-        in_reach = self._stored({period for period in periods if int(period) >= first})
-        return self.unresolved.partitions_of(lookup(in_reach, news, ["tag_name"], "left_semi"))
-
-    def _stored(self, periods: Collection[str]) -> DataFrame:
-        waiting = self.unresolved.read(periods)
-        return waiting.unionByName(self.released.read(periods).select(*waiting.columns))
-
-    def _decide(
-        self, readings: DataFrame, registrations: DataFrame, replaced: Collection[str] | None
-    ) -> Iterator[Write]:
-        in_time = elapsed("publish_time", "changed_at") <= self.grace
-        released_at = F.when(in_time, F.greatest("publish_time", "changed_at"))
-        found = lookup(readings.select(*self.unresolved.schema.names), registrations, ["tag_name"])
-        with cached(found.withColumn("released_at", released_at)) as decided:
-            yield Write(self.released, decided.filter(F.col("released_at").isNotNull()), replaced)
-            yield Write(self.unresolved, decided.filter(F.col("released_at").isNull()), replaced)
+        for table in tables:
+            if periods := {period for period in table.added.partitions() if int(period) >= first}:
+                yield table, periods
+
+    def _is_in_time(self) -> Column:
+        return elapsed("publish_time", "changed_at") <= self.grace
+
+    def _decided(self, readings: DataFrame, registrations: DataFrame) -> DataFrame:
+        waiting = readings.select(*self.unresolved.added.schema.names)
+        released_at = F.when(self._is_in_time(), F.greatest("publish_time", "changed_at"))
+        return lookup(waiting, registrations, ["tag_name"]).withColumn("released_at", released_at)
+
+
+def _earliest(puts: DataFrame) -> DataFrame:
+    first = F.min(F.struct("changed_at", "change_id", "tag_id", "asset_id")).alias("first")
+    return puts.groupBy("tag_name").agg(first).select("tag_name", "first.*")

@@ -1,8 +1,10 @@
 """Streaming jobs end with the same tables however their input is cut up, ordered and resumed."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tagmill.plans import ingestion, ingestion_sql, monitoring, monitoring_sql, upkeep, upkeep_sql
+from tagmill.sources import datasets
 from tagmill.sources.datasets import BUS_MESSAGES, TAG_CACHE, TAG_CACHE_CHANGES
 from tests import odd_rows
 from tests.builders import at, write_dataset
@@ -75,3 +77,23 @@ def test_an_earlier_registration_that_arrives_late_releases_waiting_readings(res
     assert_same_rows(waiting.select("status"), [("unresolved",)])
     released = resume(job, changes=[in_time]).select("status", "tag_id", "released_at")
     assert_same_rows(released, [("released", 9, at(31, 5))])
+
+
+@pytest.mark.parametrize(
+    "job", [monitoring.stream_alarm_transitions, monitoring.stream_await_registration]
+)
+def test_twenty_batches_write_rows_in_proportion(spark, tmp_path, monkeypatch, job):
+    write_dataset(tmp_path, TAG_CACHE, odd_rows.TAG_CACHE)
+    for batch in range(20):
+        numbers = range(10 * batch, 10 * batch + 10)
+        tags = ("A", f"NEW{batch}")
+        messages = [message(n, at(30, n / 100), tags[n % 2], 96 * (n % 3)) for n in numbers]
+        write_dataset(tmp_path, BUS_MESSAGES, messages)
+        change = (batch, at(30, 3), "put", f"NEW{batch - 2}", "{tid:8,aid:1}")
+        write_dataset(tmp_path, TAG_CACHE_CHANGES, [change])
+    monkeypatch.setattr(datasets, "BATCH_BYTES", 1)
+
+    assert_matches_sql(job(spark, str(tmp_path), f"{tmp_path}/out"), STATEMENTS[job], str(tmp_path))
+    assert len(list(tmp_path.glob("out/progress/commits/[0-9]*"))) == 20
+    written = sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/part-*"))
+    assert written <= 2 * 200
