@@ -37,7 +37,8 @@ def correct_clock_shifts(
         & (F.abs(F.col("median_offset") * SECOND - shift) <= tolerance)
     )
     timed = materialize(_timed_readings(deliveries).drop("payload", "form"))
-    readings = lookup(timed, materialize(_clock_offsets(timed).filter(is_zone_mistake)), ["publisher"])
+    shifted = materialize(_clock_offsets(timed).filter(is_zone_mistake))
+    readings = lookup(timed, shifted, ["publisher"])
     corrected = F.timestamp_micros(F.unix_micros("payload_timestamp") - shift)
     return readings.fillna({"shift_minutes": 0}).select(
         "message_id",

@@ -26,8 +26,8 @@ from tagmill.session import build_session
 from tagmill.sources.datasets import OUTBOX_READINGS, TAG_CACHE
 from tagmill.sources.tables import Table
 from tagmill.sources.topics import Topic, read_payloads
-from tagmill.sources.warehouse import Warehouse
-from tagmill.streaming.ingest import ingest
+from tagmill.sources.warehouse import TABLE_NAMES, Warehouse
+from tagmill.streaming.ingest import ingest, ingest_into
 from tagmill.streaming.publish import publish_payloads
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -63,7 +63,9 @@ def _ingest_arguments(command: argparse.ArgumentParser) -> None:
     add("--format", default="topic", help="'topic', or a Spark source such as 'text' or 'kafka'")
     add("--option", type=_pair, action="append", default=[], help="KEY=VALUE for the source")
     add("--cache", required=True, help="Parquet with a tag_name and a record per tag")
-    add("--warehouse", required=True, help="the folder of the three tables")
+    output = command.add_mutually_exclusive_group(required=True).add_argument
+    output("--warehouse", help="the folder of the three tables")
+    output("--tables", nargs=3, metavar=TABLE_NAMES, help="or a catalog name or folder for each")
     add("--checkpoint", required=True, help="the folder in which progress is saved")
     add("--schemas", help="a folder of schema documents to use in place of the shipped ones")
     add("--interval", help="keep running, with a batch every '1 minute' or so")
@@ -78,15 +80,16 @@ def _ingest(chosen: argparse.Namespace) -> None:
     decode = decode_lenient_payloads if chosen.lenient else decode_payloads
     if chosen.transform:
         decode = transforming_decoder(spark, *chosen.transform, decode)
-    ingest(
-        read_payloads(spark, chosen.source, chosen.format, dict(chosen.option)),
-        spark.read.schema(TAG_CACHE.schema).parquet(chosen.cache),
-        Warehouse.open(spark, chosen.warehouse, chosen.schemas),
-        chosen.checkpoint,
-        interval=chosen.interval,
-        decode=decode,
-        alarm_field=chosen.alarm_field,
-    ).awaitTermination()
+    source = read_payloads(spark, chosen.source, chosen.format, dict(chosen.option))
+    cache = spark.read.schema(TAG_CACHE.schema).parquet(chosen.cache)
+    options = {"interval": chosen.interval, "decode": decode, "alarm_field": chosen.alarm_field}
+    if chosen.tables:
+        tables = dict(zip(TABLE_NAMES, chosen.tables))
+        options["schemas"] = chosen.schemas
+        ingest_into(source, cache, tables, chosen.checkpoint, **options).awaitTermination()
+    else:
+        warehouse = Warehouse.open(spark, chosen.warehouse, chosen.schemas)
+        ingest(source, cache, warehouse, chosen.checkpoint, **options).awaitTermination()
 
 
 def _publish_arguments(command: argparse.ArgumentParser) -> None:

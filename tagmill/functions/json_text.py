@@ -77,7 +77,7 @@ def parse_object(
 
 
 def shallow(text: Column) -> Column:
-    """Sound JSON with its deepest arrays and objects emptied, so that values can be read as text."""
+    """Sound JSON with its deepest arrays and objects emptied, for reading values as text."""
 
     def without_depths(tokens: Column) -> Column:
         def step(state: Column, index: Column) -> Column:

@@ -1,14 +1,14 @@
 """Filling the warehouse from data at rest: archives of payloads, and exports of earlier runs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tagmill.operators.dimension import load_tag_dimension
-from tagmill.operators.distribution import lookup, spread
-from tagmill.operators.loading import warehouse_writes
+from tagmill.operators.distribution import spread
+from tagmill.operators.loading import load_warehouse
 from tagmill.operators.payloads import Decoder, decode_payloads
 from tagmill.operators.projection import (
     project_facts,
@@ -17,7 +17,9 @@ from tagmill.operators.projection import (
 )
 from tagmill.operators.routing import route_messages
 from tagmill.sources.archive import read_archive
-from tagmill.sources.tables import Table, Write, commit
+from tagmill.sources.arrivals import load_new_files, load_new_rows
+from tagmill.sources.datasets import DEAD_LETTERS, ERROR_HISTORY, FACT_HISTORY
+from tagmill.sources.tables import Table
 from tagmill.sources.warehouse import Warehouse
 
 
@@ -32,34 +34,26 @@ def ingest_archive(
 ) -> None:
     """Ingest every line of the text files below a folder, by the same rules as the stream.
 
-    The files taken are noted in a ledger table that is committed together with their rows. So a
-    rerun, after a stop or after files were added, takes exactly the files that are still missing.
+    Files are committed in groups of a bounded size, and noted in a ledger. So a rerun, after a stop
+    or after files were added, takes exactly the files that are still missing.
     """
     spark = cache.sparkSession
     dimension = load_tag_dimension(cache)
-    ledger = Table(spark, ledger_path, "file string, line_count bigint")
 
-    def writes() -> Iterator[Write]:
-        lines = lookup(spread(read_archive(spark, folder)), ledger.read(), ["file"], "left_anti")
-        yield Write(ledger, lines.groupBy("file").agg(F.count("*").alias("line_count")))
-        routed = route_messages(lines, dimension, decode)
-        yield from warehouse_writes(routed, warehouse, clock)
+    def store(files: list[str], load: str) -> None:
+        routed = route_messages(spread(read_archive(spark, files)), dimension, decode)
+        load_warehouse(routed, warehouse, clock, load)
 
-    commit([*warehouse, ledger], None, writes)
+    load_new_files(spark, folder, ledger_path, store)
 
 
-def load_history(
-    facts: DataFrame,
-    errors: DataFrame,
-    dead_letters: DataFrame,
-    warehouse: Warehouse,
-    load: str = "history",
-) -> None:
-    """Append rows exported from earlier runs, in the tables' own types, once per ``load``."""
-    fact_main, error_cache, invalid_schema = warehouse
-    writes = [
-        Write(fact_main, project_facts(facts, fact_main.schema)),
-        Write(error_cache, project_lookup_errors(errors, error_cache.schema)),
-        Write(invalid_schema, project_invalid_payloads(dead_letters, invalid_schema.schema)),
-    ]
-    commit(warehouse, load, lambda: writes)
+def load_history(data_dir: str, warehouse: Warehouse) -> None:
+    """Append the rows that earlier runs exported to a folder, in the tables' own types, once."""
+
+    def store(project: Callable, table: Table, rows: DataFrame, load: str) -> None:
+        table.append(project(rows, table.schema), load)
+
+    exports = (FACT_HISTORY, ERROR_HISTORY, DEAD_LETTERS)
+    projections = (project_facts, project_lookup_errors, project_invalid_payloads)
+    for export, project, table in zip(exports, projections, warehouse):
+        load_new_rows(export, data_dir, table, partial(store, project, table))

@@ -3,39 +3,51 @@
 from collections.abc import Iterator
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmill.functions.binding import with_pinned
 from tagmill.functions.calendar import iso_text
 from tagmill.functions.envelope import is_well_formed
-from tagmill.operators.distribution import cached
+from tagmill.operators.distribution import cached, lookup
 from tagmill.operators.encoding import encode_facts
 from tagmill.operators.projection import project_facts, stamp_processing_time
 from tagmill.operators.routing import NOT_FOUND, enrich_readings, has_both_ids
-from tagmill.sources.tables import Table, Write, commit
-from tagmill.sources.topics import Topic, as_messages
+from tagmill.sources.tables import Table, Write, by_hash, commit
+from tagmill.sources.topics import Topic, as_messages, attribute, decode_messages
+from tagmill.sources.workspace import materialize, passing_scratch
 
 LOST = "lost"
 
 
+def parking_table(spark: SparkSession, path: str, schema: str, buckets: int = 16) -> Table:
+    """A table of parked readings in buckets by tag, so that a new tag touches only one."""
+    return Table(spark, path, schema, by_hash("tag_name", buckets))
+
+
 def replay_lookup_errors(
     errors: Table, facts: Table, dimension: DataFrame, clock: datetime | None = None
 ) -> None:
     """Move the readings that were parked for their tag to the facts, if the tag is known by now.
 
-    Both tables change in one commit, so a rerun promotes nothing twice, also after a crash.
+    Only partitions with such readings are rewritten. Both tables change in one commit, so a rerun
+    promotes nothing twice, also after a crash.
     """
+    is_waiting = F.col("reason").eqNullSafe(NOT_FOUND) & F.col("payload_timestamp").isNotNull()
+    promoted = is_waiting & has_both_ids()
 
     def writes() -> Iterator[Write]:
-        parked = enrich_readings(errors.read(), dimension)
-        missed = F.col("reason").eqNullSafe(NOT_FOUND)
-        promoted = missed & F.col("payload_timestamp").isNotNull() & has_both_ids()
-        stamped = stamp_processing_time(parked.filter(promoted), clock)
-        yield Write(facts, project_facts(stamped, facts.schema))
-        yield Write(errors, parked.filter(~promoted), errors.partitions())
+        partition = errors.partitioning.value().cast("string") if errors.partitioning else F.lit("")
+        names = errors.read().filter(is_waiting).select("tag_name", partition.alias("partition"))
+        known = lookup(names.distinct(), dimension, ["tag_name"]).filter(has_both_ids())
+        if due := {value for (value,) in known.select("partition").distinct().collect()}:
+            parked = materialize(enrich_readings(errors.read(due), dimension))
+            stamped = stamp_processing_time(parked.filter(promoted), clock)
+            yield Write(facts, project_facts(stamped, facts.schema))
+            yield Write(errors, parked.filter(~promoted), due)
 
-    commit([facts, errors], None, writes)
+    with passing_scratch(errors.spark):
+        commit([facts, errors], None, writes)
 
 
 def repair_dead_letters(dead_letters: DataFrame) -> DataFrame:
@@ -80,7 +92,8 @@ def republish_facts(
     """Publish facts as time-ordered messages keyed by tag.
 
     The attributes ``sequence_no``, ``reading_count``, ``first_time`` and ``last_time`` let a
-    consumer order messages and notice gaps without parsing them.
+    consumer order messages and notice gaps without parsing them. A tag's numbers go on from those
+    that the topic has for it.
     """
     attributes = {
         "sequence_no": F.col("sequence_no").cast("string"),
@@ -89,4 +102,10 @@ def republish_facts(
         "last_time": iso_text("last_time", 6),
     }
     as_map = F.map_from_arrays(F.lit(list(attributes)), F.array(*attributes.values()))
-    topic.append(as_messages(encode_facts(facts, max_readings), F.col("tag_name"), as_map), load)
+    messages = encode_facts(facts, max_readings)
+    if topic.loads():
+        sent = decode_messages(topic.read()).groupBy(F.col("key").alias("tag_name"))
+        sent = sent.agg((F.max(attribute("sequence_no").cast("bigint")) + 1).alias("sent"))
+        following = F.col("sequence_no") + F.zeroifnull("sent")
+        messages = lookup(messages, sent, ["tag_name"]).withColumn("sequence_no", following)
+    topic.append(as_messages(messages, F.col("tag_name"), as_map), load)

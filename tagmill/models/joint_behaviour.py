@@ -102,7 +102,8 @@ def _qualifying_means(facts: DataFrame, cutoff: datetime, min_hours: int) -> Dat
         .agg(mean_of(F.col("value")).alias("actual"))
         .withColumn("is_training", F.col("hour") < since_epoch(cutoff) // HOUR)
     )
-    tag, training = Window.partitionBy("asset_id", "tag_id"), F.expr("if(is_training, actual, null)")
+    tag = Window.partitionBy("asset_id", "tag_id")
+    training = F.when(F.col("is_training"), F.col("actual"))
     varies = F.min(training).over(tag) < F.max(training).over(tag)
     described = means.withColumns(
         {
@@ -126,7 +127,7 @@ def _expect_in_blocks(means: DataFrame) -> DataFrame:
     """``_expect_whole``, with one pass over the blocks for each step."""
     block = F.pmod(F.xxhash64("tag_id"), F.col("blocks"))
     means = materialize(means.withColumn("block", block))
-    width = _FACTORS**2 + _FACTORS + 1
+    blocks, width = means.groupBy(*_BLOCK), _FACTORS**2 + _FACTORS + 1
 
     def known(hours: pa.Table, name: str) -> np.ndarray | None:
         return None if hours[name].null_count else to_matrix(hours.sort_by("hour")[name])
@@ -147,10 +148,10 @@ def _expect_in_blocks(means: DataFrame) -> DataFrame:
     asset_hour = Window.partitionBy("asset_id", "hour")
     totals = F.array(*(F.sum(F.col("sums")[index]).over(asset_hour) for index in range(width)))
     for _ in range(_STEPS):
-        sums = means.groupBy(*_BLOCK).cogroup(hours.groupBy(*_BLOCK)).applyInArrow(step, with_sums)
+        sums = blocks.cogroup(hours.groupBy(*_BLOCK)).applyInArrow(step, with_sums)
         stepped = sums.withColumns({"earlier": F.col("totals"), "totals": totals})
         hours = materialize(stepped.drop("sums"))
-    return means.groupBy(*_BLOCK).cogroup(hours.groupBy(*_BLOCK)).applyInArrow(finish, _EXPECTATIONS)
+    return blocks.cogroup(hours.groupBy(*_BLOCK)).applyInArrow(finish, _EXPECTATIONS)
 
 
 class _Tags:

@@ -5,9 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.functions.envelope import encode_envelope
+from tagmill.functions.binding import let
+from tagmill.functions.envelope import encode_envelope, encode_readings
+from tagmill.functions.json_text import json_string
 from tagmill.functions.numbers import floor_div, is_finite
-from tagmill.operators.slicing import Slicing
+from tagmill.operators.slicing import SLICE, Slicing, cold_rows, hot_rows
+from tagmill.sources.workspace import materialize
+
+# A value in Spark has under 2 GiB, and a payload must fit in a row together with its fragments.
+MAX_PAYLOAD_BYTES = 2**30
+
+
+class PayloadTooLargeError(ValueError):
+    """A batch holds more than one payload can."""
 
 
 def is_sendable() -> Column:
@@ -15,28 +25,31 @@ def is_sendable() -> Column:
     return F.col("tag_name").isNotNull() & (F.col("v").isNull() | is_finite(F.col("v")))
 
 
-def encode_payloads(
-    readings: DataFrame, message_key: Sequence[str] = ("batch_id",), order_by: str = "reading_id"
-) -> DataFrame:
-    """One ``payload`` per message key with its sendable readings, and their counts.
+def encode_payloads(readings: DataFrame, max_bytes: int = MAX_PAYLOAD_BYTES) -> DataFrame:
+    """One ``payload`` per ``batch_id`` with its sendable readings, and their counts.
 
-    Both groupings share one shuffle. A payload is one value and so can't be split over tasks:
-    where a key may hold more than a message can, apply ``split_batches`` first.
+    A hot batch is sorted and encoded in slices, and only their finished texts meet in one task.
+    One whose text would pass ``max_bytes`` is refused; ``encode_parts`` takes batches of any size.
     """
-    placed = F.struct(order_by, F.struct("q", "v", "ts").alias("wire"))
-    envelope = F.sort_array(F.collect_list(F.struct("tag_name", "readings")))
-    return (
-        readings.filter(is_sendable())
-        .repartition(*message_key)
-        .groupBy(*message_key, "tag_name")
-        .agg(F.sort_array(F.collect_list(placed))["wire"].alias("readings"))
-        .groupBy(*message_key)
-        .agg(
-            F.count("*").cast("int").alias("tag_count"),
-            F.sum(F.size("readings")).cast("int").alias("reading_count"),
-            encode_envelope(envelope).alias("payload"),
-        )
-    )
+    placed = readings.withColumn("place", F.struct("tag_name", "reading_id"))
+    slicing = Slicing.measure(placed, ["batch_id"], "place", where=is_sendable())
+    if not slicing.has_hot_groups:
+        return _encode_whole(readings.filter(is_sendable()), ["batch_id"])
+
+    sliced = slicing.assign(placed.filter(is_sendable()))
+    fragments = materialize(_encode_slices(hot_rows(sliced)))
+    sizes = fragments.groupBy("batch_id").agg(F.sum(F.octet_length("text")).alias("size"))
+    if excess := sizes.filter(F.col("size") > max_bytes).first():
+        raise PayloadTooLargeError(f"batch {excess[0]} needs {excess[1]} bytes; send it in parts")
+    payload = F.concat(F.lit("{"), _opening(F.col("first_tag")), "text", F.lit("]}"))
+    hot = _joined(fragments, ["batch_id"], SLICE)
+    hot = hot.select("batch_id", "tag_count", "reading_count", payload.alias("payload"))
+    return _encode_whole(cold_rows(sliced), ["batch_id"]).union(hot)
+
+
+def encode_parts(readings: DataFrame, max_readings: int) -> DataFrame:
+    """Like ``encode_payloads``, with one payload for each ``part`` of ``split_batches``."""
+    return _encode_whole(split_batches(readings, max_readings), ["batch_id", "part"])
 
 
 def split_batches(readings: DataFrame, max_readings: int) -> DataFrame:
@@ -68,3 +81,63 @@ def encode_facts(facts: DataFrame, max_readings: int = 100) -> DataFrame:
         F.element_at("readings", -1)["ts"].alias("last_time"),
         encode_envelope(F.array(F.struct("tag_name", "readings"))).alias("payload"),
     )
+
+
+def _by_tag(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each tag's list of ``readings``, already partitioned for grouping by the keys."""
+    queued = F.struct("reading_id", F.struct("q", "v", "ts").alias("wire"))
+    lists = readings.repartition(*keys).groupBy(*keys, "tag_name")
+    return lists.agg(F.sort_array(F.collect_list(queued))["wire"].alias("readings"))
+
+
+def _encode_whole(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    envelope = F.sort_array(F.collect_list(F.struct("tag_name", "readings")))
+    messages = _by_tag(readings, keys).groupBy(*keys)
+    return messages.agg(
+        F.count("*").cast("int").alias("tag_count"),
+        F.sum(F.size("readings")).cast("int").alias("reading_count"),
+        encode_envelope(envelope).alias("payload"),
+    )
+
+
+def _encode_slices(readings: DataFrame) -> DataFrame:
+    """A fragment per slice: the ``text`` of a payload from one reading to a later one."""
+    keys = ["batch_id", SLICE]
+    lists = _by_tag(readings, keys).select(
+        *keys,
+        F.col("tag_name").alias("first_tag"),
+        F.col("tag_name").alias("last_tag"),
+        F.lit(1).alias("tag_count"),
+        F.size("readings").alias("reading_count"),
+        encode_readings(F.col("readings")).alias("text"),
+    )
+    return _joined(lists, keys, "first_tag")
+
+
+def _joined(fragments: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Consecutive fragments as one. A tag's list may go on from one fragment to the next."""
+
+    def linked(parts: Column) -> Column:
+        def with_link(part: Column, index: Column) -> Column:
+            goes_on = F.get(parts, index - 1)["last_tag"].eqNullSafe(part["first_tag"])
+            next_tag = F.concat(F.lit("],"), _opening(part["first_tag"]))
+            link = F.when(index == 0, "").when(goes_on, ",").otherwise(next_tag)
+            new_tags = part["tag_count"] - goes_on.cast("int")
+            return F.struct(F.concat(link, part["text"]).alias("text"), new_tags.alias("new_tags"))
+
+        return F.transform(parts, with_link)
+
+    part = F.struct(F.col(order).alias("order"), "first_tag", "last_tag", "tag_count", "text")
+    gathered = fragments.groupBy(*keys).agg(
+        F.min("first_tag").alias("first_tag"),
+        F.max("last_tag").alias("last_tag"),
+        F.sum("reading_count").cast("int").alias("reading_count"),
+        let(F.sort_array(F.collect_list(part)), linked).alias("parts"),
+    )
+    tag_count = F.aggregate("parts.new_tags", F.lit(0), lambda total, count: total + count)
+    joined = gathered.withColumns({"tag_count": tag_count, "text": F.array_join("parts.text", "")})
+    return joined.drop("parts")
+
+
+def _opening(tag_name: Column) -> Column:
+    return F.concat(json_string(tag_name), F.lit(":["))

@@ -1,10 +1,11 @@
 """Storing a batch of messages in the warehouse. Streams and backfills both end here."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tagmill.operators.dimension import TAG_ATTRIBUTES
 from tagmill.operators.distribution import cached
@@ -40,21 +41,29 @@ def write_invalid_payloads(stamped: DataFrame, table: Table, load: str | None =
     table.append(project_invalid_payloads(stamped, table.schema), load)
 
 
-def warehouse_writes(
-    routed: DataFrame, warehouse: Warehouse, clock: datetime | None = None
-) -> Iterator[Write]:
-    """The three appends for the rows of ``route_messages``, fed by one pass over the messages.
+def rows_by_table(
+    routed: DataFrame, schemas: Mapping[str, StructType], clock: datetime | None = None
+) -> Iterator[tuple[str, DataFrame]]:
+    """Each named table with its share of the rows of ``route_messages``, all from one pass.
 
-    All three carry the same processing time: ``clock``, or else the wall time.
+    All carry the same processing time: ``clock``, or else the wall time.
     """
     clock = clock or datetime.now(UTC)
     reading = ("tag_name", "value", "quality", "payload_timestamp")
     needed = routed.select("destination", "reason", "payload", *TAG_ATTRIBUTES, *reading)
     with cached(needed) as rows:
         stamped = stamp_processing_time(rows, clock)
-        for name, table in warehouse._asdict().items():
-            own = stamped.filter(F.col("destination") == name)
-            yield Write(table, _PROJECTIONS[name](own, table.schema))
+        for name, schema in schemas.items():
+            yield name, _PROJECTIONS[name](stamped.filter(F.col("destination") == name), schema)
+
+
+def warehouse_writes(
+    routed: DataFrame, warehouse: Warehouse, clock: datetime | None = None
+) -> Iterator[Write]:
+    """The three appends for the rows of ``route_messages``."""
+    tables = warehouse._asdict()
+    schemas = {name: table.schema for name, table in tables.items()}
+    return (Write(tables[name], rows) for name, rows in rows_by_table(routed, schemas, clock))
 
 
 def load_warehouse(

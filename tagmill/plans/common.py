@@ -1,6 +1,5 @@
 """What the jobs share: their default dates, their output folder and their usual inputs."""
 
-import hashlib
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,11 +23,6 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def load_name(data_dir: str) -> str:
-    """The load under which a batch job appends a folder's rows, so that a rerun adds nothing."""
-    return "folder-" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def read_messages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The ``payload`` and some other columns of every delivery, spread out for parsing."""
     return spread(BUS_MESSAGES.read(spark, data_dir).select(*columns, "payload"))

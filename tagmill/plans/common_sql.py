@@ -75,7 +75,7 @@ def with_object(source: str, text: str, equals_sign: str = "!") -> str:
 
 def verified(source: str = "bus_messages") -> str:
     """Adds ``doc``, ``tags``, ``lists`` of readings, the first ``defect`` and ``is_valid``."""
-    q, v, ts = (_field("r", name) for name in ("q", "v", "ts"))
+    q, v, ts = (last_field("r", name) for name in ("q", "v", "ts"))
     return rf"""(
     WITH listed AS (
         SELECT *, json_keys(doc) AS tags, json_extract(doc, '$.*') AS members,
@@ -89,7 +89,7 @@ def verified(source: str = "bus_messages") -> str:
           OR len([r FOR r IN flatten(lists) IF json_type(r) <> 'OBJECT']) > 0 THEN 'bad_shape'
         WHEN len([f FOR f IN [{{'q': {q}, 'v': {v}, 'ts': {ts}}} FOR r IN flatten(lists)]
                   IF (f.q IS NOT NULL AND {_whole("f.q")} IS NULL)
-                  OR (f.v IS NOT NULL AND {_finite("f.v")} IS NULL)
+                  OR (f.v IS NOT NULL AND {finite_number("f.v")} IS NULL)
                   OR regexp_matches(f.ts, '^s?[\[{{]')]) > 0 THEN 'bad_field'
         END AS defect, defect IS NULL AS is_valid
     FROM listed)"""
@@ -107,11 +107,11 @@ def readings(source: str = "bus_messages") -> str:
                (generate_subscripts(list, 1) - 1)::INTEGER AS position
         FROM per_tag
     ), fields AS (
-        SELECT *, {_field("reading", "q")} AS q, {_field("reading", "v")} AS v,
-               {_field("reading", "ts")} AS t
+        SELECT *, {last_field("reading", "q")} AS q, {last_field("reading", "v")} AS v,
+               {last_field("reading", "ts")} AS t
         FROM per_reading
     )
-    SELECT * EXCLUDE (q, v, t), {_whole("q")} AS quality, {_finite("v")} AS value,
+    SELECT * EXCLUDE (q, v, t), {_whole("q")} AS quality, {finite_number("v")} AS value,
            if(t IN ('true', 'false'), t, t[2:]) AS ts
     FROM fields)""")
 
@@ -143,8 +143,8 @@ def decoded(source: str = "tag_cache") -> str:
     """Replaces ``record`` by ``tag_id``, ``asset_id`` and ``alarm``."""
     return f"""(
     WITH fields AS (
-        SELECT * EXCLUDE (record, doc), {_field("doc", "tid")} AS tid,
-               {_field("doc", "aid")} AS aid, {_field("doc", "is_alarm")} AS flag
+        SELECT * EXCLUDE (record, doc), {last_field("doc", "tid")} AS tid,
+               {last_field("doc", "aid")} AS aid, {last_field("doc", "is_alarm")} AS flag
         FROM {with_object(source, "record", equals_sign=":")}
     )
     SELECT * EXCLUDE (tid, aid, flag), ({_whole("tid")})::BIGINT AS tag_id,
@@ -163,20 +163,21 @@ def routed(source: str = "bus_messages", cache: str = "tag_cache") -> str:
     FROM {readings(source)} r LEFT JOIN {decoded(cache)} USING (tag_name))"""
 
 
-def _field(doc: str, name: str) -> str:
+def last_field(doc: str, name: str) -> str:
     """The text of an object's last field of that name."""
     place = f"list_position(list_reverse(json_keys({doc})), '{name}')"
     return f"json_extract_string({doc}, '$.*')[-{place}]"
 
 
-def _finite(text: str) -> str:
+def finite_number(text: str) -> str:
+    """The double that a respelt number or string spells, or null."""
     number = f"TRY_CAST({text}[2:] AS DOUBLE)"
     is_number = f"regexp_full_match({text}, '{_NUMBER_TEXT}')"
     return f"CASE WHEN {is_number} AND isfinite({number}) THEN {number} END"
 
 
 def _whole(text: str) -> str:
-    number = _finite(text)
+    number = finite_number(text)
     return f"CASE WHEN {number} = floor({number}) THEN TRY_CAST({number} AS INTEGER) END"
 
 

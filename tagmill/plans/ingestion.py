@@ -2,34 +2,34 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagmill.analytics.traffic import warehouse_inventory
 from tagmill.maintenance.backfill import ingest_archive, load_history
 from tagmill.operators import loading
-from tagmill.operators.payloads import Decoder, decode_lenient_payloads, decode_payloads
-from tagmill.operators.routing import ERROR_CACHE, FACT_MAIN, INVALID_SCHEMA, route_messages
-from tagmill.operators.user_transform import transforming_decoder
-from tagmill.plans.common import (
-    RUN_CLOCK,
-    load_name,
-    output_folder,
-    read_dimension,
-    read_messages,
-    stamped_errors,
-    stamped_facts,
-    stamped_rejects,
+from tagmill.operators.distribution import spread
+from tagmill.operators.payloads import (
+    Decoder,
+    decode_lenient_payloads,
+    decode_payloads,
+    split_payloads,
 )
-from tagmill.sources.archive import restore_archive
-from tagmill.sources.datasets import (
-    ARCHIVE_FILES,
-    BUS_MESSAGES,
-    DEAD_LETTERS,
-    ERROR_HISTORY,
-    FACT_HISTORY,
-    TAG_CACHE,
+from tagmill.operators.projection import stamp_processing_time
+from tagmill.operators.routing import (
+    ERROR_CACHE,
+    FACT_MAIN,
+    INVALID_SCHEMA,
+    fact_readings,
+    parked_readings,
+    route_messages,
 )
+from tagmill.operators.user_transform import transforming_decoder
+from tagmill.plans.common import RUN_CLOCK, output_folder, read_dimension
+from tagmill.sources.archive import restore_archive
+from tagmill.sources.arrivals import load_new_rows
+from tagmill.sources.datasets import ARCHIVE_FILES, BUS_MESSAGES, LEGACY_MESSAGES, TAG_CACHE
 from tagmill.sources.tables import Table
 from tagmill.sources.warehouse import Warehouse, output_schema, output_table
 from tagmill.streaming.ingest import ingest, ingest_once_per_message
@@ -59,10 +59,15 @@ def ingest_batch(
     out_dir: str | None = None,
     clock: datetime | None = RUN_CLOCK,
 ) -> DataFrame:
-    """Ingest a folder's deliveries as one load, without a stream; the three tables, stacked."""
+    """Ingest a folder's new deliveries without a stream; the three tables, stacked."""
     warehouse = Warehouse.open(spark, output_folder(spark, out_dir))
-    routed = route_messages(read_messages(spark, data_dir), read_dimension(spark, data_dir))
-    loading.load_warehouse(routed, warehouse, clock, load_name(data_dir))
+    dimension = read_dimension(spark, data_dir)
+
+    def store(messages: DataFrame, load: str) -> None:
+        routed = route_messages(spread(messages.select("payload")), dimension)
+        loading.load_warehouse(routed, warehouse, clock, load)
+
+    load_new_rows(BUS_MESSAGES, data_dir, warehouse.fact_main, store)
     return warehouse.read()
 
 
@@ -92,6 +97,21 @@ def ingest_lenient_payloads(
     return ingest_stream(spark, data_dir, out_dir, clock, decode=decode_lenient_payloads)
 
 
+def ingest_legacy_messages(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: datetime | None = RUN_CLOCK,
+) -> DataFrame:
+    """Ingest the stream of the gateways on older firmware; the three tables, stacked."""
+    folder = output_folder(spark, out_dir)
+    warehouse = Warehouse.open(spark, folder)
+    source, cache = LEGACY_MESSAGES.stream(spark, data_dir), TAG_CACHE.read(spark, data_dir)
+    progress, decode = f"{folder}/legacy_progress", decode_lenient_payloads
+    ingest(source, cache, warehouse, progress, clock=clock, decode=decode).awaitTermination()
+    return warehouse.read()
+
+
 def ingest_with_user_transform(
     spark: SparkSession,
     data_dir: str,
@@ -114,7 +134,12 @@ def ingest_archive_files(
     """Restore the archived text files and backfill their lines; the three tables, stacked."""
     folder = output_folder(spark, out_dir)
     warehouse = Warehouse.open(spark, folder)
-    archive = restore_archive(ARCHIVE_FILES.read(spark, data_dir), folder, load_name(data_dir))
+    archive = f"{folder}/archive"
+
+    def restore(files: DataFrame, load: str) -> None:
+        restore_archive(files, archive, load)
+
+    load_new_rows(ARCHIVE_FILES, data_dir, warehouse.fact_main, restore)
     cache = TAG_CACHE.read(spark, data_dir)
     ingest_archive(archive, cache, warehouse, f"{folder}/files", clock=clock)
     return warehouse.read()
@@ -129,8 +154,7 @@ def ingest_append_existing(
     """Take over the rows of earlier runs, append the stream, and report what each table holds."""
     folder = output_folder(spark, out_dir)
     warehouse = Warehouse.open(spark, folder)
-    exports = (FACT_HISTORY, ERROR_HISTORY, DEAD_LETTERS)
-    load_history(*(export.read(spark, data_dir) for export in exports), warehouse)
+    load_history(data_dir, warehouse)
     ingest_stream(spark, data_dir, folder, clock)
     return warehouse_inventory(warehouse)
 
@@ -142,8 +166,8 @@ def write_facts(
     clock: datetime | None = RUN_CLOCK,
 ) -> DataFrame:
     """Append to ``fact_main`` every reading whose tag is known and whose time is strict."""
-    rows = stamped_facts(spark, data_dir, clock)
-    return _append(loading.write_facts, rows, FACT_MAIN, data_dir, out_dir)
+    select = partial(fact_readings, dimension=read_dimension(spark, data_dir))
+    return _append(_table(spark, out_dir, FACT_MAIN), data_dir, select, loading.write_facts, clock)
 
 
 def write_lookup_errors(
@@ -153,8 +177,9 @@ def write_lookup_errors(
     clock: datetime | None = RUN_CLOCK,
 ) -> DataFrame:
     """Append to ``error_cache`` every reading with an unknown tag or an unsound time."""
-    rows = stamped_errors(spark, data_dir, clock)
-    return _append(loading.write_lookup_errors, rows, ERROR_CACHE, data_dir, out_dir)
+    select = partial(parked_readings, dimension=read_dimension(spark, data_dir))
+    table = _table(spark, out_dir, ERROR_CACHE)
+    return _append(table, data_dir, select, loading.write_lookup_errors, clock)
 
 
 def write_invalid_payloads(
@@ -164,18 +189,27 @@ def write_invalid_payloads(
     clock: datetime | None = RUN_CLOCK,
 ) -> DataFrame:
     """Append to ``invalid_schema`` every malformed delivery, whole, for later repair."""
-    rows = stamped_rejects(spark, data_dir, clock)
-    return _append(loading.write_invalid_payloads, rows, INVALID_SCHEMA, data_dir, out_dir)
+
+    def failing(messages: DataFrame) -> DataFrame:
+        return split_payloads(messages)[1]
+
+    table = _table(spark, out_dir, INVALID_SCHEMA)
+    return _append(table, data_dir, failing, loading.write_invalid_payloads, clock)
+
+
+def _table(spark: SparkSession, out_dir: str | None, name: str) -> Table:
+    return output_table(spark, output_folder(spark, out_dir), name, output_schema(spark, name))
 
 
 def _append(
-    write: Callable[[DataFrame, Table, str], None],
-    rows: DataFrame,
-    name: str,
+    table: Table,
     data_dir: str,
-    out_dir: str | None,
+    select: Callable[[DataFrame], DataFrame],
+    write: Callable[[DataFrame, Table, str], None],
+    clock: datetime | None,
 ) -> DataFrame:
-    spark = rows.sparkSession
-    table = output_table(spark, output_folder(spark, out_dir), name, output_schema(spark, name))
-    write(rows, table, load_name(data_dir))
+    def store(messages: DataFrame, load: str) -> None:
+        write(stamp_processing_time(select(spread(messages.select("payload"))), clock), table, load)
+
+    load_new_rows(BUS_MESSAGES, data_dir, table, store)
     return table.read()

@@ -2,18 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.functions.envelope import READINGS_TYPE
 from tagmill.maintenance import replay
 from tagmill.operators import encoding
-from tagmill.operators.payloads import flatten_readings
+from tagmill.operators.payloads import decode_payloads, explode_tags, flatten_readings
 from tagmill.operators.routing import ERROR_CACHE, FACT_MAIN
-from tagmill.plans.common import RUN_CLOCK, load_name, output_folder
+from tagmill.plans.common import RUN_CLOCK, output_folder
+from tagmill.sources.arrivals import load_new_rows
 from tagmill.sources.datasets import BUS_MESSAGES, FACT_HISTORY, OUTBOX_READINGS, TAG_CACHE
+from tagmill.sources.files import Location
+from tagmill.sources.sinks import Sink
 from tagmill.sources.tables import Table
-from tagmill.sources.topics import Topic, attribute, decode_messages, read_payloads
+from tagmill.sources.topics import MESSAGE_SCHEMA, Topic, attribute, decode_messages, read_payloads
 from tagmill.sources.warehouse import Warehouse, stack
 from tagmill.streaming import publish
 from tagmill.streaming.ingest import ingest
@@ -30,21 +32,41 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_sized_payloads(spark: SparkSession, data_dir: str, max_readings: int = 100) -> DataFrame:
     """The outbox as payloads that fit a bus's size limit: large batches are cut into parts."""
-    parts = encoding.split_batches(OUTBOX_READINGS.read(spark, data_dir), max_readings)
-    return encoding.encode_payloads(parts, ("batch_id", "part"))
+    return encoding.encode_parts(OUTBOX_READINGS.read(spark, data_dir), max_readings)
 
 
 def publish_payloads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send the outbox to a topic; every reading as it reads back from there."""
     topic = _publish_outbox(spark, data_dir, output_folder(spark, out_dir))
-    tags = F.explode(F.from_json("payload", f"map<string,{READINGS_TYPE}>"))
-    lists = decode_messages(topic.read()).select(
-        F.col("key").cast("bigint").alias("batch_id"),
-        F.get("attributes", 0)["key"].alias("attribute_key"),
-        F.get("attributes", 0)["value"].alias("attribute_value"),
-        tags.alias("tag_name", "readings"),
-    )
-    return flatten_readings(lists)
+    return _published_readings(topic.read(), F.col("key").cast("bigint").alias("batch_id"))
+
+
+def publish_to_sink(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_readings: int = 100
+) -> DataFrame:
+    """Send the outbox to JSON files as a table and to Parquet as a stream; the readings of both."""
+    folder = output_folder(spark, out_dir)
+    archive = Sink("json", {"path": f"{folder}/json", "compression": "gzip"})
+    feed = Sink("parquet", {"path": f"{folder}/parquet"})
+    key = F.concat_ws("/", "batch_id", "part")
+    # Messages are packed once, into a topic from which each sink takes them at its own pace.
+    packed = _publish_outbox(spark, data_dir, folder, max_readings=max_readings, key=key)
+    labels = F.col("key"), F.map_from_entries("attributes")
+
+    sent = Location(spark, f"{folder}/sent")
+    for load in sorted(packed.loads() - set(sent.glob("*"))):
+        publish.send_payloads(decode_messages(packed.read(loads={load})), *labels, archive)
+        sent.make_folder(load)
+    stream = read_payloads(spark, packed.path)
+    publish.send_payloads(stream, *labels, feed, checkpoint=f"{folder}/progress").awaitTermination()
+
+    def read_back(sink: Sink) -> DataFrame:
+        messages = spark.read.format(sink.format).schema(MESSAGE_SCHEMA).load(sink.options["path"])
+        batch_id, part_no = (F.split("key", "/")[index] for index in (0, 1))
+        ids = batch_id.cast("bigint").alias("batch_id"), part_no.cast("int").alias("part_no")
+        return _published_readings(messages, *ids)
+
+    return stack({sink.format: read_back(sink) for sink in (archive, feed)}, "sink_format")
 
 
 def publish_then_ingest(
@@ -67,8 +89,11 @@ def republish_facts(
 ) -> DataFrame:
     """Replay the stored facts to a topic, per tag and in time order; the messages read back."""
     topic = Topic(spark, f"{output_folder(spark, out_dir)}/topic")
-    facts = FACT_HISTORY.read(spark, data_dir)
-    replay.republish_facts(facts, topic, max_readings, load_name(data_dir))
+
+    def store(facts: DataFrame, load: str) -> None:
+        replay.republish_facts(facts, topic, max_readings, load)
+
+    load_new_rows(FACT_HISTORY, data_dir, topic, store, together=True)
     return decode_messages(topic.read()).select(
         F.col("key").alias("tag_name"),
         attribute("sequence_no").cast("bigint").alias("sequence_no"),
@@ -84,16 +109,35 @@ def route_by_attribute(
 ) -> DataFrame:
     """Fan the deliveries out into one folder per value of an attribute; the rows read back."""
     routes = publish.routes_table(spark, f"{output_folder(spark, out_dir)}/routes")
-    messages = BUS_MESSAGES.read(spark, data_dir)
-    publish.route_by_attribute(messages, name, routes, load=load_name(data_dir))
+
+    def store(messages: DataFrame, load: str) -> None:
+        publish.route_by_attribute(messages, name, routes, load=load)
+
+    load_new_rows(BUS_MESSAGES, data_dir, routes, store)
     return routes.read().select("route", "message_id", "publish_time", "payload")
 
 
-def _publish_outbox(spark: SparkSession, data_dir: str, folder: str) -> Topic:
+def _publish_outbox(spark: SparkSession, data_dir: str, folder: str, **packing) -> Topic:
     topic = Topic(spark, f"{folder}/topic")
     unsendable = Table(spark, f"{folder}/unsendable", OUTBOX_READINGS.schema)
     even, odd = (F.create_map(*map(F.lit, pair)) for pair in (_EVEN_ATTRIBUTE, _ODD_ATTRIBUTE))
     attributes = F.when(F.col("batch_id") % 2 == 0, even).otherwise(odd)
-    outbox = OUTBOX_READINGS.read(spark, data_dir)
-    publish.publish_payloads(outbox, topic, attributes, unsendable, load=load_name(data_dir))
+
+    def store(outbox: DataFrame, load: str) -> None:
+        publish.publish_payloads(outbox, topic, attributes, unsendable, load=load, **packing)
+
+    # A batch may lie in several files, and must not be cut by their grouping.
+    load_new_rows(OUTBOX_READINGS, data_dir, topic, store, together=True)
     return topic
+
+
+def _published_readings(messages: DataFrame, *ids: Column) -> DataFrame:
+    decoded = decode_payloads(decode_messages(messages))
+    unreadable = F.raise_error(F.concat(F.lit("cannot decode the published message "), "key"))
+    labelled = decoded.select(
+        *ids,
+        F.get("attributes", 0)["key"].alias("attribute_key"),
+        F.get("attributes", 0)["value"].alias("attribute_value"),
+        F.coalesce("envelope", unreadable).alias("envelope"),
+    )
+    return flatten_readings(explode_tags(labelled))

@@ -13,6 +13,20 @@ SELECT batch_id, if(batch_id % 2 = 0, 'key1', 'key2') AS attribute_key,
 FROM {_SENDABLE}
 """
 
+READINGS_IN_BOTH_SINKS = f"""
+WITH cut AS (
+    SELECT *, (row_number() OVER (PARTITION BY batch_id ORDER BY reading_id) - 1) // 100 AS part
+    FROM {_SENDABLE}
+)
+SELECT unnest(['json', 'parquet']) AS sink_format, batch_id, part::INTEGER AS part_no,
+       if(batch_id % 2 = 0, 'key1', 'key2') AS attribute_key,
+       if(batch_id % 2 = 0, 'v1', 'v2') AS attribute_value, tag_name,
+       (row_number() OVER (PARTITION BY batch_id, part, tag_name ORDER BY reading_id) - 1)::INTEGER
+           AS position,
+       q, v, ts
+FROM cut
+"""
+
 INGESTED_OUTBOX = f"""
 WITH judged AS (
     SELECT *, {BOTH_IDS} AS is_known, is_known AND form = 'strict' AS is_fact

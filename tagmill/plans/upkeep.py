@@ -1,5 +1,6 @@
 """Keeping the tag cache and the stored facts right. Inputs are copied, and never changed."""
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tagmill.functions.calendar import utc_date
 from tagmill.maintenance import facts, replay
 from tagmill.operators import history
+from tagmill.operators.added_fields import wide_facts
 from tagmill.operators.dimension import TAG_ATTRIBUTES
 from tagmill.operators.distribution import spread
 from tagmill.operators.payloads import READING_COLUMNS, explode_all_messages, explode_readings
@@ -16,27 +18,29 @@ from tagmill.operators.routing import ERROR_CACHE, FACT_MAIN, INVALID_SCHEMA, ro
 from tagmill.plans.common import (
     RETENTION_CUTOFF,
     RUN_CLOCK,
-    load_name,
     output_folder,
     read_dimension,
     read_messages,
     stamped_facts,
 )
+from tagmill.sources.arrivals import load_new_rows
 from tagmill.sources.datasets import (
+    BUS_MESSAGES,
     DEAD_LETTERS,
     ERROR_HISTORY,
     FACT_HISTORY,
     TAG_CACHE,
     TAG_CACHE_CHANGES,
 )
-from tagmill.sources.tables import Table
+from tagmill.sources.schema_documents import load_schema
+from tagmill.sources.sinks import publish_view
+from tagmill.sources.tables import Table, stored_schema
 from tagmill.sources.topics import Topic, attribute, decode_messages, read_payloads
-from tagmill.sources.warehouse import Warehouse, stack
+from tagmill.sources.warehouse import Warehouse, output_schema, output_table, stack
+from tagmill.sources.workspace import materialize
 from tagmill.streaming.current_state import StoredTagCache
 from tagmill.streaming.ingest import ingest
 
-_HISTORY_LOAD = "history"
-
 
 def upsert_tag_cache(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stream of puts and deletes to a stored cache; the entries that remain."""
@@ -77,8 +81,8 @@ def replay_lookup_errors(
     """Move parked readings whose tag is known by now into a fact table; both tables, stacked."""
     folder = output_folder(spark, out_dir)
     promoted = facts.fact_table(spark, f"{folder}/{FACT_MAIN}", FACT_HISTORY.schema)
-    parked = Table(spark, f"{folder}/{ERROR_CACHE}", ERROR_HISTORY.schema)
-    parked.append(ERROR_HISTORY.read(spark, data_dir), _HISTORY_LOAD)
+    parked = replay.parking_table(spark, f"{folder}/{ERROR_CACHE}", ERROR_HISTORY.schema)
+    load_new_rows(ERROR_HISTORY, data_dir, parked)
     replay.replay_lookup_errors(parked, promoted, read_dimension(spark, data_dir), clock)
     return stack({FACT_MAIN: promoted.read(), ERROR_CACHE: parked.read()}, "destination")
 
@@ -119,7 +123,8 @@ def merge_new_facts(
     """Add the traffic's readings that aren't stored yet; the table, with the new rows marked."""
     table = _stored_facts(spark, data_dir, output_folder(spark, out_dir))
     facts.merge_new_facts(project_facts(stamped_facts(spark, data_dir, clock), table.schema), table)
-    old, new = table.read(loads={_HISTORY_LOAD}), table.read(loads=table.loads() - {_HISTORY_LOAD})
+    copied = {load for load in table.loads() if load.startswith(FACT_HISTORY.name)}
+    old, new = table.read(loads=copied), table.read(loads=table.loads() - copied)
     return old.withColumn("inserted", F.lit(False)).union(new.withColumn("inserted", F.lit(True)))
 
 
@@ -127,8 +132,11 @@ def restate_facts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Correct the ids and alarm flags of the stored facts from the cache; the updated table."""
     path = f"{output_folder(spark, out_dir)}/{FACT_MAIN}"
     table = facts.fact_table(spark, path, f"{FACT_HISTORY.schema}, status string")
-    unchecked = FACT_HISTORY.read(spark, data_dir).withColumn("status", F.lit(None).cast("string"))
-    table.append(unchecked, _HISTORY_LOAD)
+
+    def store_unchecked(rows: DataFrame, load: str) -> None:
+        table.append(rows.withColumn("status", F.lit(None).cast("string")), load)
+
+    load_new_rows(FACT_HISTORY, data_dir, table, store_unchecked)
     facts.restate_facts(table, read_dimension(spark, data_dir))
     return table.read()
 
@@ -160,15 +168,78 @@ def retire_old_facts(
     return stack(tiers, "tier").select(*keys, "tier", *measures)
 
 
+def vacuum_facts(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = RETENTION_CUTOFF,
+    view: str | None = None,
+) -> DataFrame:
+    """Restate and retire a copy of the facts, and free its dead files; what outside readers see.
+
+    The stage ``published`` is read through a catalog ``view`` before the clean-up, and ``vacuumed``
+    from all the files that are left after it.
+    """
+    folder = output_folder(spark, None)
+    table = _stored_facts(spark, data_dir, folder)
+    facts.restate_facts(table, read_dimension(spark, data_dir))
+    facts.retire_old_facts(table, facts.summary_table(spark, f"{folder}/fact_daily"), cutoff)
+
+    def seen(rows: DataFrame) -> DataFrame:
+        day = utc_date("payload_timestamp").alias("reading_day")
+        return rows.groupBy(*TAG_ATTRIBUTES, day).agg(
+            F.count("*").alias("row_count"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+        )
+
+    view = view or f"{FACT_MAIN}_{uuid.uuid4().hex}"
+    publish_view(table, view)
+    published = materialize(seen(spark.table(view)))
+    table.vacuum()
+    files = spark.read.schema(table.schema).parquet(table.path, recursiveFileLookup=True)
+    return stack({"published": published, "vacuumed": seen(files)}, "stage")
+
+
+def evolve_fact_schema(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    clock: datetime | None = RUN_CLOCK,
+    schemas: str | None = None,
+    document: str = "fact_main_with_origin",
+) -> DataFrame:
+    """Widen the stored facts to a new schema document, and append the traffic; the whole table."""
+    folder, wider = output_folder(spark, out_dir), load_schema(spark, document, schemas)
+    declared = output_schema(spark, FACT_MAIN, schemas)
+    current = stored_schema(spark, f"{folder}/{FACT_MAIN}") or declared
+    table = output_table(spark, folder, FACT_MAIN, current)
+    dimension = read_dimension(spark, data_dir)
+
+    def store_history(rows: DataFrame, load: str) -> None:
+        table.append(project_facts(rows, declared).to(table.schema), load)
+
+    def store_traffic(messages: DataFrame, load: str) -> None:
+        deliveries = spread(messages.select("payload"))
+        table.append(wide_facts(deliveries, dimension, table.schema, clock), load)
+
+    load_new_rows(FACT_HISTORY, data_dir, table, store_history)
+    table.add_columns(wider)
+    load_new_rows(BUS_MESSAGES, data_dir, table, store_traffic)
+    return table.read()
+
+
 def _resend_dead_letters(spark: SparkSession, data_dir: str, folder: str) -> tuple[Topic, Table]:
     topic = Topic(spark, f"{folder}/topic")
     lost = Table(spark, f"{folder}/{INVALID_SCHEMA}", DEAD_LETTERS.schema)
-    letters = spread(DEAD_LETTERS.read(spark, data_dir))
-    replay.replay_dead_letters(letters, topic, lost, load_name(data_dir))
+
+    def store(letters: DataFrame, load: str) -> None:
+        replay.replay_dead_letters(spread(letters), topic, lost, load)
+
+    load_new_rows(DEAD_LETTERS, data_dir, topic, store)
     return topic, lost
 
 
 def _stored_facts(spark: SparkSession, data_dir: str, folder: str) -> Table:
     table = facts.fact_table(spark, f"{folder}/{FACT_MAIN}", FACT_HISTORY.schema)
-    table.append(FACT_HISTORY.read(spark, data_dir), _HISTORY_LOAD)
+    load_new_rows(FACT_HISTORY, data_dir, table)
     return table

@@ -5,6 +5,9 @@ from tagmill.plans.common_sql import (
     CLOCK,
     NEW_FACTS,
     decoded,
+    finite_number,
+    last_field,
+    numeric,
     readings,
     utc_date,
     verified,
@@ -131,3 +134,24 @@ SELECT tag_id, {utc_date("payload_timestamp")} AS reading_day,
        max(value) AS max_value, sum(value) AS sum_value
 FROM fact_history GROUP BY ALL
 """
+
+LIVE_TAG_DAYS_BY_STAGE = f"""
+SELECT unnest(['published', 'vacuumed']) AS stage, * FROM (
+    SELECT tag_id, asset_id, alarm, {utc_date("payload_timestamp")} AS reading_day,
+           count(*) AS row_count, min(value) AS min_value, max(value) AS max_value
+    FROM ({RESTATED_FACTS})
+    WHERE payload_timestamp >= TIMESTAMPTZ '2024-01-28 00:00:00+00' GROUP BY ALL)
+"""
+
+FACTS_WITH_ORIGIN = f"""
+WITH new AS (
+    SELECT *, {last_field("reading", "seq")} AS s, {finite_number("s")} AS number,
+           {last_field("reading", "src")} AS source
+    FROM {NEW_FACTS}
+)
+SELECT tag_id::DECIMAL(38, 9) AS tag_id, asset_id::DECIMAL(38, 9) AS asset_id, alarm, tag_name,
+       amount AS value, quality::DECIMAL(38, 9) AS quality, instant AS payload_timestamp,
+       {CLOCK} AS created_timestamp, {numeric("number")} AS seq,
+       if(source LIKE 's%', source[2:], NULL) AS src
+FROM new UNION ALL BY NAME FROM fact_history
+"""

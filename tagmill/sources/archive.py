@@ -25,12 +25,10 @@ def restore_archive(files: DataFrame, parent: str, name: str) -> str:
     return f"{location.path}/{name}"
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``payload`` and ``file`` of every non-empty line below the folder.
+def read_archive(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The ``payload`` of every non-empty line of the files.
 
     Lines end at LF, CRLF or CR, and a file's byte order mark is dropped. Large files are split
     over tasks and small ones share a task.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(folder)
-    lines = lines.select("value", F.col("_metadata.file_path").alias("file"))
-    return decode_messages(lines.filter(F.col("value") != ""))
+    return decode_messages(spark.read.text(files).filter(F.col("value") != ""))

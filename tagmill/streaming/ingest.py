@@ -1,6 +1,6 @@
 """The continuous ingest job: from a stream of payloads to the three warehouse tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagmill.operators.dimension import ALARM_FIELD, load_tag_dimension
 from tagmill.operators.distribution import cached, spread
-from tagmill.operators.loading import load_warehouse, warehouse_writes
+from tagmill.operators.loading import load_warehouse, rows_by_table, warehouse_writes
 from tagmill.operators.payloads import Decoder, decode_payloads
 from tagmill.operators.routing import route_messages
+from tagmill.sources.files import Location
+from tagmill.sources.sinks import open_targets
 from tagmill.sources.tables import Write, commit
-from tagmill.sources.warehouse import Warehouse
+from tagmill.sources.warehouse import TABLE_NAMES, Warehouse, output_schema
 from tagmill.streaming.ledger import MessageLedger
 from tagmill.streaming.runner import start_stream
 
@@ -70,3 +72,41 @@ def ingest_once_per_message(
 
     deliveries = source.select("message_id", "publish_time", "payload")
     return start_stream(deliveries, checkpoint, store, interval)
+
+
+def ingest_into(
+    source: DataFrame,
+    cache: DataFrame,
+    targets: Mapping[str, str],
+    checkpoint: str,
+    *,
+    schemas: str | None = None,
+    clock: datetime | None = None,
+    interval: str | None = None,
+    decode: Decoder = decode_payloads,
+    alarm_field: str = ALARM_FIELD,
+) -> StreamingQuery:
+    """Like ``ingest``, but appending in place to tables that other programs own and read.
+
+    ``targets`` has a catalog name or a folder for each of the three tables. Missing ones are
+    created, and one with other columns is refused before anything is written.
+
+    Every append is noted under the checkpoint, and is skipped when its batch runs again. Plain
+    tables can't take that note together with their rows, so a stop in the moment between the two
+    repeats one append. Nothing is ever lost.
+    """
+    spark = source.sparkSession
+    declared = {name: output_schema(spark, name, schemas) for name in TABLE_NAMES}
+    dimension = load_tag_dimension(cache, alarm_field, frozen=True)
+    tables = open_targets(spark, targets, declared)
+    notes = Location(spark, f"{checkpoint}/appended")
+
+    def store(messages: DataFrame, load: str) -> None:
+        due = {name: own for name, own in declared.items() if not notes.exists(f"{load}/{name}")}
+        routed = route_messages(spread(messages), dimension, decode)
+        for name, rows in rows_by_table(routed, due, clock):
+            tables[name].append(rows)
+            notes.make_folder(f"{load}/{name}")
+            tables[name].refresh(spark)
+
+    return start_stream(source.select("payload"), checkpoint, store, interval)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagmill.operators.encoding import encode_payloads, is_sendable, split_batches
+from tagmill.operators.encoding import encode_parts, encode_payloads, is_sendable
 from tagmill.sources.datasets import BUS_MESSAGES
+from tagmill.sources.sinks import Sink
 from tagmill.sources.tables import Partitioning, Table, Write, commit
 from tagmill.sources.topics import Topic, as_messages, attribute
 from tagmill.streaming.runner import start_stream
@@ -22,6 +23,7 @@ def publish_payloads(
     unsendable: Table,
     *,
     max_readings: int | None = None,
+    key: Column | None = None,
     load: str | None = None,
     checkpoint: str | None = None,
     interval: str | None = None,
@@ -30,7 +32,8 @@ def publish_payloads(
 
     ``attributes`` is a map column, which may depend on ``batch_id``. Readings that JSON can't
     carry are set aside in ``unsendable``. With ``max_readings``, larger batches go out in several
-    messages, as do the batches of a stream that arrive in several micro-batches.
+    messages, as do the batches of a stream that arrive in several micro-batches. Another ``key``
+    may then use their number, ``part``.
 
     A table is sent at once, and only once per ``load``. A stream needs a ``checkpoint``, and its
     query is returned.
@@ -38,11 +41,9 @@ def publish_payloads(
 
     def send(rows: DataFrame, load: str | None) -> None:
         def writes() -> Iterator[Write]:
-            if max_readings is None:
-                payloads = encode_payloads(rows)
-            else:
-                payloads = encode_payloads(split_batches(rows, max_readings), ("batch_id", "part"))
-            yield Write(topic, as_messages(payloads, F.col("batch_id"), attributes))
+            payloads = encode_parts(rows, max_readings) if max_readings else encode_payloads(rows)
+            message_key = F.col("batch_id") if key is None else key
+            yield Write(topic, as_messages(payloads, message_key, attributes))
             yield Write(unsendable, rows.filter(~is_sendable()))
 
         commit([topic, unsendable], load, writes)
@@ -50,6 +51,19 @@ def publish_payloads(
     return _deliver(readings, send, load, checkpoint, interval)
 
 
+def send_payloads(
+    payloads: DataFrame,
+    key: Column,
+    attributes: Column,
+    sink: Sink,
+    *,
+    checkpoint: str | None = None,
+    interval: str | None = None,
+) -> StreamingQuery | None:
+    """Add a table or stream of rows with a ``payload`` to any sink, as bytes with headers."""
+    return sink.send(as_messages(payloads, key, attributes), checkpoint, interval)
+
+
 def routes_table(spark: SparkSession, path: str) -> Table:
     """A table of bus messages with one folder per ``route``."""
 
@@ -59,7 +73,7 @@ def routes_table(spark: SparkSession, path: str) -> Table:
         return F.concat_ws("-", legible, F.hex(F.xxhash64("route")))
 
     schema = f"route string, {BUS_MESSAGES.schema}"
-    return Table(spark, path, schema, Partitioning("subscription", folder, gather=False))
+    return Table(spark, path, schema, Partitioning("subscription", folder))
 
 
 def route_by_attribute(

@@ -37,9 +37,20 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Two days of ordinary plant traffic, and the history before it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def degraded_dir(data_dir) -> str:
+    """The copy of the sample that has nulls, repeated rows and repeated keys strewn in."""
+    folder = os.path.join(os.path.dirname(data_dir), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def odd_dir(spark, tmp_path_factory) -> str:
     """The same datasets, filled with the hard cases of ``odd_rows``."""

@@ -4,6 +4,7 @@ import json
 import shutil
 from datetime import UTC, datetime
 from importlib import resources
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +15,10 @@ from tagmill.plans import ingestion, ingestion_sql
 from tagmill.plans.common import RUN_CLOCK
 from tagmill.sources.datasets import ARCHIVE_FILES, BUS_MESSAGES, TAG_CACHE
 from tagmill.sources.schema_documents import SchemaError
+from tagmill.sources.sinks import ParquetFolder
 from tagmill.sources.topics import read_payloads
-from tagmill.sources.warehouse import Warehouse
-from tagmill.streaming.ingest import ingest
+from tagmill.sources.warehouse import TABLE_NAMES, Warehouse, output_schema
+from tagmill.streaming.ingest import ingest, ingest_into
 from tests import odd_rows
 from tests.builders import CRASH, UnreachableTable, at, read_rows, write_dataset
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -76,6 +78,42 @@ def test_a_second_stream_appends_to_the_same_tables(spark, cache, warehouse, tmp
     assert warehouse.read().count() == 2
 
 
+def test_a_restart_reloads_the_cache_for_new_messages_only(spark, tmp_path):
+    for tag in ("B", "A"):
+        write_dataset(tmp_path, TAG_CACHE, [(tag, "{tid:1,aid:1}")])
+        deliver(tmp_path, [FACT])
+        stored = ingestion.ingest_stream(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_same_rows(stored.select("destination"), [("error_cache",), ("fact_main",)])
+
+
+def test_tables_of_other_programs_are_appended_to_once(spark, cache, tmp_path, monkeypatch):
+    targets = {"fact_main": "their_facts", "error_cache": f"{tmp_path}/e", "invalid_schema": "dead"}
+    earlier = spark.range(1).selectExpr("'OLD' tag_name").to(output_schema(spark, "fact_main"))
+    earlier.write.saveAsTable("their_facts")
+
+    def run() -> list[int]:
+        source = BUS_MESSAGES.stream(spark, str(tmp_path))
+        ingest_into(source, cache, targets, f"{tmp_path}/progress").awaitTermination()
+        parked = spark.read.parquet(targets["error_cache"])
+        return [rows.count() for rows in (spark.table("their_facts"), parked, spark.table("dead"))]
+
+    deliver(tmp_path, [FACT])
+    assert run() == [2, 0, 0]
+    deliver(tmp_path, [FACT, '{"NEW":[{}]}', "{"])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match=CRASH):
+        patch.setattr(ParquetFolder, "append", mock.Mock(side_effect=ConnectionError(CRASH)))
+        run()
+    assert run() == run() == [3, 1, 1]
+
+
+def test_a_target_with_other_columns_is_refused_before_any_is_made(spark, cache, odd_dir, tmp_path):
+    targets = {name: f"{tmp_path}/{name}" for name in TABLE_NAMES}
+    spark.range(1).write.parquet(targets["invalid_schema"])
+    with pytest.raises(SchemaError, match="invalid_schema"):
+        ingest_into(BUS_MESSAGES.stream(spark, odd_dir), cache, targets, f"{tmp_path}/progress")
+    assert [folder.name for folder in tmp_path.iterdir()] == ["invalid_schema"]
+
+
 def test_a_running_job_takes_new_files_and_stamps_the_wall_time(spark, cache, warehouse, tmp_path):
     started, inbox = datetime.now(UTC), tmp_path / "inbox"
     inbox.mkdir()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tagmill.functions.lenient import strict_time
 from tagmill.operators.payloads import decode_lenient_payloads
 from tagmill.plans import ingestion, ingestion_sql
-from tests.builders import texts
+from tagmill.sources.datasets import LEGACY_MESSAGES
+from tests.builders import read_rows, texts
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.payload_cases import INVALID, VALID
 
@@ -71,3 +72,12 @@ def test_lenient_ingestion_gains_facts_and_loses_none(spark, data_dir):
     gained, lost = ({row[0] for row in rows} for rows in (lenient - usual, usual - lenient))
     assert "fact_main" in gained - lost
     assert "invalid_schema" in lost - gained
+
+
+def test_nearly_all_messages_of_older_gateways_are_taken(spark, data_dir):
+    stored = Counter(rows_of(ingestion.ingest_legacy_messages(spark, data_dir)))
+    by_usual_rules = run_sql(f"FROM {ingestion_sql.warehouse_rows('legacy_messages')}", data_dir)
+    assert "fact_main" not in {row[0] for row in Counter(rows_of(by_usual_rules)) - stored}
+    sizes = Counter(row[0] for row in stored.elements())
+    deliveries = len(read_rows(data_dir, LEGACY_MESSAGES))
+    assert sizes["invalid_schema"] < 0.15 * deliveries and sizes["fact_main"] > 0.6 * deliveries

@@ -1,5 +1,6 @@
 """Upkeep jobs can be run again, also after a crash, without losing or doubling rows."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from tagmill.maintenance import facts, replay
 from tagmill.plans import upkeep, upkeep_sql
 from tagmill.plans.common import RETENTION_CUTOFF, RUN_CLOCK, read_dimension
-from tagmill.sources.datasets import ERROR_HISTORY, FACT_HISTORY
-from tagmill.sources.tables import Table
-from tests.builders import UnreachableTable, at, read_rows
+from tagmill.sources.arrivals import load_new_rows
+from tagmill.sources.datasets import BUS_MESSAGES, ERROR_HISTORY, FACT_HISTORY, TAG_CACHE
+from tests.builders import UnreachableTable, at, read_rows, write_dataset
 from tests.compare import assert_matches_sql, assert_same_rows
 
 STATEMENTS = {
@@ -21,13 +22,14 @@ STATEMENTS = {
     upkeep.replay_lookup_errors: upkeep_sql.TABLES_AFTER_REPLAY,
     upkeep.replay_dead_letters: upkeep_sql.RECOVERED_READINGS,
     upkeep.tag_dimension_history: upkeep_sql.TAG_PERIODS,
+    upkeep.evolve_fact_schema: upkeep_sql.FACTS_WITH_ORIGIN,
 }
 
 
 @pytest.fixture
 def stored(spark, odd_dir, tmp_path):
     table = facts.fact_table(spark, f"{tmp_path}/fact_main", FACT_HISTORY.schema)
-    table.append(FACT_HISTORY.read(spark, odd_dir), "history")
+    load_new_rows(FACT_HISTORY, odd_dir, table)
     return table
 
 
@@ -38,8 +40,8 @@ def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, job):
 
 
 def test_a_crashed_replay_promotes_nothing_twice(spark, odd_dir, tmp_path):
-    parked = Table(spark, f"{tmp_path}/error_cache", ERROR_HISTORY.schema)
-    parked.append(ERROR_HISTORY.read(spark, odd_dir), "history")
+    parked = replay.parking_table(spark, f"{tmp_path}/error_cache", ERROR_HISTORY.schema)
+    load_new_rows(ERROR_HISTORY, odd_dir, parked)
     promoted = facts.fact_table(spark, f"{tmp_path}/fact_main", FACT_HISTORY.schema)
     dimension = read_dimension(spark, odd_dir)
     with pytest.raises(ConnectionError):
@@ -89,3 +91,31 @@ def test_a_table_is_compacted_in_place_into_one_file_per_small_day(odd_dir, stor
     assert_matches_sql(stored.read(), expected, odd_dir)
     folders = sorted(Path(file).parent.name for file in stored.read().inputFiles())
     assert folders == sorted(f"reading_day={day}" for day in stored.partitions())
+
+
+def test_a_replay_rewrites_only_the_buckets_with_promotions(spark, tmp_path):
+    rows = [(f"T{n}", "Not Found in cache", None, None, at(26), at(27)) for n in range(100)]
+    write_dataset(tmp_path, ERROR_HISTORY, rows)
+    write_dataset(tmp_path, TAG_CACHE, [("T7", "{tid:1,aid:1}")])
+    for _ in range(2):
+        upkeep.replay_lookup_errors(spark, str(tmp_path), f"{tmp_path}/out")
+    parked = replay.parking_table(spark, f"{tmp_path}/out/error_cache", ERROR_HISTORY.schema)
+    assert (len(parked.superseded_folders()), parked.read().count()) == (1, 99)
+
+
+def test_added_columns_take_only_a_readings_own_fields_of_their_type(spark, tmp_path):
+    cases = {
+        r""" "seq":"2.5","src":"a\"é" """: (Decimal("2.5"), 'a"é'),
+        r""" seq:1,"seq":2e0,'src':'' """: (Decimal(2), ""),
+        """ "seq":"NaN","src":7 """: (None, None),
+        """ "seq":[1],"src":{"src":"x"},"SEQ":1,"inner":{"seq":1} """: (None, None),
+        """ "seq":1e40,"src":null """: (None, None),
+        """ "q":1 """: (None, None),
+    }
+    readings = [f'{{"ts":"2024-01-30",{fields}}}' for fields in cases]
+    payloads = [f'{{"B":[{{"seq":9}}],"A":[{",".join(readings)}]}}', f'{{"A":[{readings[-1]}]}}']
+    write_dataset(tmp_path, BUS_MESSAGES, [(1, at(30), None, text, None) for text in payloads])
+    write_dataset(tmp_path, TAG_CACHE, [("A", "{tid:1,aid:1}")])
+    write_dataset(tmp_path, FACT_HISTORY, [])
+    stored = upkeep.evolve_fact_schema(spark, str(tmp_path))
+    assert_same_rows(stored.select("seq", "src"), [*cases.values(), (None, None)])

@@ -94,7 +94,7 @@ def test_no_size_of_name_number_or_nesting_decides_validity(spark):
         f'{{"A":[{{"{name}\\z":1}}]}}': None,
         f'{{"A":[{{"deep":{deep.replace("1", "1,")}}}]}}': None,
     }
-    cases = [(text.replace(":", gap), tags) for text, tags in envelopes.items() for gap in (":", ": ")]
+    cases = [(text.replace(":", gap), envelopes[text]) for text in envelopes for gap in (":", ": ")]
     payload = F.col("payload")
     judged = texts(spark, "payload", dict(cases)).select(
         is_well_formed(payload), payload_defect(payload).isNull(), decode_envelope(payload)
@@ -108,10 +108,12 @@ def test_no_size_of_name_number_or_nesting_decides_validity(spark):
 
 
 def test_the_written_digits_decide_whether_a_quality_is_whole(spark):
-    whole = {"7.00000000000000000000": 7, "70e-1": 7, "0.07e2": 7, "0e-400": 0, "-2147483648": -(2**31)}
+    whole = {"7.00000000000000000000": 7, "70e-1": 7, "0.07e2": 7, "0e-400": 0}
+    whole["-2147483648"] = -(2**31)
     broken = ["7.0000000000000000001", "6.99999999999999999999", "1e-400", "71e-1", "2147483648"]
     qualities = whole | dict.fromkeys(broken)
-    payloads = {f"{{A:[{{q:{mark}{q}{mark}}}]}}": qualities[q] for q in qualities for mark in ("", '"')}
+    qualities |= {f'"{written}"': number for written, number in qualities.items()}
+    payloads = {f"{{A:[{{q:{written}}}]}}": number for written, number in qualities.items()}
     quality = decode_envelope(F.col("payload"))[0]["readings"][0]["q"]
     assert dict(rows_of(texts(spark, "payload", payloads).select("payload", quality))) == payloads
 

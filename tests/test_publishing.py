@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tagmill.operators.payloads import explode_readings, split_payloads
 from tagmill.plans import publishing
-from tagmill.sources.datasets import BUS_MESSAGES, FACT_HISTORY, OUTBOX_READINGS
+from tagmill.sources.datasets import BUS_MESSAGES, FACT_HISTORY, OUTBOX_READINGS, TAG_CACHE
 from tagmill.sources.tables import Table
 from tagmill.sources.topics import MESSAGE_SCHEMA, Topic, read_payloads
 from tagmill.streaming import publish
-from tests.builders import frame, grouped, read_rows
+from tests.builders import frame, grouped, read_rows, write_dataset
 from tests.compare import rows_of
 
 
@@ -75,6 +75,16 @@ def test_republished_facts_are_whole_and_in_time_order(spark, any_dir):
         assert (count, first_time, last_time) == (len(expected), expected[0][0], expected[-1][0])
 
 
+def test_a_very_long_name_costs_no_reading_of_its_batch(spark, tmp_path):
+    long = "x" * 60_000
+    outbox = [(1, 1, long, -1, None, None), (2, 1, "A", 1, 0.5, "t"), (3, 2, "A", 1, 0.5, "t")]
+    write_dataset(tmp_path, OUTBOX_READINGS, outbox)
+    write_dataset(tmp_path, TAG_CACHE, [])
+    for job in (publishing.publish_payloads, publishing.publish_then_ingest):
+        names = rows_of(job(spark, str(tmp_path)).select("tag_name"))
+        assert sorted(names) == [("A",), ("A",), (long,)]
+
+
 def test_a_stream_of_readings_is_sent_or_set_aside_once(spark, odd_dir, tmp_path):
     topic = Topic(spark, f"{tmp_path}/topic")
     unsendable = Table(spark, f"{tmp_path}/unsendable", OUTBOX_READINGS.schema)

@@ -1,5 +1,6 @@
 """The properties of plans and partitions that large inputs depend on."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -7,13 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmill.cli import JOBS
+from tagmill.operators.dimension import load_tag_dimension
 from tagmill.operators.distribution import lookup
+from tagmill.operators.encoding import PayloadTooLargeError, encode_payloads
+from tagmill.operators.routing import looked_up_readings, route_messages
 from tagmill.operators.slicing import Slicing
-from tagmill.plans import ingestion, publishing, signals, steps
+from tagmill.plans import ingestion, publishing, reports, signals, steps
 from tagmill.session import session_settings
-from tagmill.sources.datasets import ARCHIVE_FILES, FACT_HISTORY
+from tagmill.sources.datasets import ARCHIVE_FILES, FACT_HISTORY, LEGACY_MESSAGES
 from tests import odd_rows
-from tests.builders import at, write_dataset
+from tests.builders import at, texts, write_dataset
 from tests.compare import rows_of
 
 
@@ -50,7 +54,42 @@ def test_a_cache_beyond_the_limit_is_not_broadcast(spark, data_dir, plan_of):
     assert "Broadcast" not in plan_of(steps.route_readings(spark, data_dir))
 
 
-def test_encoding_shuffles_once(spark, data_dir, plan_of):
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_shuffled_lookup_splits_a_hot_tag_and_leaves_invalid_messages_out(spark, plan_of):
+    payload = F.format_string('{"T%d":[{"v":%d}]}', "key", "id")
+    messages = skewed(spark, 60_000).select(payload.alias("payload"))
+    messages = messages.union(texts(spark, "payload", ["cut off"] * 9))
+    cache = spark.range(1000).selectExpr("concat('T', id) tag_name", "'{tid:1,aid:1}' record")
+    wide = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, wide):
+        dimension = load_tag_dimension(cache)
+        routed = route_messages(messages, dimension)
+        for rows, count in ((routed, 60_009), (looked_up_readings(messages, dimension), 60_000)):
+            sizes = rows.groupBy(F.spark_partition_id()).count().select("count")
+            assert sum(size for (size,) in rows_of(sizes)) == count
+            assert max(rows_of(sizes)) < (count / 8,)
+        assert "Join" not in plan_of(routed.filter("payload IS NOT NULL"))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_hot_batch_is_encoded_in_slices_and_refused_if_it_cannot_fit(spark):
+    outbox = skewed(spark, 900).selectExpr(
+        "id reading_id", "key batch_id", "'A' tag_name", "1 q", "0.5d v", "'t' ts"
+    )
+    encoded = encode_payloads(outbox)
+    slices = rows_of(spark.read.parquet(*encoded.inputFiles()).select("reading_count"))
+    assert sum(count for (count,) in slices) == 300 and max(slices) <= (32,)
+    with pytest.raises(PayloadTooLargeError, match="batch 0"):
+        encode_payloads(outbox, max_bytes=1000)
+
+
+def test_clocks_are_corrected_and_fields_counted_without_moving_payloads(spark, data_dir, plan_of):
+    assert "payload:string" not in plan_of(reports.correct_clock_shifts(spark, data_dir))
+    drift = plan_of(reports.payload_field_drift(spark, data_dir))
+    assert not re.search(r"hashpartitioning\(.*payload", drift)
+
+
+def test_encoding_shuffles_once_where_no_batch_is_hot(spark, data_dir, plan_of):
     assert plan_of(publishing.encode_payloads(spark, data_dir)).count("Exchange") == 1
 
 
@@ -104,6 +143,6 @@ def test_a_small_batch_makes_few_files_however_wide_its_shuffles(spark, data_dir
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_job_takes_empty_datasets(spark, tmp_path, name):
-    for dataset in [*odd_rows.DATASETS, ARCHIVE_FILES]:
+    for dataset in [*odd_rows.DATASETS, ARCHIVE_FILES, LEGACY_MESSAGES]:
         write_dataset(tmp_path, dataset, [])
     assert rows_of(JOBS[name](spark, str(tmp_path))) == []
