@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagmill.llm.chunks import Chunks, index_words, reply
+from tagmill.llm.chunks import Chunks, index_words, position_table, reply, slots_of
 from tagmill.llm.corpus import text_bytes
 from tagmill.llm.parcels import PARCELS, bucket_bytes, unpack
 from tagmill.llm.texts import contiguous, distinct, offsets_of
@@ -54,7 +54,7 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
         vocabulary, slots, lengths = index_words(map(splitter.findall, texts))
         return {
             "documents": pa.table({"doc_id": batch["doc_id"], "length": lengths}),
-            "positions": pa.table({"slot": slots}),
+            "positions": position_table(slots),
             "words": pa.table({"key": vocabulary}),
         }
 
@@ -124,7 +124,7 @@ def _check_ranks(spark: SparkSession, ranks: Ranks) -> None:
 def _ids_by_position(
     documents: pa.Table, positions: pa.Table, word_ids: pa.Array
 ) -> pa.RecordBatch:
-    words = word_ids.cast(_IDS).take(contiguous(positions["slot"]))
+    words = word_ids.cast(_IDS).take(slots_of(positions))
     offsets = words.offsets.take(offsets_of(documents["length"].to_numpy()))
     ids = pa.ListArray.from_arrays(offsets, words.values)
     return pa.record_batch([contiguous(documents["doc_id"]), ids], ["doc_id", "ids"])

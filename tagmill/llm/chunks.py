@@ -21,6 +21,7 @@ from tagmill.sources.workspace import materialize
 
 # What a key weighs in its bucket, with its place and its answer.
 _KEY_BYTES = 40
+_SMALL_SLOTS = 128
 # Chunks are large and compressed already, so Parquet is to keep few of them in memory at a time.
 _LARGE_ROWS = {
     "compression": "none",
@@ -45,6 +46,24 @@ def index_words(documents: Iterable[Sequence]) -> tuple[pa.Array, np.ndarray, np
     return vocabulary.take(order), slots[numbers], np.array([len(words) for words in lists])
 
 
+def position_table(slots: np.ndarray) -> pa.Table:
+    """Slots as strings of bytes that compress to near their entropy. A small slot is one byte."""
+    is_small = slots < _SMALL_SLOTS
+    heads = np.where(is_small, slots, np.minimum(_SMALL_SLOTS + (slots >> 8), 255)).astype(np.uint8)
+    highs = (slots[heads == 255] >> 8).astype("<i4").view(np.uint8).reshape(-1, 4).T
+    parts = heads, slots[~is_small].astype(np.uint8), highs
+    return pa.table({"part": [part.tobytes() for part in parts]})
+
+
+def slots_of(positions: pa.Table) -> np.ndarray:
+    """The inverse of ``position_table``."""
+    heads, lows, highs = (np.frombuffer(part.as_py(), np.uint8) for part in positions["part"])
+    slots, is_large = heads.astype(np.int32), heads >= _SMALL_SLOTS
+    slots[heads == 255] = _SMALL_SLOTS + highs.reshape(4, -1).T.ravel().view("<i4")
+    slots[is_large] = (slots[is_large] - _SMALL_SLOTS) << 8 | lows
+    return slots
+
+
 def hash_keys(keys: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Words or numbers as the 64 bits that choose their bucket."""
     return hash_strings(keys) if pa.types.is_binary(keys.type) else keys.to_numpy()
@@ -74,7 +93,7 @@ class Chunks:
                 row = {"task": TaskContext.get().partitionId(), "index": index}
                 built = build(batch)
                 for name in tables:
-                    row |= {name: pack(built[name]), f"n_{name}": len(built[name])}
+                    row |= {name: pack(built[name], ["key"]), f"n_{name}": len(built[name])}
                 yield pa.RecordBatch.from_pylist([row])
 
         columns = ", ".join(f"{name} binary, n_{name} bigint" for name in tables)
@@ -93,7 +112,7 @@ class Chunks:
     def buckets_for(self, table: str) -> Buckets:
         """The buckets in which ``questions`` gathers the rows of a table."""
         size = self._sizes[table] * _KEY_BYTES
-        return Buckets.holding(self._rows.sparkSession, size, rising=["chunk", "slot"])
+        return Buckets.holding(self._rows.sparkSession, size, rising=["key", "chunk", "slot"])
 
     def questions(self, table: str) -> GroupedData:
         """Parcels of a table's rows with their ``chunk`` and ``slot``, in buckets by ``key``."""

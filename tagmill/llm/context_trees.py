@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tagmill.llm.chunks import Chunks, hash_keys, index_words, reply
+from tagmill.llm.chunks import Chunks, hash_keys, index_words, position_table, reply, slots_of
 from tagmill.llm.corpus import text_bytes
 from tagmill.llm.parcels import PARCELS, Buckets, bucket_bytes, unpack
 from tagmill.llm.texts import Texts, contiguous, distinct, offsets_of, ranges
@@ -210,7 +210,7 @@ def _count_chunk(batch: pa.RecordBatch, depth: int) -> dict[str, pa.Table]:
     columns = {"doc_id": batch["doc_id"], "is_training": is_training, "n_tokens": n_tokens}
     return {
         "documents": pa.table(columns),
-        "positions": pa.table({"slot": slots}),
+        "positions": position_table(slots),
         "words": counted(vocabulary, slots, n_tokens),
         "grams": counted(grams, gram_slots, n_bytes),
     }
@@ -225,7 +225,7 @@ def _score_chunk(
     depth: int,
     smoothing: float,
 ) -> pa.RecordBatch:
-    slots, n_tokens = positions["slot"].to_numpy(), documents["n_tokens"].to_numpy()
+    slots, n_tokens = slots_of(positions), documents["n_tokens"].to_numpy()
     _, gram_slots, n_bytes = _index_grams(contiguous(words["key"]), slots, n_tokens, depth)
     counts, first_tokens = word_counts.to_numpy(), offsets_of(n_tokens)[:-1]
     sums = {

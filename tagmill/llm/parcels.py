@@ -6,7 +6,7 @@ shuffles and groups the parcels.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from itertools import pairwise
 from typing import Self
 
@@ -35,14 +35,14 @@ def bucket_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKET_BYTES_SETTING, str(_BUCKET_BYTES)))
 
 
-def pack(records: pa.Table, rising: Iterable[str] = ()) -> bytes:
+def pack(records: pa.Table, rising: Collection[str] = ()) -> bytes:
     """Records as compressed bytes. The ``rising`` columns are stored as differences."""
-    encodings = dict.fromkeys(rising, "DELTA_BINARY_PACKED")
-    for field in records.schema:
-        if pa.types.is_binary(field.type):
-            encodings.setdefault(field.name, "DELTA_LENGTH_BYTE_ARRAY")
-        elif pa.types.is_integer(field.type) or pa.types.is_floating(field.type):
-            encodings.setdefault(field.name, "BYTE_STREAM_SPLIT")
+    encodings = {}
+    for name, kind in zip(records.column_names, records.schema.types):
+        if pa.types.is_binary(kind):
+            encodings[name] = "DELTA_BYTE_ARRAY" if name in rising else "DELTA_LENGTH_BYTE_ARRAY"
+        elif pa.types.is_integer(kind) or pa.types.is_floating(kind):
+            encodings[name] = "DELTA_BINARY_PACKED" if name in rising else "BYTE_STREAM_SPLIT"
     sink = pa.BufferOutputStream()
     pq.write_table(
         records,
