@@ -8,6 +8,7 @@ Decoding joins the ids to the table of token bytes.
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from tagmill.llm.chunks import Chunks, index_words, position_table, reply, slots_of
 from tagmill.llm.corpus import text_bytes
 from tagmill.llm.parcels import PARCELS, bucket_bytes, unpack
-from tagmill.llm.texts import contiguous, distinct, offsets_of
+from tagmill.llm.texts import contiguous, distinct, offsets_of, run_starts
 from tagmill.operators.distribution import may_broadcast
 
 # The pattern by which the public 50k byte-level vocabularies cut a text into pre-tokens.
@@ -29,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 Ranks = Mapping[bytes, int]
 
 _IDS = pa.list_(pa.int32())
+_IDS_AT_ONCE = 2**20
 # What a token takes in a hash table, besides its bytes.
 _ENTRY_BYTES = 100
 
@@ -82,13 +84,18 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     spark = encoded.sparkSession
     _check_ranks(spark, ranks)
     tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    positions = encoded.select(
-        F.col("doc_id").cast("bigint"),
-        F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "id"),
-    )
-    # A broadcast join leaves the rows in place, so reassembling them takes no shuffle.
-    joined = positions.join(F.broadcast(spark.createDataFrame(tokens)), "id", "left")
-    return joined.mapInArrow(_concatenate, "doc_id bigint, ids array<int>, decoded binary")
+    table = spark.sparkContext.broadcast(tokens)
+
+    # This is a broadcast hash join on whole lists, which spares Spark a row for every token.
+    def join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group = batch["ids"].offsets.to_numpy()[:-1] // _IDS_AT_ONCE
+            for start, end in pairwise([*np.flatnonzero(run_starts(group)), len(batch)]):
+                yield _decoded(batch[start:end], table.value)
+
+    ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
+    lists = encoded.select(F.col("doc_id").cast("bigint"), ids)
+    return lists.mapInArrow(join_tokens, "doc_id bigint, ids array<int>, decoded binary")
 
 
 def merge_pairs(word: bytes, ranks: Ranks) -> list[int]:
@@ -130,29 +137,8 @@ def _ids_by_position(
     return pa.record_batch([contiguous(documents["doc_id"]), ids], ["doc_id", "ids"])
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn a row per token back into a row per document. A document may span many batches."""
-    held = []
-    for batch in batches:
-        if len(heads := _heads(batch)):
-            yield _whole_documents([*held, batch[: heads[-1]]])
-            held, batch = [], batch[heads[-1] :]
-        held.append(batch)
-    if held:
-        yield _whole_documents(held)
-
-
-def _heads(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
-
-
-def _whole_documents(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    rows = pa.concat_batches(batches)
-    heads = _heads(rows)
-    # A document without ids has one row, with no position.
-    is_token = rows["position"].is_valid()
-    lengths = np.diff(heads, append=len(rows)) * np.asarray(is_token.take(heads))
-    offsets, tokens = pa.array(offsets_of(lengths), pa.int32()), rows.filter(is_token)
-    ids, pieces = (pa.ListArray.from_arrays(offsets, tokens[name]) for name in ("id", "bytes"))
-    columns = [rows["doc_id"].take(heads), ids, pc.binary_join(pieces, b"")]
-    return pa.record_batch(columns, ["doc_id", "ids", "decoded"])
+def _decoded(documents: pa.RecordBatch, tokens: pa.Table) -> pa.RecordBatch:
+    lists = documents["ids"]
+    pieces = contiguous(tokens["bytes"].take(pc.index_in(lists.flatten(), tokens["id"])))
+    by_document = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), pieces)
+    return documents.append_column("decoded", pc.binary_join(by_document, b""))
