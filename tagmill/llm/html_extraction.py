@@ -51,6 +51,8 @@ _FURNITURE = frozenset(
     cookie cookies consent banner popup modal dialog alert ad ads advert adverts advertisement
     advertising promo sponsor sponsored comment comments replies""".split()
 )
+# Words in a class or id that name an article. All of its parts then count as one.
+_ARTICLE = frozenset("article post entry story".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -112,8 +114,10 @@ class _Path:
 
     parent: int
     tag: str
-    in_article: bool
-    coupling: float
+    coupling: float = 0.0
+    in_article: bool = False
+    # Whether the path goes through ``<article>`` or ``<main>``.
+    is_declared: bool = False
     blocks: int = 0
     length: int = 0
     linked: int = 0
@@ -138,7 +142,7 @@ class _Page:
     """A page as its tag paths, parents first, and its blocks of text with their path's number."""
 
     def __init__(self, source: str):
-        self.paths = [_Path(0, "", in_article=False, coupling=0.0)]
+        self.paths = [_Path(0, "")]
         self.blocks: list[tuple[int, str]] = []
         self._numbers: dict[tuple, int] = {}
         self._open, self._open_tags = [_Element("")], Counter()
@@ -188,9 +192,10 @@ class _Page:
         pairs = _ATTRIBUTE.findall(written)
         attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
         outer = self._open[-1]
+        within = self.paths[outer.path]
         marks = _furniture_marks(tag, attributes)
         # Of an article's own header, only the headings are content.
-        is_header = marks == {"header"} and self.paths[outer.path].in_article
+        is_header = marks == {"header"} and (within.in_article or within.is_declared)
         element = _Element(
             tag,
             self._path_to(tag, attributes) if is_block else outer.path,
@@ -215,16 +220,20 @@ class _Page:
 
     def _path_to(self, tag: str, attributes: dict[str, str]) -> int:
         parent = self._open[-1].path
-        names = attributes.get("class") or attributes.get("id", "")
-        step = (parent, tag, *_NAME_PART.findall(names))
+        words = _NAME_PART.findall(attributes.get("class") or attributes.get("id", ""))
+        step = (parent, tag, *words)
         if step not in self._numbers:
-            in_article, is_article = self.paths[parent].in_article, tag in ("article", "main")
-            if in_article or tag in _PROSE:
+            above, declares = self.paths[parent], tag in ("article", "main")
+            if declares or (parent == 0 and tag not in _PROSE):
+                coupling = _ACROSS_BORDER
+            elif tag in _PROSE or above.in_article or (tag == "section" and above.is_declared):
                 coupling = 1.0
             else:
-                coupling = _ACROSS_BORDER if is_article or parent == 0 else _ACROSS_CONTAINER
+                coupling = _ACROSS_CONTAINER
+            in_article = above.in_article or not _ARTICLE.isdisjoint(map(str.lower, [tag, *words]))
+            is_declared = above.is_declared or declares
             self._numbers[step] = len(self.paths)
-            self.paths.append(_Path(parent, tag, in_article or is_article, coupling))
+            self.paths.append(_Path(parent, tag, coupling, in_article, is_declared))
         return self._numbers[step]
 
 
@@ -241,8 +250,8 @@ def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
 
 def _smoothed(paths: list[_Path]) -> list[float]:
     """Each path's fused score plus all the others', damped by the couplings on the way."""
-    outside = _ACROSS_BORDER**2 if any(path.in_article and path.blocks for path in paths) else 1.0
-    scores = [path.fused() * (1.0 if path.in_article else outside) for path in paths]
+    outside = _ACROSS_BORDER**2 if any(path.is_declared and path.blocks for path in paths) else 1.0
+    scores = [path.fused() * (1.0 if path.is_declared else outside) for path in paths]
     for number in range(len(paths) - 1, 0, -1):
         scores[paths[number].parent] += paths[number].coupling * scores[number]
     for number, path in enumerate(paths[1:], 1):

@@ -41,6 +41,14 @@ CASES = {
         f"<div>{FIRST}</div><article><p>Yes, it did. It rose, and fell.</article>",
         ["Yes, it did. It rose, and fell."],
     ),
+    "article_in_unequal_parts": (
+        f"<div class=story><div class=a>In brief</div><div class=b>{BODY}</div></div><p>Top",
+        ["In brief", FIRST, SECOND],
+    ),
+    "boxes_beside_the_article": (
+        f"<main><article>{BODY}<article>Thanks!</article></article><div>Weather</div></main>",
+        [FIRST, SECOND],
+    ),
     "state_classes": (f"<div class='page has-sidebar'>{BODY}</div>", [FIRST, SECOND]),
     "references_and_space": (
         "<p> a&amp;b &lt;i&gt;&#233;&#x20AC;\n\t&amp;amp; x<b>y</b>z<br>1 < 2&nbsp;</p>",
