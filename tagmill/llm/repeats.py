@@ -61,7 +61,9 @@ def find_repeats(
     each of its windows goes to the bucket of its own hash.
     """
     rate = min(1.0, 4 * _HOT_SIGHTINGS * buckets.count / max(n_stretches, 1))
-    hot_keys = _hot_keys(prepare(texts.sample(rate, seed=0)), method, buckets.size // 4)
+    # Unlike a random sample, one by the hash of the id is also pushed into what ``prepare`` joins.
+    sample = texts.filter(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= rate)
+    hot_keys = _hot_keys(for_tasks(prepare(sample)), method, buckets.size // 4)
     hot = texts.sparkSession.sparkContext.broadcast(hot_keys)
 
     def deal(stretches: pa.Table) -> pa.RecordBatch:
@@ -92,8 +94,7 @@ def find_repeats(
         if len(held[0]):
             yield _runs(held[0], method.is_later(held[0]))
 
-    # A task that runs again must make the same batches, whatever order its rows arrive in.
-    parcels = prepare(texts).sortWithinPartitions("doc_id").mapInArrow(send, PARCELS)
+    parcels = for_tasks(prepare(texts)).mapInArrow(send, PARCELS)
     return buckets.gather(parcels).applyInArrow(judge, "doc_id bigint, start int, count int")
 
 
@@ -119,16 +120,32 @@ def cut_repeats(
 
     name = unused_name(documents, "cut")
     runs = F.sort_array(F.collect_list(F.array("start", "count")))
-    joined = documents.join(repeats.groupBy("doc_id").agg(runs.alias(name)), "doc_id", "left")
+    # The texts travel without the other columns, so that an earlier shuffle of them is reused.
+    joined = (
+        identified_texts(documents)
+        .join(repeats.groupBy("doc_id").agg(runs.alias(name)), "doc_id", "left")
+        .join(documents.drop("text"), "doc_id", "left")
+        .unionByName(documents.filter(F.col("doc_id").isNull()), allowMissingColumns=True)
+    )
     # Marked so, the function isn't copied into a caller's filters and run twice.
     applied = joined.withColumn(name, apply.asNondeterministic()(text_bytes(), name))
     return applied.withColumns({field: F.col(name)[field] for field in schema.names}).drop(name)
 
 
-def identified_texts(documents: DataFrame) -> tuple[DataFrame, int]:
-    """The ``doc_id`` and UTF-8 ``text`` of the documents that have an id, and their total size."""
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_bytes()).dropna()
-    return texts, texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+def identified_texts(documents: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of the documents that have an id."""
+    return documents.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
+
+
+def total_bytes(texts: DataFrame) -> int:
+    """The size of all texts in UTF-8."""
+    return texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+
+
+def for_tasks(texts: DataFrame) -> DataFrame:
+    """Texts as bytes and in order, so that a task that runs again makes the same batches."""
+    typed = {"doc_id": F.col("doc_id").cast("bigint"), "text": text_bytes()}
+    return texts.sortWithinPartitions("doc_id").withColumns(typed)
 
 
 def stretch_table(

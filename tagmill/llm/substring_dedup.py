@@ -40,7 +40,8 @@ def remove_repeated_words(documents: DataFrame, window: int = 20, minimiser: int
     if min(window, minimiser) < 1:
         raise ValueError("window and minimiser must be at least one word")
     documents = one_row_per_id(documents)
-    texts, size = repeats.identified_texts(documents)
+    texts = repeats.identified_texts(documents)
+    size = repeats.total_bytes(texts)
     method = _SuperKmers(window, min(minimiser, window))
     # A random minimiser lasts for half of the places that it can take in a window.
     mean_count = (window - method.minimiser) / 2 + 1

@@ -61,9 +61,9 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 100) -> DataFrame:
     if length < _HASHED_BYTES + 2:
         raise ValueError(f"length must be at least {_HASHED_BYTES + 2} bytes")
     documents = one_row_per_id(documents)
-    texts, size = repeats.identified_texts(documents)
+    texts = repeats.identified_texts(documents)
     parsing = _PrefixFreeParsing(length)
-    phrases, count = materialize_counting(_repetitive_phrases(texts, size, parsing), F.lit(True))
+    phrases, count = materialize_counting(_repetitive_phrases(texts, parsing), F.lit(True))
     parses = phrases.repartition("doc_id").groupBy("doc_id")
     parses = parses.agg(F.sort_array(F.collect_list(F.struct("start", "lead"))).alias("phrases"))
 
@@ -184,9 +184,9 @@ class _PrefixFreeParsing:
         return ranks, np.cumsum(has_parted, axis=0, dtype=np.int32)
 
 
-def _repetitive_phrases(texts: DataFrame, size: int, parsing: _PrefixFreeParsing) -> DataFrame:
+def _repetitive_phrases(texts: DataFrame, parsing: _PrefixFreeParsing) -> DataFrame:
     """All phrases whose closing trigger occurs again, and by chance a few more."""
-    n_phrases = 2 * size / (parsing.longest_lead + 1)
+    n_phrases = 2 * repeats.total_bytes(texts) / (parsing.longest_lead + 1)
     buckets = Buckets.holding(texts.sparkSession, n_phrases * _FINGERPRINT_BYTES, rising=["doc_id"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +219,7 @@ def _repetitive_phrases(texts: DataFrame, size: int, parsing: _PrefixFreeParsing
             alone = [phrases.filter(~is_repeated)]
             known = np.union1d(known, fingerprints[is_repeated])
 
-    parcels = texts.sortWithinPartitions("doc_id").mapInArrow(send, PARCELS)
+    parcels = repeats.for_tasks(texts).mapInArrow(send, PARCELS)
     return buckets.gather(parcels).applyInArrow(select, "doc_id bigint, start int, lead int")
 
 
