@@ -1,5 +1,6 @@
 """Loads reach tables exactly once, and scratch space is shared."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -127,6 +128,14 @@ def test_an_open_table_follows_the_commits_of_another_writer(spark, table):
     assert_same_rows(writer.read(), FIRST + SECOND)
 
 
+def test_expiring_old_commits_hides_no_new_one(spark, other):
+    for rows in (FIRST, SECOND):
+        other.overwrite(frame(spark, SCHEMA, rows))
+    shutil.rmtree(*other.superseded_folders())
+    Table(spark, other.path, SCHEMA).append(frame(spark, SCHEMA, FIRST))
+    assert_same_rows(other.read(), FIRST + SECOND)
+
+
 def test_outside_readers_see_live_rows_by_a_view_and_after_a_vacuum(spark, table, monkeypatch):
     table.append(frame(spark, SCHEMA, FIRST), "first")
     table.overwrite(frame(spark, SCHEMA, SECOND))
