@@ -21,14 +21,17 @@ from tagmill.sources.workspace import materialize_alone
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Unrelated profiles of 4,096 dimensions have a cosine of 0, give or take 0.016.
-LEAST_LANGUAGE_SCORE = 0.06
+# A text nears its language's prototype with the root of its length, and so does the score that it
+# needs, up to a limit. For alphabetic scripts these are well below prose and above random letters.
+SCORE_PER_ROOT_OF_LENGTH = 0.02
+ENOUGH_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that resemble none of the labelled languages, or have no letter."""
     identified = identify_languages(docs, learn_prototypes(docs))
-    return identified.filter(F.col("score") >= LEAST_LANGUAGE_SCORE).select(*COLUMNS)
+    needed = F.least(SCORE_PER_ROOT_OF_LENGTH * F.sqrt(F.length("text")), F.lit(ENOUGH_SCORE))
+    return identified.filter(F.col("score") > needed).select(*COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
