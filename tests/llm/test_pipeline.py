@@ -1,6 +1,7 @@
 """Each stage of the corpus pipeline takes effect, and clean documents come through unchanged."""
 
 import hashlib
+import random
 from pathlib import Path
 
 import corpus_pipeline
@@ -23,8 +24,11 @@ TEXTS = {
     9: f"{PASSAGE}! {prose(13, 100)}",
     10: f"{prose(14, 50)} {ITEM} {prose(15, 50)}",
     11: prose(16, 50_000),
+    12: "".join(random.Random(0).choices("aeiounrstlbcdfghkmpvwz  ", k=5000)),
 }
-ROWS = [(i, text, None if i == 6 else "xx", None, len(text or "")) for i, text in TEXTS.items()]
+ROWS = [
+    (i, text, None if i in (6, 12) else "xx", None, len(text or "")) for i, text in TEXTS.items()
+]
 CUT = f"! {prose(13, 100)}"
 
 
@@ -43,7 +47,7 @@ def test_what_each_stage_drops(spark, tmp_path):
         ids = [set(rows.toArrow()["doc_id"].to_pylist()) for rows in (docs, kept)]
         dropped[name], docs = ids[0] - ids[1], kept
     assert dropped == {
-        "language_id": {3, 4, 5, 6},
+        "language_id": {3, 4, 5, 6, 12},
         "near_dedup": {7, 8},
         "suffix_dedup": set(),
         "decontamination": {10},
