@@ -8,20 +8,19 @@ Decoding joins the ids to the table of token bytes.
 import base64
 import heapq
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmill.llm.chunks import Chunks, index_words, position_table, reply, slots_of
 from tagmill.llm.corpus import text_bytes
 from tagmill.llm.parcels import PARCELS, bucket_bytes, unpack
-from tagmill.llm.texts import contiguous, distinct, offsets_of, run_starts
+from tagmill.llm.texts import contiguous, distinct, groups_of, offsets_of
 from tagmill.operators.distribution import may_broadcast
 
 # The pattern by which the public 50k byte-level vocabularies cut a text into pre-tokens.
@@ -29,8 +28,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 Ranks = Mapping[bytes, int]
 
+_ENCODED = "doc_id bigint, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
 _IDS = pa.list_(pa.int32())
-_IDS_AT_ONCE = 2**20
+_IDS_AT_ONCE = 2**18
 # What a token takes in a hash table, besides its bytes.
 _ENTRY_BYTES = 100
 
@@ -41,11 +42,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in zip(fields[::2], fields[1::2])}
 
 
-def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, round_trip: bool = False
+) -> DataFrame:
     """The ``doc_id`` and token ``ids`` of each row's ``text``. There are no special tokens.
 
     Each match of ``pattern``, which has no capturing groups, is encoded by itself. A null or empty
     text has no ids. Every row gives one row, whatever its id, and other columns are ignored.
+
+    ``round_trip`` gives what ``decode`` makes of the result, without a second Python worker.
     """
     spark = documents.sparkSession
     _check_ranks(spark, ranks)
@@ -71,8 +76,14 @@ def encode(documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) ->
         return reply(homes, questions, ids.take(numbers))
 
     replies = {"word_ids": chunks.questions("words").applyInArrow(encode_words, PARCELS)}
-    schema = "doc_id bigint, ids array<int>"
-    return chunks.reassemble(["documents", "positions"], replies, _ids_by_position, schema)
+    if not round_trip:
+        return chunks.reassemble(["documents", "positions"], replies, _ids_by_position, _ENCODED)
+    tokens = _token_table(spark, ranks)
+
+    def decode_assembled(**parts) -> Iterator[pa.RecordBatch]:
+        return _join_tokens(_ids_by_position(**parts), tokens.value)
+
+    return chunks.reassemble(["documents", "positions"], replies, decode_assembled, _DECODED)
 
 
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -83,19 +94,10 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """
     spark = encoded.sparkSession
     _check_ranks(spark, ranks)
-    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
-    table = spark.sparkContext.broadcast(tokens)
-
-    # This is a broadcast hash join on whole lists, which spares Spark a row for every token.
-    def join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group = batch["ids"].offsets.to_numpy()[:-1] // _IDS_AT_ONCE
-            for start, end in pairwise([*np.flatnonzero(run_starts(group)), len(batch)]):
-                yield _decoded(batch[start:end], table.value)
-
+    tokens = _token_table(spark, ranks)
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
     lists = encoded.select(F.col("doc_id").cast("bigint"), ids)
-    return lists.mapInArrow(join_tokens, "doc_id bigint, ids array<int>, decoded binary")
+    return lists.mapInArrow(lambda batches: _join_tokens(batches, tokens.value), _DECODED)
 
 
 def merge_pairs(word: bytes, ranks: Ranks) -> list[int]:
@@ -130,15 +132,27 @@ def _check_ranks(spark: SparkSession, ranks: Ranks) -> None:
 
 def _ids_by_position(
     documents: pa.Table, positions: pa.Table, word_ids: pa.Array
-) -> pa.RecordBatch:
-    words = word_ids.cast(_IDS).take(slots_of(positions))
-    offsets = words.offsets.take(offsets_of(documents["length"].to_numpy()))
-    ids = pa.ListArray.from_arrays(offsets, words.values)
-    return pa.record_batch([contiguous(documents["doc_id"]), ids], ["doc_id", "ids"])
-
-
-def _decoded(documents: pa.RecordBatch, tokens: pa.Table) -> pa.RecordBatch:
-    lists = documents["ids"]
-    pieces = contiguous(tokens["bytes"].take(pc.index_in(lists.flatten(), tokens["id"])))
-    by_document = pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), pieces)
-    return documents.append_column("decoded", pc.binary_join(by_document, b""))
+) -> Iterator[pa.RecordBatch]:
+    doc_ids, lengths = contiguous(documents["doc_id"]), documents["length"].to_numpy()
+    slots, firsts, word_ids = slots_of(positions), offsets_of(lengths), word_ids.cast(_IDS)
+    for start, end in groups_of(lengths, _IDS_AT_ONCE):
+        words = word_ids.take(slots[firsts[start] : firsts[end]])
+        offsets = words.offsets.take(offsets_of(lengths[start:end]))
+        ids = pa.ListArray.from_arrays(offsets, words.values)
+        yield pa.record_batch([doc_ids[start:end], ids], ["doc_id", "ids"])
+
+
+def _token_table(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    tokens = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
+    return spark.sparkContext.broadcast(tokens)
+
+
+def _join_tokens(batches: Iterator[pa.RecordBatch], tokens: pa.Table) -> Iterator[pa.RecordBatch]:
+    """A broadcast hash join on whole lists of ids, which spares Spark a row for every token."""
+    for batch in batches:
+        lengths = pc.list_value_length(batch["ids"]).to_numpy()
+        for start, end in groups_of(lengths, _IDS_AT_ONCE):
+            matches = pc.index_in(batch["ids"][start:end].flatten(), tokens["id"])
+            offsets = pa.array(offsets_of(lengths[start:end]), pa.int32())
+            pieces = pa.ListArray.from_arrays(offsets, contiguous(tokens["bytes"].take(matches)))
+            yield batch[start:end].append_column("decoded", pc.binary_join(pieces, b""))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tagmill.llm.parcels import PARCELS, Buckets, pack, unpack
-from tagmill.llm.texts import contiguous, distinct, hash_strings, in_batches
+from tagmill.llm.texts import contiguous, hash_strings, in_batches
 from tagmill.sources.workspace import materialize
 
 # What a key weighs in its bucket, with its place and its answer.
@@ -38,12 +38,10 @@ def index_words(documents: Iterable[Sequence]) -> tuple[pa.Array, np.ndarray, np
     Frequent words get small slots, which compress well.
     """
     lists = [pa.array(words, pa.binary()) for words in documents]
-    vocabulary, numbers = distinct(pa.concat_arrays(lists))
-    keys = pa.table({"count": np.bincount(numbers), "word": vocabulary})
-    order = pc.sort_indices(keys, [("count", "descending"), ("word", "ascending")]).to_numpy()
-    slots = np.empty(len(order), np.int32)
-    slots[order] = np.arange(len(order))
-    return vocabulary.take(order), slots[numbers], np.array([len(words) for words in lists])
+    counts = pa.RecordBatch.from_struct_array(pc.value_counts(pa.chunked_array(lists)))
+    vocabulary = counts.sort_by([("counts", "descending"), ("values", "ascending")])["values"]
+    slots = pc.index_in(pa.chunked_array(lists), vocabulary).to_numpy()
+    return vocabulary, slots, np.array([len(words) for words in lists])
 
 
 def position_table(slots: np.ndarray) -> pa.Table:
@@ -95,6 +93,7 @@ class Chunks:
                 for name in tables:
                     row |= {name: pack(built[name], ["key"]), f"n_{name}": len(built[name])}
                 yield pa.RecordBatch.from_pylist([row])
+                pa.default_memory_pool().release_unused()
 
         columns = ", ".join(f"{name} binary, n_{name} bigint" for name in tables)
         rows = documents.mapInArrow(store, f"task bigint, index bigint, {columns}")
@@ -132,7 +131,7 @@ class Chunks:
         self,
         tables: Sequence[str],
         replies: Mapping[str, DataFrame],
-        assemble: Callable[..., pa.RecordBatch],
+        assemble: Callable[..., Iterable[pa.RecordBatch]],
         schema: str,
     ) -> DataFrame:
         """Join replies to their chunks, and call ``assemble`` for each chunk.
@@ -149,7 +148,9 @@ class Chunks:
             for batch in batches:
                 for row in range(len(batch)):
                     own = {name: unpack([batch[name][row]]) for name in tables}
-                    yield assemble(**own, **{name: _answers(batch[name][row]) for name in kinds})
+                    own |= {name: _answers(batch[name][row]) for name in kinds}
+                    yield from assemble(**own)
+                    pa.default_memory_pool().release_unused()
 
         return joined.mapInArrow(run, schema)
 

@@ -11,6 +11,7 @@ Only the two levels above them, of a fixed size, are shared.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -224,7 +225,7 @@ def _score_chunk(
     gram_scores: pa.Array,
     depth: int,
     smoothing: float,
-) -> pa.RecordBatch:
+) -> Iterator[pa.RecordBatch]:
     slots, n_tokens = slots_of(positions), documents["n_tokens"].to_numpy()
     _, gram_slots, n_bytes = _index_grams(contiguous(words["key"]), slots, n_tokens, depth)
     counts, first_tokens = word_counts.to_numpy(), offsets_of(n_tokens)[:-1]
@@ -235,7 +236,7 @@ def _score_chunk(
         "score": np.add.reduceat(gram_scores.to_numpy()[gram_slots], offsets_of(n_bytes)[:-1]),
     }
     carried = {name: contiguous(documents[name]) for name in documents.column_names}
-    return pa.record_batch(carried | sums)
+    yield pa.record_batch(carried | sums)
 
 
 def _index_grams(

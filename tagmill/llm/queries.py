@@ -58,8 +58,7 @@ def token_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
     ranks = load_ranks(tokenizer_dir)
-    encoded = byte_pairs.encode(_documents(spark, data_dir), ranks)
-    return byte_pairs.decode(encoded, ranks).select(
+    return byte_pairs.encode(_documents(spark, data_dir), ranks, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ def in_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Reco
                 held, room = [], size
     if held:
         yield pa.concat_batches(held)
+    # Workers outlive their tasks, and would hold on to what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 class Texts:
@@ -143,6 +146,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return changes
 
 
+def groups_of(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The bounds of consecutive groups of items that weigh about ``limit`` each."""
+    starts = np.flatnonzero(run_starts(offsets_of(weights)[:-1] // limit))
+    return pairwise([*starts.tolist(), len(weights)])
+
+
 def occurs_again(values: np.ndarray) -> np.ndarray:
     """Whether each value is in the array more than once."""
     order = np.argsort(values)
