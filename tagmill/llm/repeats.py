@@ -6,7 +6,6 @@ own content. Equal windows therefore meet in one bucket, where they are compared
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -21,7 +20,7 @@ from tagmill.functions.arrow import sorted_by
 from tagmill.functions.binding import unused_name
 from tagmill.llm.corpus import text_bytes
 from tagmill.llm.parcels import PARCELS, Buckets
-from tagmill.llm.texts import distinct, hash_strings, in_batches, offsets_of, ranges, run_starts
+from tagmill.llm.texts import distinct, groups_of, hash_strings, in_batches, ranges, run_starts
 
 Span = tuple[int, int]
 
@@ -78,8 +77,9 @@ def find_repeats(
                 is_hot = _is_among(stretches["key"].to_numpy(), hot.value)
                 is_hot &= stretches["text"].is_valid().to_numpy()
                 yield deal(stretches.filter(~is_hot))
-                for some in _in_groups(stretches.filter(is_hot).drop("key")):
-                    windows = method.split(some)
+                crowded = stretches.filter(is_hot).drop("key")
+                for start, end in groups_of(crowded["count"].to_numpy(), _SPLIT_WINDOWS):
+                    windows = method.split(crowded[start:end])
                     keys = pa.array(hash_strings(windows["text"]))
                     yield deal(_settle_copies(windows.append_column("key", keys)))
 
@@ -185,12 +185,6 @@ def _is_among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     return np.searchsorted(ordered, keys, "left") < np.searchsorted(ordered, keys, "right")
 
 
-def _in_groups(stretches: pa.Table) -> Iterator[pa.Table]:
-    group = offsets_of(stretches["count"].to_numpy())[:-1] // _SPLIT_WINDOWS
-    for start, end in pairwise([*np.flatnonzero(run_starts(group)), len(stretches)]):
-        yield stretches[start:end]
-
-
 def _settle_copies(stretches: pa.Table) -> pa.Table:
     """Drop the text of stretches that equal an earlier one: all their windows are repeats."""
     texts = stretches["text"]
