@@ -58,8 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number, and the digest of what they decode to."""
-    ranks = load_ranks()
-    return byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).select(
+    return byte_pairs.encode(docs, load_ranks(), round_trip=True).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
