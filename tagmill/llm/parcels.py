@@ -48,6 +48,7 @@ def pack(records: pa.Table, rising: Collection[str] = ()) -> bytes:
         records,
         sink,
         compression="zstd",
+        compression_level=2,
         column_encoding=encodings,
         use_dictionary=False,
         write_statistics=False,
