@@ -43,6 +43,9 @@ _TOKEN = (
     rf"{_CAPITALISED}(?:\s++{_CAPITALISED})*+|[\p{{L}}\p{{M}}]++"
     r"|\p{N}++(?:[.,]\p{N}++)*+|[$€£¥%°]"
 )
+# A longer run of capitalised words is text in title case. Only a text that matches can have one.
+_LONGEST_NAME = 4
+_TITLE_CASE = rf"\s{_CAPITALISED}(?:\s++{_CAPITALISED}){{{_LONGEST_NAME - 1}}}"
 # What a window takes in a join's hash table for each token, besides two copies of it.
 _TOKEN_BYTES = 48
 
@@ -84,11 +87,12 @@ def find_items(
 ) -> DataFrame:
     """Each ``doc_id`` with each ``item_id`` of the benchmark that its ``text`` holds.
 
-    Windows are ``window`` tokens, or a whole item if that is shorter. One with under
-    ``least_words`` ordinary words proves nothing. An item is found if matching windows cover
-    ``enough_tokens`` of it, or the share ``enough_coverage``. Of an alignment with inconsistent
-    slots, only the windows with unchanged slots count. The result also has the item's ``coverage``,
-    and whether it was ``reparameterised``, that is, any slot was changed.
+    Windows are ``window`` tokens, or a whole item if that is shorter. A template with under
+    ``least_words`` ordinary words fits too many texts, so such a window counts only at full width
+    and with its slots unchanged. An item is found if matching windows cover ``enough_tokens`` of
+    it, or the share ``enough_coverage``. Of an alignment with inconsistent slots, only the windows
+    with unchanged slots count. The result also has the item's ``coverage``, and whether it was
+    ``reparameterised``, that is, any slot was changed.
     """
     index = materialize(_index(benchmark, window, least_words))
     entry_bytes = 2 * F.octet_length(F.array_join("item_values", "")) + window * _TOKEN_BYTES
@@ -98,7 +102,7 @@ def find_items(
 
     def windows_of(some: DataFrame) -> DataFrame:
         templates = with_template(some.select("doc_id", "text"))
-        return _windows(templates, ["doc_id"], F.lit(widths or [window]), window)
+        return _windows(templates, ["doc_id"], F.lit(widths or [window]), window, least_words)
 
     if may_broadcast(documents.sparkSession, size):
         hits = windows_of(documents).join(F.broadcast(index), "hash")
@@ -136,27 +140,54 @@ def with_template(rows: DataFrame) -> DataFrame:
 
         return let(F.lower(token), by_word)
 
-    tokenised = rows.withColumn("values", F.regexp_extract_all(text_or_empty(), F.lit(_TOKEN), 0))
+    tokenised = rows.withColumn("values", _tokens(text_or_empty()))
     return tokenised.withColumn("template", F.transform("values", canonical))
 
 
-def _windows(templates: DataFrame, keys: list[str], widths: Column, widest: int) -> DataFrame:
-    """The ``start``, ``hash``, ``template`` and ``values`` of every window of these widths."""
+def _tokens(text: Column) -> Column:
+    """The tokens of a text. A run in title case gives its words in small letters."""
+
+    def spelt_out(token: Column) -> Column:
+        words = F.split(F.lower(token), r"\s+")
+        is_title = ~token.between("a", "{") & (F.size(words) > _LONGEST_NAME)
+        return F.when(is_title, words).otherwise(F.array(token))
+
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    without_titles = F.flatten(F.transform(tokens, spelt_out))
+    return F.when(text.rlike(_TITLE_CASE), without_titles).otherwise(tokens)
+
+
+def _windows(
+    templates: DataFrame, keys: list[str], widths: Column, widest: int, least_words: int
+) -> DataFrame:
+    """The ``start``, ``hash``, ``template`` and ``values`` of every window of these widths.
+
+    A window with ``least_words`` ordinary words ``is_telling``, and is hashed by its template.
+    Any other is hashed by its values, so that rows of numbers don't all meet under one key.
+    """
     start, width, size = F.col("start"), F.col("width"), F.size("template")
+
+    def tokens(name: str) -> list[Column]:
+        return [F.when(width > place, F.get(name, start + place)) for place in range(widest)]
+
+    n_words = sum(F.when(~_is_slot(token), 1).otherwise(0) for token in tokens("template"))
+    by_template = F.xxhash64(*tokens("template"))
+    by_values = F.xxhash64(*map(F.lower, tokens("values")))
     rows = templates.withColumn("width", F.explode(widths))
     starts = F.when(size >= width, F.sequence(F.lit(0), size - width))
-    tokens = (F.when(width > place, F.get("template", start + place)) for place in range(widest))
-    return rows.withColumn("start", F.explode(starts)).select(
+    rows = rows.withColumn("start", F.explode(starts))
+    return rows.withColumn("is_telling", n_words >= least_words).select(
         *keys,
         "start",
-        F.xxhash64(*tokens).alias("hash"),
+        "is_telling",
+        F.when(F.col("is_telling"), by_template).otherwise(by_values).alias("hash"),
         *(F.slice(name, start + 1, width).alias(name) for name in ("template", "values")),
     )
 
 
 def _index(benchmark: DataFrame, window: int, least_words: int) -> DataFrame:
-    """The telling windows of the items. A copy in one case shows no names, so each is indexed."""
-    spellings = F.explode(F.array("text", F.lower("text"), F.upper("text")))
+    """The usable windows of the items. A change of case hides names, so each case is indexed."""
+    spellings = F.explode(F.array("text", F.lower("text"), F.upper("text"), F.initcap("text")))
     items = with_template(benchmark.select("item_id", spellings.alias("text"))).select(
         "item_id",
         "template",
@@ -165,10 +196,10 @@ def _index(benchmark: DataFrame, window: int, least_words: int) -> DataFrame:
     )
     items = items.distinct().withColumn("spelling", F.xxhash64("template", "values"))
     widths = F.array(F.least("n_tokens", F.lit(window)))
-    windows = _windows(items, ["item_id", "spelling", "n_tokens"], widths, window)
-    n_words = F.size(F.filter("template", lambda token: ~_is_slot(token)))
+    windows = _windows(items, ["item_id", "spelling", "n_tokens"], widths, window, least_words)
+    is_usable = F.col("is_telling") | (F.col("n_tokens") >= window)
     renamed = {name: f"item_{name}" for name in ("start", "template", "values")}
-    return windows.filter(n_words >= least_words).withColumnsRenamed(renamed)
+    return windows.filter(is_usable).drop("is_telling").withColumnsRenamed(renamed)
 
 
 def _evidence(hits: DataFrame, item: list[str]) -> DataFrame:
@@ -184,11 +215,12 @@ def _evidence(hits: DataFrame, item: list[str]) -> DataFrame:
     def united(arrays: Column) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(F.when(is_match, arrays))))
 
-    # Hashes may collide, so the tokens are compared as well.
-    is_match = F.col("template") == F.col("item_template")
     first = F.col("item_start")
     places = F.sequence(first, first + F.size("item_template") - 1)
     own_fillings = F.array_compact(F.transform("item_template", filling))
+    # Hashes may collide, so the tokens are compared as well.
+    is_match = F.col("template") == F.col("item_template")
+    is_match &= F.col("is_telling") | ~is_changed(own_fillings)
     # An alignment has at most one hit for each window of its item.
     alignments = hits.groupBy(*item, (F.col("start") - first).alias("shift")).agg(
         united(own_fillings).alias("fillings"),
@@ -205,4 +237,4 @@ def _evidence(hits: DataFrame, item: list[str]) -> DataFrame:
 
 
 def _is_slot(token: Column) -> Column:
-    return token.isin(NUMBER, NAME, UNIT)
+    return token.startswith("<")

@@ -22,6 +22,7 @@ ASKED = QUESTION.format("Alice", 3, "miles", "Bob", 2, "miles", "Alice", "miles"
 STATEMENT = "Die Straße am Fluss ist im Winter oft gesperrt, weil das Wasser dort sehr hoch steht."
 SHORT = "which gas makes bread dough rise"
 ITEMS = [(1, ASKED), (2, STATEMENT), (3, SHORT), (4, "What is 2 + 2?"), (5, None), (6, "")]
+SERIES = "Sort {}, 41, {}, 12, 96, {}, 55, 23 and {}."
 
 
 def flag(spark, rows, items=ITEMS):
@@ -43,7 +44,9 @@ def test_copies_variants_and_clean_texts(spark, any_scale):
         (ASKED.replace(" ", "\n ").replace(",", ""), 1, False),
         (ASKED.replace("morning,", "morning as always,"), 1, False),
         (ASKED.lower(), 1, False),
+        (ASKED.title(), 1, False),
         (STATEMENT.upper(), 2, False),
+        (f"{prose(4, 30)} {STATEMENT} {prose(5, 30)}".title(), 2, False),
         (f"So, {SHORT}?", 3, False),
         (f"{prose(3, 150_000)} {STATEMENT}", 2, False),
         (changed, 1, True),
@@ -60,6 +63,13 @@ def test_copies_variants_and_clean_texts(spark, any_scale):
     )
 
 
+def test_an_item_of_numbers_is_found_only_with_its_own_numbers(spark):
+    item = SERIES.format(7, 3, 18, 64)
+    rows = [(1, f"{prose(1, 20)} {item}"), (2, item.upper()), (3, SERIES.format(8, 5, 19, 60))]
+    result = flag(spark, rows, [(1, item)]).select("doc_id", "contaminated", "coverage")
+    assert_same_rows(result, [(1, True, 1.0), (2, True, 1.0), (3, False, 0.0)])
+
+
 def test_ties_repeated_rows_and_missing_ids(spark):
     items = [(9, ASKED), (8, ASKED), (8, ASKED), (None, STATEMENT)]
     result = flag(spark, [(1, ASKED), (1, ASKED), (None, STATEMENT)], items)
