@@ -14,11 +14,13 @@ from tagmill.functions.arrow import group_bounds, sorted_by
 from tagmill.functions.calendar import HOUR, period_number
 from tagmill.functions.numbers import fraction_of_mean, mean_of
 from tagmill.operators.distribution import lookup
-from tagmill.sources.workspace import materialize, materialize_counting
+from tagmill.sources.workspace import materialize
 
 Columns = dict[str, np.ndarray]
 
-_SERIES_PER_CALL = 64
+# About so many hourly means are in a full block, and in one call of a Python function.
+_MEANS_PER_BLOCK = 2**19
+_MEANS_PER_CALL = 2**14
 
 
 @dataclass(frozen=True)
@@ -30,29 +32,29 @@ class HourlySeries:
     """
 
     rows: DataFrame
-    count: int
 
     @classmethod
     def of(cls, facts: DataFrame, block_size: int) -> "HourlySeries":
-        """The series of the facts, in blocks of about ``block_size`` tags."""
+        """The series of the facts, in blocks of about ``block_size`` tags, or fewer long ones."""
         value = F.col("value")
         ids = (F.col(name).cast("bigint").alias(name) for name in ("asset_id", "tag_id"))
-        series, count = materialize_counting(
+        point = F.struct("hours", "means", "fractions")
+        series = materialize(
             facts.filter(value.isNotNull())
             .groupBy(*ids, period_number(TIME, HOUR).alias("hours"))
             .agg(mean_of(value).alias("means"), fraction_of_mean(value).alias("fractions"))
             .groupBy("asset_id", "tag_id")
-            .agg(F.collect_list(F.struct("hours", "means", "fractions")).alias("series"))
-            .select("asset_id", "tag_id", "series.hours", "series.means", "series.fractions"),
-            F.lit(True),
+            .agg(F.sort_array(F.collect_list(point)).alias("series"))
+            .select("asset_id", "tag_id", "series.hours", "series.means", "series.fractions")
         )
-        sizes = series.groupBy("asset_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        needed = F.greatest(F.count("*") / block_size, F.sum(F.size("hours")) / _MEANS_PER_BLOCK)
+        sizes = series.groupBy("asset_id").agg(F.ceil(needed).alias("blocks"))
         large = materialize(sizes.filter(F.col("blocks") > 1))
         sized = lookup(series, large, ["asset_id"]).fillna({"blocks": 1})
-        return cls(sized.withColumn("block", F.pmod(F.xxhash64("tag_id"), "blocks")), count)
+        return cls(sized.withColumn("block", F.pmod(F.xxhash64("tag_id"), "blocks")))
 
+    @staticmethod
     def apply(
-        self,
         rows: DataFrame,
         keys: Sequence[str],
         function: Callable[[pa.Table], Iterable[Columns]],
@@ -69,14 +71,21 @@ class HourlySeries:
             parts = [part for start, end in bounds for part in function(bundle[start:end])]
             return pa.table({name: np.concatenate([p[name] for p in parts]) for name in parts[0]})
 
-        bundle_number = F.pmod(F.xxhash64(*keys), F.lit(self.count // _SERIES_PER_CALL + 1))
+        n_means = rows.agg(F.zeroifnull(F.sum(F.size("hours")))).first()[0]
+        bundle_number = F.pmod(F.xxhash64(*keys), F.lit(n_means // _MEANS_PER_CALL + 1))
         return rows.groupBy(bundle_number).applyInArrow(apply_to_bundle, schema)
 
 
-def aligned(series: pa.Table, *columns: str) -> tuple[np.ndarray, ...]:
-    """The hours of some series, and each column as a tag-by-hour matrix with NaN in the gaps."""
-    hours, places = np.unique(pc.list_flatten(series["hours"]).to_numpy(), return_inverse=True)
-    tags = np.arange(len(series)).repeat(pc.list_value_length(series["hours"]).to_numpy())
-    matrices = np.full((len(columns), len(series), len(hours)), np.nan)
-    matrices[:, tags, places] = [pc.list_flatten(series[name]).to_numpy() for name in columns]
-    return hours, *matrices
+def points_of(series: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each mean of some series: its row, the rank of its hour among all, and its value.
+
+    Each series is shifted towards zero by a whole number, so that large means keep their fractions.
+    """
+    hours, levels, fractions = (
+        pc.list_flatten(series[name]).to_numpy() for name in ("hours", "means", "fractions")
+    )
+    lengths = pc.list_value_length(series["hours"]).to_numpy()
+    rows, wholes = np.arange(len(series)).repeat(lengths), np.rint(levels - fractions)
+    nearest_zero = np.lexsort((np.abs(wholes), rows))[np.cumsum(lengths) - lengths]
+    _, places = np.unique(hours, return_inverse=True)
+    return rows, places, (wholes - wholes[nearest_zero][rows]) + fractions

@@ -1,22 +1,20 @@
 """The tags of one asset, seen together."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmill.analytics.hourly import Columns, HourlySeries, aligned
+from tagmill.analytics.hourly import Columns, HourlySeries, points_of
 from tagmill.analytics.series import TIME
 from tagmill.functions.calendar import HOUR, elapsed, period_number
 from tagmill.functions.quality import is_low_quality
 from tagmill.operators.distribution import lookup
 from tagmill.operators.slicing import Slicing
 
-# Bounds the memory of a task: the number of pair-hours that it works on at a time.
-_CELLS_AT_ONCE = 2**18
-
 
 def alarm_context(facts: DataFrame, lookback: int = 3 * HOUR) -> DataFrame:
     """For each low-quality reading of an alarm tag, what the asset's other tags last read.
@@ -68,7 +66,8 @@ def sibling_tag_correlation(
     """The correlation of hourly means, for the tags of an asset that share ``min_hours``.
 
     No pair is shuffled. A *tile* holds the series of two blocks of tags and gives the pairs between
-    them that qualify, so an asset of any size is spread over as many tasks as it needs.
+    them that qualify, so an asset of any size is spread over as many tasks as it needs. Blocks have
+    fewer tags as histories grow, and a task's memory goes by the means that it holds.
     """
     series = HourlySeries.of(facts, block_size)
     partners = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -87,33 +86,30 @@ def sibling_tag_correlation(
 
 
 def _correlations(tile: pa.Table, min_hours: int) -> Iterator[Columns]:
-    hours, levels, fractions = aligned(tile, "means", "fractions")
-    wholes = np.rint(levels - fractions)
-    nearest_zero = np.nanargmin(np.abs(wholes), axis=1, keepdims=True)
-    means = (wholes - np.take_along_axis(wholes, nearest_zero, axis=1)) + fractions
-
-    tags, block, partner = (tile[name].to_numpy() for name in ("tag_id", "block", "partner"))
-    present = ~np.isnan(means)
-    overlaps = (present.astype(np.float64) @ present.T).astype(np.int64)
-    pairs = np.argwhere(np.triu((overlaps >= min_hours) & (partner[:, None] == block), 1))
-
-    for chunk in np.array_split(pairs, len(pairs) * len(hours) // _CELLS_AT_ONCE + 1):
-        a, b = chunk.T
-        shared = present[a] & present[b]
-        x, y = _centred(means[a], shared), _centred(means[b], shared)
-        scale = np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1)
-        yield {
-            "asset_id": tile["asset_id"].to_numpy()[a],
-            "tag_a": tags[a],
+    rows, places, means = points_of(tile)
+    assets, tags, block, partner = (
+        tile[name].to_numpy() for name in ("asset_id", "tag_id", "block", "partner")
+    )
+    for a, (start, end) in enumerate(pairwise(np.searchsorted(rows, np.arange(len(tile) + 1)))):
+        by_hour = np.full(places.max() + 1, np.nan)
+        by_hour[places[start:end]] = means[start:end]
+        is_shared = (block[rows[end:]] == partner[a]) & ~np.isnan(by_hour[places[end:]])
+        shared = end + np.flatnonzero(is_shared)
+        b, firsts, counts = np.unique(rows[shared], return_index=True, return_counts=True)
+        x, y = (_centred(side, firsts, counts) for side in (by_hour[places[shared]], means[shared]))
+        xx, yy, xy = (np.add.reduceat(product, firsts) for product in (x * x, y * y, x * y))
+        scale = np.sqrt(xx) * np.sqrt(yy)
+        pairs = {
+            "asset_id": assets[b],
+            "tag_a": np.full(len(b), tags[a]),
             "tag_b": tags[b],
-            "shared_hours": overlaps[a, b],
-            "correlation": np.clip((x * y).sum(axis=1) / np.where(scale > 0, scale, np.nan), -1, 1),
+            "shared_hours": counts,
+            "correlation": np.clip(xy / np.where(scale > 0, scale, np.nan), -1, 1),
         }
+        yield {name: column[counts >= min_hours] for name, column in pairs.items()}
 
 
-def _centred(means: np.ndarray, shared: np.ndarray) -> np.ndarray:
-    """Each row less its mean over the shared hours. A constant row gives exact zeros."""
-    first = np.take_along_axis(means, shared.argmax(axis=1, keepdims=True), axis=1)
-    offsets = np.where(shared, means - first, 0.0)
-    centre = offsets.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True)
-    return (offsets - centre) * shared
+def _centred(means: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Each run of means less its own mean. A constant run gives exact zeros."""
+    offsets = means - means[firsts].repeat(counts)
+    return offsets - (np.add.reduceat(offsets, firsts) / counts).repeat(counts)
