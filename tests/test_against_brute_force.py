@@ -5,11 +5,12 @@ import random
 import statistics
 from decimal import Decimal
 from fractions import Fraction
+from itertools import combinations
 from unittest import mock
 
 import pytest
 
-from tagmill.analytics import deadband
+from tagmill.analytics import deadband, hourly
 from tagmill.analytics.baselines import clipped_baselines
 from tagmill.analytics.deadband import deadband_compression
 from tagmill.analytics.siblings import sibling_tag_correlation
@@ -138,6 +139,29 @@ def test_correlations_when_assets_are_spread_over_many_tiles(spark, data_dir):
     assert_matches_sql(tiled, signals_sql.SIBLING_CORRELATIONS, data_dir)
 
 
+def test_long_histories_make_smaller_blocks_and_the_same_correlations(spark):
+    draw = random.Random(0)
+    series = [
+        {hour: draw.randrange(100) for hour in range(40 * tag, 40 * tag + 110)} for tag in range(12)
+    ]
+    expected = []
+    for a, b in combinations(range(len(series)), 2):
+        shared = sorted(series[a].keys() & series[b].keys())
+        if len(shared) >= 24:
+            x, y = ([series[tag][hour] for hour in shared] for tag in (a, b))
+            expected.append((1, a, b, len(shared), statistics.correlation(x, y)))
+
+    points = [
+        (1, tag, at(1, hour), Decimal(value))
+        for tag, values in enumerate(series)
+        for hour, value in values.items()
+    ]
+    facts = frame(spark, f"asset_id bigint, {POINTS}", points)
+    with mock.patch.multiple(hourly, _MEANS_PER_BLOCK=330, _MEANS_PER_CALL=330):
+        assert hourly.HourlySeries.of(facts, block_size=256).rows.first()["blocks"] == 4
+        assert_same_rows(sibling_tag_correlation(facts), expected, tolerance=1e-9)
+
+
 def test_suggested_tag_matches(spark, any_dir):
     def folded(name: str) -> str:
         return name.strip(" ").encode().upper().decode()
