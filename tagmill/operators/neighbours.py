@@ -3,24 +3,28 @@
 Sampled vectors serve as pivots, and each vector belongs to the cell of its nearest pivot. Dense
 regions get more pivots, so cells are of similar size. A vector looks for neighbours in the cells
 of its nearest few pivots only.
+
+A cell has many times more visitors than residents, so visitors are streamed: a Python worker holds
+the pivots, the residents of one cell and a batch of rows.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagmill.functions.arrow import to_matrix
+from tagmill.functions.arrow import group_bounds, to_matrix
 from tagmill.operators.distribution import lookup
 from tagmill.sources.workspace import materialize_counting
 
 # Bounds the pivots, the only data that every task is sent.
 _MAX_CELLS = 65_536
 # Bounds the memory of a task: the number of scores that it works on at a time.
-_SCORES_AT_ONCE = 2**22
+_SCORES_AT_ONCE = 2**17
 
 
 def nearest_neighbours(vectors: DataFrame, count: int, probes: int = 16) -> DataFrame:
@@ -56,39 +60,55 @@ def _search(members: DataFrame, cells: int, probes: int, count: int) -> DataFram
     sampled = members.filter(F.col("place") == 1).orderBy("key").limit(cells)
     pivots = members.sparkSession.sparkContext.broadcast(to_matrix(sampled.toArrow()["vector"]))
 
-    def visit_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nearest, _ = _top_scores(to_matrix(batch["vector"]), pivots.value, probes)
-            row, turn = np.indices(nearest.shape).reshape(2, -1)
-            visits = batch.take(row).append_column("cell", pa.array(nearest.ravel()))
-            yield visits.append_column("is_home", pa.array(turn == 0))
-
-    def search_cell(visits: pa.Table) -> pa.Table:
-        residents = visits.filter(visits["is_home"])
-        searchers = visits.filter(visits["place"].to_numpy() == 1)
-        queries, items = to_matrix(searchers["vector"]), to_matrix(residents["vector"])
-        best, scores = _top_scores(queries, items, count)
-        return pa.table(
-            {
-                "key": searchers["key"].to_numpy().repeat(best.shape[1]),
-                "neighbour": residents["id"].to_numpy()[best.ravel()],
-                "score": scores.ravel(),
-            }
-        )
+            starts = np.arange(len(batch) + 1) * nearest.shape[1]
+            yield batch.append_column("cells", pa.ListArray.from_arrays(starts, nearest.ravel()))
+
+    def search_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (batch[start:end] for batch in batches for start, end in group_bounds(batch["cell"]))
+        for _, visits in groupby(runs, lambda run: run["cell"][0].as_py()):
+            yield from _search_cell(visits, count)
 
     columns = "id bigint, key bigint, place int, vector array<double>"
     by_score = Window.partitionBy("key").orderBy(F.desc("score"), "neighbour")
     return (
         members.select("id", "key", "place", "vector")
-        .mapInArrow(visit_cells, f"{columns}, cell bigint, is_home boolean")
-        .groupBy("cell")
-        .applyInArrow(search_cell, "key bigint, neighbour bigint, score double")
+        .mapInArrow(choose_cells, f"{columns}, cells array<bigint>")
+        .select("*", F.posexplode("cells").alias("turn", "cell"))
+        .select("id", "key", "place", "vector", "cell", (F.col("turn") == 0).alias("is_home"))
+        .repartition("cell")
+        .sortWithinPartitions("cell", F.desc("is_home"))
+        .mapInArrow(search_cells, "key bigint, neighbour bigint, score double")
         .withColumn("place", F.row_number().over(by_score))
         .filter(F.col("place") <= count)
         .select("key", "neighbour")
     )
 
 
+def _search_cell(visits: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    """The best ``count`` residents of a cell for each searcher in it. Residents must come first."""
+    held = []
+    for batch in visits:
+        held.append(batch)
+        if not batch["is_home"][-1].as_py():
+            break
+    residents = pa.concat_batches([batch.filter(batch["is_home"]) for batch in held])
+    ids, items = residents["id"].to_numpy(), to_matrix(residents["vector"])
+
+    for batch in chain(held, visits):
+        searchers = batch.filter(batch["place"].to_numpy() == 1)
+        best, scores = _top_scores(to_matrix(searchers["vector"]), items, count)
+        yield pa.record_batch(
+            {
+                "key": searchers["key"].to_numpy().repeat(best.shape[1]),
+                "neighbour": ids[best.ravel()],
+                "score": scores.ravel(),
+            }
+        )
+
+
 def _top_scores(
     queries: np.ndarray, items: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
